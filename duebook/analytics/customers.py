@@ -29,7 +29,8 @@ def top_customers_per_merchant(spark: SparkSession, source: Source, count: int =
     sales = facts.groupingSets([pair, ["merchant_id"]], *pair).agg(total_orders(), gmv())
     # The merchant's total is ranked first, as position 0, so it survives the cut beside its customers.
     # Spark applies the cut in every task before the shuffle, so a large merchant sends few rows.
-    best_first = Window.partitionBy("merchant_id").orderBy(F.col("customer_id").isNotNull(), F.desc("gmv"), "customer_id")
+    is_customer = F.col("customer_id").isNotNull()
+    best_first = Window.partitionBy("merchant_id").orderBy(is_customer, F.desc("gmv"), "customer_id")
     return (
         sales.withColumn("row", F.row_number().over(best_first))
         .where(F.col("row") <= count + 1)

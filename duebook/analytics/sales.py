@@ -92,4 +92,5 @@ def kpi_slices(spark: SparkSession, source: Source, target: str | None = None) -
         total("interest").alias("interest_revenue"),
     )
     columns = ["unused_mask", "year", "category", "city", "duration_months"]
-    return publish_table(slices.select(*columns, "orders", "customers", "gmv", "interest_revenue"), target, "kpi_slices")
+    measures = ["orders", "customers", "gmv", "interest_revenue"]
+    return publish_table(slices.select(*columns, *measures), target, "kpi_slices")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.cleaning.rules import impute_mean, repair_order_dates
 from duebook.cleaning.tables import repair_customers
+from duebook.operators.joins import join_groups
 from duebook.schemas import OPERATIONAL, WAREHOUSE
 from duebook.sources.tables import Source, open_tables
 from duebook.warehouse.model import FACT_COLUMNS, FACTS, dim_date, order_facts
@@ -52,7 +53,7 @@ class Star:
 
     def _stored_facts(self, of_customer: list[str]) -> DataFrame:
         facts = self._tables[FACTS]
-        return facts.join(self.customers(), "customer_id", "left") if of_customer else facts
+        return join_groups(facts, self.customers(), ["customer_id"], "left") if of_customer else facts
 
     def _derived_facts(self, of_customer: list[str]) -> DataFrame:
         customers = self.customers() if of_customer else self._tables["customers"]

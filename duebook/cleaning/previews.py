@@ -67,6 +67,20 @@ def moved_payments(spark: SparkSession, source: Source) -> DataFrame:
     return _changes(tables["repayments_log"], "payment_date", lambda rows, _: rules.repair_payment_dates(rows, due))
 
 
+PREVIEWS = [
+    stripped_names,
+    capitalized_cities,
+    labelled_cities,
+    repaired_phones,
+    repaired_limits,
+    filled_amounts,
+    moved_orders,
+    replaced_outliers,
+    reset_statuses,
+    moved_payments,
+]
+
+
 def _changes(rows: DataFrame, column: str, rule: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     repaired = rule(rows.withColumn("before", F.col(column)), column).withColumnRenamed(column, "after")
     return repaired.where(~F.col("before").eqNullSafe(F.col("after"))).select(rows.columns[0], "before", "after")

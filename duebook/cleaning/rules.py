@@ -79,14 +79,19 @@ def is_before_signup() -> Column:
 
 
 def repair_order_dates(
-    orders: DataFrame, customers: DataFrame, offset: timedelta = AFTER_SIGNUP, keep: Sequence[str] = ()
+    orders: DataFrame,
+    customers: DataFrame,
+    offset: timedelta = AFTER_SIGNUP,
+    keep: Sequence[str] = (),
+    mark_orphans: bool = False,
 ) -> DataFrame:
-    """Move orders dated before their customer's signup to `offset` after it; drop those without a customer.
+    """Move orders dated before their customer's signup to `offset` after it.
 
+    Orders without a customer are dropped or, with `mark_orphans`, kept and marked `is_orphan`.
     `keep` names customer columns to bring along, which saves a caller a second join.
     """
-    repaired = F.when(is_before_signup(), F.col("signup_date") + F.lit(offset)).otherwise(F.col("order_date"))
-    return orders.join(customers, "customer_id").withColumn("order_date", repaired).select(*orders.columns, *keep)
+    repaired = F.when(is_before_signup(), F.col("signup_date") + F.lit(offset))
+    return _repair_by_parent(orders, "order_date", repaired, customers, "customer_id", keep, mark_orphans)
 
 
 def is_too_early(max_early: timedelta = MAX_EARLY) -> Column:
@@ -100,14 +105,29 @@ def repair_payment_dates(
     max_early: timedelta = MAX_EARLY,
     offset: timedelta = BEFORE_DUE,
     keep: Sequence[str] = (),
+    mark_orphans: bool = False,
 ) -> DataFrame:
-    """Move payments dated far too early to `offset` before they were due; drop those without an installment.
+    """Move payments dated far too early to `offset` before they were due.
 
+    Payments without an installment are dropped or, with `mark_orphans`, kept and marked `is_orphan`.
     `keep` names installment columns to bring along, which saves a caller a second join.
     """
-    repaired = F.when(is_too_early(max_early), F.col("due_date") - F.lit(offset)).otherwise(F.col("payment_date"))
-    return (
-        repayments.join(installments, "installment_id")
-        .withColumn("payment_date", repaired)
-        .select(*repayments.columns, *keep)
+    repaired = F.when(is_too_early(max_early), F.col("due_date") - F.lit(offset))
+    return _repair_by_parent(
+        repayments, "payment_date", repaired, installments, "installment_id", keep, mark_orphans
     )
+
+
+def _repair_by_parent(
+    rows: DataFrame,
+    column: str,
+    repaired: Column,
+    parents: DataFrame,
+    key: str,
+    keep: Sequence[str],
+    mark_orphans: bool,
+) -> DataFrame:
+    """Set `column` to `repaired`, which may use the parent's columns, wherever that isn't null."""
+    joined = rows.join(parents.withColumn("_found", F.lit(True)), key, "left" if mark_orphans else "inner")
+    marks = [F.col("_found").isNull().alias("is_orphan")] if mark_orphans else []
+    return joined.withColumn(column, F.coalesce(repaired, column)).select(*rows.columns, *keep, *marks)

@@ -27,14 +27,15 @@ def clean_customers(spark: SparkSession, source: Source) -> DataFrame:
     return repair_customers(open_tables(spark, source)["customers"])
 
 
-def clean_orders(spark: SparkSession, source: Source) -> DataFrame:
+def clean_orders(spark: SparkSession, source: Source, mark_orphans: bool = False) -> DataFrame:
     """Orders of known customers, with missing amounts filled and dates before signup moved after it.
 
     The mean that fills amounts is taken first, so it includes the orders that are then dropped.
+    With `mark_orphans` those stay, marked `is_orphan`.
     """
     tables = open_tables(spark, source)
     filled = rules.impute_mean(tables["loan_orders"], "total_amount")
-    return rules.repair_order_dates(filled, tables["customers"])
+    return rules.repair_order_dates(filled, tables["customers"], mark_orphans=mark_orphans)
 
 
 def clean_installments(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,10 +44,14 @@ def clean_installments(spark: SparkSession, source: Source) -> DataFrame:
     return rules.coerce_category(capped, "installment_status")
 
 
-def clean_repayments(spark: SparkSession, source: Source) -> DataFrame:
-    """Repayments of known installments, with dates about a year too early moved to the day before due."""
+def clean_repayments(spark: SparkSession, source: Source, mark_orphans: bool = False) -> DataFrame:
+    """Repayments of known installments, with dates about a year too early moved to the day before due.
+
+    With `mark_orphans` the other repayments stay, marked `is_orphan`.
+    """
     tables = open_tables(spark, source)
-    return rules.repair_payment_dates(tables["repayments_log"], tables["installments"])
+    repayments, installments = tables["repayments_log"], tables["installments"]
+    return rules.repair_payment_dates(repayments, installments, mark_orphans=mark_orphans)
 
 
 CLEANERS = {
@@ -56,6 +61,14 @@ CLEANERS = {
     "repayments_log": clean_repayments,
 }
 
+# The columns that the rules above may change.
+REPAIRED_COLUMNS = {
+    "customers": ["full_name", "city", "phone_number", "credit_limit"],
+    "loan_orders": ["total_amount", "order_date"],
+    "installments": ["monthly_payment_amount", "installment_status"],
+    "repayments_log": ["payment_date"],
+}
+
 
 def clean_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """All seven operational tables after cleaning. Merchants, products and plans have no rules."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import parse_money
+from duebook.operators.frames import gathered
 from duebook.operators.running import assign_ids, next_id
 from duebook.quality.constraints import too_long
 from duebook.schemas import OPERATIONAL
@@ -68,7 +69,7 @@ def load_product_catalog(spark: SparkSession, source: Source, target: str | None
         in_parallel(
             spark,
             append_products,
-            lambda: draft.append("rejected_entries", entries.dropna(subset="reason").drop("price")),
+            lambda: draft.append("rejected_entries", gathered(entries.dropna(subset="reason").drop("price"))),
             lambda: draft.append("loaded_uploads", uploads.select("upload_id")),
         )
     return store["products"].withColumn("is_new", F.col("product_id") >= store.marks["first_uploaded_product"])

@@ -8,11 +8,12 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import conform_schema, union_all
-from duebook.operators.keys import require_unique_key
+from duebook.operators.frames import conform_schema, gathered, union_all
+from duebook.operators.keys import orphans, require_unique_key
 from duebook.quality.constraints import too_long
 from duebook.schemas import OPERATIONAL, PARENTS_FIRST
 from duebook.session import in_parallel
+from duebook.sources.scratch import materialized
 from duebook.sources.store import Draft, Store
 from duebook.sources.tables import Source, Tables, open_tables
 
@@ -37,25 +38,29 @@ def load_operational_tables(spark: SparkSession, source: Source, target: str | N
     return _load_summary(incoming, store)
 
 
-def rejected_rows(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
-    """The rows that may not join the `loaded` tables, with `reason` 'too_long' or 'orphan'."""
+def with_verdict(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
+    """Add the `reason`, 'too_long' or 'orphan', for which a row may not join the `loaded` tables, if any."""
     table = OPERATIONAL[name]
     is_orphan = F.lit(False)
     for column, parent in table.parents.items():
-        found = f"_in_{parent}"
-        rows = rows.join(loaded[parent].select(column, F.lit(True).alias(found)), column, "left")
-        is_orphan |= F.col(column).isNotNull() & F.col(found).isNull()
+        # Only distinct references meet the parent. The few unknown ones then come to the rows, unshuffled.
+        unknown = materialized(orphans(rows.select(column).distinct(), column, loaded[parent], column))
+        rows = rows.join(unknown.withColumn(f"_no_{parent}", F.lit(True)), column, "left")
+        is_orphan |= F.col(f"_no_{parent}")
     is_too_long = reduce(or_, too_long(name).values(), F.lit(False))
     reason = F.when(is_too_long, "too_long").when(is_orphan, "orphan")
-    return rows.select(*table.columns, reason.alias("reason")).dropna(subset="reason")
+    return rows.select(*table.columns, reason.alias("reason"))
 
 
 def _load_table(draft: Draft, name: str, rows: DataFrame) -> None:
-    key = OPERATIONAL[name].key
     if name in draft:
-        rows = rows.join(draft[name], key, "left_anti")
-    rejected = draft.replace(f"rejected_{name}", rejected_rows(name, rows, draft))
-    draft.append(name, rows.join(rejected, key, "left_anti"))
+        rows = rows.join(draft[name], OPERATIONAL[name].key, "left_anti")
+    judged = with_verdict(name, rows, draft)
+    in_parallel(
+        draft.spark,
+        lambda: draft.append(name, judged.where(F.col("reason").isNull()).drop("reason")),
+        lambda: draft.replace(f"rejected_{name}", gathered(judged.dropna(subset="reason"))),
+    )
 
 
 def _load_summary(incoming: Tables, store: Store) -> DataFrame:

@@ -59,8 +59,7 @@ def gmv_forecast(
     )
     with Store(spark, target).update() as draft:
         written = draft.replace(FORECAST, forecast)
-        errors = [F.sum(F.abs(F.col("actual_gmv") - F.col(f"{kind}_gmv"))).alias(f"{kind}_error") for kind in ("forecast", "flat")]
-        draft.replace(QUALITY, written.agg(*errors))
+        draft.replace(QUALITY, written.agg(_absolute_error("forecast"), _absolute_error("flat")))
     return written.drop("flat_gmv")
 
 
@@ -73,7 +72,8 @@ def _day_weights(spark: SparkSession, history: DataFrame, start: date, last: dat
 
     def factor(expected: Column, column: str) -> Column:
         alike = Window.partitionBy(column)
-        return (F.sum(orders).over(alike) + PRIOR_ORDERS) / (F.sum(F.when(orders.isNotNull(), expected)).over(alike) + PRIOR_ORDERS)
+        expected_so_far = F.sum(F.when(orders.isNotNull(), expected)).over(alike)
+        return (F.sum(orders).over(alike) + PRIOR_ORDERS) / (expected_so_far + PRIOR_ORDERS)
 
     def recent(value: Column, days: int) -> Column:
         return _recent_sum(value, start, days).over(all_days)
@@ -95,3 +95,7 @@ def _day_weights(spark: SparkSession, history: DataFrame, start: date, last: dat
 def _recent_sum(value: Column, start: date, days: int) -> Column:
     is_recent = F.datediff(F.lit(start), "day").between(1, days)
     return F.sum(F.when(is_recent, value).otherwise(0))
+
+
+def _absolute_error(method: str) -> Column:
+    return F.sum(F.abs(F.col("actual_gmv") - F.col(f"{method}_gmv"))).alias(f"{method}_error")

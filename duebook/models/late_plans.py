@@ -1,4 +1,4 @@
-"""Which plans will fall behind, judged from what is known when the order is placed."""
+"""Which plans will fall behind, predicted from what is known when the order is placed."""
 
 from __future__ import annotations
 
@@ -42,15 +42,16 @@ def late_plan_model(
     """Train a logistic regression on older plans, store it, and score every plan that has installments.
 
     `label` says whether any installment is 'late'. Plans ordered from `test_from` are held out, and
-    those from `recent_from` are too young to judge by. `late_plan_quality` reports each split's area
-    under the ROC curve.
+    those from `recent_from` have had little time to fall behind. `late_plan_quality` reports each
+    split's area under the ROC curve.
     """
     tables = open_tables(spark, source)
     is_late = F.col("installment_status").eqNullSafe("late")
     labels = tables["installments"].groupBy("plan_id").agg(F.bool_or(is_late).alias("label"))
     ordered = F.col("order_date")
     split = F.when(ordered < moment(test_from), "train").when(ordered < moment(recent_from), "test").otherwise("recent")
-    plans = checkpointed(plan_features(tables).dropna(subset="order_date").join(labels, "plan_id").withColumn("split", split))
+    dated = plan_features(tables).dropna(subset="order_date")
+    plans = checkpointed(dated.join(labels, "plan_id").withColumn("split", split))
 
     store = Store(spark, target)
     with store.update() as draft:
@@ -64,7 +65,11 @@ def late_plan_model(
 def plan_features(tables: Tables) -> DataFrame:
     """The model's inputs for every plan that has an order. Missing values and parents give null features."""
     amount, limit = F.col("total_amount").cast("double"), F.abs("credit_limit").cast("double")
-    plans = plan_orders(tables).join(tables["customers"], "customer_id", "left").join(tables["merchants"], "merchant_id", "left")
+    plans = (
+        plan_orders(tables)
+        .join(tables["customers"], "customer_id", "left")
+        .join(tables["merchants"], "merchant_id", "left")
+    )
     return plans.select(
         "plan_id",
         "order_date",

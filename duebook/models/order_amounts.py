@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from duebook.functions.times import moment
 from duebook.operators.joins import join_groups
 from duebook.schemas import MONEY
-from duebook.sources.scratch import materialized
+from duebook.sources.scratch import checkpointed, materialized
 from duebook.sources.store import Store
 from duebook.sources.tables import Source, Tables, open_tables
 
 PREDICTIONS, QUALITY = "predicted_amounts", "order_amount_quality"
+BASE = "amount_base"
 
 # Each factor with the number of orders at which one of its levels is trusted halfway.
-FACTORS = {"overall": 0, "category": 1, "limit_band": 10, "merchant_id": 5, "customer_id": 8}
+COARSE_FACTORS = {"category": 1, "limit_band": 10, "merchant_id": 5}
+FACTORS = COARSE_FACTORS | {"customer_id": 8}
 
 SMALLEST_AMOUNT, LARGEST_AMOUNT = 0.01, 99_999_999.99
 
@@ -62,7 +64,6 @@ def order_factors(tables: Tables) -> DataFrame:
         .select(
             *orders.columns,
             limit.alias("credit_limit"),
-            F.lit(0).alias("overall"),
             F.lower("category").alias("category"),
             F.floor(2 * F.log1p(limit)).alias("limit_band"),
         )
@@ -71,24 +72,32 @@ def order_factors(tables: Tables) -> DataFrame:
 
 def fit_amounts(orders: DataFrame, keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
     """Fit the model to orders with positive amounts. `keep` stores a named table and returns it as stored."""
-    model = {}
-    residuals = orders.withColumn("residual", F.log("total_amount"))
+    count, logs = F.col("orders"), F.col("logs")
+    singly = orders.withColumns({"orders": F.lit(1), "logs": F.log("total_amount")})
+    # The coarse factors are all learned from one small table of sums; only customers need the orders again.
+    cells = checkpointed(singly.groupBy(*COARSE_FACTORS).agg(F.sum(count).alias("orders"), F.sum(logs).alias("logs")))
+    model = {BASE: keep(BASE, cells.agg(F.zeroifnull(F.sum(logs) / F.sum(count)).alias("effect")))}
     for factor, halfway in FACTORS.items():
-        effects = residuals.groupBy(factor).agg((F.sum("residual") / (F.count("*") + halfway)).alias("effect"))
-        model[_table_of(factor)] = keep(_table_of(factor), effects)
-        explained = join_groups(residuals, model[_table_of(factor)], [factor])
-        residuals = explained.withColumn("residual", F.col("residual") - F.col("effect")).drop("effect")
+        examples = _with_log_amount(model, cells if factor in COARSE_FACTORS else singly)
+        effect = F.sum(logs - count * F.col("log_amount")) / (F.sum(count) + halfway)
+        model[_table_of(factor)] = keep(_table_of(factor), examples.groupBy(factor).agg(effect.alias("effect")))
     return model
 
 
 def predict_amounts(model: Tables, orders: DataFrame) -> DataFrame:
     """Add `predicted_amount` to rows made by `order_factors`. A level that the model hasn't seen has no effect."""
-    predicted = orders.withColumn("log_amount", F.lit(0.0))
-    for factor in FACTORS:
-        predicted = join_groups(predicted, model[_table_of(factor)], [factor], "left")
-        predicted = predicted.withColumn("log_amount", F.col("log_amount") + F.zeroifnull("effect")).drop("effect")
     amount = F.least(F.greatest(F.exp("log_amount"), F.lit(SMALLEST_AMOUNT)), F.lit(LARGEST_AMOUNT))
-    return predicted.select(*orders.columns, amount.cast(MONEY).alias("predicted_amount"))
+    return _with_log_amount(model, orders).select(*orders.columns, amount.cast(MONEY).alias("predicted_amount"))
+
+
+def _with_log_amount(model: Tables, rows: DataFrame) -> DataFrame:
+    """Add `log_amount`: the base plus the effects of the factors learned so far."""
+    rows = rows.withColumn("log_amount", model[BASE].scalar())
+    for factor in FACTORS:
+        if _table_of(factor) in model:
+            rows = join_groups(rows, model[_table_of(factor)], [factor], "left")
+            rows = rows.withColumn("log_amount", F.col("log_amount") + F.zeroifnull("effect")).drop("effect")
+    return rows
 
 
 def _table_of(factor: str) -> str:

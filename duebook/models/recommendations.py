@@ -60,7 +60,8 @@ def merchant_recommendations(
     merchants = materialized(assign_ids(audiences, "place", [F.desc("audience"), "merchant_id"], start=0))
     merchant_count = merchants.count()
     # A basket names each merchant once, so it is no longer than the merchant dimension.
-    baskets = checkpointed(history.join(merchants, "merchant_id").groupBy("customer_id").agg(F.collect_list("place").alias("basket")))
+    by_customer = history.join(merchants, "merchant_id").groupBy("customer_id")
+    baskets = checkpointed(by_customer.agg(F.collect_list("place").alias("basket")))
 
     def named(suggestions: DataFrame) -> DataFrame:
         return suggestions.join(merchants, "place").select("customer_id", "position", "merchant_id", "score")
@@ -72,7 +73,8 @@ def merchant_recommendations(
 
     with Store(spark, target).update() as draft:
         written = draft.replace(SUGGESTIONS, named(best))
-        draft.replace(QUALITY, _quality({"model": written, "most_popular": named(popular)}, visits.where("NOT is_history")))
+        methods = {"model": written, "most_popular": named(popular)}
+        draft.replace(QUALITY, _quality(methods, visits.where("NOT is_history")))
     return written
 
 

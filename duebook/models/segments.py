@@ -40,9 +40,9 @@ def customer_segments(
     found = KMeans(k=segments, seed=1, maxIter=30, tol=0.02).fit(points).clusterCenters()
     centres = sorted((centre.tolist() for centre in found), key=lambda centre: centre[MEASURES.index("amount")])
 
-    parameters = {**scaling.asDict(), "centres": centres}
+    parameters = {"means": F.lit(scaling.means), "deviations": F.lit(scaling.deviations), "centres": F.lit(centres)}
     with Store(spark, target).update() as draft:
-        model = draft.replace(MODEL, spark.range(1).select(*[F.lit(value).alias(name) for name, value in parameters.items()]))
+        model = draft.replace(MODEL, spark.range(1, numPartitions=1).withColumns(parameters).drop("id"))
     return assign_segments(model, customers)
 
 

@@ -1,26 +1,30 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node takes the name of whichever of its neighbours, or itself, has the lowest hash.
-Nodes with one name merge, which shrinks the graph by a constant factor whatever its shape, so even
-a long chain needs only logarithmically many passes. No step gathers a component in one place.
+In each pass every node takes the name of the lowest-hashed node that it can reach within one
+partition of the edges, which is at least as far as its neighbours. Nodes with one name merge. That
+shrinks the graph by a constant factor whatever its shape, so even a long chain needs only
+logarithmically many passes, and no step gathers a component in one place.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import one_row_each, record
+from duebook.operators.frames import gathered
 from duebook.operators.joins import join_groups
 from duebook.sources.scratch import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected `edges` (`a`, `b`) with its `component`, the id of one of its members."""
-    edges = checkpointed(edges)
+    edges = checkpointed(gathered(edges))
     renamings = []
     for seed in count():
-        renamings.append(_lowest_hash_neighbours(edges, seed))
+        renamings.append(checkpointed(_lowest_hash_in_reach(edges, seed)))
         edges = checkpointed(_contracted(edges, renamings[-1]))
         if edges.isEmpty():
             break
@@ -35,13 +39,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_hash_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _lowest_hash_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    def offers_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [np.stack(batch.columns) for batch in batches]
+        if not columns:
+            return
+        ids, hashes = np.hstack(columns).reshape(2, -1)
+        # Nodes are numbered by hash, and each tree is hung under the lowest-numbered tree it touches.
+        hashes, first_seen, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, (a, b), root = ids[first_seen], ends.reshape(2, -1), np.arange(len(hashes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "offer": nodes[root], "hash": hashes[root]})
 
-    lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(one_row_each(*[record(node=F.col(end), offer=lower_end) for end in ("a", "b")]))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    hashed = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab"])
+    offers = hashed.mapInArrow(offers_within_partition, "node long, offer long, hash long")
+    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))
 
 
 def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,11 +19,21 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*[conformed(field.name, field.dataType) for field in schema])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with the given schema."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Regroup a thin selection from a large table into a few full partitions, and so files, not one per split."""
+    return rows.hint("rebalance")
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*[value.alias(name) for name, value in fields.items()])

@@ -60,7 +60,8 @@ def over_limit_orders(spark: SparkSession, source: Source) -> DataFrame:
         tables["repayments_log"]
         .join(tables["installments"], "installment_id")
         .join(plan_orders(tables), "plan_id")
-        .select("customer_id", F.col("payment_date").alias("time"), or_zero(-F.col("amount_paid")).alias("change"), "repayment_id")
+        .withColumns({"time": F.col("payment_date"), "change": or_zero(-F.col("amount_paid"))})
+        .select("customer_id", "time", "repayment_id", "change")
     )
     events = union_all([borrowed, repaid]).dropna(subset=["customer_id", "time"])
     # A repayment has no order id and so sorts before the orders of the same instant.

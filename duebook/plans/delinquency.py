@@ -112,7 +112,8 @@ def delinquency_projection(
     moves = roll_rates(spark, source, add_months(as_of, -months_back), as_of)
 
     def plans_by_state(condition: str) -> Column:
-        return F.array(*[F.expr(f"nvl(sum(plans) FILTER (WHERE {condition} AND to_state = '{state}'), 0D)") for state in STATES])
+        sums = [f"nvl(sum(plans) FILTER (WHERE {condition} AND to_state = '{state}'), 0D)" for state in STATES]
+        return F.array(*map(F.expr, sums))
 
     chain = moves.agg(
         plans_by_state(f"month = DATE '{add_months(as_of, -1)}'").alias("today"),
@@ -132,16 +133,18 @@ def delinquency_projection(
 
 def _chances(moves: Column, origin: Column) -> Column:
     """One state's counts of moves as the chances of each destination."""
-    all_moves = _array_sum(moves)
-    return F.transform(
-        moves, lambda count, destination: F.coalesce(F.try_divide(count, all_moves), (destination == origin).cast("double"))
-    )
+
+    def chance(count: Column, destination: Column) -> Column:
+        return F.coalesce(F.try_divide(count, _array_sum(moves)), (destination == origin).cast("double"))
+
+    return F.transform(moves, chance)
 
 
 def _next_month(spread: Column, chances: Column) -> Column:
-    return F.transform(
-        spread, lambda _, destination: _array_sum(F.zip_with(spread, chances, lambda plans, row: plans * row[destination]))
-    )
+    def arriving(_: Column, destination: Column) -> Column:
+        return _array_sum(F.zip_with(spread, chances, lambda plans, from_origin: plans * from_origin[destination]))
+
+    return F.transform(spread, arriving)
 
 
 def _array_sum(values: Column) -> Column:

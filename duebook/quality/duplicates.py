@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from duebook.functions.times import time_cell
 from duebook.operators.chains import chain_cells
 from duebook.operators.joins import join_groups
+from duebook.operators.keys import broken_keys
+from duebook.sources.scratch import checkpointed, materialized
 from duebook.sources.tables import Source, open_tables
 
 ALIKE = ("installment_id", "amount_paid", "payment_method")
@@ -19,12 +21,9 @@ def duplicate_repayments(spark: SparkSession, source: Source, gap: timedelta = t
     Positive repayments with the same installment, amount and method form a chain while each comes
     within `gap` of the one before. The first of a chain is the original and all others are duplicates.
     """
-    charges = (
-        open_tables(spark, source)["repayments_log"]
-        .dropna(subset=["installment_id", "payment_date"])
-        .where(F.col("amount_paid") > 0)
-        .withColumn("cell", time_cell(F.col("payment_date"), gap))
-    )
+    repayments = open_tables(spark, source)["repayments_log"]
+    eligible = repayments.dropna(subset=["installment_id", "payment_date"]).where(F.col("amount_paid") > 0)
+    charges = _with_a_look_alike(eligible).withColumn("cell", time_cell(F.col("payment_date"), gap))
     cells = charges.groupBy(*ALIKE, "cell").agg(
         F.min("payment_date").alias("first_time"),
         F.max("payment_date").alias("last_time"),
@@ -41,3 +40,10 @@ def duplicate_repayments(spark: SparkSession, source: Source, gap: timedelta = t
         .where(F.col("repayment_id") != F.col("original_id"))
         .select("repayment_id", "original_id", "installment_id", "amount_paid", "payment_date")
     )
+
+
+def _with_a_look_alike(repayments: DataFrame) -> DataFrame:
+    """Leave out the great majority that resembles no other repayment, by shuffling nothing but hashes."""
+    hashed = repayments.withColumn("look", F.xxhash64(*ALIKE))
+    repeated = materialized(broken_keys(hashed, "look").select(F.col("key_value").alias("look")))
+    return checkpointed(hashed.join(repeated, "look", "left_semi").drop("look"))

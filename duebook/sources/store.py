@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import lru_cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.errors import ConcurrentUpdateError
+from duebook.operators.frames import gathered, no_rows
 from duebook.operators.joins import join_groups
 from duebook.operators.keys import last_per_key
 from duebook.session import in_parallel
@@ -34,6 +35,9 @@ VERSIONS = "_versions"
 # A merge writes only the changed rows and readers apply them. After this many, the table is rewritten.
 MAX_PENDING_MERGES = 24
 
+# A partition is written in blocks of 2^22 consecutive ids: a small one gets one file, a hot one many tasks.
+ID_BLOCK_BITS = 22
+
 
 @dataclass
 class Layout:
@@ -79,10 +83,7 @@ class Snapshot(Mapping[str, DataFrame]):
         schema = StructType.fromJson(self.layouts[name].schema)
         for column, kind in extra_columns.items():
             schema.add(column, kind)
-        if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        reader = self.spark.read.schema(schema).option("basePath", self.root / name)
-        return reader.parquet(*[self.root / folder for folder in folders]).select(*schema.names)
+        return _scan(self.spark, self.root / name, tuple(self.root / folder for folder in folders), schema)
 
 
 class Draft(Snapshot):
@@ -130,7 +131,7 @@ class Draft(Snapshot):
         changes = rows.to(StructType.fromJson(layout.schema)).withColumns(
             {"_merge": F.lit(len(layout.merge_folders)), "_removed": removed}
         )
-        folders = self._write(name, changes, None)
+        folders = self._write(name, gathered(changes), None)
         layout.merge_keys = list(keys)
         layout.merge_folders += folders
         if len(layout.merge_folders) > MAX_PENDING_MERGES:
@@ -146,10 +147,10 @@ class Draft(Snapshot):
         if partition_by is None:
             rows.write.parquet(self.root / folder)
             return [folder]
-        # Rebalancing gathers small partitions into one file each and splits a hot one over many tasks.
-        # Sorting by the leading column, the id, lets later reads of an id range skip row groups.
-        arranged = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, rows.columns[0])
-        arranged.write.partitionBy(partition_by).parquet(self.root / folder)
+        # Keeping ids, the leading column, together and in order lets reads of an id range skip the rest.
+        row_id, tasks = rows.columns[0], int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        blocks = rows.repartition(tasks, partition_by, F.shiftright(row_id, ID_BLOCK_BITS))
+        blocks.sortWithinPartitions(partition_by, row_id).write.partitionBy(partition_by).parquet(self.root / folder)
         return [f"{folder}/{partition}" for partition in self.root.names_in(folder)]
 
 
@@ -193,6 +194,14 @@ class Store(Snapshot):
         self.version, self.layouts, self.marks = version, draft.layouts, draft.marks
 
 
+@lru_cache(maxsize=64)
+def _scan(spark: SparkSession, table_path: str, folders: tuple[str, ...], schema: StructType) -> DataFrame:
+    """The rows in some of a table's folders. A written folder never changes, so its listing can be kept."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*folders).select(*schema.names)
+
+
 def _manifest_name(version: int) -> str:
     return f"{VERSIONS}/{version:010d}.json"
 

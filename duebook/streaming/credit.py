@@ -11,11 +11,10 @@ from duebook.cleaning.rules import repair_payment_dates
 from duebook.cleaning.tables import clean_installments
 from duebook.functions.money import as_total, or_zero, total
 from duebook.functions.times import moment
-from duebook.operators.frames import union_all
+from duebook.operators.frames import gathered
 from duebook.operators.joins import in_key_range, join_groups
 from duebook.operators.keys import first_per_key
 from duebook.operators.running import running_totals
-from duebook.session import in_parallel
 from duebook.sources.store import Draft, Store
 from duebook.sources.tables import open_tables, read_stream
 from duebook.streaming.runner import DRAIN, Pace, read_feeds, run_stream
@@ -28,7 +27,7 @@ def stream_plan_balances(spark: SparkSession, source: str, target: str | None =
     A repayment is posted once, even if its file is delivered again. Those without an installment
     are set aside in `unmatched_repayments`.
     """
-    name = "plan_balances"
+    name, received = "plan_balances", "received_repayments"
     installments = clean_installments(spark, source)
     totals = {
         "billed": total("billed"),
@@ -39,26 +38,24 @@ def stream_plan_balances(spark: SparkSession, source: str, target: str | None =
     }
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        new = draft.append("received_repayments", not_seen_before(draft, "received_repayments", batch, ["repayment_id"]))
-        payments = repair_payment_dates(new, installments, keep=["plan_id"]).dropna(subset="plan_id").select(
+        new = not_seen_before(draft, received, batch, ["repayment_id"])
+        matched = repair_payment_dates(new, installments, keep=["plan_id"], mark_orphans=True)
+        posted = draft.append(received, matched)
+        draft.append("unmatched_repayments", gathered(posted.where("is_orphan").select(*batch.columns)))
+        payments = posted.dropna(subset="plan_id").select(
             "plan_id",
             F.lit(1).alias("payments"),
             F.col("amount_paid").alias("paid"),
             F.col("payment_date").alias("last_payment"),
         )
-        in_parallel(
-            spark,
-            lambda: fold_into(draft, name, payments, ["plan_id"], totals),
-            lambda: draft.append("unmatched_repayments", new.join(installments, "installment_id", "left_anti")),
-        )
+        fold_into(draft, name, payments, ["plan_id"], totals)
 
     store = Store(spark, target)
     if name not in store:
-        charges = installments.dropna(subset="plan_id").withColumns(
-            {"billed": F.col("monthly_payment_amount"), "payments": F.lit(0), "paid": F.lit(0), "last_payment": moment(None)}
-        )
+        unpaid = {"payments": F.lit(0), "paid": F.lit(0), "last_payment": moment(None)}
+        charges = installments.dropna(subset="plan_id").withColumnRenamed("monthly_payment_amount", "billed")
         with store.update() as draft:
-            fold_into(draft, name, charges, ["plan_id"], totals)
+            fold_into(draft, name, charges.withColumns(unpaid), ["plan_id"], totals)
     run_stream(name, read_stream(spark, source, "repayments_log", pace.files_per_batch), store, apply_batch, pace)
     return store[name]
 
@@ -75,7 +72,8 @@ def stream_limit_alerts(spark: SparkSession, source: str, target: str | None = N
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         old_orders = tables["loan_orders"].where(in_key_range(batch, "order_id"))
-        changes = keep_one_version(draft, new_orders, batch.join(old_orders, "order_id", "left_anti"), "order_id", "earliest")
+        arrivals = batch.join(old_orders, "order_id", "left_anti")
+        changes = keep_one_version(draft, new_orders, arrivals, "order_id", "earliest")
         touched = changes.select("customer_id").dropna().distinct()
         orders = join_groups(draft[new_orders], limits.join(touched, "customer_id", "left_semi"), ["customer_id"])
         alerts = touched.join(_first_over_limit(orders), "customer_id", "left")
@@ -116,7 +114,8 @@ def stream_order_plan_match(
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         # Only the lowest plan of an extract can match, so an order has at most two sightings per extract.
-        lowest = batch.dropna(subset="order_id").groupBy("order_id", "feed", "extracted_at").agg(F.min("plan_id").alias("plan_id"))
+        by_extract = batch.dropna(subset="order_id").groupBy("order_id", "feed", "extracted_at")
+        lowest = by_extract.agg(F.min("plan_id").alias("plan_id"))
         near_batch = in_key_range(batch, "order_id")
         new = draft.append(sightings, lowest.join(old_orders.where(near_batch), "order_id", "left_anti"))
         touched = draft[sightings].where(near_batch).join(new, "order_id", "left_semi")

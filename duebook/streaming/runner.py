@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import union_all
+from duebook.errors import ConcurrentUpdateError
+from duebook.operators.frames import no_rows, union_all
 from duebook.sources.store import Draft, Store
 from duebook.sources.tables import read_stream
 
@@ -26,6 +27,12 @@ class Pace:
     every: timedelta | None = None
     files_per_batch: int | None = None
 
+    def trigger(self) -> dict[str, str | bool]:
+        """The arguments for `DataStreamWriter.trigger`."""
+        if self.every is None:
+            return {"availableNow": True}
+        return {"processingTime": f"{self.every.total_seconds()} seconds"}
+
 
 DRAIN = Pace()
 
@@ -45,28 +52,28 @@ def run_stream(
     A batch's number is published together with its effects. If Spark replays the batch after a
     failure, it was either applied whole and is skipped, or not at all and is applied now.
     """
-    mark = f"stream:{name}"
-    progress = store.marks.get(mark, {"checkpoint": f"_streams/{name}-{uuid.uuid4().hex}", "batch": -1})
-    if mark in store.marks and not store.root.has(progress["checkpoint"]):
-        raise FileNotFoundError(f"The stream can't resume without {store.root / progress['checkpoint']}")
+    checkpoint_mark, batches_mark = f"{name}.checkpoint", f"{name}.batches"
+    checkpoint = store.marks.get(checkpoint_mark, f"_streams/{name}-{uuid.uuid4().hex}")
+    if checkpoint_mark in store.marks and not store.root.has(checkpoint):
+        raise FileNotFoundError(f"The stream can't resume without {store.root / checkpoint}")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         store.refresh()
-        if number <= store.marks.get(mark, progress)["batch"]:
-            return
-        with store.update() as draft:
-            apply_batch(draft, batch)
-            draft.marks[mark] = {**progress, "batch": number}
-
-    trigger = {"processingTime": f"{pace.every.total_seconds()} seconds"} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", store.root / progress["checkpoint"])
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start()
-    )
+        applied = store.marks.get(batches_mark, 0)
+        if number > applied:
+            raise ConcurrentUpdateError(f"{store.root.path} was rebuilt under the stream; start it again")
+        if number == applied:
+            with store.update() as draft:
+                apply_batch(draft, batch)
+                draft.marks.update({checkpoint_mark: checkpoint, batches_mark: applied + 1})
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**pace.trigger())
+    query = writer.option("checkpointLocation", store.root / checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if batches_mark not in store.marks:
+        # Nothing has ever arrived. An empty batch creates the tables, so that they can be read all the same.
+        with store.update() as draft:
+            apply_batch(draft, no_rows(store.spark, stream.schema))

@@ -44,7 +44,7 @@ def stream_warehouse_load(spark: SparkSession, source: str, target: str | None =
 
     def receive(draft: Draft, batch: DataFrame) -> None:
         draft.marks["deliveries"] += 1
-        draft.append(RECEIVED, batch.withColumn("delivery", F.lit(draft.marks["deliveries"])))
+        draft.append(RECEIVED, batch.distinct().withColumn("delivery", F.lit(draft.marks["deliveries"])))
         if pace.every:
             _apply_deliveries(draft)
 
@@ -112,6 +112,7 @@ def stream_dim_customers(spark: SparkSession, source: str, target: str | None =
         draft.start_from(name, dimension_rows(snapshot))
 
     feed = read_stream(spark, source, "customer_feed", pace.files_per_batch)
-    newest = last_per_key(dimension_rows(feed.withColumnRenamed("extracted_at", "updated_at")), ["customer_id"], "updated_at")
+    versions = dimension_rows(feed.withColumnRenamed("extracted_at", "updated_at"))
+    newest = last_per_key(versions, ["customer_id"], "updated_at")
     run_stream(name, newest, store, lambda draft, batch: draft.merge(name, batch, ["customer_id"]), pace)
     return store[name]

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.cleaning.rules import impute_mean, repair_order_dates
 from duebook.functions.money import total
-from duebook.operators.frames import record, union_all
-from duebook.quality.constraints import missing_parents
+from duebook.operators.frames import gathered, record, union_all
 from duebook.session import in_parallel
 from duebook.sources.feeds import current_table
 from duebook.sources.scratch import materialized
@@ -23,6 +22,7 @@ from duebook.warehouse.storage import (
     open_warehouse,
     order_month,
     stored_form,
+    unmatched,
 )
 
 # The values on which two facts of an order can disagree: their operational names and their fact columns.
@@ -47,7 +47,7 @@ def catch_up_load(spark: SparkSession, source: Source, target: str | None = None
     warehouse = open_warehouse(spark, tables, target, [FACTS])
     with warehouse.update() as draft:
         merge_dimensions(draft, {name: dimension_batch(tables, name) for name in DIMENSION_SOURCES if name in draft})
-        lacking = materialized(orders.join(draft[FACTS], "order_id", "left_anti"))
+        lacking = materialized(gathered(orders.join(draft[FACTS], "order_id", "left_anti")))
         clean = repair_order_dates(impute_mean(lacking, "total_amount", population=orders), customers)
         added, _ = in_parallel(
             spark,
@@ -96,7 +96,7 @@ def restate_fact_months(spark: SparkSession, source: Source, target: str | None
             draft.replace_partitions(FACTS, months, untouched.unionByName(stored_form(corrected)))
             if UNMATCHED in draft and is_complete(draft):
                 still_true = draft[UNMATCHED].join(drifted, F.col("row_id") == F.col("order_id"), "left_anti")
-                draft.replace(UNMATCHED, still_true.unionByName(missing_parents(FACTS, corrected, draft)))
+                draft.replace(UNMATCHED, still_true.unionByName(unmatched(draft, corrected)))
 
     def figures(state: str) -> list[Column]:
         in_state = F.col("state") == state

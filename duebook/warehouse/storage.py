@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.times import moment, month_label
+from duebook.operators.frames import gathered
 from duebook.quality.constraints import missing_parents
 from duebook.schemas import WAREHOUSE
 from duebook.session import in_parallel
@@ -47,17 +48,22 @@ def write_star(draft: Draft, star: Mapping[str, DataFrame]) -> None:
 
     in_parallel(draft.spark, *[partial(write, name) for name in star])
     if FACTS in star and is_complete(draft):
-        draft.replace(UNMATCHED, missing_parents(FACTS, draft[FACTS], draft))
+        draft.replace(UNMATCHED, unmatched(draft, draft[FACTS]))
 
 
 def append_facts(draft: Draft, facts: DataFrame) -> DataFrame:
     """Append facts of orders not yet stored, list the unmatched ones, and return the facts as written."""
     added = draft.append(FACTS, stored_form(facts))
     if is_complete(draft):
-        draft.append(UNMATCHED, missing_parents(FACTS, added, draft))
+        draft.append(UNMATCHED, unmatched(draft, added))
     return added
 
 
+def unmatched(warehouse: Tables, facts: DataFrame) -> DataFrame:
+    """The references of the given facts that name no dimension row."""
+    return gathered(missing_parents(FACTS, facts, warehouse))
+
+
 def is_complete(warehouse: Tables) -> bool:
     """Whether all four tables are there. Some jobs can also keep the facts alone."""
     return all(name in warehouse for name in WAREHOUSE)
