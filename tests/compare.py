@@ -21,6 +21,11 @@ def duck(folder: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def duck_rows(folder: str | Path, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the folder's tables."""
+    return list(zip(*(column.to_pylist() for column in duck(folder, statement).columns)))
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, name: str) -> None:
     """The result has the columns, types and rows of the named cross-check."""
     assert_same_rows(result, duck(folder, crosscheck_sql(name)))
@@ -29,7 +34,8 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, name: str) -> None
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns, types and rows in any order. Only doubles may differ, and only by rounding."""
     actual, expected = _in_order(actual), _in_order(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
