@@ -43,9 +43,8 @@ def top_customers_per_merchant(spark: SparkSession, source: Source, count: int =
 def customer_concentration(spark: SparkSession, source: Source, core_share: Decimal = Decimal("0.8")) -> DataFrame:
     """Rank all customers by value, and mark as core the few it takes to reach `core_share` of the total."""
     values = checkpointed(Star(spark, source).facts().groupBy("customer_id").agg(gmv()))
-    ranked = running_totals(
-        values, [], [F.desc("gmv"), "customer_id"], {"position": F.lit(1), "cumulative_gmv": F.col("gmv")}
-    )
+    totals = {"position": F.lit(1), "cumulative_gmv": F.col("gmv")}
+    ranked = running_totals(values, [F.desc("gmv"), "customer_id"], totals)
     core_value = values.agg(F.sum("gmv") * core_share).scalar()
     return ranked.withColumns(
         {"cumulative_gmv": as_total("cumulative_gmv"), "is_core": F.col("cumulative_gmv") - F.col("gmv") < core_value}

@@ -29,3 +29,13 @@ def interest_revenue() -> Column:
 def headline_measures() -> list[Column]:
     """Orders, gross merchandise value and interest revenue."""
     return [total_orders(), gmv(), interest_revenue()]
+
+
+def partial_measures() -> list[Column]:
+    """The headline measures of groups that will be combined, so with their `interest` still unrounded."""
+    return [total_orders(), gmv(), F.sum(interest()).alias("interest")]
+
+
+def combined_measures() -> list[Column]:
+    """The headline measures over rows of `partial_measures`."""
+    return [F.sum("orders").alias("orders"), total("gmv").alias("gmv"), total("interest").alias("interest_revenue")]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.analytics.measures import gmv, interest, total_orders
+from duebook.analytics.measures import combined_measures, gmv, interest, partial_measures, total_orders
 from duebook.analytics.star import Star
 from duebook.cleaning.rules import impute_mean
 from duebook.functions.money import as_total, equal_share, or_zero, total
@@ -26,14 +26,10 @@ def interest_decomposition(spark: SparkSession, source: Source) -> DataFrame:
     return (
         star.facts()
         .groupBy("merchant_id", "duration_months")
-        .agg(total_orders(), F.sum(interest()).alias("interest"))
+        .agg(*partial_measures())
         .join(star.merchants(), "merchant_id", "left")
         .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
-            F.sum("orders").alias("orders"),
-            total("interest").alias("interest_revenue"),
-        )
+        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("level"), *combined_measures())
         .select("level", *levels, "orders", "interest_revenue")
     )
 

@@ -1,15 +1,12 @@
 """Sales in total and over time."""
 
-from __future__ import annotations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.analytics.measures import gmv, headline_measures, interest, total_orders
+from duebook.analytics.measures import gmv, headline_measures, total_orders
 from duebook.analytics.star import Star
-from duebook.functions.money import as_total, total
+from duebook.functions.money import as_total
 from duebook.functions.times import month_start
-from duebook.sources.store import publish_table
 from duebook.sources.tables import Source
 
 
@@ -63,34 +60,3 @@ def period_comparison(spark: SparkSession, source: Source) -> DataFrame:
             "ytd_gmv": as_total(F.sum("gmv").over(this_year)),
         }
     )
-
-
-def kpi_slices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the dashboard measures for every combination of the year, category, city and duration filters.
-
-    `unused_mask` tells an unused filter from a null value: 8 for year, 4 category, 2 city and
-    1 duration. `customers` is an exact distinct count.
-    """
-    facts = Star(spark, source).facts("category", "city").withColumn("year", F.year("order_time"))
-    filters = ["year", "category", "duration_months"]
-    unused = F.grouping("year") * 8 + F.grouping("category") * 4 + F.grouping("duration_months")
-    subsets = [[name for bit, name in enumerate(filters) if mask >> bit & 1] for mask in range(2 ** len(filters))]
-
-    # A customer has one city, so customer counts add up across cities. The city filter can therefore
-    # wait until customers are counted, which halves the rows that each fact expands to.
-    by_customer = facts.groupingSets(
-        [[*subset, "customer_id", "city"] for subset in subsets], *filters, "customer_id", "city"
-    ).agg(unused.alias("mask"), total_orders(), gmv(), F.sum(interest()).alias("interest"))
-    by_city = by_customer.groupBy("mask", *filters, "city").agg(
-        F.count("*").alias("customers"), *[F.sum(name).alias(name) for name in ("orders", "gmv", "interest")]
-    )
-    slices = by_city.groupingSets([["mask", *filters, "city"], ["mask", *filters]], "mask", *filters, "city").agg(
-        (F.col("mask") + F.grouping("city") * 2).alias("unused_mask"),
-        F.sum("orders").alias("orders"),
-        F.sum("customers").alias("customers"),
-        total("gmv").alias("gmv"),
-        total("interest").alias("interest_revenue"),
-    )
-    columns = ["unused_mask", "year", "category", "city", "duration_months"]
-    measures = ["orders", "customers", "gmv", "interest_revenue"]
-    return publish_table(slices.select(*columns, *measures), target, "kpi_slices")

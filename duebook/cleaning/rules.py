@@ -90,7 +90,7 @@ def repair_order_dates(
     Orders without a customer are dropped or, with `mark_orphans`, kept and marked `is_orphan`.
     `keep` names customer columns to bring along, which saves a caller a second join.
     """
-    repaired = F.when(is_before_signup(), F.col("signup_date") + F.lit(offset))
+    repaired = F.when(is_before_signup(), F.col("signup_date") + F.lit(offset)).otherwise(F.col("order_date"))
     return _repair_by_parent(orders, "order_date", repaired, customers, "customer_id", keep, mark_orphans)
 
 
@@ -99,6 +99,11 @@ def is_too_early(max_early: timedelta = MAX_EARLY) -> Column:
     return F.col("due_date") - F.col("payment_date") > F.lit(max_early)
 
 
+def repaired_payment_date(max_early: timedelta = MAX_EARLY, offset: timedelta = BEFORE_DUE) -> Column:
+    """`payment_date`, or `offset` before `due_date` if it is far too early."""
+    return F.when(is_too_early(max_early), F.col("due_date") - F.lit(offset)).otherwise(F.col("payment_date"))
+
+
 def repair_payment_dates(
     repayments: DataFrame,
     installments: DataFrame,
@@ -112,10 +117,8 @@ def repair_payment_dates(
     Payments without an installment are dropped or, with `mark_orphans`, kept and marked `is_orphan`.
     `keep` names installment columns to bring along, which saves a caller a second join.
     """
-    repaired = F.when(is_too_early(max_early), F.col("due_date") - F.lit(offset))
-    return _repair_by_parent(
-        repayments, "payment_date", repaired, installments, "installment_id", keep, mark_orphans
-    )
+    repaired = repaired_payment_date(max_early, offset)
+    return _repair_by_parent(repayments, "payment_date", repaired, installments, "installment_id", keep, mark_orphans)
 
 
 def _repair_by_parent(
@@ -127,7 +130,7 @@ def _repair_by_parent(
     keep: Sequence[str],
     mark_orphans: bool,
 ) -> DataFrame:
-    """Set `column` to `repaired`, which may use the parent's columns, wherever that isn't null."""
+    """Set `column` to `repaired`, which may use the parent's columns."""
     joined = rows.join(parents.withColumn("_found", F.lit(True)), key, "left" if mark_orphans else "inner")
     marks = [F.col("_found").isNull().alias("is_orphan")] if mark_orphans else []
-    return joined.withColumn(column, F.coalesce(repaired, column)).select(*rows.columns, *keep, *marks)
+    return joined.withColumn(column, repaired).select(*rows.columns, *keep, *marks)

@@ -38,6 +38,11 @@ def clean_orders(spark: SparkSession, source: Source, mark_orphans: bool = False
     return rules.repair_order_dates(filled, tables["customers"], mark_orphans=mark_orphans)
 
 
+def clean_order_batch(batch: DataFrame, all_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Some of the orders, exactly as cleaning all of them would leave them."""
+    return rules.repair_order_dates(rules.impute_mean(batch, "total_amount", population=all_orders), customers)
+
+
 def clean_installments(spark: SparkSession, source: Source) -> DataFrame:
     """Installments with outlying amounts replaced by the normal mean and unknown statuses reset."""
     capped = rules.replace_outliers(open_tables(spark, source)["installments"], "monthly_payment_amount")

@@ -9,24 +9,27 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from duebook.analytics import audiences, customers, dashboards, merchants, revenue, sales, star
+from duebook.analytics import audiences, customers, dashboards, merchants, revenue, sales, slices, star
 from duebook.cleaning import jobs as cleaning_jobs
 from duebook.cleaning import previews
 from duebook.cleaning import tables as cleaning
+from duebook.errors import ConcurrentUpdateError, ConstraintError
 from duebook.ingest import catalog, operational, transfer
 from duebook.models import forecast, late_plans, order_amounts, recommendations, segments, unusual_orders
 from duebook.plans import balances, borrowing, delinquency, ledger, receipts, schedule
 from duebook.quality import constraints, defects, duplicates, identity, outliers, profile
 from duebook.session import build_session
+from duebook.sources import upkeep
 from duebook.sources.database import Database
 from duebook.sources.store import publish_table
 from duebook.streaming import credit as live_credit
@@ -42,6 +45,7 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     catalog.load_product_catalog,
     transfer.extract_tables,
     transfer.database_round_trip,
+    transfer.export_warehouse,
     transfer.control_totals,
     cleaning_jobs.clean_operational_tables,
     cleaning_jobs.repair_log,
@@ -52,6 +56,7 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     constraints.check_foreign_keys,
     constraints.check_domains,
     duplicates.duplicate_repayments,
+    duplicates.duplicate_orders,
     identity.customer_identity_groups,
     outliers.outlier_limits,
     profile.approx_column_profile,
@@ -69,6 +74,7 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     corrections.warehouse_drift,
     corrections.restate_fact_months,
     history.customer_history,
+    upkeep.compact_tables,
     star.star_join,
     dashboards.refresh_dashboards,
     sales.executive_kpis,
@@ -77,7 +83,12 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     sales.orders_by_hour,
     sales.peak_hour,
     sales.period_comparison,
-    sales.kpi_slices,
+    slices.sales_by,
+    slices.gmv_by_city,
+    slices.orders_by_weekday,
+    slices.interest_by_terms,
+    slices.kpi_slices,
+    slices.interest_drivers,
     merchants.merchant_volume,
     merchants.merchant_peak_hours,
     merchants.merchant_rank_by_year,
@@ -101,7 +112,10 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     balances.delinquency_aging,
     balances.credit_exposure,
     balances.merchant_delinquency,
+    balances.receivables_ladder,
+    balances.refresh_installment_statuses,
     delinquency.vintage_curves,
+    delinquency.first_payment_defaults,
     delinquency.roll_rates,
     delinquency.delinquency_projection,
     ledger.plan_statement,
@@ -138,7 +152,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
     report_target = None if "target" in parameters else options.pop("target")
 
-    result = command(build_session(f"duebook {command.__name__}"), **options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("duebook").setLevel(logging.INFO)
+    try:
+        result = command(build_session(f"duebook {command.__name__}"), **options)
+    except (ConstraintError, ConcurrentUpdateError) as refusal:
+        raise SystemExit(f"duebook: {refusal}") from refusal
     if report_target:
         result = publish_table(result, report_target, command.__name__)
     if rows_shown:
@@ -203,9 +222,12 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Pace:
         options.add_argument("--every", type=duration, help="keep running, a batch this often (default: drain)")
         options.add_argument("--files-per-batch", type=int, help="most files per input in one batch")
+    elif get_origin(parameter.annotation) is tuple:
+        options.add_argument(flag, type=PARSERS[kind], nargs="*", default=parameter.default)
     elif kind is bool:
         options.add_argument(flag, action="store_true")
-    elif parameter.default is parameter.empty:
+    elif parameter.default is parameter.empty or kind is datetime:
+        # A scheduled load must name its own run time; a default would silently repeat an old run.
         options.add_argument(flag, type=PARSERS[kind], required=True)
     else:
         options.add_argument(flag, type=PARSERS[kind], default=parameter.default, help="default: %(default)s")

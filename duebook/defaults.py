@@ -5,6 +5,9 @@ from datetime import date, datetime, timedelta
 # The day on which the operational tables were snapshot; balances and ages are stated as of its start.
 AS_OF = date(2026, 7, 1)
 
+# How long an installment may stay unpaid after its due date before its plan counts as bad.
+GRACE = timedelta(days=30)
+
 # The first day of business, which is also where the calendar dimension starts.
 FIRST_DAY = date(2024, 1, 1)
 LAST_CALENDAR_DAY = date(2030, 12, 31)

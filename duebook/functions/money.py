@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.schemas import MONEY, MONEY_TOTAL
 
+CENT = Decimal("0.01")
 PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
@@ -30,7 +31,7 @@ def total(amount: Column | str) -> Column:
 
 def percent_of(amount: Column, percent: Column) -> Column:
     """`percent` percent of the amount, unrounded."""
-    return amount * percent * F.lit(Decimal("0.01"))
+    return amount * percent * CENT
 
 
 def equal_share(amount: Column, parts: Column) -> Column:
@@ -49,9 +50,14 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-def cents(amount: Column) -> Column:
-    """The amount as whole cents, which add up several times faster than decimals."""
-    return (amount * 100).cast("long")
+def cents(amount: Column | str) -> Column:
+    """The amount as whole cents, 0 for null. Over many small groups they add up much faster than decimals."""
+    return (or_zero(amount) * 100).cast("long")
+
+
+def from_cents(count: Column) -> Column:
+    """A number of cents as a reported total."""
+    return as_total(count * CENT)
 
 
 def parse_money(text: Column) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.frames import conform_schema, gathered, union_all
-from duebook.operators.keys import orphans, require_unique_key
+from duebook.operators.id_sets import unknown_ids
+from duebook.operators.keys import require_unique_key
 from duebook.quality.constraints import too_long
-from duebook.schemas import OPERATIONAL, PARENTS_FIRST
+from duebook.schemas import OPERATIONAL, parents_first
 from duebook.session import in_parallel
 from duebook.sources.scratch import materialized
 from duebook.sources.store import Draft, Store
@@ -30,12 +31,12 @@ def load_operational_tables(spark: SparkSession, source: Source, target: str | N
     tables = open_tables(spark, source)
     incoming = {name: conform_schema(tables[name], table.schema) for name, table in OPERATIONAL.items()}
     store = Store(spark, target)
-    for generation in PARENTS_FIRST:
+    for generation in parents_first(OPERATIONAL):
         with store.update() as draft:
             key_checks = [partial(require_unique_key, incoming[name], OPERATIONAL[name].key) for name in generation]
             loads = [partial(_load_table, draft, name, incoming[name]) for name in generation]
             in_parallel(spark, *key_checks, *loads)
-    return _load_summary(incoming, store)
+    return union_all(in_parallel(spark, *[partial(_load_summary, name, incoming[name], store) for name in incoming]))
 
 
 def with_verdict(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
@@ -43,8 +44,8 @@ def with_verdict(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
     table = OPERATIONAL[name]
     is_orphan = F.lit(False)
     for column, parent in table.parents.items():
-        # Only distinct references meet the parent. The few unknown ones then come to the rows, unshuffled.
-        unknown = materialized(orphans(rows.select(column).distinct(), column, loaded[parent], column))
+        # Only ids meet the parent. Spark sees the size of the unknown ones and, if they are few, moves no rows.
+        unknown = materialized(unknown_ids(rows, loaded[parent], column))
         rows = rows.join(unknown.withColumn(f"_no_{parent}", F.lit(True)), column, "left")
         is_orphan |= F.col(f"_no_{parent}")
     is_too_long = reduce(or_, too_long(name).values(), F.lit(False))
@@ -63,20 +64,11 @@ def _load_table(draft: Draft, name: str, rows: DataFrame) -> None:
     )
 
 
-def _load_summary(incoming: Tables, store: Store) -> DataFrame:
-    outcomes = union_all(
-        rows.select(F.lit(name).alias("table_name"), outcome.alias("outcome"))
-        for name in OPERATIONAL
-        for rows, outcome in (
-            (incoming[name], F.lit("read")),
-            (store[f"rejected_{name}"], F.col("reason")),
-            (store[name], F.lit("loaded")),
-        )
-    )
-    counted = {"rows_read": "read", "too_long": "too_long", "orphans": "orphan", "rows_loaded": "loaded"}
-    all_tables = store.spark.range(1).select(F.explode(F.lit(list(OPERATIONAL))).alias("table_name"))
-    return (
-        union_all([outcomes, all_tables])
-        .groupBy("table_name")
-        .agg(*[F.count_if(F.col("outcome") == outcome).alias(column) for column, outcome in counted.items()])
+def _load_summary(name: str, incoming: DataFrame, store: Store) -> DataFrame:
+    return store[f"rejected_{name}"].agg(
+        F.lit(name).alias("table_name"),
+        F.lit(incoming.count()).cast("long").alias("rows_read"),
+        F.count_if(F.col("reason") == "too_long").alias("too_long"),
+        F.count_if(F.col("reason") == "orphan").alias("orphans"),
+        F.lit(store[name].count()).cast("long").alias("rows_loaded"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.errors import ConstraintError
+from duebook.operators.id_sets import is_unique
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
@@ -40,9 +41,9 @@ def broken_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def require_unique_key(rows: DataFrame, key: str) -> None:
-    """Raise `ConstraintError` if any key value is null or repeated."""
-    example = broken_keys(rows, key).first()
-    if example:
+    """Raise `ConstraintError` if any id is null or repeated."""
+    if not is_unique(rows, key):
+        example = broken_keys(rows, key).first()
         raise ConstraintError(f"{key} is no key: {example.key_value} occurs in {example.row_count} row(s)")
 
 

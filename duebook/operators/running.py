@@ -1,8 +1,8 @@
 """Running totals, row numbers and ranks over groups of any size.
 
 A window sends a whole group to one task, which fails for a catch-all account or a table-wide order.
-Here the rows are cut into equal blocks along their sort order, so a large group spans many blocks.
-Each block is totalled on its own and then adds what the group's earlier blocks carry into it.
+Such a group is cut into equal blocks along its sort order instead. Each block is totalled on its own
+and then adds what the group's earlier blocks carry into it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,38 +11,78 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import join_groups
+from duebook.operators.skew import find_hot_rows
 from duebook.sources.scratch import checkpointed
 
 BLOCK = "_block"
 
+Order = Sequence[Column | str]
+Totals = Mapping[str, Column]
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], totals: Mapping[str, Column]
-) -> DataFrame:
-    """Add a column for each of `totals`: its sum over the key's rows up to and including this one.
 
-    `order_by` must be unique within a key and the summed values non-null. Without keys the whole
-    table is one group. Summing `lit(1)` numbers the rows.
+def running_totals(rows: DataFrame, order_by: Order, totals: Totals) -> DataFrame:
+    """Add a column for each of `totals`: its sum over all rows up to and including this one.
+
+    `order_by` must be unique and the summed values non-null. Summing `lit(1)` numbers the rows.
+    """
+    return _in_blocks(rows, [], order_by, totals)
+
+
+def running_totals_by(rows: DataFrame, key: str, order_by: Order, totals: Totals) -> DataFrame:
+    """Like `running_totals`, but starting afresh for each id in `key`.
+
+    Ordinary ids take a plain window and only hot ones are cut into blocks. The rows are read once
+    to tell them apart and once for each kind, so a caller should first materialize a costly join.
     """
+    is_hot = find_hot_rows(rows, key)
+    if is_hot is None:
+        return _in_window(rows, [key], order_by, totals)
+    ordinary = _in_window(rows.where(~is_hot), [key], order_by, totals)
+    return ordinary.unionByName(_in_blocks(rows.where(is_hot), [key], order_by, totals))
+
+
+def assign_ids(rows: DataFrame, column: str, order_by: Order, start: int = 1) -> DataFrame:
+    """Add `column` with consecutive ids from `start`, in an order that must be unique."""
+    numbered = running_totals(rows, order_by, {column: F.lit(1)})
+    return numbered.withColumn(column, F.col(column) + (start - 1))
+
+
+def next_id(rows: DataFrame, column: str) -> int:
+    """The id after the largest one in use, 1 for an empty table."""
+    largest = rows.agg(F.max(column)).first()[0]
+    return 1 if largest is None else largest + 1
+
+
+def rank_descending(rows: DataFrame, value: str, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add `column`: 1 plus the number of rows with a higher value and the same keys, so ties share a rank."""
+    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
+    ranks = _in_blocks(ties, keys, [F.desc(value)], {"_at_least": F.col("_tied")}).select(
+        *keys, value, (F.col("_at_least") - F.col("_tied") + 1).cast("int").alias(column)
+    )
+    return join_groups(rows, ranks, [*keys, value])
+
+
+def _in_window(rows: DataFrame, keys: Sequence[str], order_by: Order, totals: Totals) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order_by: Order, totals: Totals) -> DataFrame:
     # Block bounds come from a sample, so they are fixed by a checkpoint before being used twice.
     blocks = checkpointed(rows.repartitionByRange(*keys, *order_by).withColumn(BLOCK, F.spark_partition_id()))
-    so_far = Window.partitionBy(BLOCK, *keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    within_block = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), BLOCK).withColumns(
-        {name: F.sum(value).over(so_far) for name, value in totals.items()}
-    )
+    one_per_task = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), BLOCK)
     # Only a block's first key can continue from an earlier block, so this is at most one row per block.
     carried = F.broadcast(_carried_in(blocks, keys, totals))
     return (
-        join_groups(within_block, carried, [BLOCK, *keys], "left")
+        join_groups(_in_window(one_per_task, [BLOCK, *keys], order_by, totals), carried, [BLOCK, *keys], "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in totals})
-        .drop(BLOCK, "_carried")
+        .select(*rows.columns, *totals)
     )
 
 
-def _carried_in(blocks: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+def _carried_in(blocks: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     """For each block that continues a key, that key's totals over all earlier blocks."""
-    by_block = Window.partitionBy(*keys).orderBy(BLOCK)
-    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     return (
         blocks.groupBy(BLOCK, *keys)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
@@ -55,24 +95,3 @@ def _carried_in(blocks: DataFrame, keys: Sequence[str], totals: Mapping[str, Col
         .where(F.col("_earlier_blocks") > 0)
         .drop("_earlier_blocks")
     )
-
-
-def assign_ids(rows: DataFrame, column: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
-    """Add `column` with consecutive ids from `start`, in an order that must be unique."""
-    numbered = running_totals(rows, [], order_by, {column: F.lit(1)})
-    return numbered.withColumn(column, F.col(column) + (start - 1))
-
-
-def next_id(rows: DataFrame, column: str) -> int:
-    """The id after the largest one in use, 1 for an empty table."""
-    largest = rows.agg(F.max(column)).first()[0]
-    return 1 if largest is None else largest + 1
-
-
-def rank_descending(rows: DataFrame, value: str, column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `column`: 1 plus the number of the key's rows with a higher value, so ties share a rank."""
-    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
-    ranks = running_totals(ties, keys, [F.desc(value)], {"_at_least": F.col("_tied")}).select(
-        *keys, value, (F.col("_at_least") - F.col("_tied") + 1).cast("int").alias(column)
-    )
-    return join_groups(rows, ranks, [*keys, value])

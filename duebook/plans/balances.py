@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.cleaning.tables import clean_installments
-from duebook.defaults import AS_OF
-from duebook.functions.money import as_total, or_zero, ratio, total
-from duebook.functions.times import moment
+from duebook.defaults import AS_OF, GRACE
+from duebook.functions.money import as_total, cents, from_cents, ratio
+from duebook.functions.times import moment, month_start
+from duebook.operators.joins import join_groups
+from duebook.sources.scratch import materialized
+from duebook.sources.store import publish_table
 from duebook.sources.tables import Source, Tables, open_tables
 
 # Each aging bucket but the last, with the most days past due that it holds.
@@ -34,16 +37,17 @@ def plan_orders(tables: Tables) -> DataFrame:
 
 def repayment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """List the cleaned installments whose status or amount disagrees with their repayments, with a `finding`."""
-    amount, paid, is_completed = F.col("amount"), F.col("paid"), F.col("status") == "completed"
+    owed, is_completed = F.col("cents_owed"), F.col("status") == "completed"
     finding = (
-        F.when(amount.isNull(), "no_amount")
-        .when(paid > amount, "overpaid")
-        .when(is_completed & (paid < amount), "completed_but_unpaid")
-        .when(~is_completed & (paid == amount), "paid_but_open")
+        F.when(F.col("amount").isNull(), "no_amount")
+        .when(owed < 0, "overpaid")
+        .when(is_completed & (owed > 0), "completed_but_unpaid")
+        .when(~is_completed & (owed == 0), "paid_but_open")
     )
     return (
         _installments_with_payments(spark, source)
-        .select("installment_id", "amount", "status", "payments", "paid", finding.alias("finding"))
+        .withColumns({"paid": from_cents(F.col("cents_paid")), "finding": finding})
+        .select("installment_id", "amount", "status", "payments", "paid", "finding")
         .dropna(subset="finding")
     )
 
@@ -53,17 +57,14 @@ def delinquency_aging(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
     Overpaying one installment doesn't reduce another.
     """
-    is_overdue = F.col("due_date") < moment(as_of)
-    days_past_due = F.datediff(F.lit(as_of), F.min(F.when(is_overdue, F.col("due_date"))))
+    owed, is_overdue = F.col("cents_owed"), F.col("due_date") < moment(as_of)
     return (
-        _installments_with_payments(spark, source)
-        .withColumn("owed", or_zero("amount") - F.col("paid"))
-        .where(F.col("plan_id").isNotNull() & (F.col("owed") > 0))
+        _unpaid_installments(spark, source)
         .groupBy("plan_id")
         .agg(
-            total("owed").alias("balance"),
-            total(F.when(is_overdue, F.col("owed"))).alias("overdue"),
-            F.zeroifnull(days_past_due).alias("days_past_due"),
+            from_cents(F.sum(owed)).alias("balance"),
+            from_cents(F.sum(F.when(is_overdue, owed))).alias("overdue"),
+            _days_past_due(as_of).alias("days_past_due"),
         )
         .withColumn("bucket", aging_bucket(F.col("days_past_due")))
     )
@@ -90,7 +91,7 @@ def credit_exposure(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def merchant_delinquency(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, grace: timedelta = timedelta(days=30)
+    spark: SparkSession, source: Source, as_of: date = AS_OF, grace: timedelta = GRACE
 ) -> DataFrame:
     """The share of each merchant's open balance that is at risk, beside the share in its category.
 
@@ -121,17 +122,65 @@ def merchant_delinquency(
     )
 
 
+def receivables_ladder(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """When the money still owed falls due, by month and by the aging bucket that its plan is in today.
+
+    Treasury plans with the 'current' rows; what plans in arrears owe in future is less likely to come.
+    """
+    unpaid = materialized(_unpaid_installments(spark, source))
+    buckets = unpaid.groupBy("plan_id").agg(aging_bucket(_days_past_due(as_of)).alias("bucket"))
+    return (
+        join_groups(unpaid, buckets, ["plan_id"])
+        .groupBy(month_start("due_date").alias("due_month"), "bucket")
+        .agg(F.count("*").alias("installments"), from_cents(F.sum("cents_owed")).alias("balance"))
+    )
+
+
+def refresh_installment_statuses(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Write `status_corrections`: each installment whose recorded status isn't the one its repayments imply.
+
+    An installment is 'completed' once it is paid in full, else 'late' if it was due before `as_of`, else
+    'active'. Without an amount the ledger proves nothing, so only an unknown status is reset.
+    """
+    implied = (
+        F.when(F.col("amount").isNull(), F.col("status"))
+        .when(F.col("cents_owed") <= 0, "completed")
+        .when(F.col("due_date") < moment(as_of), "late")
+        .otherwise("active")
+    )
+    corrections = (
+        _installments_with_payments(spark, source)
+        .select("installment_id", F.col("recorded_status").alias("old_status"), implied.alias("new_status"))
+        .where(~F.col("old_status").eqNullSafe(F.col("new_status")))
+    )
+    return publish_table(corrections, target, "status_corrections")
+
+
+def _unpaid_installments(spark: SparkSession, source: Source) -> DataFrame:
+    """The `cents_owed` on each installment of a plan that isn't paid in full, and its due date."""
+    owed = _installments_with_payments(spark, source).select("plan_id", "due_date", "cents_owed")
+    return owed.where(F.col("plan_id").isNotNull() & (F.col("cents_owed") > 0))
+
+
+def _days_past_due(as_of: date) -> Column:
+    """Aggregate over unpaid installments: the days since the oldest fell due, 0 if none has."""
+    return F.greatest(F.datediff(F.lit(as_of), F.min("due_date")), F.lit(0))
+
+
 def _installments_with_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """Cleaned installments with the number and the sum of their repayments, whatever their date or sign."""
+    """Cleaned installments with their number of `payments` of any date or sign, `cents_paid` and `cents_owed`."""
     tables = open_tables(spark, source)
     repaid = (
         tables["repayments_log"]
         .groupBy("installment_id")
-        .agg(F.count("*").alias("payments"), F.sum("amount_paid").alias("paid"))
+        .agg(F.count("*").alias("payments"), F.sum(cents("amount_paid")).alias("cents_paid"))
     )
+    recorded = tables["installments"].withColumn("recorded_status", F.col("installment_status"))
     return (
-        clean_installments(spark, tables)
+        clean_installments(spark, {"installments": recorded})
         .withColumnsRenamed({"monthly_payment_amount": "amount", "installment_status": "status"})
         .join(repaid, "installment_id", "left")
-        .withColumns({"payments": F.zeroifnull("payments"), "paid": as_total("paid")})
+        .withColumns({"payments": F.zeroifnull("payments"), "cents_owed": cents("amount") - F.zeroifnull("cents_paid")})
     )

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import as_total, or_zero
 from duebook.operators.frames import one_row_each, record, union_all
-from duebook.operators.running import running_totals
+from duebook.operators.joins import join_groups
+from duebook.operators.running import running_totals_by
 from duebook.plans.balances import plan_orders
+from duebook.sources.scratch import materialized
 from duebook.sources.tables import Source, open_tables
 
 # What happens at one instant, in order: orders enter the span, the span is read, old orders leave it.
@@ -39,7 +41,7 @@ def order_velocity(
     )
     in_span = {"orders_24h": step, "amount_24h": F.col("amount") * step}
     return (
-        running_totals(events, ["customer_id"], ["time", step.desc(), "order_id"], in_span)
+        running_totals_by(events, "customer_id", ["time", step.desc(), "order_id"], in_span)
         .where((step == READ) & (F.col("orders_24h") >= min_orders))
         .withColumns({"order_date": F.col("time"), "amount_24h": as_total("amount_24h")})
         .select("order_id", "customer_id", "order_date", "orders_24h", "amount_24h")
@@ -53,19 +55,23 @@ def over_limit_orders(spark: SparkSession, source: Source) -> DataFrame:
     Dates and amounts are taken as given, and undated rows count nowhere.
     """
     tables = open_tables(spark, source)
-    borrowed = tables["loan_orders"].select(
+    orders = tables["loan_orders"].dropna(subset=["customer_id", "order_date"])
+    borrowed = orders.select(
         "customer_id", F.col("order_date").alias("time"), "order_id", or_zero("total_amount").alias("change")
     )
+    last_orders = orders.groupBy("customer_id").agg(F.max("order_date").alias("last_order"))
     repaid = (
         tables["repayments_log"]
         .join(tables["installments"], "installment_id")
-        .join(plan_orders(tables), "plan_id")
+        .join(join_groups(plan_orders(tables), last_orders, ["customer_id"]), "plan_id")
+        # What a customer repays after their last order lowers no order's debt.
+        .where(F.col("payment_date") <= F.col("last_order"))
         .withColumns({"time": F.col("payment_date"), "change": or_zero(-F.col("amount_paid"))})
         .select("customer_id", "time", "repayment_id", "change")
     )
-    events = union_all([borrowed, repaid]).dropna(subset=["customer_id", "time"])
+    events = union_all([borrowed, materialized(repaid)])
     # A repayment has no order id and so sorts before the orders of the same instant.
-    debts = running_totals(events, ["customer_id"], ["time", "order_id", "repayment_id"], {"debt": F.col("change")})
+    debts = running_totals_by(events, "customer_id", ["time", "order_id", "repayment_id"], {"debt": F.col("change")})
     return (
         debts.dropna(subset="order_id")
         .join(tables["customers"], "customer_id")

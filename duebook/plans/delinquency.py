@@ -2,39 +2,29 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.defaults import AS_OF, FIRST_DAY
-from duebook.functions.money import cents
+from duebook.defaults import AS_OF, FIRST_DAY, GRACE
+from duebook.functions.bits import WORD_SIZE, bits_from
 from duebook.functions.times import add_months, moment, month_start, months_apart
-from duebook.plans.balances import AGING_LIMITS, OLDEST_BUCKET, aging_bucket, plan_orders
-from duebook.plans.ledger import ledger_entries
+from duebook.plans.balances import AGING_LIMITS, OLDEST_BUCKET, plan_orders
+from duebook.plans.ledger import dated_payments
 from duebook.sources.tables import Source, open_tables
 
-CLOSED = "closed"
-STATES = [CLOSED, *AGING_LIMITS, OLDEST_BUCKET]
+# The states of a plan, from best to worst.
+STATES = ["closed", *AGING_LIMITS, OLDEST_BUCKET]
 
 
-def vintage_curves(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, grace: timedelta = timedelta(days=30)
-) -> DataFrame:
+def vintage_curves(spark: SparkSession, source: Source, as_of: date = AS_OF, grace: timedelta = GRACE) -> DataFrame:
     """For each order month's plans, the share that has missed a deadline by each month of age.
 
     An installment's deadline is `grace` after its due date. A plan that misses one stays bad,
     even if it pays later.
     """
     tables = open_tables(spark, source)
-    first_misses = (
-        ledger_entries(spark, tables)
-        .withColumn("deadline", F.col("due_date") + F.lit(grace))
-        .where((F.col("deadline") < moment(as_of)) & (F.col("entry_time") <= F.col("deadline")))
-        .groupBy("plan_id", "installment_id", "deadline")
-        .agg(F.sum(cents(F.col("amount"))).alias("owed"))
-        .where(F.col("owed") > 0)
-        .groupBy("plan_id")
-        .agg(F.min("deadline").alias("first_miss"))
-    )
+    misses = _past_deadlines(spark, tables, as_of, grace).where("is_missed")
+    first_misses = misses.groupBy("plan_id").agg(F.min("deadline").alias("first_miss"))
     last_age = months_apart("vintage", F.lit(as_of - timedelta(days=1)))
     return (
         plan_orders(tables)
@@ -52,6 +42,39 @@ def vintage_curves(
     )
 
 
+def first_payment_defaults(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, grace: timedelta = GRACE
+) -> DataFrame:
+    """For each merchant and order month, the share of plans that missed their very first deadline.
+
+    A borrower who skips the first installment often never meant to pay, so this points to fraud at
+    a merchant months before its balances do. Only plans whose first deadline has passed are counted.
+    """
+    tables = open_tables(spark, source)
+    first_miss = F.min(F.when(F.col("is_missed"), F.col("deadline")))
+    return (
+        _past_deadlines(spark, tables, as_of, grace)
+        .groupBy("plan_id")
+        .agg((first_miss == F.min("deadline")).alias("is_default"))
+        .join(plan_orders(tables), "plan_id")
+        .groupBy("merchant_id", month_start("order_date").alias("month"))
+        .agg(F.count("*").alias("plans"), F.count_if("is_default").alias("defaults"))
+        .withColumn("default_share", F.col("defaults") / F.col("plans"))
+    )
+
+
+def _past_deadlines(spark: SparkSession, source: Source, as_of: date, grace: timedelta) -> DataFrame:
+    """One row per installment whose `deadline` has passed; it `is_missed` unless it was paid in full by then."""
+    deadline = F.col("due_date") + F.lit(grace)
+    in_time = F.col("payment_date") <= deadline
+    return (
+        dated_payments(spark, source, period=in_time)
+        .where(F.col("due_date") < moment(as_of) - F.lit(grace))
+        .groupBy("installment_id", "plan_id", "cents_due", deadline.alias("deadline"))
+        .agg((F.sum(F.when(in_time, F.col("cents_paid")).otherwise(0)) < F.col("cents_due")).alias("is_missed"))
+    )
+
+
 def roll_rates(spark: SparkSession, source: Source, since: date = FIRST_DAY, as_of: date = AS_OF) -> DataFrame:
     """Count the plans that move from one delinquency state to another between consecutive month starts.
 
@@ -59,48 +82,78 @@ def roll_rates(spark: SparkSession, source: Source, since: date = FIRST_DAY, as_
     Otherwise its state is the aging bucket of its oldest open installment. A plan counts from the
     first month start after its order.
     """
+    # Month starts are numbered and handled as the bits of a word, so the ledger is never multiplied by them.
+    last_in_word = add_months(since, WORD_SIZE - 1)
+    if as_of.replace(day=1) > last_in_word:
+        later = roll_rates(spark, source, last_in_word, as_of)
+        return roll_rates(spark, source, since, last_in_word).unionByName(later)
+
     tables = open_tables(spark, source)
     first_month = F.lit(since.replace(day=1))
     moves = (as_of.year - since.year) * 12 + as_of.month - since.month
-    cut_offs = range(moves + 1)
-
-    def first_cut_off_after(time: str) -> Column:
-        return F.greatest(months_apart(first_month, time) + 1, F.lit(0))
 
-    # One column per cut-off, instead of one row, keeps the ledger at its own size and lets both
-    # aggregations combine rows before they shuffle.
-    oldest_open = (
-        ledger_entries(spark, tables)
-        .dropna(subset=["due_date", "entry_time"])
-        .select(
-            "plan_id",
-            "installment_id",
-            F.col("due_date").cast("date"),
-            cents(F.col("amount")).alias("cents"),
-            F.when(F.col("kind") == "charge", 0).otherwise(first_cut_off_after("entry_time")).alias("counts_from"),
-        )
-        .groupBy("plan_id", "installment_id", "due_date")
-        .agg(*[F.expr(f"sum(if(counts_from <= {k}, cents, 0)) > 0 AS open_{k}") for k in cut_offs])
+    # For each state after 'closed', the month starts at which a plan is in that state or a worse one.
+    overdue_from = [_next_start(first_month, F.date_add("due_date", days)) for days in AGING_LIMITS.values()]
+    at_least = [F.col("open_at"), *[F.col("open_at").bitwiseAND(bits_from(start)) for start in overdue_from]]
+    levels = [f"level_{level}" for level in range(1, len(STATES))]
+    histories = (
+        _open_months(spark, tables, first_month)
         .groupBy("plan_id")
-        .agg(F.array(*[F.expr(f"min(if(open_{k}, due_date, NULL))") for k in cut_offs]).alias("oldest_open"))
+        .agg(*[F.bit_or(starts).alias(level) for level, starts in zip(levels, at_least)])
     )
 
-    def state(cut_off: Column) -> Column:
-        days_past_due = F.datediff(F.add_months(first_month, cut_off), F.get("oldest_open", cut_off))
-        return F.when(days_past_due.isNull(), CLOSED).otherwise(aging_bucket(days_past_due))
+    def level_at(start: Column) -> Column:
+        return F.zeroifnull(sum(F.bit_get(level, start) for level in levels))
 
-    cut_off = F.col("cut_off")
+    start, first_start = F.col("start"), F.greatest(_next_start(first_month, F.col("order_date")), F.lit(0))
     return (
         plan_orders(tables)
-        .where(F.col("order_date") < moment(add_months(as_of, -1)))
-        .join(oldest_open, "plan_id", "left")
-        .withColumn("cut_off", F.explode(F.sequence(first_cut_off_after("order_date"), F.lit(moves - 1), F.lit(1))))
-        .groupBy(cut_off, state(cut_off).alias("from_state"), state(cut_off + 1).alias("to_state"))
+        .where(F.col("order_date").isNotNull() & (first_start < moves))
+        .join(histories, "plan_id", "left")
+        .withColumn("start", F.explode(F.sequence(first_start, F.lit(moves - 1))))
+        .groupBy(start, level_at(start).alias("before"), level_at(start + 1).alias("after"))
         .agg(F.count("*").alias("plans"))
-        .select(F.add_months(first_month, cut_off).alias("month"), "from_state", "to_state", "plans")
+        .select(
+            F.add_months(first_month, start).alias("month"),
+            F.get(F.lit(STATES), "before").alias("from_state"),
+            F.get(F.lit(STATES), "after").alias("to_state"),
+            "plans",
+        )
     )
 
 
+def _open_months(spark: SparkSession, source: Source, first_month: Column) -> DataFrame:
+    """Rows whose `open_at` words together hold the month starts at which an installment is not paid in full."""
+    in_order = Window.partitionBy("installment_id").orderBy("counts_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = (
+        dated_payments(spark, source, period=month_start("payment_date"))
+        .withColumn("counts_from", _next_start(first_month, F.col("payment_date")))
+        .select(
+            "plan_id",
+            F.col("due_date").cast("date"),
+            "cents_due",
+            "counts_from",
+            F.sum("cents_paid").over(so_far).alias("paid_so_far"),
+            F.min("counts_from").over(so_far).alias("first_payment"),
+            F.lead("counts_from").over(in_order).alias("next_payment"),
+        )
+    )
+
+    def open_between(paid: Column, start: Column, end: str) -> Column:
+        starts = bits_from(start).bitwiseXOR(bits_from(F.col(end)))
+        return F.when(paid < F.col("cents_due"), starts).otherwise(0)
+
+    before_any = open_between(F.lit(0), F.lit(0), "first_payment")
+    after_this = open_between(F.col("paid_so_far"), F.col("counts_from"), "next_payment")
+    return stretches.withColumn("open_at", before_any.bitwiseOR(after_this)).where(F.col("open_at") != 0)
+
+
+def _next_start(first_month: Column, time: Column) -> Column:
+    """The number of the first month start after the time, counting from 0 for `first_month`."""
+    return months_apart(first_month, time) + 1
+
+
 def delinquency_projection(
     spark: SparkSession, source: Source, as_of: date = AS_OF, months_back: int = 12, months_ahead: int = 12
 ) -> DataFrame:

@@ -1,47 +1,71 @@
-"""Installments and repayments as one ledger of charges and payments."""
+"""Cleaned installments and repayments read together: side by side, or as one ledger of charges and payments."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.cleaning.rules import repair_payment_dates
+from duebook.cleaning.rules import repair_payment_dates, repaired_payment_date
 from duebook.cleaning.tables import clean_installments
-from duebook.functions.money import as_total, or_zero
-from duebook.operators.running import running_totals
+from duebook.functions.money import as_total, cents, or_zero
+from duebook.operators.running import running_totals_by
+from duebook.operators.skew import find_hot_rows
+from duebook.sources.scratch import materialized
 from duebook.sources.tables import Source, open_tables
 
 
-def ledger_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """A 'charge' for each cleaned installment of a plan and a negative 'payment' for each cleaned repayment of one.
+def plan_statement(spark: SparkSession, source: Source) -> DataFrame:
+    """An account statement for every plan, however large: numbered entries with the running balance.
 
-    Every entry names its plan, installment and due date. Null amounts are 0.
+    Each installment is a 'charge' and each of its repayments a negative 'payment'; null amounts are 0.
+    Entries are in time order, undated ones last, with charges before payments at the same instant.
     """
     tables = open_tables(spark, source)
+    installments = clean_installments(spark, tables).where(F.col("plan_id").isNotNull())
+    repayments = repair_payment_dates(tables["repayments_log"], installments, keep=["plan_id"])
 
-    def entries(rows: DataFrame, kind: str, entry_id: str, time: str, amount: Column) -> DataFrame:
-        return rows.where(F.col("plan_id").isNotNull()).select(
-            "plan_id",
-            "installment_id",
-            "due_date",
-            F.lit(kind).alias("kind"),
-            F.col(entry_id).alias("entry_id"),
-            F.col(time).alias("entry_time"),
-            or_zero(amount).alias("amount"),
-        )
+    def entries(rows: DataFrame, entry_id: str, time: str, amount: Column) -> DataFrame:
+        columns = {"entry_id": F.col(entry_id), "entry_time": F.col(time), "amount": or_zero(amount)}
+        return rows.withColumns(columns).select("plan_id", *columns)
 
-    repayments = repair_payment_dates(tables["repayments_log"], tables["installments"], keep=["plan_id", "due_date"])
-    payments = entries(repayments, "payment", "repayment_id", "payment_date", -F.col("amount_paid"))
-    installments = clean_installments(spark, tables)
-    charges = entries(installments, "charge", "installment_id", "due_date", F.col("monthly_payment_amount"))
-    return charges.unionByName(payments)
+    charges = entries(installments, "installment_id", "due_date", F.col("monthly_payment_amount"))
+    payments = materialized(entries(repayments, "repayment_id", "payment_date", -F.col("amount_paid")))
+    ledger = charges.withColumn("is_payment", F.lit(False)).unionByName(payments.withColumn("is_payment", F.lit(True)))
+    in_order = [F.asc_nulls_last("entry_time"), "is_payment", "entry_id"]
+    return running_totals_by(ledger, "plan_id", in_order, {"line": F.lit(1), "balance": F.col("amount")}).select(
+        "plan_id",
+        "line",
+        F.when(F.col("is_payment"), "payment").otherwise("charge").alias("kind"),
+        "entry_id",
+        "entry_time",
+        "amount",
+        as_total("balance").alias("balance"),
+    )
 
 
-def plan_statement(spark: SparkSession, source: Source) -> DataFrame:
-    """An account statement for every plan, however large: numbered entries with the running balance.
+def dated_payments(spark: SparkSession, source: Source, period: Column) -> DataFrame:
+    """Each dated installment of a plan, `cents_due`, beside each of its dated repayments, `cents_paid`.
 
-    Entries are in time order, undated ones last, with charges before payments at the same instant.
+    An installment without any has one row, whose `payment_date` is null. The rows come partitioned by
+    `installment_id`, and no installment has many: the repayments of a hot one are first added up within
+    each `period`, an expression on `payment_date` and `due_date` that says which the caller tells apart.
     """
-    entries = ledger_entries(spark, source).drop("installment_id", "due_date")
-    in_order = [F.asc_nulls_last("entry_time"), "kind", "entry_id"]
-    lines = running_totals(entries, ["plan_id"], in_order, {"line": F.lit(1), "balance": F.col("amount")})
-    balance = as_total("balance").alias("balance")
-    return lines.select("plan_id", "line", "kind", "entry_id", "entry_time", "amount", balance)
+    tables = open_tables(spark, source)
+    installments = (
+        clean_installments(spark, tables)
+        .dropna(subset=["plan_id", "due_date"])
+        .select("installment_id", "plan_id", "due_date", cents("monthly_payment_amount").alias("cents_due"))
+    )
+    payments = (
+        tables["repayments_log"]
+        .dropna(subset=["installment_id", "payment_date"])
+        .select("installment_id", "payment_date", cents("amount_paid").alias("cents_paid"))
+    )
+    if (is_hot := find_hot_rows(payments, "installment_id")) is not None:
+        # The broadcast holds one row per hot id.
+        condensed = (
+            repair_payment_dates(payments.where(is_hot), F.broadcast(installments.where(is_hot)), keep=["due_date"])
+            .groupBy("installment_id", period.alias("period"))
+            .agg(F.max("payment_date").alias("payment_date"), F.sum("cents_paid").alias("cents_paid"))
+        )
+        payments = payments.where(~is_hot).unionByName(condensed.drop("period"))
+    joined = installments.join(payments, "installment_id", "left")
+    return joined.withColumns({"payment_date": repaired_payment_date(), "cents_paid": F.zeroifnull("cents_paid")})

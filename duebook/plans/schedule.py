@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cleaning.rules import DEFAULT_STATUS
+from duebook.functions.bits import bit_of, word_of
 from duebook.functions.money import equal_share
 from duebook.operators.frames import union_all
 from duebook.operators.running import next_id, running_totals
@@ -46,7 +47,7 @@ def book_installments(spark: SparkSession, source: Source, target: str | None =
         # Ids are shared out per plan, before plans are expanded into many times as many rows.
         plans, first_id, _ = in_parallel(
             spark,
-            lambda: running_totals(unbooked, [], ["plan_id"], {"ids_used": F.col("duration_months")}),
+            lambda: running_totals(unbooked, ["plan_id"], {"ids_used": F.col("duration_months")}),
             lambda: next_id(booked, "installment_id"),
             lambda: draft.start_from("installments", booked),
         )
@@ -77,8 +78,8 @@ def schedule_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     # Each scheduled date is one bit of a 64-bit word, so distinct dates are counted without a row for each.
     booked = tables["installments"].join(plans, "plan_id").select(
         *terms,
-        F.shiftright(number, 6).alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), (number % 64).cast("int")).alias("date_bit"),
+        word_of(number).alias("word"),
+        bit_of(number).alias("date_bit"),
         (~F.col("monthly_payment_amount").eqNullSafe(F.col("expected_amount"))).alias("is_wrong"),
     )
     checked = (

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.bits import word_of
 from duebook.functions.money import parse_money
 from duebook.operators.frames import one_row_each, record, union_all
+from duebook.operators.id_sets import words_with_repeats
 from duebook.operators.joins import join_groups
 from duebook.operators.keys import orphans
 from duebook.schemas import OPERATIONAL, TABLES
@@ -22,24 +24,30 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     `versions` counts the different rows under a key, which tells a retried extract from an edit.
     """
     tables = open_tables(spark, source)
+    appended = {name: union_all([tables[name], feed_of(tables, name)]) for name in OPERATIONAL}
+    # A first pass reads only the keys. Whole rows are read for just the tables that turn out to have broken ones.
+    suspects = materialized(
+        union_all(
+            words_with_repeats(rows, OPERATIONAL[name].key).withColumn("table_name", F.lit(name))
+            for name, rows in appended.items()
+        )
+    )
+    affected = [row.table_name for row in suspects.select("table_name").distinct().collect()]
 
-    def appended(name: str) -> DataFrame:
+    def keyed(name: str) -> DataFrame:
         table = OPERATIONAL[name]
         content = F.to_json(F.struct(*[F.col(column).cast("string") for column in table.attributes]))
-        return union_all([tables[name], feed_of(tables, name)]).select(
-            F.lit(name).alias("table_name"), F.col(table.key).alias("key_value"), content.alias("content")
+        key = F.col(table.key)
+        return appended[name].select(
+            F.lit(name).alias("table_name"), key.alias("key_value"), word_of(key).alias("word"), content.alias("row")
         )
 
-    rows = union_all(map(appended, OPERATIONAL))
-    keys = ["table_name", "key_value"]
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    # Counting needs only the keys. Whole rows are read for just the tables that turn out to have broken ones.
-    broken = materialized(counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1)))
-    affected = [row.table_name for row in broken.select("table_name").distinct().collect()]
+    rows = union_all(map(keyed, OPERATIONAL)).where(F.col("table_name").isin(affected))
     return (
-        join_groups(rows.where(F.col("table_name").isin(affected)), broken, keys)
-        .groupBy(*keys, "row_count")
-        .agg(F.count_distinct("content").alias("versions"))
+        join_groups(rows, suspects, ["table_name", "word"], "left_semi")
+        .groupBy("table_name", "key_value")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("row").alias("versions"))
+        .where(F.col("key_value").isNull() | (F.col("row_count") > 1))
     )
 
 

@@ -1,5 +1,6 @@
-"""Double charges in the repayment ledger."""
+"""Rows that were entered twice under different ids: double charges and double submissions."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,40 +11,60 @@ from duebook.operators.chains import chain_cells
 from duebook.operators.joins import join_groups
 from duebook.operators.keys import broken_keys
 from duebook.sources.scratch import checkpointed, materialized
-from duebook.sources.tables import Source, open_tables
+from duebook.sources.tables import Source, scan_table
 
-ALIKE = ("installment_id", "amount_paid", "payment_method")
+GAP = timedelta(minutes=5)
 
 
-def duplicate_repayments(spark: SparkSession, source: Source, gap: timedelta = timedelta(minutes=5)) -> DataFrame:
+def duplicate_repayments(spark: SparkSession, source: Source, gap: timedelta = GAP) -> DataFrame:
     """List likely double charges, each with the repayment that it repeats.
 
     Positive repayments with the same installment, amount and method form a chain while each comes
     within `gap` of the one before. The first of a chain is the original and all others are duplicates.
     """
-    repayments = open_tables(spark, source)["repayments_log"]
-    eligible = repayments.dropna(subset=["installment_id", "payment_date"]).where(F.col("amount_paid") > 0)
-    charges = _with_a_look_alike(eligible).withColumn("cell", time_cell(F.col("payment_date"), gap))
-    cells = charges.groupBy(*ALIKE, "cell").agg(
-        F.min("payment_date").alias("first_time"),
-        F.max("payment_date").alias("last_time"),
-        F.min(F.struct("payment_date", "repayment_id"))["repayment_id"].alias("first_id"),
-        F.count("*").alias("charges"),
+    repayments = scan_table(spark, source, "repayments_log").dropna(subset="installment_id")
+    alike = ["installment_id", "amount_paid", "payment_method"]
+    charges = repayments.where(F.col("amount_paid") > 0)
+    return repeats(charges, "repayment_id", alike, "payment_date", gap).drop("payment_method")
+
+
+def duplicate_orders(spark: SparkSession, source: Source, gap: timedelta = GAP) -> DataFrame:
+    """List orders that were probably submitted twice, each with the order that it repeats.
+
+    Cleaning keeps them, so they inflate sales until they are cancelled. Positive orders with the same
+    customer, merchant and amount form a chain while each comes within `gap` of the one before.
+    """
+    orders = scan_table(spark, source, "loan_orders").dropna(subset="customer_id")
+    alike = ["customer_id", "merchant_id", "total_amount"]
+    return repeats(orders.where(F.col("total_amount") > 0), "order_id", alike, "order_date", gap)
+
+
+def repeats(rows: DataFrame, key: str, alike: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+    """The rows that come within `gap` of an earlier one equal in `alike`, with their chain's `original_id`.
+
+    Null equals null, the lower id comes first at the same instant, and undated rows repeat nothing.
+    """
+    candidates = _with_a_look_alike(rows.dropna(subset=time), alike).withColumn("cell", time_cell(F.col(time), gap))
+    cells = candidates.groupBy(*alike, "cell").agg(
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+        F.min(F.struct(time, key))[key].alias("first_id"),
+        F.count("*").alias("rows"),
     )
-    with_duplicates = (
-        chain_cells(cells, ALIKE, gap, label=F.col("first_id"))
-        .where((F.col("charges") > 1) | (F.col("chain") != F.col("first_id")))
-        .select(*ALIKE, "cell", F.col("chain").alias("original_id"))
+    with_repeats = (
+        chain_cells(cells, alike, gap, label=F.col("first_id"))
+        .where((F.col("rows") > 1) | (F.col("chain") != F.col("first_id")))
+        .select(*alike, "cell", F.col("chain").alias("original_id"))
     )
     return (
-        join_groups(charges, with_duplicates, [*ALIKE, "cell"])
-        .where(F.col("repayment_id") != F.col("original_id"))
-        .select("repayment_id", "original_id", "installment_id", "amount_paid", "payment_date")
+        join_groups(candidates, with_repeats, [*alike, "cell"])
+        .where(F.col(key) != F.col("original_id"))
+        .select(key, "original_id", *alike, time)
     )
 
 
-def _with_a_look_alike(repayments: DataFrame) -> DataFrame:
-    """Leave out the great majority that resembles no other repayment, by shuffling nothing but hashes."""
-    hashed = repayments.withColumn("look", F.xxhash64(*ALIKE))
+def _with_a_look_alike(rows: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """Leave out the great majority that resembles no other row, by shuffling nothing but hashes."""
+    hashed = rows.withColumn("look", F.xxhash64(*alike))
     repeated = materialized(broken_keys(hashed, "look").select(F.col("key_value").alias("look")))
     return checkpointed(hashed.join(repeated, "look", "left_semi").drop("look"))

@@ -7,7 +7,7 @@ from duebook.functions.money import equal_share
 from duebook.operators.frames import union_all
 from duebook.operators.joins import join_groups
 from duebook.schemas import MONEY_TOTAL
-from duebook.sources.scratch import checkpointed
+from duebook.sources.scratch import checkpointed, materialized
 from duebook.sources.tables import Source, open_tables
 
 # An amount is removed only if it lies this far above the limit, so floating-point noise removes nothing.
@@ -39,7 +39,7 @@ def outlier_limits(spark: SparkSession, source: Source, deviations: float = 3.0)
     removes_nothing = F.col("largest") <= F.col("upper_limit") + TOLERANCE
     settled = []
     while True:
-        limits = checkpointed(_next_limits(amounts, unsettled, deviations))
+        limits = materialized(_next_limits(amounts, unsettled, deviations))
         settled.append(limits.where(removes_nothing))
         unsettled = limits.where(~removes_nothing)
         if unsettled.isEmpty():

@@ -5,6 +5,7 @@ Parquet enforces none of these, so readers, loaders and quality checks all take
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -108,15 +109,6 @@ OPERATIONAL = {
     ),
 }
 
-# Operational tables by generation: each refers only to tables of earlier generations.
-PARENTS_FIRST = (
-    ("customers", "merchants"),
-    ("products", "loan_orders"),
-    ("payment_plans",),
-    ("installments",),
-    ("repayments_log",),
-)
-
 # A feed holds whole new versions of its table's rows, each stamped with the extract that saw it.
 FEED_OF = {
     "customers": "customer_feed",
@@ -124,9 +116,7 @@ FEED_OF = {
     "loan_orders": "order_feed",
     "payment_plans": "plan_feed",
 }
-FEEDS = {
-    feed: Table(*OPERATIONAL[name].fields, Field("extracted_at", TIME)) for name, feed in FEED_OF.items()
-}
+FEEDS = {feed: Table(*OPERATIONAL[name].fields, Field("extracted_at", TIME)) for name, feed in FEED_OF.items()}
 
 CATALOG_ENTRY = StructType([StructField("product_name", TEXT), StructField("price", TEXT)])
 UPLOADS = {
@@ -170,3 +160,12 @@ WAREHOUSE = {
 }
 
 TABLES = OPERATIONAL | FEEDS | UPLOADS | WAREHOUSE
+
+
+def parents_first(names: Collection[str]) -> list[list[str]]:
+    """The named tables in generations, each of which refers only to earlier ones."""
+    waiting, generations = list(names), []
+    while waiting:
+        generations.append([name for name in waiting if set(TABLES[name].parents.values()).isdisjoint(waiting)])
+        waiting = [name for name in waiting if name not in generations[-1]]
+    return generations

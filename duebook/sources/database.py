@@ -9,11 +9,10 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from duebook.operators.frames import conform_schema
-from duebook.schemas import PARENTS_FIRST, TABLES
+from duebook.schemas import TABLES, parents_first
 from duebook.session import in_parallel, is_single_machine
 
 ROWS_PER_ROUND_TRIP = "10000"
@@ -40,7 +39,7 @@ class Database:
         """A table with its declared types, split by key range. Column choices and filters are pushed down."""
         table = TABLES[name]
         reader = spark.read.format("jdbc").options(**self._options(name))
-        lowest, highest = reader.load().agg(F.min(table.key), F.max(table.key)).first()
+        lowest, highest = self._key_range(spark, name)
         if lowest is not None:
             reader = reader.options(partitionColumn=table.key, lowerBound=lowest, upperBound=highest)
         return conform_schema(reader.load(), table.schema)
@@ -50,14 +49,30 @@ class Database:
         rows.write.format("jdbc").options(**self._options(name)).mode("append").save()
 
     def replace_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-        """Empty the operational tables children first and fill them parents first, keeping all ids."""
-        for generation in reversed(PARENTS_FIRST):
+        """Empty the tables children first and fill them parents first, keeping all ids."""
+        generations = parents_first(tables)
+        for generation in reversed(generations):
             for name in generation:
                 emptied = tables[name].limit(0).write.format("jdbc").options(**self._options(name))
                 emptied.option("truncate", True).mode("overwrite").save()
-        for generation in PARENTS_FIRST:
+        for generation in generations:
             in_parallel(spark, *[partial(self.append, name, tables[name]) for name in generation])
 
+    def count(self, spark: SparkSession, name: str) -> int:
+        """The number of rows in a table, counted by the database."""
+        return int(self._select(spark, name, "COUNT(*) AS row_count").first()[0])
+
+    def _key_range(self, spark: SparkSession, name: str) -> Row:
+        """The smallest and the largest key, which the database finds without sending any others."""
+        spellings = {column.lower(): column for column in self._select(spark, name, "*").columns}
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        key = dialect.quoteIdentifier(spellings[TABLES[name].key])
+        return self._select(spark, name, f"MIN({key}) AS lowest, MAX({key}) AS highest").first()
+
+    def _select(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
+        options = self._options(name)
+        return spark.read.load(format="jdbc", query=f"SELECT {columns} FROM {options.pop('dbtable')}", **options)
+
     def _options(self, name: str) -> dict[str, str]:
         return {
             "url": self.url,

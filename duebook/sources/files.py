@@ -29,9 +29,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self / name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def count_in(self, name: str) -> int:
-        """The number of entries in a subfolder. Unlike `names_in`, this stays fast for thousands of files."""
-        return len(self._files.listStatus(self._hadoop_path(self / name))) if self.has(name) else 0
+    def last_matching(self, pattern: str) -> str | None:
+        """The last name, in sort order, that matches a glob. This stays fast among thousands of files."""
+        matches = self._files.globStatus(self._hadoop_path(self / pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def fingerprint(self, name: str) -> str:
         """A short text that changes when the file, or a file in the folder, is added or replaced."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -30,6 +31,8 @@ from duebook.session import in_parallel
 from duebook.sources.files import Folder
 from duebook.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 VERSIONS = "_versions"
 
 # A merge writes only the changed rows and readers apply them. After this many, the table is rewritten.
@@ -116,7 +119,7 @@ class Draft(Snapshot):
     def replace_partitions(self, name: str, values: Collection[str], rows: DataFrame) -> None:
         """Replace the named partitions by the rows. Those that get no rows become empty."""
         layout = self.layouts[name]
-        layout.folders = [folder for folder in layout.folders if folder.rpartition("=")[2] not in values]
+        layout.folders = [folder for folder in layout.folders if partition_of(folder) not in values]
         self.append(name, rows)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], remove_if: Column | None = None) -> DataFrame:
@@ -164,8 +167,8 @@ class Store(Snapshot):
 
     def refresh(self) -> None:
         """Move on to the newest version, which another job may have published."""
-        # Manifests are numbered from 1 without gaps.
-        newest = self.root.count_in(VERSIONS)
+        last_name = self.root.last_matching(f"{VERSIONS}/[0-9]*.json")
+        newest = int(last_name.removesuffix(".json")) if last_name else 0
         if newest != self.version:
             manifest = json.loads(self.root.read_text(_manifest_name(newest)))
             self.version, self.marks = newest, manifest["marks"]
@@ -191,6 +194,8 @@ class Store(Snapshot):
             self.root.create_text(_manifest_name(version), manifest)
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{self.root.path} changed during this run; run it again") from error
+        changed = sorted(name for name, layout in draft.layouts.items() if layout != self.layouts.get(name))
+        log.info("Published version %d of %s: %s", version, self.root.path, ", ".join(changed) or "progress only")
         self.version, self.layouts, self.marks = version, draft.layouts, draft.marks
 
 
@@ -206,6 +211,11 @@ def _manifest_name(version: int) -> str:
     return f"{VERSIONS}/{version:010d}.json"
 
 
+def partition_of(folder: str) -> str:
+    """The value of the partition column in one of a partitioned table's folders."""
+    return folder.rpartition("=")[2]
+
+
 def publish_table(rows: DataFrame, target: str | None, name: str, partition_by: str | None = None) -> DataFrame:
     """Replace one table at the target, and return it as written."""
     with Store(rows.sparkSession, target).update() as draft:

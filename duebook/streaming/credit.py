@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from duebook.cleaning.rules import repair_payment_dates
 from duebook.cleaning.tables import clean_installments
 from duebook.functions.money import as_total, or_zero, total
-from duebook.functions.times import moment
-from duebook.operators.frames import gathered
+from duebook.operators.frames import gathered, union_all
 from duebook.operators.joins import in_key_range, join_groups
 from duebook.operators.keys import first_per_key
-from duebook.operators.running import running_totals
+from duebook.operators.running import running_totals_by
+from duebook.sources.scratch import checkpointed
 from duebook.sources.store import Draft, Store
 from duebook.sources.tables import open_tables, read_stream
 from duebook.streaming.runner import DRAIN, Pace, read_feeds, run_stream
@@ -39,23 +39,22 @@ def stream_plan_balances(spark: SparkSession, source: str, target: str | None =
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         new = not_seen_before(draft, received, batch, ["repayment_id"])
-        matched = repair_payment_dates(new, installments, keep=["plan_id"], mark_orphans=True)
-        posted = draft.append(received, matched)
+        nearby = installments.where(in_key_range(batch, "installment_id"))
+        posted = draft.append(received, repair_payment_dates(new, nearby, keep=["plan_id"], mark_orphans=True))
         draft.append("unmatched_repayments", gathered(posted.where("is_orphan").select(*batch.columns)))
-        payments = posted.dropna(subset="plan_id").select(
+        entries = posted.select(
             "plan_id",
             F.lit(1).alias("payments"),
             F.col("amount_paid").alias("paid"),
             F.col("payment_date").alias("last_payment"),
         )
-        fold_into(draft, name, payments, ["plan_id"], totals)
+        if name not in draft:
+            # The first batch also opens every plan's account with what it is billed.
+            billed = F.col("monthly_payment_amount").alias("billed")
+            entries = union_all([entries, installments.select("plan_id", F.lit(0).alias("payments"), billed)])
+        fold_into(draft, name, entries.dropna(subset="plan_id"), ["plan_id"], totals)
 
     store = Store(spark, target)
-    if name not in store:
-        unpaid = {"payments": F.lit(0), "paid": F.lit(0), "last_payment": moment(None)}
-        charges = installments.dropna(subset="plan_id").withColumnRenamed("monthly_payment_amount", "billed")
-        with store.update() as draft:
-            fold_into(draft, name, charges.withColumns(unpaid), ["plan_id"], totals)
     run_stream(name, read_stream(spark, source, "repayments_log", pace.files_per_batch), store, apply_batch, pace)
     return store[name]
 
@@ -86,7 +85,7 @@ def stream_limit_alerts(spark: SparkSession, source: str, target: str | None = N
 
 def _first_over_limit(orders: DataFrame) -> DataFrame:
     totals = {"turn": F.lit(1), "spent": or_zero("total_amount")}
-    spending = running_totals(orders, ["customer_id"], ["extracted_at", "order_id"], totals)
+    spending = running_totals_by(checkpointed(orders), "customer_id", ["extracted_at", "order_id"], totals)
     first = first_per_key(spending.where(F.col("spent") > F.col("credit_limit")), ["customer_id"], "turn")
     return first.select(
         "customer_id",

@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.id_sets import is_unique
 from duebook.operators.joins import in_key_range, join_groups
 from duebook.operators.keys import first_per_key, last_per_key
 from duebook.sources.store import Draft
@@ -37,7 +38,8 @@ def keep_one_version(
 
 def not_seen_before(draft: Draft, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch without repeats of its own rows or of those in a table. The first key must be an id."""
-    distinct = batch.distinct()
+    # Checking the ids costs far less than shuffling whole rows, which a batch without repeats is spared.
+    distinct = batch if is_unique(batch, keys[0]) else batch.distinct()
     if name not in draft:
         return distinct
     return distinct.join(draft[name].where(in_key_range(batch, keys[0])), list(keys), "left_anti")

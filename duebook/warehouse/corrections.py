@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.cleaning.rules import impute_mean, repair_order_dates
+from duebook.cleaning.tables import clean_order_batch
 from duebook.functions.money import total
 from duebook.operators.frames import gathered, record, union_all
 from duebook.session import in_parallel
@@ -48,7 +48,7 @@ def catch_up_load(spark: SparkSession, source: Source, target: str | None = None
     with warehouse.update() as draft:
         merge_dimensions(draft, {name: dimension_batch(tables, name) for name in DIMENSION_SOURCES if name in draft})
         lacking = materialized(gathered(orders.join(draft[FACTS], "order_id", "left_anti")))
-        clean = repair_order_dates(impute_mean(lacking, "total_amount", population=orders), customers)
+        clean = clean_order_batch(lacking, orders, customers)
         added, _ = in_parallel(
             spark,
             lambda: append_facts(draft, order_facts(clean, plans)),

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from duebook.operators import skew
 from tests.settings import settings
 from tests.tables import awkward_rows, write_tables
 
@@ -13,9 +14,12 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session without the recommended settings, and in a zone with daylight saving: neither may matter."""
+    """A session without the recommended settings, and in a zone with daylight saving: neither may matter.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
@@ -76,3 +80,10 @@ def many_partitions(spark) -> Iterator[None]:
     """Keep even tiny shuffles spread over all partitions, so that groups straddle them as they do at scale."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def small_keys_are_hot(monkeypatch) -> None:
+    """Treat a key with thirty rows as hot, so that small tables take the same paths as large ones."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 30)

@@ -1,5 +1,6 @@
 from collections import defaultdict
-from itertools import combinations
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import combinations, product
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,14 @@ from duebook.analytics.dashboards import DATASETS, refresh_dashboards
 from duebook.analytics.merchants import merchant_statements
 from duebook.analytics.revenue import effective_yield
 from duebook.analytics.sales import executive_kpis
+from duebook.analytics.slices import DRIVERS, interest_drivers
 from duebook.analytics.star import star_join
 from duebook.cleaning.tables import clean_tables
 from duebook.crosscheck import crosscheck_sql
+from duebook.functions.money import CENT
 from duebook.sources.store import Store
 from duebook.warehouse.rebuild import rebuild_warehouse
-from tests.compare import assert_matches_sql, assert_same_rows, duck_rows
+from tests.compare import assert_matches_sql, assert_same_rows, duck, duck_rows
 from tests.tables import at, values, write_tables
 
 CLEAN_FACTS = f"({crosscheck_sql('clean_facts')})"
@@ -47,6 +50,30 @@ def test_dashboards_hold_their_reports_and_control_totals(spark, sample, tmp_pat
         assert [summary[name]] == duck_rows(sample, statement)
 
 
+def test_the_drill_down_follows_the_value_that_earns_most(spark, either_input):
+    statement = f"""
+        SELECT category, merchant_id::TEXT AS merchant_id, duration_months::TEXT AS duration_months, city,
+               year(order_time)::TEXT AS year, coalesce(total_amount * interest_rate * 0.01, 0) AS interest
+        FROM ({crosscheck_sql("star_join")})
+    """
+    facts, expected = duck(either_input, statement).to_pylist(), set()
+    for level in range(1, len(DRIVERS) + 1):
+        earned = {name: defaultdict(Decimal) for name in sorted(DRIVERS)}
+        for fact, name in product(facts, DRIVERS):
+            earned[name][fact[name]] += fact["interest"]
+        candidates = [(name, value) for name, sums in earned.items() if len(sums) > 1 for value in sums]
+        if candidates:
+            name, followed = max(candidates, key=lambda candidate: earned[candidate[0]][candidate[1]])
+            rounded = {value: interest.quantize(CENT, ROUND_HALF_UP) for value, interest in earned[name].items()}
+            expected |= {(level, name, value, interest, value == followed) for value, interest in rounded.items()}
+            facts = [fact for fact in facts if fact[name] == followed]
+
+    tree = interest_drivers(spark, either_input, depth=len(DRIVERS) + 1)
+
+    assert set(tree.select("level", "attribute", "value", "interest_revenue", "is_followed").collect()) == expected
+    assert {round(shares, 9) for _, shares in tree.groupBy("level").sum("share").collect()} == {1}
+
+
 def test_rerun_statements_replace_the_earlier_ones_in_monthly_folders(spark, awkward, target):
     merchant_statements(spark, awkward, target)
     merchant_statements(spark, awkward, target)

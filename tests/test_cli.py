@@ -40,6 +40,18 @@ def test_a_stream_takes_its_pace_from_options(spark, source, target):
     assert Store(spark, target)["hourly_sales"].count() == 1
 
 
+def test_a_report_takes_a_list_of_columns(spark, source, target):
+    tables = write_tables(source, customers=[(1,)], loan_orders=[(1, 1, 1, 100, at(-5))], payment_plans=[(1, 1, 3, 5)])
+    cli.main(["sales-by", "--source", tables, "--target", target, "--by", "city", "quarter", "hour"])
+    assert values(Store(spark, target)["sales_by"]) == [("Unknown", 2, 19, 1, "100.00", "5.00")]
+
+
+def test_a_refused_rebuild_ends_with_its_reason(source, target):
+    tables = write_tables(source, loan_orders=[(1, 7)], payment_plans=[(1, 1)])
+    with pytest.raises(SystemExit, match="unmatched_facts"):
+        cli.main(["rebuild-warehouse", "--source", tables, "--target", target, "--strict"])
+
+
 def test_a_connection_file_names_a_database(tmp_path):
     # This address and password are made up.
     settings = {"url": "jdbc:postgresql://db.example/lending", "options": {"password": "sesame"}, "connections": 2}
@@ -51,8 +63,13 @@ def test_a_connection_file_names_a_database(tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["rebuild-warehouse", "--source", "raw"], ["order-velocity", "--source", "raw", "--span", "soon"], []],
-    ids=["job without a target", "unreadable duration", "no command"],
+    [
+        ["rebuild-warehouse", "--source", "raw"],
+        ["hourly-load", "--source", "raw", "--target", "warehouse"],
+        ["order-velocity", "--source", "raw", "--span", "soon"],
+        [],
+    ],
+    ids=["job without a target", "load without a run time", "unreadable duration", "no command"],
 )
 def test_mistakes_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):

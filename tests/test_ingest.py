@@ -1,14 +1,17 @@
 import pytest
 
+from duebook.analytics.star import star_join
+from duebook.cleaning.tables import clean_tables
 from duebook.errors import ConstraintError
 from duebook.ingest.catalog import load_product_catalog
 from duebook.ingest.operational import load_operational_tables
-from duebook.ingest.transfer import database_round_trip
-from duebook.schemas import OPERATIONAL
+from duebook.ingest.transfer import database_round_trip, export_warehouse
+from duebook.schemas import OPERATIONAL, WAREHOUSE
 from duebook.sources.database import Database, embedded_database
 from duebook.sources.store import Store
 from duebook.sources.tables import scan_table
 from duebook.warehouse.model import fact_orders
+from duebook.warehouse.rebuild import rebuild_warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.settings import Outage, outage
 from tests.tables import deliver, values, write_tables
@@ -87,6 +90,18 @@ def test_a_database_returns_every_value_once_and_serves_as_a_source(spark, awkwa
         assert_same_rows(scan_table(spark, target, name), scan_table(spark, awkward, name))
 
 
+def test_an_exported_warehouse_replaces_the_earlier_one_and_answers_reports(spark, awkward, target):
+    rebuild_warehouse(spark, clean_tables(spark, awkward), target)
+    with embedded_database(spark) as embedded:
+        database = Database(embedded.url, table_names={name: f"dw.{name}" for name in WAREHOUSE})
+        export_warehouse(spark, target, database)
+        counts = export_warehouse(spark, target, database)
+
+        assert_matches_sql(star_join(spark, database), awkward, "star_join")
+
+    assert [sent == stored > 0 for _, sent, stored in counts.collect()] == [True] * len(WAREHOUSE)
+
+
 def test_connection_secrets_stay_out_of_logs():
     # This address and password are made up.
     database = Database("jdbc:postgresql://db.example/lending?password=sesame", {"password": "sesame"})

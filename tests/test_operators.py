@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from duebook.errors import ConstraintError
 from duebook.operators.components import connected_components
 from duebook.operators.frames import conform_schema
+from duebook.operators.id_sets import is_unique, unknown_ids
 from duebook.operators.joins import in_key_range, join_groups
 from duebook.operators.keys import first_per_key, last_per_key, require_unique_key, upsert
-from duebook.operators.running import assign_ids, next_id, rank_descending, running_totals
+from duebook.operators.running import assign_ids, next_id, rank_descending, running_totals, running_totals_by
 from duebook.schemas import OPERATIONAL
 from tests.compare import assert_same_rows
 from tests.tables import values
@@ -27,15 +28,24 @@ def lopsided(spark):
     )
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_running_totals_equal_a_plain_window(lopsided, many_partitions, keys):
-    order = [F.desc_nulls_first("time"), "id"]
-    window = Window.partitionBy(*keys).orderBy(*order)
-    totals = running_totals(lopsided, keys, order, {"line": F.lit(1), "balance": F.col("amount")})
-    expected = lopsided.select("id", F.count("*").over(window).alias("line"), F.sum("amount").over(window).alias("sum"))
+def assert_equals_a_plain_window(rows, key=None):
+    order, sums = [F.desc_nulls_first("time"), "id"], {"line": F.lit(1), "balance": F.col("amount")}
+    window = Window.partitionBy([key] if key else []).orderBy(*order)
+    totals = running_totals_by(rows, key, order, sums) if key else running_totals(rows, order, sums)
+    expected = rows.select("id", F.count("*").over(window).alias("line"), F.sum("amount").over(window).alias("sum"))
     assert values(totals, "id", "line", "balance") == values(expected)
 
 
+@pytest.mark.parametrize("key", ["key", None])
+def test_running_totals_equal_a_plain_window(lopsided, many_partitions, key):
+    assert_equals_a_plain_window(lopsided, key)
+
+
+@pytest.mark.parametrize("rows", ["true", "key IS NULL OR id < 20"], ids=["many hot keys", "only null is hot"])
+def test_running_totals_of_hot_keys_equal_a_plain_window(lopsided, many_partitions, small_keys_are_hot, rows):
+    assert_equals_a_plain_window(lopsided.where(rows), "key")
+
+
 def test_ranks_equal_a_plain_window(lopsided, many_partitions):
     expected = lopsided.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("amount"))))
     assert_same_rows(rank_descending(lopsided, "amount", "rank", ["key"]), expected)
@@ -76,6 +86,18 @@ def test_null_and_repeated_keys_are_refused(spark, keys):
         require_unique_key(spark.sql(f"VALUES {keys} AS rows(id)"), "id")
 
 
+def test_id_checks_hold_for_negative_ids_and_at_the_ends_of_words(spark):
+    def frame(ids):
+        return spark.createDataFrame([(value,) for value in ids], "id long")
+
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**32, 2**63 - 1]
+    assert is_unique(frame(ids), "id")
+    assert not is_unique(frame([*ids, 63]), "id")
+    for known in (ids[::2], ids[1::2], [None]):
+        unknown = unknown_ids(frame([*ids, *ids, None]), frame(known), "id")
+        assert values(unknown) == [(value,) for value in ids if value not in known]
+
+
 def test_conforming_reorders_rounds_and_refuses_overflow(spark):
     schema = OPERATIONAL["products"].schema
     loose = spark.sql("SELECT '1.005' AS PRICE, 'x' AS extra, 'Lamp' AS product_name, 2 AS merchant_id, 1 product_id")

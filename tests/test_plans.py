@@ -1,8 +1,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from duebook.plans.balances import delinquency_aging
+from duebook.plans.balances import delinquency_aging, refresh_installment_statuses, repayment_reconciliation
 from duebook.plans.borrowing import order_velocity, over_limit_orders
 from duebook.plans.delinquency import delinquency_projection, roll_rates, vintage_curves
 from duebook.plans.ledger import plan_statement
@@ -63,6 +64,22 @@ def test_a_reversal_reopens_a_closed_plan(spark, source):
     ]
 
 
+def test_roll_rates_reach_back_more_months_than_a_word_has_bits(spark, awkward):
+    moves = roll_rates(spark, awkward, since=date(2020, 3, 1))
+    assert_matches_sql(moves.where("month >= '2024-01-01'"), awkward, "roll_rates")
+
+
+def test_corrected_statuses_agree_with_the_ledger(spark, awkward):
+    tables = open_tables(spark, awkward)
+    corrected = (
+        tables["installments"]
+        .join(refresh_installment_statuses(spark, awkward), "installment_id", "left")
+        .withColumn("installment_status", F.coalesce("new_status", "installment_status"))
+    )
+    findings = repayment_reconciliation(spark, {**tables, "installments": corrected})
+    assert set(values(findings, "finding")) == {("no_amount",), ("overpaid",)}
+
+
 def test_overpaying_one_installment_leaves_the_next_overdue(spark, source):
     tables = write_tables(
         source,

@@ -9,6 +9,7 @@ from duebook.sources import store as store_module
 from duebook.sources.scratch import new_folder, shared_folder
 from duebook.sources.store import Store, publish_table
 from duebook.sources.tables import scan_table
+from duebook.sources.upkeep import compact_tables
 from tests.settings import Outage, outage
 from tests.tables import values
 
@@ -71,6 +72,28 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, target):
     assert "value=c" in kept
 
 
+def test_compacting_rewrites_only_what_is_scattered_and_keeps_every_row(spark, target):
+    with Store(spark, target).update() as draft:
+        for rows in ("(1, 'a'), (2, 'b')", "(3, 'b')", "(4, 'b')"):
+            draft.append("by_value", pairs(spark, rows), partition_by="value")
+            draft.append("plain", pairs(spark, rows))
+        draft.replace("tidy", pairs(spark, "(1, 'a')"))
+    before = Store(spark, target)
+
+    assert values(compact_tables(spark, target, max_folders=2)) == [("by_value", 4, 2), ("plain", 3, 1), ("tidy", 1, 1)]
+
+    after = Store(spark, target)
+    assert all(values(after[name]) == values(before[name]) for name in before)
+    assert len(set(before["by_value"].inputFiles()) & set(after["by_value"].inputFiles())) == 1
+
+
+def test_old_manifests_are_not_needed(spark, target):
+    for value in "abc":
+        publish_table(pairs(spark, f"(1, '{value}')"), target, "rows")
+    min(Path(target, "_versions").glob("*.json")).unlink()
+    assert values(Store(spark, target)["rows"]) == [(1, "c")]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, target):
     publish_table(pairs(spark, "(1, 'a')").limit(0), target, "rows", partition_by="value")
     assert Store(spark, target)["rows"].dtypes == [("id", "bigint"), ("value", "string")]

@@ -85,6 +85,20 @@ def test_an_hourly_run_takes_the_last_hour_and_can_be_repeated(spark, source, ta
         assert values(warehouse["unmatched_facts"], "row_id") == [(3,), (4,)]
 
 
+def test_a_cleaning_run_repairs_what_it_loads(spark, source, target):
+    tables = write_tables(
+        source,
+        loan_orders=[(1, None, None, 100, at(-900))],
+        customer_feed=[(1, " Ada ", "pORT vELA", None, -500, at(1.5), at(2))],
+        order_feed=[(2, 1, None, None, at(1.25), at(2)), (3, 9, None, 300, at(2), at(2))],
+        plan_feed=[(2, 2, 3, 0, at(2)), (3, 3, 3, 0, at(2))],
+    )
+    facts = hourly_load(spark, tables, target, run_at=at(2), clean=True)
+
+    assert values(facts, "order_id", "total_amount", "order_time") == [(2, "200.00", str(at(2.5)))]
+    assert values(Store(spark, target)["dim_customers"]) == [(1, "Ada", "Port vela", "500.00")]
+
+
 def test_an_hourly_run_reads_a_source_without_feeds_as_it_stands(spark, tmp_path, target):
     rebuild_warehouse(spark, write_tables(tmp_path / "earlier", customers=[(1, "Ada")]), target)
     later = write_tables(
