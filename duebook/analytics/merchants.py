@@ -13,6 +13,7 @@ from duebook.functions.money import as_total, percent_of
 from duebook.functions.times import is_weekend, moment, month_start
 from duebook.operators.frames import union_all
 from duebook.operators.joins import join_groups
+from duebook.operators.running import rank_descending
 from duebook.schemas import MONEY_TOTAL
 from duebook.sources.feeds import feed_of, latest_changes
 from duebook.sources.store import publish_table
@@ -59,11 +60,10 @@ def merchant_rank_by_year(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("commission", as_total(percent_of(F.col("gmv"), F.col("commission_rate"))))
         .unpivot(["year", "merchant_id"], ["gmv", "interest", "commission"], "measure", "revenue")
     )
-    # A league holds at most one row for each row of the merchant dimension, whatever the number of orders.
-    league = Window.partitionBy("measure", "year").orderBy(F.desc("revenue"))
+    ranked = rank_descending(revenues, "revenue", "revenue_rank", ["measure", "year"], star.merchants().count())
     year_before = Window.partitionBy("measure", "merchant_id").orderBy("year").rangeBetween(-1, -1)
     return (
-        revenues.select("measure", "year", "merchant_id", "revenue", F.rank().over(league).alias("revenue_rank"))
+        ranked.select("measure", "year", "merchant_id", "revenue", "revenue_rank")
         .withColumn("previous_rank", F.max("revenue_rank").over(year_before))
         .withColumn("rank_shift", F.col("previous_rank") - F.col("revenue_rank"))
     )

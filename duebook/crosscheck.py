@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the queries return, for checking them with a second engine.
 
 Each package keeps its statements in `sql/<name>.sql`. They are written for clarity, not scale, and
-expect the input tables as views. A first line `-- uses: a, b` makes other statements available as tables.
+expect the input tables as views. A line `-- uses: a, b` makes other statements available as tables.
 """
 
 from pathlib import Path
@@ -17,10 +17,10 @@ def crosscheck_names() -> list[str]:
 def crosscheck_sql(name: str) -> str:
     """The named statement, made self-contained."""
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    statement = path.read_text(encoding="utf-8")
-    first_line, _, body = statement.partition("\n")
-    if not first_line.startswith(USES):
-        return statement
-    used = [part.strip() for part in first_line.removeprefix(USES).split(",")]
+    lines = path.read_text(encoding="utf-8").splitlines(keepends=True)
+    used = [part.strip() for line in lines if line.startswith(USES) for part in line.removeprefix(USES).split(",")]
+    body = "".join(line for line in lines if not line.startswith(USES))
+    if not used:
+        return body
     definitions = ",\n".join(f"{part} AS (\n{crosscheck_sql(part)})" for part in used)
     return f"WITH {definitions}\nSELECT * FROM (\n{body})\n"

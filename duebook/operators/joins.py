@@ -18,6 +18,11 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys also occur in the batch. Either side may hold a hot key."""
+    return join_groups(rows, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def in_key_range(batch: DataFrame, key: str) -> Column:
     """A condition that keeps the ids between the batch's smallest and largest: all that it can match.
 

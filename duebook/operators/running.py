@@ -16,6 +16,9 @@ from duebook.sources.scratch import checkpointed
 
 BLOCK = "_block"
 
+# One task sorts a group of this size in about a second.
+MAX_WINDOW_ROWS = 1_000_000
+
 Order = Sequence[Column | str]
 Totals = Mapping[str, Column]
 
@@ -53,8 +56,16 @@ def next_id(rows: DataFrame, column: str) -> int:
     return 1 if largest is None else largest + 1
 
 
-def rank_descending(rows: DataFrame, value: str, column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `column`: 1 plus the number of rows with a higher value and the same keys, so ties share a rank."""
+def rank_descending(
+    rows: DataFrame, value: str, column: str, keys: Sequence[str] = (), largest_group: int | None = None
+) -> DataFrame:
+    """Add `column`: 1 plus the number of rows with a higher value and the same keys, so ties share a rank.
+
+    A caller that has measured a small `largest_group` gets a plain window.
+    """
+    if largest_group is not None and largest_group <= MAX_WINDOW_ROWS:
+        return rows.withColumn(column, F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(value))))
+    rows = checkpointed(rows)
     ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
     ranks = _in_blocks(ties, keys, [F.desc(value)], {"_at_least": F.col("_tied")}).select(
         *keys, value, (F.col("_at_least") - F.col("_tied") + 1).cast("int").alias(column)

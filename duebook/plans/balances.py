@@ -5,7 +5,7 @@ Balances follow the repayment ledger, not the installments' statuses, which may
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cleaning.tables import clean_installments
@@ -108,18 +108,20 @@ def merchant_delinquency(
             F.sum(F.when(F.col("days_past_due") > grace.days, F.col("balance"))).alias("at_risk_balance"),
         )
     )
-    balance, at_risk = as_total("balance"), as_total("at_risk_balance")
-    # The window runs over the merchant dimension, one row per merchant.
-    category = Window.partitionBy("category")
-    return tables["merchants"].join(owed, "merchant_id", "left").select(
-        "merchant_id",
-        "category",
-        F.zeroifnull("open_plans").alias("open_plans"),
-        balance.alias("balance"),
-        at_risk.alias("at_risk_balance"),
-        ratio(at_risk, balance).alias("at_risk_share"),
-        ratio(F.sum(at_risk).over(category), F.sum(balance).over(category)).alias("category_share"),
+    merchants = materialized(
+        tables["merchants"]
+        .join(owed, "merchant_id", "left")
+        .select(
+            "merchant_id",
+            "category",
+            F.zeroifnull("open_plans").alias("open_plans"),
+            as_total("balance").alias("balance"),
+            as_total("at_risk_balance").alias("at_risk_balance"),
+            ratio(as_total("at_risk_balance"), F.col("balance")).alias("at_risk_share"),
+        )
     )
+    category_share = ratio(F.sum("at_risk_balance"), F.sum("balance")).alias("category_share")
+    return join_groups(merchants, merchants.groupBy("category").agg(category_share), ["category"])
 
 
 def receivables_ladder(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many similar steps, and a stream the same ones again, so compiled code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The monthly folders of a table are listed directly rather than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

@@ -204,7 +204,7 @@ def _scan(spark: SparkSession, table_path: str, folders: tuple[str, ...], schema
     """The rows in some of a table's folders. A written folder never changes, so its listing can be kept."""
     if not folders:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", table_path).parquet(*folders).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*folders).to(schema)
 
 
 def _manifest_name(version: int) -> str:

@@ -25,11 +25,14 @@ Source = str | Database | Tables
 
 
 class ParquetTables(Mapping[str, DataFrame]):
-    """The declared tables in a folder, read with their declared schemas."""
+    """The declared tables in a folder, read with their declared schemas.
+
+    A table's files are listed once, so all steps of a job see the same ones even while more arrive.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder):
-        self.spark = spark
         self.folder = folder
+        self._read = cache(lambda name: spark.read.schema(TABLES[name].schema).parquet(folder / f"{name}.parquet"))
 
     def __contains__(self, name: object) -> bool:
         return name in TABLES and self.folder.has(f"{name}.parquet")
@@ -41,7 +44,7 @@ class ParquetTables(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(self.folder / f"{name}.parquet")
+        return self._read(name)
 
 
 class DatabaseTables(Mapping[str, DataFrame]):

@@ -58,7 +58,8 @@ def stream_merchant_leaderboard(
         changes = keep_one_version(draft, "last_order_versions", batch, "order_id", "latest")
         contributions = changes.dropna(subset="merchant_id").select("merchant_id", *_signed_sales())
         fold_into(draft, "merchant_sales", contributions, ["merchant_id"], _sales_totals(), F.col("orders") == 0)
-        ranked = rank_descending(draft["merchant_sales"], "amount", "amount_rank")
+        sales = draft["merchant_sales"]
+        ranked = rank_descending(sales, "amount", "amount_rank", largest_group=sales.count())
         columns = ["merchant_id", "merchant_name", "orders", "amount", "amount_rank"]
         draft.replace("merchant_leaderboard", ranked.join(merchants, "merchant_id", "left").select(*columns))
 

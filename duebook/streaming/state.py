@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.id_sets import is_unique
-from duebook.operators.joins import in_key_range, join_groups
+from duebook.operators.joins import in_key_range, with_keys_of
 from duebook.operators.keys import first_per_key, last_per_key
 from duebook.sources.store import Draft
 
@@ -55,7 +55,6 @@ def fold_into(
 ) -> None:
     """Combine changes with a table's stored rows of the same keys, using the aggregates in `totals`."""
     if name in draft:
-        touched = join_groups(draft[name], changes.select(*keys).distinct(), keys, "left_semi")
-        changes = changes.unionByName(touched, allowMissingColumns=True)
+        changes = changes.unionByName(with_keys_of(draft[name], changes, keys), allowMissingColumns=True)
     combined = changes.groupBy(*keys).agg(*[value.alias(column) for column, value in totals.items()])
     draft.merge(name, combined, keys, remove_if)

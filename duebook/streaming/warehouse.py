@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from duebook.cleaning.tables import repair_customers
 from duebook.functions.times import moment
+from duebook.operators.joins import with_keys_of
 from duebook.operators.keys import last_per_key
 from duebook.schemas import FEED_OF, FEEDS, WAREHOUSE
+from duebook.session import in_parallel
 from duebook.sources.scratch import materialized
 from duebook.sources.store import Draft, Store
 from duebook.sources.tables import Tables, open_tables, read_stream
@@ -44,7 +46,7 @@ def stream_warehouse_load(spark: SparkSession, source: str, target: str | None =
 
     def receive(draft: Draft, batch: DataFrame) -> None:
         draft.marks["deliveries"] += 1
-        draft.append(RECEIVED, batch.distinct().withColumn("delivery", F.lit(draft.marks["deliveries"])))
+        draft.append(RECEIVED, batch.withColumn("delivery", F.lit(draft.marks["deliveries"])))
         if pace.every:
             _apply_deliveries(draft)
 
@@ -69,26 +71,35 @@ def _apply_deliveries(draft: Draft) -> None:
         return
     received = draft[RECEIVED]
     fresh = received.where(F.col("delivery") > draft.marks["applied_deliveries"])
+    changes = {name: _newest_versions(received, fresh, FEED_OF[table]) for name, table in DIMENSION_SOURCES.items()}
+    arrived = draft[WAITING_ORDERS].unionByName(_rows_of(fresh, "order_feed")).distinct()
+    _, orders = in_parallel(
+        draft.spark,
+        lambda: merge_dimensions(draft, changes),
+        lambda: materialized(arrived.join(draft[FACTS], "order_id", "left_anti")),
+    )
+    plans = draft[WAITING_PLANS].unionByName(_rows_of(received, "plan_feed"))
+    added = append_facts(draft, _earliest_facts(orders, plans))
+    draft.replace(WAITING_ORDERS, orders.join(added, "order_id", "left_anti"))
+    draft.marks["applied_deliveries"] = draft.marks["deliveries"]
 
-    def newest_versions(feed: str) -> DataFrame:
-        # A retry may bring an old version again, so the newest is chosen among all that were ever received.
-        key = FEEDS[feed].key
-        touched = _rows_of(received, feed).join(_rows_of(fresh, feed).select(key).distinct(), key, "left_semi")
-        return last_per_key(touched, [key], "extracted_at")
 
-    merge_dimensions(draft, {name: newest_versions(FEED_OF[table]) for name, table in DIMENSION_SOURCES.items()})
+def _newest_versions(received: DataFrame, fresh: DataFrame, feed: str) -> DataFrame:
+    """For each id among the fresh rows, the newest version ever received: a retry may bring an old one again."""
+    key = FEEDS[feed].key
+    touched = with_keys_of(_rows_of(received, feed), _rows_of(fresh, feed), [key])
+    return last_per_key(touched, [key], "extracted_at")
 
-    arrived = draft[WAITING_ORDERS].unionByName(_rows_of(fresh, "order_feed")).distinct()
-    orders = materialized(arrived.join(draft[FACTS], "order_id", "left_anti"))
-    plans = draft[WAITING_PLANS].unionByName(_rows_of(received, "plan_feed"))
-    of_orders = plans.join(orders, "order_id", "left_semi").select("plan_id").distinct()
+
+def _earliest_facts(orders: DataFrame, plans: DataFrame) -> DataFrame:
+    """From versions of orders and plans, each order's fact as of the first extract that shows both."""
+    # A plan's other versions matter too, since one of them may detach it from the order.
+    of_orders = with_keys_of(plans, plans.join(orders, "order_id", "left_semi"), ["plan_id"])
     pairs = with_plans(
         feed_versions(orders, "order_id", F.col("extracted_at")),
-        feed_versions(plans.join(of_orders, "plan_id", "left_semi"), "plan_id", F.col("extracted_at")),
+        feed_versions(of_orders, "plan_id", F.col("extracted_at")),
     )
-    added = append_facts(draft, first_loads(pairs))
-    draft.replace(WAITING_ORDERS, orders.join(added, "order_id", "left_anti"))
-    draft.marks["applied_deliveries"] = draft.marks["deliveries"]
+    return first_loads(pairs)
 
 
 def _rows_of(received: DataFrame, feed: str) -> DataFrame:

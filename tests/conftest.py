@@ -11,10 +11,21 @@ from tests.tables import awkward_rows, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Tests run thousands of tiny Spark jobs, whose time goes into starting rather than into rows.
+FOR_TINY_TABLES = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session without the recommended settings, and in a zone with daylight saving: neither may matter.
+    """A session with Spark's default join planning, and in a zone with daylight saving: neither may matter.
 
     As on a cluster, a failed task is tried again.
     """
@@ -25,8 +36,7 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.ui.retainedExecutions", "1")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=FOR_TINY_TABLES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -63,6 +73,12 @@ def either_input(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["awkward", "large_sample"])
+def awkward_or_large(request) -> str:
+    """The awkward tables, and then realistic ones large enough to fill a sketch."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def source(tmp_path) -> Path:
     """A folder for a test's own input tables."""

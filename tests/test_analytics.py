@@ -116,16 +116,16 @@ def test_a_free_loan_yields_nothing_and_a_one_month_loan_its_rate(spark, source)
     assert values(effective_yield(spark, tables), "monthly_growth") == [(1.0,), (pytest.approx(1.1),)]
 
 
-def test_active_customers_come_from_the_stored_sketches_and_are_close(spark, large_sample, target):
+def test_active_customers_come_from_the_stored_sketches_and_are_close(spark, awkward_or_large, target):
     statement = f"""
         SELECT merchant_id, period, count(*), count(DISTINCT customer_id)
         FROM (SELECT *, unnest([strftime(order_time, '%Y-%m'), strftime(order_time, '%Y'), 'all']) AS period
               FROM {CLEAN_FACTS} WHERE order_time IS NOT NULL)
         GROUP BY ALL ORDER BY 1 NULLS FIRST, 2
     """
-    estimates = audiences.approx_active_customers(spark, large_sample, target)
+    estimates = audiences.approx_active_customers(spark, awkward_or_large, target)
 
-    exact = duck_rows(large_sample, statement)
+    exact = duck_rows(awkward_or_large, statement)
     assert values(estimates) == [(*row, pytest.approx(customers, rel=0.05, abs=2)) for *row, customers in exact]
     assert_same_rows(audiences.audiences_by_period(Store(spark, target)["monthly_audiences"]), estimates)
 

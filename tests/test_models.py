@@ -107,6 +107,17 @@ def test_the_forecast_beats_a_flat_one(spark, large_sample, target):
     assert tuple(Store(spark, target)["gmv_forecast_quality"].first()) == pytest.approx((error, flat_error))
 
 
+def test_every_category_with_a_past_is_forecast_however_patchy(spark, awkward):
+    statement = f"""
+        WITH facts AS (FROM ({crosscheck_sql("clean_facts")}) JOIN merchants USING (merchant_id))
+        SELECT category, day, sum(if(order_time::DATE = day, total_amount, 0))::DECIMAL(20, 2) AS actual_gmv
+        FROM (SELECT *, DATE '2026-06-03' + unnest(range(28))::INT AS day FROM facts WHERE category IS NOT NULL)
+        GROUP BY ALL HAVING min(order_time) < '2026-06-03'
+    """
+    forecast = gmv_forecast(spark, awkward).where("forecast_gmv >= 0 AND NOT isnan(forecast_gmv)")
+    assert_same_rows(forecast.drop("forecast_gmv"), duck(awkward, statement))
+
+
 def test_a_steady_business_is_forecast_to_stay_so_whatever_then_happens(spark, source):
     orders = [(back, 1, 1, 100 if back > 28 else 9000, at(0) - back * DAY) for back in range(1, 800)]
     orders += [(1000 + back, 1, 2, -50, at(0) - back * DAY) for back in range(1, 800)]
@@ -122,15 +133,15 @@ def test_a_steady_business_is_forecast_to_stay_so_whatever_then_happens(spark, s
     assert forecast == [("Refunds only", 0)] * 28 + [("Steady", pytest.approx(100))] * 28
 
 
-def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, sample, target):
+def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, either_input, target):
     statement = """
         SELECT customer_id, (DATE '2026-07-01' - max(order_date)::DATE)::INT AS recency_days, count(*) AS orders,
                sum(total_amount)::DECIMAL(20, 2) AS amount
         FROM loan_orders WHERE customer_id IS NOT NULL AND total_amount > 0 AND order_date < '2026-07-01' GROUP BY ALL
     """
-    segments = customer_segments(spark, sample, target)
+    segments = customer_segments(spark, either_input, target)
 
-    assert_same_rows(segments.drop("segment"), duck(sample, statement))
+    assert_same_rows(segments.drop("segment"), duck(either_input, statement))
     rows = np.array(segments.drop("customer_id").collect(), dtype=float)
     logs, labels = np.log1p(rows[:, :3]), rows[:, 3]
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)

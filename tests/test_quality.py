@@ -96,11 +96,11 @@ def test_columns_without_values_have_no_distinct_ones(spark, source):
     assert counts == {(1, 0, 1): 1, (1, 1, 0): 5, (0, 0, 0): 27}
 
 
-def test_dominant_accounts_are_all_found_and_small_ones_are_not(spark, large_sample):
-    reported = approx_dominant_accounts(spark, large_sample).collect()
+def test_dominant_accounts_are_all_found_and_small_ones_are_not(spark, awkward_or_large):
+    reported = approx_dominant_accounts(spark, awkward_or_large).collect()
     for table, column in ACCOUNT_COLUMNS:
         statement = f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY ALL"
-        counts = dict(duck_rows(large_sample, statement))
+        counts = dict(duck_rows(awkward_or_large, statement))
         total = sum(counts.values())
         found = {row.key_value: row for row in reported if (row.table_name, row.column_name) == (table, column)}
         assert {key for key, count in counts.items() if count >= 0.01 * total} <= set(found)
