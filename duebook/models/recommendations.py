@@ -136,8 +136,13 @@ def _most_to_taste(baskets: DataFrame, shares: np.ndarray, chances: np.ndarray,
         tastes, rows, places = read(batch)
         scores = tastes @ chances.T
         scores[rows, places] = -1
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        best_scores = np.take_along_axis(scores, best, axis=1)
+        # Taking the best few in turn is much faster than sorting, and a tie goes to the more popular merchant.
+        everyone, best, best_scores = np.arange(len(batch)), [], []
+        for _ in range(count):
+            best.append(scores.argmax(axis=1))
+            best_scores.append(scores[everyone, best[-1]])
+            scores[everyone, best[-1]] = -1
+        best, best_scores = np.column_stack(best), np.column_stack(best_scores)
         row, index = np.nonzero(best_scores >= 0)
         return pa.record_batch(
             {

@@ -90,6 +90,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new in-memory Derby database that only this process sees, dropped on exit. No server is started."""
     if not is_single_machine(spark):
         raise RuntimeError("Executors can't reach an embedded database; pass connection settings instead")
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:duebook{uuid.uuid4().hex}"
     connect = getattr(spark._jvm, "java.sql.DriverManager").getConnection
     connect(f"{url};create=true").close()

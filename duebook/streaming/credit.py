@@ -71,7 +71,7 @@ def stream_limit_alerts(spark: SparkSession, source: str, target: str | None = N
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         old_orders = tables["loan_orders"].where(in_key_range(batch, "order_id"))
-        arrivals = batch.join(old_orders, "order_id", "left_anti")
+        arrivals = first_per_key(batch, ["order_id"], "extracted_at").join(old_orders, "order_id", "left_anti")
         changes = keep_one_version(draft, new_orders, arrivals, "order_id", "earliest")
         touched = changes.select("customer_id").dropna().distinct()
         orders = join_groups(draft[new_orders], limits.join(touched, "customer_id", "left_semi"), ["customer_id"])

@@ -19,16 +19,13 @@ def stream_defect_monitor(spark: SparkSession, source: str, target: str | None =
     """
     name, checked = "extract_defects", "checked_rows"
     signups = open_tables(spark, source)["customers"].select("customer_id", "signup_date")
-    checks = _checks()
+    version, checks = ["row_id", "feed", "extracted_at"], _checks()
+    flags = [F.when(condition, 1).otherwise(0).alias(column) for column, condition in checks.items()]
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        flagged = batch.drop("signup_date").join(signups, "customer_id", "left").select(
-            F.coalesce("order_id", "customer_id").alias("row_id"),
-            "feed",
-            "extracted_at",
-            *[F.when(condition, 1).otherwise(0).alias(column) for column, condition in checks.items()],
-        )
-        new = draft.append(checked, not_seen_before(draft, checked, flagged, ["row_id", "feed", "extracted_at"]))
+        rows = batch.drop("signup_date").withColumn("row_id", F.coalesce("order_id", "customer_id"))
+        unseen = not_seen_before(draft, checked, rows, version).join(signups, "customer_id", "left")
+        new = draft.append(checked, unseen.select(*version, *flags))
         fold_into(draft, name, new, ["extracted_at"], {column: F.sum(column) for column in checks})
 
     store = Store(spark, target)
