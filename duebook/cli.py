@@ -26,8 +26,8 @@ from duebook.cleaning import tables as cleaning
 from duebook.errors import ConcurrentUpdateError, ConstraintError
 from duebook.ingest import catalog, operational, transfer
 from duebook.models import forecast, late_plans, order_amounts, recommendations, segments, unusual_orders
-from duebook.plans import balances, borrowing, delinquency, ledger, receipts, schedule
-from duebook.quality import constraints, defects, duplicates, identity, outliers, profile
+from duebook.plans import balances, borrowing, delinquency, ledger, outlook, receipts, schedule, vintages
+from duebook.quality import constraints, defects, duplicates, extracts, identity, outliers, profile
 from duebook.session import build_session
 from duebook.sources import upkeep
 from duebook.sources.database import Database
@@ -52,6 +52,7 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     *cleaning.CLEANERS.values(),
     *previews.PREVIEWS,
     defects.audit_defects,
+    extracts.audit_extracts,
     constraints.check_primary_keys,
     constraints.check_foreign_keys,
     constraints.check_domains,
@@ -114,10 +115,11 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     balances.merchant_delinquency,
     balances.receivables_ladder,
     balances.refresh_installment_statuses,
-    delinquency.vintage_curves,
-    delinquency.first_payment_defaults,
+    vintages.vintage_curves,
+    vintages.first_payment_defaults,
     delinquency.roll_rates,
-    delinquency.delinquency_projection,
+    outlook.delinquency_projection,
+    outlook.loss_provisions,
     ledger.plan_statement,
     receipts.monthly_collections,
     receipts.payment_delay_quantiles,

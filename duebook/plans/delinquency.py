@@ -1,13 +1,17 @@
-"""How loans go bad over time: by vintage, from month to month, and in the months to come."""
+"""How plans move between delinquency states from one month to the next.
 
-from datetime import date, timedelta
+Month starts are numbered from 0, and a set of them is held as the bits of a word. A plan's whole
+history is then five words, so the ledger is never multiplied by the number of months.
+"""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.defaults import AS_OF, FIRST_DAY, GRACE
+from duebook.defaults import AS_OF, FIRST_DAY
 from duebook.functions.bits import WORD_SIZE, bits_from
-from duebook.functions.times import add_months, moment, month_start, months_apart
+from duebook.functions.times import add_months, month_start, months_apart
 from duebook.plans.balances import AGING_LIMITS, OLDEST_BUCKET, plan_orders
 from duebook.plans.ledger import dated_payments
 from duebook.sources.tables import Source, open_tables
@@ -15,64 +19,8 @@ from duebook.sources.tables import Source, open_tables
 # The states of a plan, from best to worst.
 STATES = ["closed", *AGING_LIMITS, OLDEST_BUCKET]
 
-
-def vintage_curves(spark: SparkSession, source: Source, as_of: date = AS_OF, grace: timedelta = GRACE) -> DataFrame:
-    """For each order month's plans, the share that has missed a deadline by each month of age.
-
-    An installment's deadline is `grace` after its due date. A plan that misses one stays bad,
-    even if it pays later.
-    """
-    tables = open_tables(spark, source)
-    misses = _past_deadlines(spark, tables, as_of, grace).where("is_missed")
-    first_misses = misses.groupBy("plan_id").agg(F.min("deadline").alias("first_miss"))
-    last_age = months_apart("vintage", F.lit(as_of - timedelta(days=1)))
-    return (
-        plan_orders(tables)
-        .where(F.col("order_date") < moment(as_of))
-        .join(first_misses, "plan_id", "left")
-        .groupBy(month_start("order_date").alias("vintage"), months_apart("order_date", "first_miss").alias("bad_from"))
-        .count()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), last_age)))
-        .groupBy("vintage", "age")
-        .agg(
-            F.sum("count").alias("plans"),
-            F.sum(F.when(F.col("bad_from") <= F.col("age"), F.col("count")).otherwise(0)).alias("bad_plans"),
-        )
-        .withColumn("bad_share", F.col("bad_plans") / F.col("plans"))
-    )
-
-
-def first_payment_defaults(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, grace: timedelta = GRACE
-) -> DataFrame:
-    """For each merchant and order month, the share of plans that missed their very first deadline.
-
-    A borrower who skips the first installment often never meant to pay, so this points to fraud at
-    a merchant months before its balances do. Only plans whose first deadline has passed are counted.
-    """
-    tables = open_tables(spark, source)
-    first_miss = F.min(F.when(F.col("is_missed"), F.col("deadline")))
-    return (
-        _past_deadlines(spark, tables, as_of, grace)
-        .groupBy("plan_id")
-        .agg((first_miss == F.min("deadline")).alias("is_default"))
-        .join(plan_orders(tables), "plan_id")
-        .groupBy("merchant_id", month_start("order_date").alias("month"))
-        .agg(F.count("*").alias("plans"), F.count_if("is_default").alias("defaults"))
-        .withColumn("default_share", F.col("defaults") / F.col("plans"))
-    )
-
-
-def _past_deadlines(spark: SparkSession, source: Source, as_of: date, grace: timedelta) -> DataFrame:
-    """One row per installment whose `deadline` has passed; it `is_missed` unless it was paid in full by then."""
-    deadline = F.col("due_date") + F.lit(grace)
-    in_time = F.col("payment_date") <= deadline
-    return (
-        dated_payments(spark, source, period=in_time)
-        .where(F.col("due_date") < moment(as_of) - F.lit(grace))
-        .groupBy("installment_id", "plan_id", "cents_due", deadline.alias("deadline"))
-        .agg((F.sum(F.when(in_time, F.col("cents_paid")).otherwise(0)) < F.col("cents_due")).alias("is_missed"))
-    )
+# One word for each state after 'closed': the month starts at which a plan is in that state or a worse one.
+AT_LEAST = [f"at_least_{number}" for number in range(1, len(STATES))]
 
 
 def roll_rates(spark: SparkSession, source: Source, since: date = FIRST_DAY, as_of: date = AS_OF) -> DataFrame:
@@ -82,36 +30,23 @@ def roll_rates(spark: SparkSession, source: Source, since: date = FIRST_DAY, as_
     Otherwise its state is the aging bucket of its oldest open installment. A plan counts from the
     first month start after its order.
     """
-    # Month starts are numbered and handled as the bits of a word, so the ledger is never multiplied by them.
-    last_in_word = add_months(since, WORD_SIZE - 1)
-    if as_of.replace(day=1) > last_in_word:
-        later = roll_rates(spark, source, last_in_word, as_of)
-        return roll_rates(spark, source, since, last_in_word).unionByName(later)
-
     tables = open_tables(spark, source)
-    first_month = F.lit(since.replace(day=1))
     moves = (as_of.year - since.year) * 12 + as_of.month - since.month
+    if moves >= WORD_SIZE:
+        cut = add_months(since, WORD_SIZE - 1)
+        return roll_rates(spark, tables, since, cut).unionByName(roll_rates(spark, tables, cut, as_of))
 
-    # For each state after 'closed', the month starts at which a plan is in that state or a worse one.
-    overdue_from = [_next_start(first_month, F.date_add("due_date", days)) for days in AGING_LIMITS.values()]
-    at_least = [F.col("open_at"), *[F.col("open_at").bitwiseAND(bits_from(start)) for start in overdue_from]]
-    levels = [f"level_{level}" for level in range(1, len(STATES))]
-    histories = (
-        _open_months(spark, tables, first_month)
-        .groupBy("plan_id")
-        .agg(*[F.bit_or(starts).alias(level) for level, starts in zip(levels, at_least)])
-    )
-
-    def level_at(start: Column) -> Column:
-        return F.zeroifnull(sum(F.bit_get(level, start) for level in levels))
+    def state_at(start: Column) -> Column:
+        return F.zeroifnull(sum(F.bit_get(word, start) for word in AT_LEAST))
 
-    start, first_start = F.col("start"), F.greatest(_next_start(first_month, F.col("order_date")), F.lit(0))
+    first_month, start = F.lit(since.replace(day=1)), F.col("start")
+    counts_from = F.greatest(_next_start(first_month, F.col("order_date")), F.lit(0))
     return (
         plan_orders(tables)
-        .where(F.col("order_date").isNotNull() & (first_start < moves))
-        .join(histories, "plan_id", "left")
-        .withColumn("start", F.explode(F.sequence(first_start, F.lit(moves - 1))))
-        .groupBy(start, level_at(start).alias("before"), level_at(start + 1).alias("after"))
+        .where(F.col("order_date").isNotNull() & (counts_from < moves))
+        .join(_histories(spark, tables, first_month), "plan_id", "left")
+        .withColumn("start", F.explode(F.sequence(counts_from, F.lit(moves - 1))))
+        .groupBy(start, state_at(start).alias("before"), state_at(start + 1).alias("after"))
         .agg(F.count("*").alias("plans"))
         .select(
             F.add_months(first_month, start).alias("month"),
@@ -122,6 +57,15 @@ def roll_rates(spark: SparkSession, source: Source, since: date = FIRST_DAY, as_
     )
 
 
+def _histories(spark: SparkSession, source: Source, first_month: Column) -> DataFrame:
+    """The `AT_LEAST` words of each plan that is ever open."""
+    is_open = F.col("open_at")
+    past_limits = [_next_start(first_month, F.date_add("due_date", days)) for days in AGING_LIMITS.values()]
+    starts = [is_open, *[is_open.bitwiseAND(bits_from(first)) for first in past_limits]]
+    words = [F.bit_or(of_state).alias(name) for name, of_state in zip(AT_LEAST, starts)]
+    return _open_months(spark, source, first_month).groupBy("plan_id").agg(*words)
+
+
 def _open_months(spark: SparkSession, source: Source, first_month: Column) -> DataFrame:
     """Rows whose `open_at` words together hold the month starts at which an installment is not paid in full."""
     in_order = Window.partitionBy("installment_id").orderBy("counts_from")
@@ -152,53 +96,3 @@ def _open_months(spark: SparkSession, source: Source, first_month: Column) -> Da
 def _next_start(first_month: Column, time: Column) -> Column:
     """The number of the first month start after the time, counting from 0 for `first_month`."""
     return months_apart(first_month, time) + 1
-
-
-def delinquency_projection(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, months_back: int = 12, months_ahead: int = 12
-) -> DataFrame:
-    """Project how today's plans will spread over the delinquency states, as a Markov chain.
-
-    The chance of each move is its share of all moves out of that state in the last `months_back`
-    months. A state that no plan was in keeps its plans, and no new plans enter.
-    """
-    moves = roll_rates(spark, source, add_months(as_of, -months_back), as_of)
-
-    def plans_by_state(condition: str) -> Column:
-        sums = [f"nvl(sum(plans) FILTER (WHERE {condition} AND to_state = '{state}'), 0D)" for state in STATES]
-        return F.array(*map(F.expr, sums))
-
-    chain = moves.agg(
-        plans_by_state(f"month = DATE '{add_months(as_of, -1)}'").alias("today"),
-        F.array(*[plans_by_state(f"from_state = '{state}'") for state in STATES]).alias("moves"),
-    )
-    spreads = F.aggregate(
-        F.array_repeat(F.lit(None), months_ahead),
-        F.array("today"),
-        lambda so_far, _: F.array_append(so_far, _next_month(F.element_at(so_far, -1), F.col("chances"))),
-    )
-    return (
-        chain.withColumn("chances", F.transform("moves", _chances))
-        .select(F.posexplode(spreads).alias("months_ahead", "spread"))
-        .select("months_ahead", F.explode(F.map_from_arrays(F.lit(STATES), "spread")).alias("state", "expected_plans"))
-    )
-
-
-def _chances(moves: Column, origin: Column) -> Column:
-    """One state's counts of moves as the chances of each destination."""
-
-    def chance(count: Column, destination: Column) -> Column:
-        return F.coalesce(F.try_divide(count, _array_sum(moves)), (destination == origin).cast("double"))
-
-    return F.transform(moves, chance)
-
-
-def _next_month(spread: Column, chances: Column) -> Column:
-    def arriving(_: Column, destination: Column) -> Column:
-        return _array_sum(F.zip_with(spread, chances, lambda plans, from_origin: plans * from_origin[destination]))
-
-    return F.transform(spread, arriving)
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -72,6 +72,8 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self.layouts)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self.root.path} holds no table {name}")
         layout = self.layouts[name]
         rows = self._scan(name, layout.folders)
         if not layout.merge_folders:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.analytics.star import Star
 from duebook.cleaning.tables import clean_order_batch
 from duebook.functions.money import total
-from duebook.operators.frames import gathered, record, union_all
+from duebook.operators.frames import gathered, record
 from duebook.session import in_parallel
 from duebook.sources.feeds import current_table
 from duebook.sources.scratch import materialized
@@ -46,7 +47,8 @@ def catch_up_load(spark: SparkSession, source: Source, target: str | None = None
     customers, orders, plans = (current_table(tables, name) for name in ("customers", "loan_orders", "payment_plans"))
     warehouse = open_warehouse(spark, tables, target, [FACTS])
     with warehouse.update() as draft:
-        merge_dimensions(draft, {name: dimension_batch(tables, name) for name in DIMENSION_SOURCES if name in draft})
+        stored_dimensions = [name for name in DIMENSION_SOURCES if name in draft]
+        merge_dimensions(draft, {name: dimension_batch(tables, name, clean=True) for name in stored_dimensions})
         lacking = materialized(gathered(orders.join(draft[FACTS], "order_id", "left_anti")))
         clean = clean_order_batch(lacking, orders, customers)
         added, _ = in_parallel(
@@ -57,18 +59,21 @@ def catch_up_load(spark: SparkSession, source: Source, target: str | None = None
     return added.select(*FACT_COLUMNS)
 
 
-def warehouse_drift(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+def warehouse_drift(
+    spark: SparkSession, source: Source, warehouse: str | None = None, clean: bool = False
+) -> DataFrame:
     """List the orders whose stored fact differs from what a rebuild from the latest source would give.
 
     `drift` is 'missing', 'obsolete' or 'changed', the last with the names of the differing values.
     Without a `warehouse` location, the stored facts are those of the source's snapshot tables.
+    With `clean`, the source is cleaned before the comparison.
     """
     tables = open_tables(spark, source)
-    stored_facts = Store(spark, warehouse)[FACTS] if warehouse else fact_orders(spark, tables)
+    stored_facts = Store(spark, warehouse)[FACTS] if warehouse else _facts_of(spark, tables, clean)
     stored, fresh = F.col("stored"), F.col("fresh")
     drift = F.when(stored.isNull(), "missing").when(fresh.isNull(), "obsolete").otherwise("changed")
     differing = [F.when(~stored[name].eqNullSafe(fresh[name]), name) for name in FACT_VALUES]
-    return _disagreements(stored_facts, tables).select(
+    return _disagreements(stored_facts, _fresh_facts(spark, tables, clean)).select(
         "order_id",
         drift.alias("drift"),
         F.when(drift == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
@@ -77,44 +82,52 @@ def warehouse_drift(spark: SparkSession, source: Source, warehouse: str | None =
     )
 
 
-def restate_fact_months(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def restate_fact_months(
+    spark: SparkSession, source: Source, target: str | None = None, clean: bool = False
+) -> DataFrame:
     """Make the stored facts equal to a rebuild's, rewriting only the months in which they differ.
 
     All affected months are published together, so an order that moves between two is never in both
-    or neither. Returns each month's orders and value before and after, and whether it was rewritten.
+    or neither. With `clean`, the source is cleaned first. Returns each month's orders and value before
+    and after, and whether it was rewritten.
     """
     tables = open_tables(spark, source)
     warehouse = open_warehouse(spark, tables, target, [FACTS])
     before = warehouse[FACTS]
-    drifted = materialized(_disagreements(before, tables))
+    drifted = materialized(_disagreements(before, _fresh_facts(spark, tables, clean)))
     months = _months_touched(drifted)
-    is_rewritten = F.col("order_month").isin(months)
     if months:
         corrected = as_facts(drifted.dropna(subset="fresh").select("order_id", "fresh.*"))
-        untouched = before.where(is_rewritten).join(drifted, "order_id", "left_anti")
+        untouched = before.where(F.col("order_month").isin(months)).join(drifted, "order_id", "left_anti")
         with warehouse.update() as draft:
             draft.replace_partitions(FACTS, months, untouched.unionByName(stored_form(corrected)))
             if UNMATCHED in draft and is_complete(draft):
                 still_true = draft[UNMATCHED].join(drifted, F.col("row_id") == F.col("order_id"), "left_anti")
                 draft.replace(UNMATCHED, still_true.unionByName(unmatched(draft, corrected)))
+    return _month_by_month(before, warehouse[FACTS], months)
 
-    def figures(state: str) -> list[Column]:
-        in_state = F.col("state") == state
-        gmv = total(F.when(in_state, F.col("total_amount")))
-        return [F.count_if(in_state).alias(f"orders_{state}"), gmv.alias(f"gmv_{state}")]
-
-    states = {"before": before, "after": warehouse[FACTS]}
-    return (
-        union_all(facts.withColumn("state", F.lit(state)) for state, facts in states.items())
-        .groupBy("order_month")
-        .agg(*figures("before"), *figures("after"), is_rewritten.alias("rewritten"))
-        .withColumnRenamed("order_month", "month")
-    )
+
+def _month_by_month(before: DataFrame, after: DataFrame, rewritten: list[str]) -> DataFrame:
+    def figures(facts: DataFrame, state: str) -> DataFrame:
+        by_month = facts.groupBy(F.col("order_month").alias("month"))
+        return by_month.agg(F.count("*").alias(f"orders_{state}"), total("total_amount").alias(f"gmv_{state}"))
+
+    months = figures(before, "before").join(figures(after, "after"), "month", "full").fillna(0)
+    return months.withColumn("rewritten", F.col("month").isin(rewritten))
+
+
+def _facts_of(spark: SparkSession, tables: Tables, clean: bool) -> DataFrame:
+    return Star(spark, tables).facts() if clean else fact_orders(spark, tables)
+
+
+def _fresh_facts(spark: SparkSession, tables: Tables, clean: bool) -> DataFrame:
+    """The facts that a rebuild would give once all feeds are applied."""
+    needed = ["loan_orders", "payment_plans", *(["customers"] if clean else [])]
+    return _facts_of(spark, {name: current_table(tables, name) for name in needed}, clean)
 
 
-def _disagreements(stored_facts: DataFrame, tables: Tables) -> DataFrame:
+def _disagreements(stored_facts: DataFrame, fresh_facts: DataFrame) -> DataFrame:
     """Orders with their `stored` and `fresh` values where those differ; an absent side is null."""
-    fresh_facts = order_facts(current_table(tables, "loan_orders"), current_table(tables, "payment_plans"))
     values = record(**{name: F.col(column) for name, column in FACT_VALUES.items()})
     stored = stored_facts.select("order_id", values.alias("stored"))
     fresh = fresh_facts.select("order_id", values.alias("fresh"))

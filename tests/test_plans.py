@@ -1,16 +1,20 @@
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.crosscheck import crosscheck_sql
 from duebook.plans.balances import delinquency_aging, refresh_installment_statuses, repayment_reconciliation
 from duebook.plans.borrowing import order_velocity, over_limit_orders
-from duebook.plans.delinquency import delinquency_projection, roll_rates, vintage_curves
+from duebook.plans.delinquency import STATES, roll_rates
 from duebook.plans.ledger import plan_statement
+from duebook.plans.outlook import delinquency_projection, loss_provisions
 from duebook.plans.schedule import book_installments, installment_schedule, schedule_reconciliation
+from duebook.plans.vintages import vintage_curves
 from duebook.sources.store import Store
 from duebook.sources.tables import open_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duck_rows
 from tests.settings import Outage, outage
 from tests.tables import values, write_tables
 
@@ -80,6 +84,23 @@ def test_corrected_statuses_agree_with_the_ledger(spark, awkward):
     assert set(values(findings, "finding")) == {("no_amount",), ("overpaid",)}
 
 
+def test_provisions_follow_the_powers_of_the_roll_rate_matrix(spark, either_input):
+    moves = np.zeros((len(STATES), len(STATES)))
+    for month, before, after, plans in duck_rows(either_input, crosscheck_sql("roll_rates")):
+        if month >= date(2025, 7, 1) and before != "91+":
+            moves[STATES.index(before), STATES.index(after)] += plans
+    moves += np.diag(moves.sum(axis=1) == 0)
+    risks = dict(zip(STATES, np.linalg.matrix_power(moves / moves.sum(axis=1, keepdims=True), 12)[:, -1]))
+
+    provisions = sorted(loss_provisions(spark, either_input, recovery_share=0.25).collect())
+
+    aging = f"SELECT plan_id, bucket, balance FROM ({crosscheck_sql('delinquency_aging')}) ORDER BY 1"
+    assert [row[:3] for row in provisions] == duck_rows(either_input, aging)
+    for _, bucket, balance, default_chance, provision in provisions:
+        assert default_chance == pytest.approx(risks[bucket])
+        assert float(provision) == pytest.approx(float(balance) * risks[bucket] * 0.75, abs=0.00501)
+
+
 def test_overpaying_one_installment_leaves_the_next_overdue(spark, source):
     tables = write_tables(
         source,

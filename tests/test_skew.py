@@ -8,8 +8,9 @@ from duebook.functions.times import month_start
 from duebook.operators import skew
 from duebook.operators.running import running_totals, running_totals_by
 from duebook.plans.borrowing import order_velocity, over_limit_orders
-from duebook.plans.delinquency import first_payment_defaults, roll_rates, vintage_curves
+from duebook.plans.delinquency import roll_rates
 from duebook.plans.ledger import dated_payments, plan_statement
+from duebook.plans.vintages import first_payment_defaults, vintage_curves
 from duebook.streaming.credit import stream_limit_alerts
 from tests.compare import assert_matches_sql
 from tests.settings import settings

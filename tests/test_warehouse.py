@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.errors import ConstraintError
-from duebook.schemas import OPERATIONAL, WAREHOUSE
+from duebook.schemas import FEEDS, OPERATIONAL, WAREHOUSE
 from duebook.sources.store import Store
 from duebook.sources.tables import scan_table
+from duebook.sources.upkeep import compact_tables
 from duebook.warehouse.corrections import catch_up_load, restate_fact_months, warehouse_drift
 from duebook.warehouse.dimensions import upsert_dim_customers
 from duebook.warehouse.history import customer_history
@@ -17,7 +18,7 @@ from duebook.warehouse.model import FACT_COLUMNS, FACTS, dim_date
 from duebook.warehouse.rebuild import full_refresh, rebuild_warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.settings import Outage, outage
-from tests.tables import MICROSECOND, at, deliver, values, write_tables
+from tests.tables import MICROSECOND, at, awkward_rows, deliver, values, write_tables
 
 
 def test_the_calendar_has_friday_and_saturday_weekends(spark):
@@ -180,6 +181,25 @@ def test_restating_rewrites_only_touched_months_and_ends_all_drift(spark, source
     assert warehouse_drift(spark, tables, target).isEmpty()
 
 
+def test_a_day_of_incremental_jobs_ends_where_a_full_refresh_would(spark, source, tmp_path):
+    rows = awkward_rows(seed=4)
+    tables = write_tables(source, **rows | {name: [row for row in rows[name] if row[-1] <= at(12)] for name in FEEDS})
+    kept, rebuilt = (str(tmp_path / name) for name in ("kept", "rebuilt"))
+    full_refresh(spark, tables, kept)
+    for name in FEEDS:
+        deliver(source, name, [row for row in rows[name] if row[-1] > at(12)])
+
+    hourly_load(spark, tables, f"{kept}/warehouse", run_at=at(18), clean=True)
+    catch_up_load(spark, tables, f"{kept}/warehouse")
+    assert ("missing",) not in values(warehouse_drift(spark, tables, f"{kept}/warehouse", clean=True), "drift")
+    restate_fact_months(spark, tables, f"{kept}/warehouse", clean=True)
+    compact_tables(spark, f"{kept}/warehouse", max_folders=1)
+
+    full_refresh(spark, tables, rebuilt)
+    for name, table in WAREHOUSE.items():
+        assert_same_rows(*[scan_table(spark, f"{root}/warehouse", name, table.columns) for root in (kept, rebuilt)])
+
+
 def test_a_late_change_turns_a_later_repeat_into_a_version(spark, source, target):
     def seen(city: str, hour: int) -> tuple:
         return 1, "Ada", city, None, None, None, at(hour)
