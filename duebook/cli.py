@@ -216,6 +216,12 @@ PARSERS: dict[type, Callable[[str], Any]] = {
     timedelta: duration,
     Database: database,
 }
+EXAMPLES = {
+    date: "like 2026-07-01",
+    datetime: "like 2026-07-01T20:00",
+    timedelta: "like 90s, 30m, 1h or 7d",
+    Database: "a JDBC URL or connection file",
+}
 
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -230,6 +236,7 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
         options.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty or kind is datetime:
         # A scheduled load must name its own run time; a default would silently repeat an old run.
-        options.add_argument(flag, type=PARSERS[kind], required=True)
+        options.add_argument(flag, type=PARSERS[kind], required=True, help=EXAMPLES.get(kind))
     else:
-        options.add_argument(flag, type=PARSERS[kind], default=parameter.default, help="default: %(default)s")
+        hint = f"{EXAMPLES.get(kind, '')} (default: %(default)s)"
+        options.add_argument(flag, type=PARSERS[kind], default=parameter.default, help=hint)

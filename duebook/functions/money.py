@@ -51,7 +51,7 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """The amount as whole cents, 0 for null. Over many small groups they add up much faster than decimals."""
+    """The amount as whole cents, 0 for null. Over many small groups they add up faster than decimals."""
     return (or_zero(amount) * 100).cast("long")
 
 

@@ -27,4 +27,4 @@ def capitalize(text: Column | str) -> Column:
 
 def matching_form(text: Column | str) -> Column:
     """Lower case, stripped and with single inner spaces: the form in which two names are compared."""
-    return F.lower(F.regexp_replace(strip(text), f"[{WHITE_SPACE}]+", " "))
+    return F.lower(F.regexp_replace(strip(text), r"\p{IsWhite_Space}+", " "))

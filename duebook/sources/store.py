@@ -115,7 +115,8 @@ class Draft(Snapshot):
         """Add rows by column name, creating the table if needed, and return the added rows as written."""
         layout = self.layouts.setdefault(name, Layout(rows.schema.toNullable().jsonValue(), partition_by))
         folders = self._write(name, rows.to(StructType.fromJson(layout.schema)), layout.partition_by)
-        layout.folders += folders
+        if not layout.folders or self._hold_rows(name, folders):
+            layout.folders += folders
         return self._scan(name, folders)
 
     def replace_partitions(self, name: str, values: Collection[str], rows: DataFrame) -> None:
@@ -137,8 +138,9 @@ class Draft(Snapshot):
             {"_merge": F.lit(len(layout.merge_folders)), "_removed": removed}
         )
         folders = self._write(name, gathered(changes), None)
-        layout.merge_keys = list(keys)
-        layout.merge_folders += folders
+        if self._hold_rows(name, folders):
+            layout.merge_keys = list(keys)
+            layout.merge_folders += folders
         if len(layout.merge_folders) > MAX_PENDING_MERGES:
             self.compact(name)
         return self._scan(name, folders, _removed="boolean").where(~F.col("_removed")).drop("_removed")
@@ -147,6 +149,10 @@ class Draft(Snapshot):
         """Rewrite a table that many appends or merges have scattered."""
         self.replace(name, self[name], self.layouts[name].partition_by)
 
+    def _hold_rows(self, name: str, folders: Sequence[str]) -> bool:
+        """Whether a write is worth listing. An idle run would otherwise leave readers one more folder to open."""
+        return not self._scan(name, folders).isEmpty()
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"{name}/write={uuid.uuid4().hex}"
         if partition_by is None:

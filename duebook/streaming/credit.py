@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.cleaning.rules import repair_payment_dates
 from duebook.cleaning.tables import clean_installments
-from duebook.functions.money import as_total, or_zero, total
+from duebook.functions.money import as_total, cents, from_cents, or_zero
 from duebook.operators.frames import gathered, union_all
 from duebook.operators.joins import in_key_range, join_groups
 from duebook.operators.keys import first_per_key
@@ -29,11 +29,12 @@ def stream_plan_balances(spark: SparkSession, source: str, target: str | None =
     """
     name, received = "plan_balances", "received_repayments"
     installments = clean_installments(spark, source)
+    billed, paid = (from_cents(F.sum(cents(column))) for column in ("billed", "paid"))
     totals = {
-        "billed": total("billed"),
+        "billed": billed,
         "payments": F.sum("payments"),
-        "paid": total("paid"),
-        "balance": as_total(total("billed") - total("paid")),
+        "paid": paid,
+        "balance": as_total(billed - paid),
         "last_payment": F.max("last_payment"),
     }
 
@@ -50,8 +51,8 @@ def stream_plan_balances(spark: SparkSession, source: str, target: str | None =
         )
         if name not in draft:
             # The first batch also opens every plan's account with what it is billed.
-            billed = F.col("monthly_payment_amount").alias("billed")
-            entries = union_all([entries, installments.select("plan_id", F.lit(0).alias("payments"), billed)])
+            charge = F.col("monthly_payment_amount").alias("billed")
+            entries = union_all([entries, installments.select("plan_id", F.lit(0).alias("payments"), charge)])
         fold_into(draft, name, entries.dropna(subset="plan_id"), ["plan_id"], totals)
 
     store = Store(spark, target)

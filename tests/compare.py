@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.crosscheck import crosscheck_sql
 
@@ -26,7 +30,21 @@ def duck_rows(folder: str | Path, statement: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in duck(folder, statement).columns)))
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, name: str) -> None:
+@contextmanager
+def running_together(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Callable], folder: str
+) -> Iterator[dict[str, Future]]:
+    """Run the queries that a module's selected tests `name`, several at a time: one alone keeps no core busy."""
+    selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), queries[name]) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, name: str) -> None:
     """The result has the columns, types and rows of the named cross-check."""
     assert_same_rows(result, duck(folder, crosscheck_sql(name)))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
-from duebook.schemas import FEEDS, OPERATIONAL, TABLES, UPLOADS
+from duebook.schemas import FEEDS, ID, INT, MONEY, OPERATIONAL, PERCENT, TABLES, TEXT, TIME, UPLOADS, Field
 
 INPUT_TABLES = [*OPERATIONAL, *FEEDS, *UPLOADS]
 MICROSECOND, MINUTE, HOUR, DAY = timedelta.resolution, timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
@@ -154,3 +154,28 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
             for number in range(30, 0, -1)
         ],
     }
+
+
+def extreme_rows(seed: int) -> dict[str, list[tuple]]:
+    """The awkward rows with negative and huge ids, extracts off the hour, and values at their types' limits."""
+    limits = {
+        MONEY: ["99999999.99", "-99999999.99", "0.01"],
+        PERCENT: ["99.99", "-99.99"],
+        INT: [120, -(2**31)],
+        TIME: ["1899-12-31 23:59:59.999999", "1969-12-31 23:59:59.5", "1970-01-01", "2999-12-31"],
+        TEXT: ["a/b=c%", "o'x\"\\", "null", "None", "Unknown", "\u200bz", "𐐨𐐀 x", "\x85é\u2028"],
+    }
+
+    def stretched(field: Field, value, chance: random.Random):
+        if value is not None and field.type == ID:
+            return (value % 2**33 - 5) * (2**49 + 1)
+        if field.name == "extracted_at":
+            return at(0) + (value - at(3)) * 1.25 + value.hour % 3 * MICROSECOND
+        return chance.choice(limits[field.type]) if field.type in limits and chance.random() < 0.1 else value
+
+    def stretched_row(name: str, row: tuple) -> tuple:
+        # Seeding by the row keeps copies equal.
+        chance = random.Random(repr(row))
+        return tuple(stretched(field, value, chance) for field, value in zip(TABLES[name].fields, row))
+
+    return {name: [stretched_row(name, row) for row in rows] for name, rows in awkward_rows(seed).items()}

@@ -1,5 +1,6 @@
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -52,6 +53,12 @@ def test_a_refused_rebuild_ends_with_its_reason(source, target):
         cli.main(["rebuild-warehouse", "--source", tables, "--target", target, "--strict"])
 
 
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [command.__name__.replace("_", "-") for command in cli.COMMANDS]
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
 def test_a_connection_file_names_a_database(tmp_path):
     # This address and password are made up.
     settings = {"url": "jdbc:postgresql://db.example/lending", "options": {"password": "sesame"}, "connections": 2}

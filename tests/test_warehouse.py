@@ -84,6 +84,7 @@ def test_an_hourly_run_takes_the_last_hour_and_can_be_repeated(spark, source, ta
         assert values(facts, "order_id", "total_amount", "is_new") == expected
         assert values(warehouse["dim_customers"], "customer_id", "city") == [(1, None), (2, "Vela")]
         assert values(warehouse["unmatched_facts"], "row_id") == [(3,), (4,)]
+        assert warehouse.version == 2
 
 
 def test_a_cleaning_run_repairs_what_it_loads(spark, source, target):
