@@ -32,8 +32,8 @@ from duebook.session import build_session
 from duebook.sources import upkeep
 from duebook.sources.database import Database
 from duebook.sources.store import publish_table
+from duebook.streaming import cash, monitor
 from duebook.streaming import credit as live_credit
-from duebook.streaming import monitor
 from duebook.streaming import sales as live_sales
 from duebook.streaming import warehouse as live_warehouse
 from duebook.streaming.runner import Pace
@@ -133,6 +133,7 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     live_credit.stream_order_plan_match,
     live_credit.stream_plan_balances,
     live_credit.stream_limit_alerts,
+    cash.stream_daily_collections,
     monitor.stream_defect_monitor,
     late_plans.late_plan_model,
     order_amounts.order_amount_model,

@@ -88,10 +88,11 @@ def _most_popular(baskets: DataFrame, merchant_count: int, count: int) -> DataFr
 
 def _taste_reader(shares: np.ndarray, chances: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
     """A function from baskets to each customer's chance of each taste, and each visit's customer row and place."""
+    log_shares, log_chances = np.log(shares), np.log(chances)
 
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         sizes, places = batch["basket"].value_lengths().to_numpy(), batch["basket"].flatten().to_numpy()
-        fit = np.log(shares) + np.add.reduceat(np.log(chances[places]), sizes.cumsum() - sizes)
+        fit = log_shares + np.add.reduceat(log_chances[places], sizes.cumsum() - sizes)
         tastes = np.exp(fit - fit.max(axis=1, keepdims=True))
         return tastes / tastes.sum(axis=1, keepdims=True), np.repeat(np.arange(len(sizes)), sizes), places
 
@@ -117,7 +118,8 @@ def _visits_by_taste(baskets: DataFrame, shares: np.ndarray, chances: np.ndarray
         visits = np.zeros(shape)
         for batch in batches:
             tastes, rows, places = read(batch)
-            np.add.at(visits, places, tastes[rows])
+            for taste, of_customers in enumerate(tastes.T):
+                visits[:, taste] += np.bincount(places, of_customers[rows], minlength=len(visits))
         cells = np.flatnonzero(visits)
         yield pa.record_batch({"cell": cells, "visits": visits.flat[cells]})
 

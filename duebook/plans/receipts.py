@@ -1,6 +1,6 @@
 """How much cash comes in, by which method, and how punctually."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.cleaning.rules import repair_payment_dates
@@ -11,11 +11,16 @@ from duebook.sources.tables import Source, Tables, open_tables
 PERCENTILES = (50, 90, 99)
 
 
+def payment_method() -> Column:
+    """A repayment's `method` in one spelling: lower case, without outer spaces."""
+    return F.lower(F.trim("payment_method")).alias("method")
+
+
 def monthly_collections(spark: SparkSession, source: Source) -> DataFrame:
     """Cash collected in each month by payment method, the part paid after the due day, and the plans paying."""
     return (
         _payments(open_tables(spark, source))
-        .groupBy(month_start("payment_date").alias("month"), F.lower(F.trim("payment_method")).alias("method"))
+        .groupBy(month_start("payment_date").alias("month"), payment_method())
         .agg(
             F.count("*").alias("payments"),
             total("amount_paid").alias("amount"),

@@ -97,10 +97,13 @@ def fingerprint(tables: Tables, names: Iterable[str]) -> str | None:
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A declared table as a stream of the files that arrive in `<folder>/<name>.parquet`."""
+    inbox = Folder(spark, folder)
+    if not inbox.has(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no {inbox / name}.parquet to stream from")
     reader = spark.readStream.schema(TABLES[name].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file that is copied in late keeps its old modification time and must not be skipped for it.
     reader = reader.option("maxFileAge", "36500d")
     # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{str(folder).rstrip('/')}/{{{name}.parquet}}")
+    return reader.parquet(inbox / f"{{{name}.parquet}}")

@@ -62,10 +62,13 @@ def run_stream(
         applied = store.marks.get(batches_mark, 0)
         if number > applied:
             raise ConcurrentUpdateError(f"{store.root.path} was rebuilt under the stream; start it again")
-        if number == applied:
-            with store.update() as draft:
-                apply_batch(draft, batch)
-                draft.marks.update({checkpoint_mark: checkpoint, batches_mark: applied + 1})
+        if number < applied:
+            # Spark saves the state of a streaming aggregation only while its batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        with store.update() as draft:
+            apply_batch(draft, batch)
+            draft.marks.update({checkpoint_mark: checkpoint, batches_mark: applied + 1})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**pace.trigger())
     query = writer.option("checkpointLocation", store.root / checkpoint).start()

@@ -71,7 +71,9 @@ def as_facts(orders_with_terms: DataFrame, *keep: str) -> DataFrame:
 
 def order_facts(orders: DataFrame, plans: DataFrame, *keep: str) -> DataFrame:
     """One fact per order that has a plan, on the terms of its lowest `plan_id`."""
-    return as_facts(orders.join(first_per_key(plans, ["order_id"], "plan_id"), "order_id"), *keep)
+    # Plans compress so well that Spark would broadcast millions, although they are partitioned by order already.
+    terms = first_per_key(plans, ["order_id"], "plan_id").hint("merge")
+    return as_facts(orders.join(terms, "order_id"), *keep)
 
 
 def fact_orders(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,11 +34,13 @@ def open_warehouse(
     if missing := [name for name in needed if name not in store]:
         with store.update() as draft:
             write_star(draft, star_tables(spark, tables, *missing))
+            if is_complete(draft):
+                draft.replace(UNMATCHED, unmatched(draft, draft[FACTS]))
     return store
 
 
 def write_star(draft: Draft, star: Mapping[str, DataFrame]) -> None:
-    """Replace the given warehouse tables and, if the facts are among them, the list of unmatched ones."""
+    """Replace the given warehouse tables."""
 
     def write(name: str) -> None:
         if name == FACTS:
@@ -47,8 +49,6 @@ def write_star(draft: Draft, star: Mapping[str, DataFrame]) -> None:
             draft.replace(name, star[name])
 
     in_parallel(draft.spark, *[partial(write, name) for name in star])
-    if FACTS in star and is_complete(draft):
-        draft.replace(UNMATCHED, unmatched(draft, draft[FACTS]))
 
 
 def append_facts(draft: Draft, facts: DataFrame) -> DataFrame:

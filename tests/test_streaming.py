@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from duebook.schemas import FEEDS
 from duebook.sources.store import Store
+from duebook.streaming.cash import stream_daily_collections
 from duebook.streaming.credit import stream_limit_alerts, stream_order_plan_match, stream_plan_balances
 from duebook.streaming.monitor import stream_defect_monitor
 from duebook.streaming.runner import Pace
@@ -31,17 +32,20 @@ STREAMED_TABLES = {
     stream_defect_monitor: ["customer_feed", "order_feed"],
     stream_order_sessions: ["loan_orders"],
     stream_plan_balances: ["repayments_log"],
+    stream_daily_collections: ["repayments_log"],
 }
 
 
 @pytest.mark.parametrize("stream", STREAMED_TABLES, ids=lambda stream: stream.__name__)
-def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, source, target, stream):
+def test_shuffled_batches_a_restart_and_a_crash_give_the_batch_result(spark, source, target, stream):
     rows, streamed = awkward_rows(seed=2), STREAMED_TABLES[stream]
     tables = write_tables(source, **rows | {name: rows[name][::3] for name in streamed})
     stream(spark, tables, target)
     for name in streamed:
         deliver(source, name, rows[name][1::3])
         deliver(source, name, rows[name][2::3])
+    with outage(published=True), pytest.raises(StreamingQueryException):
+        stream(spark, tables, target, FILE_BY_FILE)
 
     assert_matches_sql(stream(spark, tables, target, FILE_BY_FILE), tables, stream.__name__)
 
@@ -58,6 +62,19 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, source, target, publi
     assert values(sessions) == [(1, str(at(1)), str(at(2)), 3, "70.00")]
 
 
+@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
+def test_a_streaming_aggregation_keeps_its_state_over_a_crash(spark, source, target, published):
+    tables = write_tables(source, repayments_log=[(1, 1, 10, at(1))])
+    deliver(source, "repayments_log", [(2, 1, 20, at(2))])
+    deliver(source, "repayments_log", [(3, 1, -5, at(3))])
+
+    with outage(at_publication=2, published=published), pytest.raises(StreamingQueryException):
+        stream_daily_collections(spark, tables, target, FILE_BY_FILE)
+
+    totals = stream_daily_collections(spark, tables, target, FILE_BY_FILE)
+    assert values(totals) == [("2026-07-01", None, 3, "30.00", "5.00")]
+
+
 def test_the_warehouse_load_copes_with_feeds_out_of_step_and_stale_retries(spark, source, target):
     rows = awkward_rows(seed=3)
     morning = {name: [row for row in rows[name] if row[-1] <= at(12)] for name in FEEDS}
@@ -118,7 +135,9 @@ def test_a_late_refund_withdraws_an_alert(spark, source, target):
     assert stream_limit_alerts(spark, tables, target).isEmpty()
 
 
-def test_a_stream_can_start_before_its_first_file(spark, source, target):
+def test_a_stream_needs_its_folder_but_can_start_before_the_first_file(spark, source, target):
+    with pytest.raises(FileNotFoundError):
+        stream_hourly_sales(spark, str(source), target)
     (source / "order_feed.parquet").mkdir(parents=True)
     assert stream_hourly_sales(spark, str(source), target).isEmpty()
     deliver(source, "order_feed", [(1, 1, 1, 10, at(0.5), at(1))])
