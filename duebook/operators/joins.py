@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.bits import bit_of
+
+# The most rows, of 16 bytes each, in a batch's Bloom filter. Ten million keys let about 1% of others through.
+FILTER_WORDS = 1 << 21
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys compared the way `groupBy` compares them, so null matches null.
@@ -31,3 +36,18 @@ def in_key_range(batch: DataFrame, key: str) -> Column:
     """
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     return F.col(key).between(lowest, highest)
+
+
+def sifted_by(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in the batch, and a few others, found without shuffling any of them.
+
+    Use it on a large table before joining a batch to it. Only a Bloom filter of the batch's keys is
+    broadcast. A batch too large for the filter lets more rows through, and the join is just as exact.
+    """
+    # Equal values hash alike only if they have the same type.
+    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    first, second, third = (bit_of(F.shiftright(digest, places)) for places in (32, 40, 48))
+    word, bits = F.pmod(digest, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+    bloom_filter = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom_filter), may_match, "left_semi")

@@ -13,7 +13,7 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache, partial
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from duebook.errors import ConcurrentUpdateError
 from duebook.operators.frames import gathered, no_rows
-from duebook.operators.joins import join_groups
+from duebook.operators.joins import join_groups, sifted_by
 from duebook.operators.keys import last_per_key
 from duebook.session import in_parallel
 from duebook.sources.files import Folder
@@ -72,13 +72,23 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self.layouts)
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._read(name, lambda rows: rows)
+
+    def near(self, name: str, batch: DataFrame, *keys: str) -> DataFrame:
+        """The table's rows whose keys occur in the batch, and a few others, without shuffling the rest.
+
+        For a table that is merged into, these must be among the keys that it is merged by.
+        """
+        return self._read(name, lambda rows: sifted_by(rows, batch, *keys))
+
+    def _read(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.root.path} holds no table {name}")
         layout = self.layouts[name]
-        rows = self._scan(name, layout.folders)
+        rows = narrow(self._scan(name, layout.folders))
         if not layout.merge_folders:
             return rows
-        changes = self._scan(name, layout.merge_folders, _merge="integer", _removed="boolean")
+        changes = narrow(self._scan(name, layout.merge_folders, _merge="integer", _removed="boolean"))
         untouched = join_groups(rows, changes, layout.merge_keys, "left_anti")
         if len(layout.merge_folders) > 1:
             changes = last_per_key(changes, layout.merge_keys, "_merge")

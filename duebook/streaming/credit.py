@@ -11,7 +11,7 @@ from duebook.cleaning.rules import repair_payment_dates
 from duebook.cleaning.tables import clean_installments
 from duebook.functions.money import as_total, cents, from_cents, or_zero
 from duebook.operators.frames import gathered, union_all
-from duebook.operators.joins import in_key_range, join_groups
+from duebook.operators.joins import in_key_range, join_groups, sifted_by
 from duebook.operators.keys import first_per_key
 from duebook.operators.running import running_totals_by
 from duebook.sources.scratch import checkpointed
@@ -40,7 +40,8 @@ def stream_plan_balances(spark: SparkSession, source: str, target: str | None =
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         new = not_seen_before(draft, received, batch, ["repayment_id"])
-        nearby = installments.where(in_key_range(batch, "installment_id"))
+        # The first batch brings the whole backlog; later ones concern few installments.
+        nearby = sifted_by(installments, batch, "installment_id") if name in draft else installments
         posted = draft.append(received, repair_payment_dates(new, nearby, keep=["plan_id"], mark_orphans=True))
         draft.append("unmatched_repayments", gathered(posted.where("is_orphan").select(*batch.columns)))
         entries = posted.select(
@@ -71,7 +72,7 @@ def stream_limit_alerts(spark: SparkSession, source: str, target: str | None = N
     limits = tables["customers"].select("customer_id", F.abs("credit_limit").alias("credit_limit"))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        old_orders = tables["loan_orders"].where(in_key_range(batch, "order_id"))
+        old_orders = sifted_by(tables["loan_orders"].where(in_key_range(batch, "order_id")), batch, "order_id")
         arrivals = first_per_key(batch, ["order_id"], "extracted_at").join(old_orders, "order_id", "left_anti")
         changes = keep_one_version(draft, new_orders, arrivals, "order_id", "earliest")
         touched = changes.select("customer_id").dropna().distinct()
@@ -116,9 +117,10 @@ def stream_order_plan_match(
         # Only the lowest plan of an extract can match, so an order has at most two sightings per extract.
         by_extract = batch.dropna(subset="order_id").groupBy("order_id", "feed", "extracted_at")
         lowest = by_extract.agg(F.min("plan_id").alias("plan_id"))
-        near_batch = in_key_range(batch, "order_id")
-        new = draft.append(sightings, lowest.join(old_orders.where(near_batch), "order_id", "left_anti"))
-        touched = draft[sightings].where(near_batch).join(new, "order_id", "left_semi")
+        in_range = in_key_range(batch, "order_id")
+        known = sifted_by(old_orders.where(in_range), batch, "order_id")
+        new = draft.append(sightings, lowest.join(known, "order_id", "left_anti"))
+        touched = draft[sightings].where(in_range).join(new, "order_id", "left_semi")
         draft.merge(name, _matches(touched, patience), ["order_id"])
 
     store = Store(spark, target)

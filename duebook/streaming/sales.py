@@ -98,7 +98,7 @@ def stream_order_sessions(
             (F.min("session_start") - F.lit(gap)).alias("earliest"), (F.max("session_end") + F.lit(gap)).alias("latest")
         )
         near = (
-            join_groups(draft[name], reach, ["customer_id"])
+            join_groups(draft.near(name, singles, "customer_id"), reach, ["customer_id"])
             .where((F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest")))
             .select(*singles.columns)
         )

@@ -27,7 +27,7 @@ def keep_one_version(
     if name not in draft:
         return draft.replace(name, best).withColumn("sign", F.lit(1))
 
-    stored = draft[name].where(in_key_range(batch, key))
+    stored = draft.near(name, batch, key).where(in_key_range(batch, key))
     extracted_at, stored_at = F.col("extracted_at"), F.col("stored_at")
     is_better = extracted_at < stored_at if keep == "earliest" else extracted_at > stored_at
     compared = best.join(stored.select(key, extracted_at.alias("stored_at")), key, "left")
@@ -42,7 +42,8 @@ def not_seen_before(draft: Draft, name: str, batch: DataFrame, keys: Sequence[st
     distinct = batch if is_unique(batch, keys[0]) else batch.distinct()
     if name not in draft:
         return distinct
-    return distinct.join(draft[name].where(in_key_range(batch, keys[0])), list(keys), "left_anti")
+    seen = draft.near(name, batch, *keys).where(in_key_range(batch, keys[0]))
+    return distinct.join(seen, list(keys), "left_anti")
 
 
 def fold_into(
@@ -55,6 +56,7 @@ def fold_into(
 ) -> None:
     """Combine changes with a table's stored rows of the same keys, using the aggregates in `totals`."""
     if name in draft:
-        changes = changes.unionByName(with_keys_of(draft[name], changes, keys), allowMissingColumns=True)
+        touched = with_keys_of(draft.near(name, changes, *keys), changes, keys)
+        changes = changes.unionByName(touched, allowMissingColumns=True)
     combined = changes.groupBy(*keys).agg(*[value.alias(column) for column, value in totals.items()])
     draft.merge(name, combined, keys, remove_if)

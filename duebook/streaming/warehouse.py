@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.cleaning.tables import repair_customers
 from duebook.functions.times import moment
-from duebook.operators.joins import with_keys_of
+from duebook.operators.joins import sifted_by, with_keys_of
 from duebook.operators.keys import last_per_key
 from duebook.schemas import FEED_OF, FEEDS, WAREHOUSE
 from duebook.session import in_parallel
@@ -72,11 +72,12 @@ def _apply_deliveries(draft: Draft) -> None:
     received = draft[RECEIVED]
     fresh = received.where(F.col("delivery") > draft.marks["applied_deliveries"])
     changes = {name: _newest_versions(received, fresh, FEED_OF[table]) for name, table in DIMENSION_SOURCES.items()}
-    arrived = draft[WAITING_ORDERS].unionByName(_rows_of(fresh, "order_feed")).distinct()
+    arrived = draft[WAITING_ORDERS].unionByName(_rows_of(fresh, "order_feed"))
+    known = sifted_by(draft[FACTS], arrived, "order_id")
     _, orders = in_parallel(
         draft.spark,
         lambda: merge_dimensions(draft, changes),
-        lambda: materialized(arrived.join(draft[FACTS], "order_id", "left_anti")),
+        lambda: materialized(arrived.distinct().join(known, "order_id", "left_anti")),
     )
     plans = draft[WAITING_PLANS].unionByName(_rows_of(received, "plan_feed"))
     added = append_facts(draft, _earliest_facts(orders, plans))

@@ -9,7 +9,7 @@ from duebook.errors import ConstraintError
 from duebook.operators.components import connected_components
 from duebook.operators.frames import conform_schema
 from duebook.operators.id_sets import is_unique, unknown_ids
-from duebook.operators.joins import in_key_range, join_groups
+from duebook.operators.joins import in_key_range, join_groups, sifted_by
 from duebook.operators.keys import first_per_key, last_per_key, require_unique_key, upsert
 from duebook.operators.running import assign_ids, next_id, rank_descending, running_totals, running_totals_by
 from duebook.schemas import OPERATIONAL
@@ -75,6 +75,18 @@ def test_upsert_overwrites_with_nulls_and_deletes_nothing(spark):
     assert values(upsert(stored, batch, "id")) == [(1, "a"), (2, None), (3, "c")]
 
 
+@pytest.mark.parametrize(("words", "most_strays"), [(1 << 21, 0.001), (210, 0.025), (1, 1)])
+def test_sifting_keeps_every_match_however_full_its_filter_is(spark, monkeypatch, words, most_strays):
+    monkeypatch.setattr("duebook.operators.joins.FILTER_WORDS", words)
+    table, batch = range(-50_000, 50_000), range(-50_000, 50_000, 100)
+
+    sifted = sifted_by(spark.range(table.start, table.stop), spark.range(batch.start, batch.stop, batch.step), "id")
+
+    kept = sifted.toArrow()["id"].to_pylist()
+    assert set(batch) <= set(kept)
+    assert len(kept) - len(batch) <= most_strays * len(table)
+
+
 def test_null_groups_join(spark):
     left, right = spark.sql("VALUES (NULL), (1) AS l(key)"), spark.sql("VALUES (NULL, 'x'), (2, 'y') AS r(key, value)")
     assert values(join_groups(left, right, ["key"], "left")) == [(None, "x"), (1, None)]

@@ -14,6 +14,7 @@ from duebook.cleaning.tables import clean_customers, clean_repayments
 from duebook.plans.balances import delinquency_aging
 from duebook.plans.delinquency import roll_rates
 from duebook.plans.schedule import installment_schedule
+from duebook.sources.store import Store
 from duebook.warehouse.hourly import recent_orders
 from duebook.warehouse.model import fact_orders
 from tests.settings import settings
@@ -61,3 +62,14 @@ def test_the_lookback_reaches_the_scan_of_the_orders(spark, awkward):
 def test_rankings_are_cut_before_they_are_shuffled(spark, awkward):
     assert "TakeOrderedAndProject(limit=10" in plan_of(top_customers(spark, awkward))
     assert re.search("WindowGroupLimit .* Partial", plan_of(top_customers_per_merchant(spark, awkward)))
+
+
+def test_a_merged_table_is_sifted_before_anything_shuffles_it(spark, target):
+    with Store(spark, target).update() as draft:
+        for _ in range(3):
+            draft.merge("totals", spark.range(5).selectExpr("id", "id AS total"), ["id"])
+
+    plan = plan_of(Store(spark, target).near("totals", spark.range(2), "id"))
+
+    above_first_scan = re.findall("Exchange|LeftSemi", plan.partition("FileScan")[0])
+    assert above_first_scan == ["Exchange", "LeftSemi"]
