@@ -1,13 +1,13 @@
 """Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node takes the name of the lowest-hashed node that it can reach within one
-partition of the edges, which is at least as far as its neighbours. Nodes with one name merge. That
+block of the edges, which is at least as far as its neighbours. Nodes with one name merge. That
 shrinks the graph by a constant factor whatever its shape, so even a long chain needs only
 logarithmically many passes, and no step gathers a component in one place.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,9 @@ from duebook.operators.frames import gathered
 from duebook.operators.joins import join_groups
 from duebook.sources.scratch import checkpointed
 
+# A task contracts this many Arrow batches of edges at a time, however large its partition is.
+BATCHES_IN_MEMORY = 64
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected `edges` (`a`, `b`) with its `component`, the id of one of its members."""
@@ -41,18 +44,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_hash_in_reach(edges: DataFrame, seed: int) -> DataFrame:
     def offers_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [np.stack(batch.columns) for batch in batches]
-        if not columns:
-            return
-        ids, hashes = np.hstack(columns).reshape(2, -1)
-        # Nodes are numbered by hash, and each tree is hung under the lowest-numbered tree it touches.
-        hashes, first_seen, ends = np.unique(hashes, return_index=True, return_inverse=True)
-        nodes, (a, b), root = ids[first_seen], ends.reshape(2, -1), np.arange(len(hashes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "offer": nodes[root], "hash": hashes[root]})
+        while columns := [np.stack(batch.columns) for batch in islice(batches, BATCHES_IN_MEMORY)]:
+            ids, hashes = np.hstack(columns).reshape(2, -1)
+            # Nodes are numbered by hash, and each tree is hung under the lowest-numbered tree it touches.
+            hashes, first_seen, ends = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes, (a, b), root = ids[first_seen], ends.reshape(2, -1), np.arange(len(hashes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "offer": nodes[root], "hash": hashes[root]})
 
     hashed = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab"])
     offers = hashed.mapInArrow(offers_within_partition, "node long, offer long, hash long")

@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its scheme, for readers and writers other than Spark."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._hadoop_path(self / name))
@@ -50,11 +55,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as `create_bytes` does."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises `FileExistsError` if the name is taken."""
         unfinished, final = self._hadoop_path(self / f".{uuid.uuid4().hex}"), self._hadoop_path(self / name)
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self._files.mkdirs(final.getParent())

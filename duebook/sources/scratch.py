@@ -38,5 +38,5 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table tells Spark its true size and can be read one column at a time.
     """
     folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
