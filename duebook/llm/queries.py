@@ -7,11 +7,22 @@ and `pages` (page_id, url, html), each as `<name>.parquet`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import language_model, quality, segmentation, token_counts, warc
+from duebook.llm import (
+    decontamination,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    quality,
+    segmentation,
+    token_counts,
+    toxicity,
+    warc,
+)
 from duebook.llm.batches import text_of
 from duebook.sources.scratch import materialized, new_folder
 
 CONTEXT_TOKENS = 4096
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,6 +73,31 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it quotes the benchmark, which items, and with how few edits."""
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontamination.find_contamination(documents, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("matches.distance").alias("distance"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity by a model that has seen two thirds of the labels; `held_out` marks the others."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    model = toxicity.train_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures, the rules that it fails, its source's record and whether it is kept."""
     measured = quality.measure_texts(read_table(spark, folder, "documents"))
@@ -88,3 +124,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_warc(read_table(spark, folder, "pages"), target)
     records = warc.read_warc(spark, target)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that match earlier lines, and how many those were."""
+    shortened = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+    return shortened.select("doc_id", "text", "n_lines", "n_removed_lines")
