@@ -18,8 +18,12 @@ PADDING = ord(" ")
 SYMBOLS = 129
 
 # A text is read in windows that start this far apart and reach this far into the next.
-STRIDE, OVERLAP = 160, 32
-WINDOWS_AT_ONCE = 256
+STRIDE, OVERLAP = 224, 32
+WINDOWS_AT_ONCE = 384
+
+# How fast embeddings, gates, outputs and transitions learn. Slow transitions make the LSTM decisive by itself,
+# which leaves the decoder little to do in plain text.
+PACES = (1, 1, 1, 0.4)
 
 
 def laid_out(texts: Sequence[str], stride: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,11 +60,11 @@ class Tagger:
             _, slopes = self.loss_and_slopes(symbols[chosen].T, tags[chosen].T)
             length = np.sqrt(sum(np.square(slope).sum() for slope in slopes))
             pace = rate * min(1, 3 * (1 - (step - 1) / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for values, slope, (mean, square) in zip(self.parameters, slopes, moments):
+            for values, slope, (mean, square), share in zip(self.parameters, slopes, moments, PACES):
                 clipped = slope / max(length, batch)
                 mean += 0.1 * (clipped - mean)
                 square += 0.01 * (clipped**2 - square)
-                values -= pace * mean / (np.sqrt(square) + 1e-8)
+                values -= share * pace * mean / (np.sqrt(square) + 1e-8)
 
     def spans(self, texts: Sequence[str]) -> list[tuple[int, int, int, int]]:
         """The spans on each text's best tag sequence, as the text's number, start, end and kind.
@@ -112,7 +116,7 @@ class Tagger:
     def _forward(self, symbols: np.ndarray, steps: list | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Tag scores, and every step's input: embedding, state and 1. What training needs is added to `steps`."""
         embeddings, gates, outputs, _ = self.parameters
-        inputs = np.empty((len(symbols) + 1, 2, gates.shape[2], symbols.shape[1]), np.float32)
+        inputs = np.empty((len(symbols) + 1, 2, gates.shape[-1], symbols.shape[1]), np.float32)
         embedded = embeddings.take(symbols, axis=1).swapaxes(0, 1)
         inputs[:-1, 0, : self.embedding], inputs[:-1, 1, : self.embedding] = embedded, embedded[::-1]
         inputs[0, :, self.embedding :], inputs[:, :, -1] = 0, 1
@@ -129,7 +133,7 @@ class Tagger:
             earlier_cell, cell = cell, forget * cell
             cell += admit * fresh
             shown = np.tanh(cell)
-            np.multiply(show, shown, out=inputs[position + 1, :, self.embedding : -1])
+            inputs[position + 1, :, self.embedding : -1] = show * shown
             if steps is not None:
                 steps.append((levels, steepness, earlier_cell, shown))
         states = inputs[1:, :, self.embedding :]
@@ -154,19 +158,17 @@ class Tagger:
 def best_paths(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The Viterbi tags of stretches, laid end to end, that each have the outside tag before and after them."""
     lengths = np.diff(starts, append=len(scores))
-    best, before = scores.astype(np.float64), np.zeros(scores.shape, np.int8)
+    best = scores.astype(np.float64)
     best[starts] += transitions[OUTSIDE]
     longest_first = starts[np.argsort(-lengths)]
     still_going = (len(starts) - np.cumsum(np.bincount(lengths))).tolist()
     levels = [longest_first[:count] + depth for depth, count in enumerate(still_going) if depth and count]
     for places in levels:
-        options = best[places - 1, :, None] + transitions
-        before[places] = options.argmax(axis=1)
-        best[places] += options.max(axis=1)
+        best[places] += (np.ascontiguousarray(best[places - 1].T)[:, None] + transitions[:, :, None]).max(axis=0).T
     tags, ends = np.empty(len(scores), np.int64), starts + lengths - 1
     tags[ends] = (best[ends] + transitions[:, OUTSIDE]).argmax(axis=1)
     for places in reversed(levels):
-        tags[places - 1] = before[places, tags[places]]
+        tags[places - 1] = (best[places - 1] + transitions.T[tags[places]]).argmax(axis=1)
     return tags
 
 

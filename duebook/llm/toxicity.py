@@ -1,6 +1,6 @@
 """Scoring texts for insults with a string-kernel support vector machine.
 
-A sentence is as toxic as its worst word and a document as its worst sentence, so one insult counts in a text of
+A sentence is as toxic as its worst word, and a text is scored by its few worst words, so insults count in a text of
 any length. Training follows from that (multiple-instance learning: Andrews, Tsochantaridis and Hofmann, 2002).
 All sentences of a clean text are labelled clean. In a toxic text, the sentences with letter sequences that are
 typical of toxic texts are labelled toxic. The machine is fitted to the worst words of those sentences, and
@@ -9,18 +9,28 @@ each further round adds the clean sentences that it likes least.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import offsets_of, owners, ranges
+from duebook.llm.arrays import as_lists, offsets_of, owners, ranges
 from duebook.llm.batches import annotate, flat_map, text_of
-from duebook.llm.string_kernel import WIDTH, KernelMachine, kernel_matrix, rows_from_arrow, rows_to_arrow, word_rows
+from duebook.llm.string_kernel import (
+    BOUNDARY,
+    PLAIN_LETTERS,
+    WIDTH,
+    KernelMachine,
+    kernel_matrix,
+    rows_from_arrow,
+    rows_to_arrow,
+    word_rows,
+)
 from duebook.sources.scratch import materialized
 
 SENTENCE_END = r"[.!?]\s+|\n"
@@ -28,16 +38,22 @@ SENTENCE_END = r"[.!?]\s+|\n"
 # A text contributes this many of its worst sentences to a round, and a round this many words of each label.
 SENTENCES_PER_TEXT = 8
 WORDS_PER_ROUND = 3000
+MISSPELLINGS = 8
+
+# Cues are runs of this many letters, a word's boundaries included.
+CUE_LENGTHS = (4, 6, 8)
 MAX_CUES = 1 << 16
 
+# A text's score comes from the margins of this many words.
+WORST_WORDS = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and the logistic curve that turns a text's highest margin into a score."""
+    """The machine, and the logistic curve that turns a text's highest margins, and a constant 1, into a score."""
 
     machine: KernelMachine
-    slope: float = 1.0
-    intercept: float = 0.0
+    calibration: list[float]
 
 
 def train_toxicity(
@@ -60,7 +76,7 @@ def train_toxicity(
     examples = materialized(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
     n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
     prior = math.log((n_toxic + 1) / (n_examples - n_toxic + 1))
-    constant = ToxicityModel(KernelMachine(np.empty((0, WIDTH), np.uint8), np.empty(0), prior))
+    constant = ToxicityModel(KernelMachine(np.empty((0, WIDTH), np.uint8), np.empty(0), 0.0), [0] * WORST_WORDS + [prior])
     if n_toxic in (0, n_examples):
         return constant
 
@@ -69,46 +85,57 @@ def train_toxicity(
     suspects = sentences[sentences.toxic & (sentences.margin > 0)]
     if suspects.empty:
         return constant
-    # Among very few examples no cue is significant, and the better half of the toxic texts must do.
-    enough = min(cues.significant, suspects.margin[suspects.place == 0].median())
-    insults, harmless = suspects.word[suspects.margin >= enough].value_counts().head(WORDS_PER_ROUND), pd.Series()
-    for _ in range(rounds):
+    # A weak cue is believed only if some text has no better reason to be toxic; otherwise it is a bystander.
+    best_reasons = suspects.margin[suspects.place == 0]
+    is_needed = suspects.margin.isin(best_reasons) & (suspects.margin >= cues.significant)
+    believed = suspects.word[is_needed | (suspects.margin >= best_reasons.median() / 2)]
+    insults, harmless = believed.value_counts().head(WORDS_PER_ROUND), pd.Series()
+    for rounds_left in reversed(range(rounds)):
         hardest = sentences.word[~sentences.toxic].value_counts(sort=False).head(WORDS_PER_ROUND)
         harmless = harmless.combine_first(hardest) if len(harmless) else hardest
         machine = _fitted(insults, harmless, landmarks, cost)
-        sentences = _worst_sentences(examples, machine.margins)
-    worst = sentences[sentences.place == 0]
-    return ToxicityModel(machine, *_logistic_fit(worst.margin.to_numpy(), worst.toxic.to_numpy()))
+        if rounds_left:
+            sentences = _worst_sentences(examples, machine.margins)
+    judged = _with_margins(examples, machine).select("margins", "toxic").orderBy("margins", "toxic").toPandas()
+    return ToxicityModel(machine, _logistic_fit(*_with_lone_insults(np.stack(judged.margins), judged.toxic.to_numpy())))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add a `score` from 0 to 1 that depends on the whole text and nothing else.
+    """Add a `score` from 0 to 1 that depends on the whole text and nothing else, and its worst words' `margins`.
 
-    A text without words, null included, scores like a word that resembles no landmark.
+    Where a text has too few words, or none or is null, the missing ones resemble no landmark.
     """
-    machine = documents.sparkSession.sparkContext.broadcast(model.machine)
-    slope, intercept = model.slope, model.intercept
+    *slopes, intercept = model.calibration
+    logit = sum(slope * F.col("margins")[place] for place, slope in enumerate(slopes)) + intercept
+    return _with_margins(documents, model.machine).withColumn("score", 1 / (1 + F.exp(-logit)))
+
 
-    def scored(text: pa.Array) -> dict:
+def _with_margins(documents: DataFrame, machine: KernelMachine) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(replace(machine))
+
+    def highest(text: pa.Array) -> dict:
         words, occurrences, lengths = word_rows(text)
-        margins = np.where(lengths > 0, -np.inf, machine.value.bias)
-        np.maximum.at(margins, owners(lengths), machine.value.margins(words)[occurrences])
-        return {"score": _logistic(slope * margins + intercept)}
+        margins, worst = shared.value.margins(words)[occurrences], np.full((len(text), WORST_WORDS), shared.value.bias)
+        for row, of_text in zip(worst, np.split(margins, np.cumsum(lengths))):
+            row[: len(of_text)] = np.sort(of_text)[::-1][:WORST_WORDS]
+        return {"margins": as_lists(worst.ravel(), np.full(len(text), WORST_WORDS))}
 
-    return annotate(documents, scored, "score double", text=text_of())
+    return annotate(documents, highest, "margins array<double>", text=text_of())
 
 
 class _Cues:
-    """The runs of four letters whose texts are nearly all toxic, each with the log-likelihood ratio of being so."""
+    """The runs of letters whose texts are nearly all toxic, each with the log-likelihood ratio of being so."""
 
     def __init__(self, examples: DataFrame, toxic_share: float):
         def counted(text: pa.Array, toxic: pa.Array) -> dict:
             words, occurrences, lengths = word_rows(text)
-            runs = self._runs(words)[occurrences]
-            in_texts = pd.unique((owners(lengths)[:, None] << 32 | runs)[runs & 0xFF != 0])
-            numbers, distinct = pd.factorize(in_texts & 0xFFFFFFFF)
+            runs, run_counts = self._runs(words)
+            numbers, distinct = pd.factorize(runs)
+            numbers = numbers[ranges(offsets_of(run_counts)[occurrences], run_counts[occurrences])]
+            in_texts = np.sort(np.repeat(owners(lengths), run_counts[occurrences]) << 32 | numbers)
+            in_texts = in_texts[np.diff(in_texts, prepend=-1) != 0]
             evidence = np.where(toxic.to_numpy(zero_copy_only=False), for_toxic, for_clean)[in_texts >> 32]
-            return {"run": distinct, "evidence": np.bincount(numbers, evidence)}
+            return {"run": distinct, "evidence": np.bincount(in_texts & 0xFFFFFFFF, evidence)}
 
         # The hypothesis is that a cue's texts are clean a tenth as often as others.
         for_toxic, for_clean = math.log((1 - (1 - toxic_share) / 10) / toxic_share), math.log(1 / 10)
@@ -120,13 +147,17 @@ class _Cues:
 
     def evidence(self, words: np.ndarray) -> np.ndarray:
         """The evidence of each word's strongest cue."""
-        runs = self._runs(words)
-        return self._evidence[self._cues.get_indexer(runs.ravel())].reshape(runs.shape).max(axis=1)
+        (runs, run_counts), strongest = self._runs(words), np.zeros(len(words))
+        np.maximum.at(strongest, owners(run_counts), self._evidence[self._cues.get_indexer(runs)])
+        return strongest
 
     @staticmethod
-    def _runs(words: np.ndarray) -> np.ndarray:
-        letters = words.astype(np.int64)
-        return letters[:, :-3] << 24 | letters[:, 1:-2] << 16 | letters[:, 2:-1] << 8 | letters[:, 3:]
+    def _runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' runs, each packed into one number, and how many each word has."""
+        following = sliding_window_view(np.pad(words, ((0, 0), (0, 7))), 8, axis=1).copy().view("<i8")
+        masks = np.array([(1 << 8 * length - 1) - 1 for length in CUE_LENGTHS])
+        fits = np.add.outer(range(WIDTH), CUE_LENGTHS) <= np.count_nonzero(words, axis=1)[:, None, None]
+        return (following & masks)[fits], fits.sum(axis=(1, 2))
 
 
 def _worst_sentences(examples: DataFrame, margins_of: Callable[[np.ndarray], np.ndarray]) -> pd.DataFrame:
@@ -158,20 +189,39 @@ def _fitted(insults: pd.Series, harmless: pd.Series, landmarks: int, cost: float
     toxic, clean = (rows_from_arrow(pa.array(words.index.tolist(), pa.binary())) for words in (insults, harmless))
     typical = toxic[: (landmarks + 1) // 2]
     nearest = np.argsort(-kernel_matrix(clean, typical).max(axis=1), kind="stable")[: landmarks - len(typical)]
-    signs, counts = np.repeat([1, -1], [len(toxic), len(clean)]), np.concatenate([insults, harmless], dtype=float)
-    return KernelMachine.fit(np.vstack([toxic, clean]), signs, cost * np.sqrt(counts), np.vstack([typical, clean[nearest]]))
+    variants = np.repeat(np.arange(len(typical)), MISSPELLINGS)
+    toxic_costs, clean_costs = (cost * np.sqrt(words.to_numpy(float)) for words in (insults, harmless))
+    return KernelMachine.fit(
+        words=np.vstack([toxic, _misspelled(toxic[variants]), clean]),
+        signs=np.repeat([1, -1], [len(toxic) + len(variants), len(clean)]),
+        costs=np.concatenate([toxic_costs, toxic_costs[variants] / 2, clean_costs]),
+        landmarks=np.vstack([typical, clean[nearest]]),
+    )
+
+
+def _misspelled(words: np.ndarray) -> np.ndarray:
+    """Each word with one random letter inserted, for the machine to learn how much such a change may cost."""
+    random = np.random.default_rng(0)
+    places = random.integers(2, np.count_nonzero(words, axis=1))
+    changed = np.take_along_axis(words, np.arange(WIDTH) - (np.arange(WIDTH) > places[:, None]), axis=1)
+    changed[np.arange(len(words)), places] = BOUNDARY + 1 + random.integers(len(PLAIN_LETTERS), size=len(words))
+    return changed
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+def _with_lone_insults(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add each toxic text's worst word, set in a typical clean text, so that a single plain insult is enough."""
+    lone = np.tile(np.roll(np.median(margins[~is_toxic], axis=0), 1), (np.count_nonzero(is_toxic), 1))
+    lone[:, 0] = margins[is_toxic, 0]
+    lone = lone[lone[:, 0] > 0]
+    return np.vstack([margins, lone]), np.pad(is_toxic, (0, len(lone)), constant_values=True)
 
 
 def _logistic_fit(margins: np.ndarray, is_toxic: np.ndarray) -> list[float]:
     """Platt scaling with a weak penalty, in which both labels weigh the same however rare one is."""
-    features, solution = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    features, solution = np.column_stack([margins, np.ones(len(margins))]), np.zeros(WORST_WORDS + 1)
     weights = len(margins) / 2 / np.bincount(is_toxic)[is_toxic.astype(int)]
     for _ in range(30):
-        chances = _logistic(features @ solution)
-        curvature = (features.T * weights * chances * (1 - chances)) @ features + np.eye(2)
+        chances = 0.5 + 0.5 * np.tanh(features @ solution / 2)
+        curvature = (features.T * weights * chances * (1 - chances)) @ features + np.eye(len(solution))
         solution -= np.linalg.solve(curvature, features.T @ (weights * (chances - is_toxic)) + solution)
     return solution.tolist()
