@@ -2,7 +2,7 @@
 
 One category's days are too noisy to show a rhythm, but all categories share one. So the forecast is
 the recent level of all orders, times factors for the day of the week and of the month, times the
-value that the category takes per order placed anywhere.
+value that the category takes per order placed anywhere. All of history counts, and recent days count most.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from duebook.warehouse.model import dim_date
 
 FORECAST, QUALITY = "gmv_forecast", "gmv_forecast_quality"
 
-# The days of history behind the calendar factors, a category's share, the level and the flat baseline.
-RHYTHM_DAYS, SHARE_DAYS, LEVEL_DAYS, FLAT_DAYS = 728, 182, 56, 28
+# The age in days at which a day counts half for the calendar factors, for a category's share and for the level.
+RHYTHM_HALF_LIFE, SHARE_HALF_LIFE, LEVEL_HALF_LIFE = 365, 90, 21
+
+FLAT_DAYS = 28
 
 # A calendar factor is pulled towards 1 as by this many orders.
 PRIOR_ORDERS = 50
@@ -41,9 +43,10 @@ def gmv_forecast(
     daily = checkpointed(facts.groupBy("category", F.col("order_date_key").alias("day")).agg(total_orders(), gmv()))
     history, last = daily.where(F.col("day") < start), start + timedelta(days=days - 1)
 
+    value = F.col("gmv").cast("double")
     categories = history.groupBy("category").agg(
-        _recent_sum(F.col("gmv").cast("double"), start, SHARE_DAYS).alias("recent_gmv"),
-        (_recent_sum(F.col("gmv").cast("double"), start, FLAT_DAYS) / FLAT_DAYS).alias("flat_gmv"),
+        _recent_sum(value, start, SHARE_HALF_LIFE).alias("recent_gmv"),
+        (F.sum(F.when(_age(start) <= FLAT_DAYS, value).otherwise(0)) / FLAT_DAYS).alias("flat_gmv"),
     )
     forecast = (
         categories.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(last))))
@@ -64,23 +67,24 @@ def gmv_forecast(
 
 
 def _day_weights(spark: SparkSession, history: DataFrame, start: date, last: date) -> DataFrame:
-    """Each day's expected orders as a `weight`: a fraction of the orders of the last `SHARE_DAYS` days.
+    """Each day's expected orders as a `weight`: a fraction of the past orders, weighted as a category's are.
 
-    The windows here run over a fixed stretch of the calendar, one row per day.
+    The windows here run over the calendar, one row per day.
     """
     orders, all_days = F.col("orders"), Window.partitionBy()
 
     def factor(expected: Column, column: str) -> Column:
         alike = Window.partitionBy(column)
-        expected_so_far = F.sum(F.when(orders.isNotNull(), expected)).over(alike)
-        return (F.sum(orders).over(alike) + PRIOR_ORDERS) / (expected_so_far + PRIOR_ORDERS)
+        expected_so_far = _recent_sum(expected, start, RHYTHM_HALF_LIFE).over(alike)
+        orders_so_far = _recent_sum(orders, start, RHYTHM_HALF_LIFE).over(alike)
+        return (orders_so_far + PRIOR_ORDERS) / (expected_so_far + PRIOR_ORDERS)
 
-    def recent(value: Column, days: int) -> Column:
-        return _recent_sum(value, start, days).over(all_days)
+    def recent(value: Column, half_life: int) -> Column:
+        return _recent_sum(value, start, half_life).over(all_days)
 
-    level = recent(orders, LEVEL_DAYS) / recent(F.col("rhythm"), LEVEL_DAYS)
+    level = F.try_divide(recent(orders, LEVEL_HALF_LIFE), recent(F.col("rhythm"), LEVEL_HALF_LIFE))
     return (
-        dim_date(spark, start - timedelta(days=RHYTHM_DAYS), last)
+        dim_date(spark, history.agg(F.min("day")).first()[0] or start, last)
         .withColumnsRenamed({"day": "day_of_month", "date_key": "day"})
         .join(history.groupBy("day").agg(F.sum(orders).alias("orders")), "day", "left")
         .repartition(1)
@@ -88,13 +92,17 @@ def _day_weights(spark: SparkSession, history: DataFrame, start: date, last: dat
         .withColumn("month_mean", F.avg(orders).over(Window.partitionBy("year", "month")))
         .withColumn("rhythm", factor(F.col("month_mean"), "day_of_week"))
         .withColumn("rhythm", F.col("rhythm") * factor(F.col("month_mean") * F.col("rhythm"), "day_of_month"))
-        .select("day", F.try_divide(level * F.col("rhythm"), recent(orders, SHARE_DAYS)).alias("weight"))
+        .select("day", F.try_divide(level * F.col("rhythm"), recent(orders, SHARE_HALF_LIFE)).alias("weight"))
     )
 
 
-def _recent_sum(value: Column, start: date, days: int) -> Column:
-    is_recent = F.datediff(F.lit(start), "day").between(1, days)
-    return F.sum(F.when(is_recent, value).otherwise(0))
+def _age(start: date) -> Column:
+    return F.datediff(F.lit(start), "day")
+
+
+def _recent_sum(value: Column, start: date, half_life: int) -> Column:
+    """Aggregate: the sum over all days before `start`, each weighted by its age."""
+    return F.sum(F.when(_age(start) > 0, value * F.pow(0.5, _age(start) / half_life)).otherwise(0))
 
 
 def _absolute_error(method: str) -> Column:

@@ -1,24 +1,22 @@
 """Merchants that a customer is likely to try next, learned from who orders where.
 
 Customers are modelled as a mixture of a few tastes, each a distribution over merchants, fitted by
-expectation-maximization. Every pass is one scan of the customers' baskets that returns only counts
-per merchant and taste, and no pairs of customers or merchants are ever formed.
+expectation-maximization. The model is a table with one row per merchant, and every pass is joins and sums
+over the visits, so the same method serves any number of merchants. No pairs of customers or merchants are formed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.times import moment
 from duebook.operators.frames import union_all
-from duebook.operators.running import assign_ids
-from duebook.sources.scratch import checkpointed, materialized
+from duebook.operators.joins import join_groups
+from duebook.operators.running import assign_ids, totals_in_blocks
+from duebook.sources.scratch import materialized
 from duebook.sources.store import Store
 from duebook.sources.tables import Source, open_tables
 
@@ -30,11 +28,8 @@ PASSES = 10
 # A taste is pulled towards overall popularity as by this many visits.
 PRIOR_VISITS = 200
 
-# Every task gets a copy of the model, which has one number per merchant and taste: at most 32 MB.
-MAX_MODELLED_MERCHANTS = 250_000
-
-# Customers are scored against all merchants in slices of at most this many scores.
-SCORES_AT_ONCE = 4_000_000
+# A customer's suggestions are the best among the favourite merchants of this many of their likeliest tastes.
+LEADING_TASTES = 4
 
 
 def merchant_recommendations(
@@ -43,8 +38,7 @@ def merchant_recommendations(
     """Write `count` suggestions for each customer with orders before `test_from`: merchants they haven't used.
 
     `recommendation_quality` reports how many suggestions were taken up from `test_from` on, beside the
-    figure for simply suggesting the most popular merchants. That simpler method also stands in if
-    there are too many merchants to model.
+    figure for simply suggesting the most popular merchants.
     """
     tables = open_tables(spark, source)
     visits = materialized(
@@ -55,112 +49,86 @@ def merchant_recommendations(
         .join(tables["merchants"], "merchant_id", "left_semi")
         .join(tables["customers"], "customer_id", "left_semi")
     )
-    history = visits.where("is_history")
-    audiences = history.groupBy("merchant_id").agg(F.count("*").alias("audience"))
-    merchants = materialized(assign_ids(audiences, "place", [F.desc("audience"), "merchant_id"], start=0))
-    merchant_count = merchants.count()
-    # A basket names each merchant once, so it is no longer than the merchant dimension.
-    by_customer = history.join(merchants, "merchant_id").groupBy("customer_id")
-    baskets = checkpointed(by_customer.agg(F.collect_list("place").alias("basket")))
-
-    def named(suggestions: DataFrame) -> DataFrame:
-        return suggestions.join(merchants, "place").select("customer_id", "position", "merchant_id", "score")
-
-    popular = best = _most_popular(baskets, merchant_count, count)
-    if 0 < merchant_count <= MAX_MODELLED_MERCHANTS:
-        audience = np.array([row.audience for row in sorted(merchants.collect(), key=lambda row: row.place)])
-        best = _most_to_taste(baskets, *_fit_tastes(baskets, audience / audience.sum()), count)
+    history = visits.where("is_history").drop("is_history")
+    merchants = materialized(history.groupBy("merchant_id").agg((F.count("*") / history.count()).alias("popularity")))
 
     with Store(spark, target).update() as draft:
-        written = draft.replace(SUGGESTIONS, named(best))
-        methods = {"model": written, "most_popular": named(popular)}
+        written = draft.replace(SUGGESTIONS, _most_to_taste(history, *_fit_tastes(history, merchants), count))
+        methods = {"model": written, "most_popular": _most_popular(history, merchants, count)}
         draft.replace(QUALITY, _quality(methods, visits.where("NOT is_history")))
     return written
 
 
-def _most_popular(baskets: DataFrame, merchant_count: int, count: int) -> DataFrame:
-    """Each customer's first unused places; merchants are placed by popularity."""
-    leading = F.sequence(F.lit(0).cast("long"), F.least(F.size("basket") + count, F.lit(merchant_count)) - 1)
-    unused = F.slice(F.array_except(leading, "basket"), 1, count)
-    suggestions = baskets.select("customer_id", F.posexplode(unused).alias("index", "place"))
-    return suggestions.withColumns({"position": F.col("index") + 1, "score": 1 / (F.col("place") + 1)})
+def _per_taste(template: str) -> Column:
+    """An array of the SQL expression for each taste, whose number stands for `#`."""
+    return F.expr(f"array({', '.join(template.replace('#', str(taste)) for taste in range(TASTES))})")
 
 
-def _taste_reader(shares: np.ndarray, chances: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
-    """A function from baskets to each customer's chance of each taste, and each visit's customer row and place."""
-    log_shares, log_chances = np.log(shares), np.log(chances)
+def _fit_tastes(history: DataFrame, merchants: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Each merchant's `chances` under the tastes, and weights in proportion to the tastes' shares of all visits."""
+    # A hash gives each merchant a random start that is the same on every run.
+    start = _per_taste("-popularity * ln((pmod(xxhash64(merchant_id, #), 9999) + 1) / 1e4)")
+    weights = merchants.withColumn("weights", start)
+    model, shares = _normalized(weights)[0], [1.0] * TASTES
+    for _ in range(PASSES):
+        visits = join_groups(history, _tastes_of_customers(history, model, shares), ["customer_id"])
+        expected = visits.groupBy("merchant_id").agg(_per_taste("sum(tastes[#])").alias("visits"))
+        weights = _per_taste(f"visits[#] + {PRIOR_VISITS} * popularity").alias("weights")
+        model, totals = _normalized(expected.join(merchants, "merchant_id").select("merchant_id", weights))
+        shares = [max(total - PRIOR_VISITS, 0.0) + 1 for total in totals]
+    return model, shares
 
-    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        sizes, places = batch["basket"].value_lengths().to_numpy(), batch["basket"].flatten().to_numpy()
-        fit = log_shares + np.add.reduceat(log_chances[places], sizes.cumsum() - sizes)
-        tastes = np.exp(fit - fit.max(axis=1, keepdims=True))
-        return tastes / tastes.sum(axis=1, keepdims=True), np.repeat(np.arange(len(sizes)), sizes), places
 
-    return read
+def _normalized(weights: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Merchants' `weights` as `chances` that add up to 1 for each taste, and what they added up to."""
+    weights = materialized(weights)
+    (totals,) = weights.agg(_per_taste("coalesce(sum(weights[#]), 1)")).first()
+    chances = _per_taste("weights[#] / totals[#]").alias("chances")
+    return weights.withColumn("totals", F.lit(totals)).select("merchant_id", chances), totals
 
 
-def _fit_tastes(baskets: DataFrame, popularity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tastes' shares of all visits, and each merchant's chance under each taste."""
-    shares = np.full(TASTES, 1 / TASTES)
-    chances = popularity[:, None] * np.random.default_rng(seed=1).exponential(size=(len(popularity), TASTES))
-    for _ in range(PASSES):
-        visits = _visits_by_taste(baskets, shares, chances / chances.sum(axis=0))
-        chances = visits + PRIOR_VISITS * popularity[:, None]
-        shares = (visits.sum(axis=0) + 1) / (visits.sum() + TASTES)
-    return shares, chances / chances.sum(axis=0)
-
-
-def _visits_by_taste(baskets: DataFrame, shares: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """One pass: the expected number of each merchant's customers that have each taste."""
-    read, shape = _taste_reader(shares, chances), chances.shape
-
-    def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visits = np.zeros(shape)
-        for batch in batches:
-            tastes, rows, places = read(batch)
-            for taste, of_customers in enumerate(tastes.T):
-                visits[:, taste] += np.bincount(places, of_customers[rows], minlength=len(visits))
-        cells = np.flatnonzero(visits)
-        yield pa.record_batch({"cell": cells, "visits": visits.flat[cells]})
-
-    partial_counts = baskets.select("basket").mapInArrow(count_visits, "cell long, visits double")
-    counts = partial_counts.groupBy("cell").agg(F.sum("visits").alias("visits")).toArrow()
-    visits = np.zeros(shape)
-    visits.flat[counts["cell"].to_numpy()] = counts["visits"].to_numpy()
-    return visits
-
-
-def _most_to_taste(baskets: DataFrame, shares: np.ndarray, chances: np.ndarray, count: int) -> DataFrame:
-    """Each customer's likeliest unused places, scored by their chance under the customer's mix of tastes."""
-    read, customers_at_once = _taste_reader(shares, chances), SCORES_AT_ONCE // len(chances)
-
-    def suggest(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tastes, rows, places = read(batch)
-        scores = tastes @ chances.T
-        scores[rows, places] = -1
-        # Taking the best few in turn is much faster than sorting, and a tie goes to the more popular merchant.
-        everyone, best, best_scores = np.arange(len(batch)), [], []
-        for _ in range(count):
-            best.append(scores.argmax(axis=1))
-            best_scores.append(scores[everyone, best[-1]])
-            scores[everyone, best[-1]] = -1
-        best, best_scores = np.column_stack(best), np.column_stack(best_scores)
-        row, index = np.nonzero(best_scores >= 0)
-        return pa.record_batch(
-            {
-                "customer_id": batch["customer_id"].take(row),
-                "position": (index + 1).astype("int32"),
-                "place": best[row, index],
-                "score": best_scores[row, index],
-            }
-        )
-
-    def suggest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), customers_at_once):
-                yield suggest(batch.slice(start, customers_at_once))
-
-    return baskets.mapInArrow(suggest_all, "customer_id long, position int, place long, score double")
+def _tastes_of_customers(history: DataFrame, model: DataFrame, shares: list[float]) -> DataFrame:
+    """Each customer's chance of having each of the `tastes`, and how many merchants they have `used`."""
+    return (
+        history.join(model.select("merchant_id", _per_taste("ln(chances[#])").alias("logs")), "merchant_id")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("used"), _per_taste("sum(logs[#])").alias("fits"), F.lit(shares).alias("shares"))
+        .withColumn("best", F.array_max("fits"))
+        .withColumn("odds", _per_taste("shares[#] * exp(fits[#] - best)"))
+        .withColumn("all_odds", F.expr(" + ".join(f"odds[{taste}]" for taste in range(TASTES))))
+        .select("customer_id", "used", _per_taste("odds[#] / all_odds").alias("tastes"))
+    )
+
+
+def _most_to_taste(history: DataFrame, model: DataFrame, shares: list[float], count: int) -> DataFrame:
+    """Each customer's likeliest unused merchants, scored by their chance under the customer's mix of tastes."""
+    customers = materialized(_tastes_of_customers(history, model, shares))
+    by_taste = model.select("merchant_id", F.posexplode("chances").alias("taste", "chance"))
+    favourites = totals_in_blocks(by_taste, ["taste"], [F.desc("chance"), "merchant_id"], {"place": F.lit(1)})
+    leading = F.slice(F.sort_array(_per_taste("struct(tastes[#] AS chance, # AS taste)"), asc=False), 1, LEADING_TASTES)
+    wanted = _with_places(customers.withColumn("taste", F.explode(leading["taste"])), count)
+    offered = wanted.join(materialized(favourites), ["taste", "place"])
+    candidates = offered.select("customer_id", "merchant_id").distinct()
+    score = F.expr(" + ".join(f"tastes[{taste}] * chances[{taste}]" for taste in range(TASTES)))
+    scored = candidates.join(model, "merchant_id").join(customers, "customer_id").withColumn("score", score)
+    return _best_unused(scored, history, count)
+
+
+def _most_popular(history: DataFrame, merchants: DataFrame, count: int) -> DataFrame:
+    ranking = materialized(assign_ids(merchants, "place", [F.desc("popularity"), "merchant_id"]))
+    wanted = _with_places(history.groupBy("customer_id").agg(F.count("*").alias("used")), count)
+    return _best_unused(wanted.join(ranking, "place").withColumn("score", F.col("popularity")), history, count)
+
+
+def _with_places(customers: DataFrame, count: int) -> DataFrame:
+    """One row for each of as many leading places in a ranking as are sure to hold `count` unused merchants."""
+    return customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("used") + count)))
+
+
+def _best_unused(scored: DataFrame, history: DataFrame, count: int) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "merchant_id"))
+    unused = scored.join(history, ["customer_id", "merchant_id"], "left_anti").withColumn("position", position)
+    return unused.where(F.col("position") <= count).select("customer_id", "position", "merchant_id", "score")
 
 
 def _quality(methods: dict[str, DataFrame], later_visits: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def running_totals(rows: DataFrame, order_by: Order, totals: Totals) -> DataFram
 
     `order_by` must be unique and the summed values non-null. Summing `lit(1)` numbers the rows.
     """
-    return _in_blocks(rows, [], order_by, totals)
+    return totals_in_blocks(rows, [], order_by, totals)
 
 
 def running_totals_by(rows: DataFrame, key: str, order_by: Order, totals: Totals) -> DataFrame:
@@ -39,9 +39,9 @@ def running_totals_by(rows: DataFrame, key: str, order_by: Order, totals: Totals
     """
     is_hot = find_hot_rows(rows, key)
     if is_hot is None:
-        return _in_window(rows, [key], order_by, totals)
-    ordinary = _in_window(rows.where(~is_hot), [key], order_by, totals)
-    return ordinary.unionByName(_in_blocks(rows.where(is_hot), [key], order_by, totals))
+        return totals_in_window(rows, [key], order_by, totals)
+    ordinary = totals_in_window(rows.where(~is_hot), [key], order_by, totals)
+    return ordinary.unionByName(totals_in_blocks(rows.where(is_hot), [key], order_by, totals))
 
 
 def assign_ids(rows: DataFrame, column: str, order_by: Order, start: int = 1) -> DataFrame:
@@ -67,25 +67,27 @@ def rank_descending(
         return rows.withColumn(column, F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(value))))
     rows = checkpointed(rows)
     ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
-    ranks = _in_blocks(ties, keys, [F.desc(value)], {"_at_least": F.col("_tied")}).select(
+    ranks = totals_in_blocks(ties, keys, [F.desc(value)], {"_at_least": F.col("_tied")}).select(
         *keys, value, (F.col("_at_least") - F.col("_tied") + 1).cast("int").alias(column)
     )
     return join_groups(rows, ranks, [*keys, value])
 
 
-def _in_window(rows: DataFrame, keys: Sequence[str], order_by: Order, totals: Totals) -> DataFrame:
+def totals_in_window(rows: DataFrame, keys: Sequence[str], order_by: Order, totals: Totals) -> DataFrame:
+    """Running totals within groups that are all known to be small."""
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], order_by: Order, totals: Totals) -> DataFrame:
+def totals_in_blocks(rows: DataFrame, keys: Sequence[str], order_by: Order, totals: Totals) -> DataFrame:
+    """Running totals within groups that may all be large."""
     # Block bounds come from a sample, so they are fixed by a checkpoint before being used twice.
     blocks = checkpointed(rows.repartitionByRange(*keys, *order_by).withColumn(BLOCK, F.spark_partition_id()))
     one_per_task = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), BLOCK)
     # Only a block's first key can continue from an earlier block, so this is at most one row per block.
     carried = F.broadcast(_carried_in(blocks, keys, totals))
     return (
-        join_groups(_in_window(one_per_task, [BLOCK, *keys], order_by, totals), carried, [BLOCK, *keys], "left")
+        join_groups(totals_in_window(one_per_task, [BLOCK, *keys], order_by, totals), carried, [BLOCK, *keys], "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in totals})
         .select(*rows.columns, *totals)
     )

@@ -133,6 +133,19 @@ def test_a_steady_business_is_forecast_to_stay_so_whatever_then_happens(spark, s
     assert forecast == [("Refunds only", 0)] * 28 + [("Steady", pytest.approx(100))] * 28
 
 
+def test_sales_of_long_ago_still_count_in_the_forecast(spark, source):
+    orders = [(back, 1, 1, 100, at(0) - back * DAY) for back in range(1, 100)] + [(900, 1, 2, 100, at(0) - 900 * DAY)]
+    tables = write_tables(
+        source,
+        customers=[(1,)],
+        merchants=[(1, None, "Busy"), (2, None, "Dormant")],
+        loan_orders=orders,
+        payment_plans=[(order[0], order[0]) for order in orders],
+    )
+    dormant = values(gmv_forecast(spark, tables).where("category = 'Dormant'"), "forecast_gmv")
+    assert len(dormant) == 28 and all(0 < amount < 1 for (amount,) in dormant)
+
+
 def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, either_input, target):
     statement = """
         SELECT customer_id, (DATE '2026-07-01' - max(order_date)::DATE)::INT AS recency_days, count(*) AS orders,
@@ -204,10 +217,18 @@ def test_customers_get_five_unused_merchants_or_all_that_are_left(spark, awkward
         assert [row.score for row in own] == sorted((row.score for row in own), reverse=True)
 
 
-def test_popularity_stands_in_when_the_model_would_be_too_large(spark, awkward, monkeypatch):
-    monkeypatch.setattr("duebook.models.recommendations.MAX_MODELLED_MERCHANTS", 2)
-    suggested = set(values(merchant_recommendations(spark, awkward), "customer_id", "merchant_id"))
-    assert suggested == most_popular(visits(awkward)[0])
+def test_the_recommender_gathers_nothing_that_grows_with_the_merchants(spark, awkward, monkeypatch):
+    frame, sizes = type(spark.range(0)), []
+    for method in ("collect", "toArrow", "toPandas"):
+
+        def measured(rows, gather=getattr(frame, method)):
+            gathered = gather(rows)
+            sizes.append(len(gathered))
+            return gathered
+
+        monkeypatch.setattr(frame, method, measured)
+    merchant_recommendations(spark, awkward)
+    assert max(sizes) == 1
 
 
 def test_planted_defects_score_highest_and_are_named(spark, source):
