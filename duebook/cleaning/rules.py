@@ -78,6 +78,11 @@ def is_before_signup() -> Column:
     return F.col("order_date") < F.col("signup_date")
 
 
+def repaired_order_date(offset: timedelta = AFTER_SIGNUP) -> Column:
+    """`order_date`, or `offset` after `signup_date` if it lies before that."""
+    return F.when(is_before_signup(), F.col("signup_date") + F.lit(offset)).otherwise(F.col("order_date"))
+
+
 def repair_order_dates(
     orders: DataFrame,
     customers: DataFrame,
@@ -90,7 +95,7 @@ def repair_order_dates(
     Orders without a customer are dropped or, with `mark_orphans`, kept and marked `is_orphan`.
     `keep` names customer columns to bring along, which saves a caller a second join.
     """
-    repaired = F.when(is_before_signup(), F.col("signup_date") + F.lit(offset)).otherwise(F.col("order_date"))
+    repaired = repaired_order_date(offset)
     return _repair_by_parent(orders, "order_date", repaired, customers, "customer_id", keep, mark_orphans)
 
 

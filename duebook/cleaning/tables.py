@@ -10,6 +10,9 @@ from duebook.cleaning import rules
 from duebook.schemas import OPERATIONAL
 from duebook.sources.tables import Source, open_tables
 
+# The mark by which a target says that its tables hold cleaned rows.
+IS_CLEAN = "is_clean"
+
 
 def repair_customers(customers: DataFrame) -> DataFrame:
     """The customer rules. They look at one row at a time, so they work on streams too."""

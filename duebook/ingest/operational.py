@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import conform_schema, gathered, union_all
+from duebook.operators.frames import conform_schema, union_all
 from duebook.operators.id_sets import unknown_ids
 from duebook.operators.keys import require_unique_key
 from duebook.quality.constraints import too_long
@@ -56,12 +56,10 @@ def with_verdict(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
 def _load_table(draft: Draft, name: str, rows: DataFrame) -> None:
     if name in draft:
         rows = rows.join(draft[name], OPERATIONAL[name].key, "left_anti")
-    judged = with_verdict(name, rows, draft)
-    in_parallel(
-        draft.spark,
-        lambda: draft.append(name, judged.where(F.col("reason").isNull()).drop("reason")),
-        lambda: draft.replace(f"rejected_{name}", gathered(judged.dropna(subset="reason"))),
-    )
+    # All rows are written once, by reason, and those without one then become part of the table.
+    judged = with_verdict(name, rows, draft).fillna({"reason": "none"})
+    draft.replace(f"rejected_{name}", judged, partition_by="reason", regroup=False)
+    draft.move_partition(f"rejected_{name}", "none", name)
 
 
 def _load_summary(name: str, incoming: DataFrame, store: Store) -> DataFrame:

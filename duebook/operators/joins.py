@@ -1,15 +1,24 @@
 """Joins for the two cases that Spark's defaults serve badly: hot keys, and small batches on big tables."""
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from duebook.functions.bits import bit_of
 
 # The most rows, of 16 bytes each, in a batch's Bloom filter. Ten million keys let about 1% of others through.
 FILTER_WORDS = 1 << 21
 
+# A key range is a block of 2^22 consecutive ids, or a month. Their numbers wrap around, so they stay few.
+ID_BLOCK_BITS = 22
+KEY_RANGES = 4096
+
+# The most intervals of ids that are pushed down to a scan.
+MAX_INTERVALS = 64
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys compared the way `groupBy` compares them, so null matches null.
@@ -28,14 +37,32 @@ def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return join_groups(rows, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+def key_range(rows: DataFrame, key: str) -> Column:
+    """The number of the range that an id or a time lies in."""
+    is_id = isinstance(rows.schema[key].dataType, IntegralType)
+    block = F.shiftright(key, ID_BLOCK_BITS) if is_id else F.year(key) * 12 + F.month(key)
+    return F.zeroifnull(F.pmod(block, KEY_RANGES)).cast("int")
+
+
 def in_key_range(batch: DataFrame, key: str) -> Column:
-    """A condition that keeps the ids between the batch's smallest and largest: all that it can match.
+    """A condition that keeps a few intervals of ids, which hold all that the batch can match.
 
-    Ids are issued in sequence, so a batch mostly covers a narrow range. The bounds reach the Parquet
-    scan, which then skips the bulk of a large table instead of shuffling it.
+    Ids are issued in sequence, so a batch covers the newest ones and a few blocks of old ones. The bounds
+    reach the scan, which then skips the bulk of a large table.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(lowest, highest)
+    blocks = batch.dropna(subset=key).groupBy(key_range(batch, key)).agg(F.min(key), F.max(key)).collect()
+    if not blocks:
+        return F.lit(False)
+    lows, highs = zip(*sorted((low, high) for _, low, high in blocks))
+    highs = list(accumulate(highs, max))
+    widest_gaps = sorted(range(1, len(lows)), key=lambda place: highs[place - 1] - lows[place])[: MAX_INTERVALS - 1]
+    intervals = pairwise([0, *sorted(widest_gaps), len(lows)])
+    return F.expr(" OR ".join(f"{key} BETWEEN {lows[first]}L AND {highs[end - 1]}L" for first, end in intervals))
+
+
+def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Like `sifted_by` for one id, but also skipping the parts of the table that the batch's ids don't touch."""
+    return sifted_by(rows.where(in_key_range(batch, key)), batch, key)
 
 
 def sifted_by(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:

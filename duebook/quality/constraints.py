@@ -60,15 +60,19 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def missing_parents(name: str, rows: DataFrame, parents: Tables) -> DataFrame:
     """One row per row of the named table and reference of it that names nothing in `parents`."""
-    table = TABLES[name]
     return union_all(
-        orphans(rows, column, parents[parent], TABLES[parent].key).select(
-            F.lit(name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.col(table.key).alias("row_id"),
-            F.col(column).cast("string").alias("missing_value"),
-        )
-        for column, parent in table.parents.items()
+        as_missing_parents(name, column, orphans(rows, column, parents[parent], TABLES[parent].key))
+        for column, parent in TABLES[name].parents.items()
+    )
+
+
+def as_missing_parents(name: str, column: str, rows: DataFrame) -> DataFrame:
+    """Report rows of the named table as lacking the parent that `column` refers to."""
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.col(TABLES[name].key).alias("row_id"),
+        F.col(column).cast("string").alias("missing_value"),
     )
 
 

@@ -1,14 +1,18 @@
 """Operational tables as they stand once their hourly feeds are applied."""
 
 from datetime import datetime
+from hashlib import blake2b
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.times import moment
+from duebook.operators.joins import sifted_by
 from duebook.operators.keys import last_per_key, upsert
 from duebook.schemas import FEED_OF, OPERATIONAL
-from duebook.sources.tables import Tables
+from duebook.sources.store import Snapshot
+from duebook.sources.tables import ParquetTables, Tables
 
 
 def has_feed(tables: Tables, name: str) -> bool:
@@ -30,6 +34,31 @@ def latest_changes(tables: Tables, name: str, as_of: datetime | None = None) ->
     return last_per_key(feed, [OPERATIONAL[name].key], "extracted_at").drop("extracted_at")
 
 
+def changes_since(
+    tables: Tables, name: str, as_of: datetime, bookmark: dict[str, Any] | None
+) -> tuple[DataFrame | None, dict[str, Any] | None]:
+    """Like `latest_changes`, less the rows that haven't changed since the call that gave the bookmark.
+
+    Returns the rows, or None if there are none, and the next bookmark. Only later extracts are read,
+    and files that have arrived since, however old their rows. Feed files must not be rewritten.
+    """
+    if not isinstance(tables, ParquetTables | Snapshot):
+        return latest_changes(tables, name, as_of), None
+    key, feed = OPERATIONAL[name].key, feed_of(tables, name, as_of)
+    files = {blake2b(file.encode(), digest_size=8).hexdigest(): file for file in feed.inputFiles()}
+    next_bookmark = {"as_of": as_of.isoformat(), "files": sorted(files)}
+    if bookmark:
+        fresh = feed.where(F.col("extracted_at") > moment(datetime.fromisoformat(bookmark["as_of"])))
+        if arrived := [files[digest] for digest in files.keys() - bookmark["files"]]:
+            fresh = fresh.unionByName(feed.sparkSession.read.schema(feed.schema).parquet(*arrived))
+        earliest = fresh.agg(F.min("extracted_at")).first()[0]
+        if earliest is None or earliest > as_of:
+            return None, next_bookmark
+        # A late file may repeat an old version, so its rows compete with all later ones.
+        feed = sifted_by(feed.where(F.col("extracted_at") >= moment(earliest)), fresh, key)
+    return last_per_key(feed, [key], "extracted_at").drop("extracted_at"), next_bookmark
+
+
 def current_table(tables: Tables, name: str, as_of: datetime | None = None) -> DataFrame:
     """The table overlaid by its feed: per id the newest version by `as_of`, or else the table's own row."""
     if not has_feed(tables, name):

@@ -60,12 +60,17 @@ class Folder:
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises `FileExistsError` if the name is taken."""
-        unfinished, final = self._hadoop_path(self / f".{uuid.uuid4().hex}"), self._hadoop_path(self / name)
-        stream = self._files.create(unfinished, False)
+        unfinished = f".{uuid.uuid4().hex}"
+        stream = self._files.create(self._hadoop_path(self / unfinished), False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
+        self.move(unfinished, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file within the folder. Raises `FileExistsError` if the new name is taken."""
+        final = self._hadoop_path(self / new_name)
         self._files.mkdirs(final.getParent())
-        if self._files.exists(final) or not self._files.rename(unfinished, final):
-            raise FileExistsError(self / name)
+        if self._files.exists(final) or not self._files.rename(self._hadoop_path(self / name), final):
+            raise FileExistsError(self / new_name)

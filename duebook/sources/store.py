@@ -1,9 +1,10 @@
 """Publishing several Parquet tables together, so that a failed job leaves the earlier ones readable.
 
 A job writes into new folders and, last of all, adds one small manifest that lists each table's
-folders. Readers follow the newest manifest. No file is ever overwritten or deleted.
+folders. Those folders, read as plain Parquet, are the table. No file is ever overwritten or deleted.
 
     target/_versions/0000000002.json
+    target/dim_customers/write=9b2e.../key_range=0/part-....parquet
     target/fact_orders/write=5f1c.../order_month=2026-03/part-....parquet
 """
 
@@ -13,7 +14,7 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache, partial
@@ -24,22 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.errors import ConcurrentUpdateError
-from duebook.operators.frames import gathered, no_rows
-from duebook.operators.joins import join_groups, sifted_by
-from duebook.operators.keys import last_per_key
+from duebook.operators.frames import no_rows
+from duebook.operators.joins import ID_BLOCK_BITS, join_groups, key_range, sifted_by
 from duebook.session import in_parallel
 from duebook.sources.files import Folder
-from duebook.sources.scratch import new_folder
+from duebook.sources.scratch import materialized, new_folder
 
 log = logging.getLogger(__name__)
 
 VERSIONS = "_versions"
 
-# A merge writes only the changed rows and readers apply them. After this many, the table is rewritten.
-MAX_PENDING_MERGES = 24
-
-# A partition is written in blocks of 2^22 consecutive ids: a small one gets one file, a hot one many tasks.
-ID_BLOCK_BITS = 22
+# As a table's `partition_by`: partition it by ranges of its leading column, an id or a time.
+KEY_RANGE = "key_range"
 
 
 @dataclass
@@ -49,8 +46,6 @@ class Layout:
     schema: dict[str, Any]
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    merge_keys: list[str] = field(default_factory=list)
-    merge_folders: list[str] = field(default_factory=list)
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -72,32 +67,27 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self.layouts)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, lambda rows: rows)
+        if name not in self:
+            raise KeyError(f"{self.root.path} holds no table {name}")
+        return self.scan(name, self.layouts[name].folders)
 
     def near(self, name: str, batch: DataFrame, *keys: str) -> DataFrame:
         """The table's rows whose keys occur in the batch, and a few others, without shuffling the rest.
 
-        For a table that is merged into, these must be among the keys that it is merged by.
+        Of a table that is partitioned by ranges of the first key, only the batch's ranges are read.
         """
-        return self._read(name, lambda rows: sifted_by(rows, batch, *keys))
-
-    def _read(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if name not in self:
-            raise KeyError(f"{self.root.path} holds no table {name}")
         layout = self.layouts[name]
-        rows = narrow(self._scan(name, layout.folders))
-        if not layout.merge_folders:
-            return rows
-        changes = narrow(self._scan(name, layout.merge_folders, _merge="integer", _removed="boolean"))
-        untouched = join_groups(rows, changes, layout.merge_keys, "left_anti")
-        if len(layout.merge_folders) > 1:
-            changes = last_per_key(changes, layout.merge_keys, "_merge")
-        return untouched.unionByName(changes.where(~F.col("_removed")).select(*rows.columns))
-
-    def _scan(self, name: str, folders: Sequence[str], **extra_columns: str) -> DataFrame:
+        if layout.partition_by == KEY_RANGE and layout.schema["fields"][0]["name"] == keys[0]:
+            return sifted_by(self.partitions(name, _ranges_in(batch, keys[0])), batch, *keys)
+        return sifted_by(self[name], batch, *keys)
+
+    def partitions(self, name: str, values: Collection[str]) -> DataFrame:
+        """The rows in the named partitions of a table."""
+        return self.scan(name, [folder for folder in self.layouts[name].folders if partition_of(folder) in values])
+
+    def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         schema = StructType.fromJson(self.layouts[name].schema)
-        for column, kind in extra_columns.items():
-            schema.add(column, kind)
         return _scan(self.spark, self.root / name, tuple(self.root / folder for folder in folders), schema)
 
 
@@ -107,15 +97,18 @@ class Draft(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make the rows the table's whole content, and return them as written."""
-        self.layouts.pop(name, None)
-        return self.append(name, rows, partition_by)
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, regroup: bool = True) -> DataFrame:
+        """Make the rows the table's whole content, and return them as written.
+
+        Without `regroup`, every task writes its own file to each partition, which suits a few large ones.
+        """
+        self.layouts[name] = Layout(rows.schema.toNullable().jsonValue(), partition_by)
+        return self._add(name, _clustered(rows, partition_by) if regroup else rows)
 
-    def start_from(self, name: str, rows: DataFrame) -> None:
+    def start_from(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Create the table from the rows, unless it exists already."""
         if name not in self:
-            self.replace(name, rows)
+            self.replace(name, rows, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables at once."""
@@ -124,55 +117,61 @@ class Draft(Snapshot):
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows by column name, creating the table if needed, and return the added rows as written."""
         layout = self.layouts.setdefault(name, Layout(rows.schema.toNullable().jsonValue(), partition_by))
-        folders = self._write(name, rows.to(StructType.fromJson(layout.schema)), layout.partition_by)
-        if not layout.folders or self._hold_rows(name, folders):
-            layout.folders += folders
-        return self._scan(name, folders)
+        return self._add(name, _clustered(rows.to(StructType.fromJson(layout.schema)), layout.partition_by))
 
     def replace_partitions(self, name: str, values: Collection[str], rows: DataFrame) -> None:
         """Replace the named partitions by the rows. Those that get no rows become empty."""
-        layout = self.layouts[name]
-        layout.folders = [folder for folder in layout.folders if partition_of(folder) not in values]
+        self._unlist(name, values)
         self.append(name, rows)
 
+    def move_partition(self, name: str, value: str, other: str) -> None:
+        """Hand a partition that this draft wrote over to an unpartitioned table, without reading it again."""
+        if other not in self:
+            self.layouts[other] = Layout(self[name].drop(self.layouts[name].partition_by).schema.jsonValue())
+        for folder in self.layouts[name].folders:
+            if partition_of(folder) == value:
+                self.root.move(folder, moved := f"{other}/write={uuid.uuid4().hex}")
+                self.layouts[other].folders.append(moved)
+        self._unlist(name, [value])
+
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], remove_if: Column | None = None) -> DataFrame:
-        """Insert or overwrite one row per key, and return those rows as written.
+        """Insert or overwrite one row per key, and return those rows. Only their key ranges are rewritten.
 
-        A row for which `remove_if` holds deletes its key instead.
+        The table is partitioned by `KEY_RANGE` and leads with the first key. A row for which `remove_if`
+        holds deletes its key instead.
         """
-        removed = F.lit(False) if remove_if is None else remove_if
+        stays = F.lit(True) if remove_if is None else ~remove_if
         if name not in self:
-            return self.replace(name, rows.where(~removed))
+            return self.replace(name, rows.where(stays), KEY_RANGE)
+        if self.layouts[name].partition_by != KEY_RANGE:
+            self.replace(name, self[name], KEY_RANGE)
+        changes = materialized(rows.to(StructType.fromJson(self.layouts[name].schema)))
+        if touched := _ranges_in(changes, keys[0]):
+            others = join_groups(self.partitions(name, touched), changes, keys, "left_anti")
+            self._unlist(name, touched)
+            # The other rows come out of their partitions and needn't be shuffled to go back in.
+            self._add(name, others.unionByName(_clustered(changes.where(stays), KEY_RANGE)))
+        return changes.where(stays)
+
+    def _unlist(self, name: str, values: Collection[str]) -> None:
         layout = self.layouts[name]
-        changes = rows.to(StructType.fromJson(layout.schema)).withColumns(
-            {"_merge": F.lit(len(layout.merge_folders)), "_removed": removed}
-        )
-        folders = self._write(name, gathered(changes), None)
-        if self._hold_rows(name, folders):
-            layout.merge_keys = list(keys)
-            layout.merge_folders += folders
-        if len(layout.merge_folders) > MAX_PENDING_MERGES:
-            self.compact(name)
-        return self._scan(name, folders, _removed="boolean").where(~F.col("_removed")).drop("_removed")
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or merges have scattered."""
-        self.replace(name, self[name], self.layouts[name].partition_by)
-
-    def _hold_rows(self, name: str, folders: Sequence[str]) -> bool:
-        """Whether a write is worth listing. An idle run would otherwise leave readers one more folder to open."""
-        return not self._scan(name, folders).isEmpty()
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = f"{name}/write={uuid.uuid4().hex}"
-        if partition_by is None:
+        layout.folders = [folder for folder in layout.folders if partition_of(folder) not in values]
+
+    def _add(self, name: str, rows: DataFrame) -> DataFrame:
+        layout, folder, key = self.layouts[name], f"{name}/write={uuid.uuid4().hex}", rows.columns[0]
+        if layout.partition_by is None:
             rows.write.parquet(self.root / folder)
-            return [folder]
-        # Keeping ids, the leading column, together and in order lets reads of an id range skip the rest.
-        row_id, tasks = rows.columns[0], int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = rows.repartition(tasks, partition_by, F.shiftright(row_id, ID_BLOCK_BITS))
-        blocks.sortWithinPartitions(partition_by, row_id).write.partitionBy(partition_by).parquet(self.root / folder)
-        return [f"{folder}/{partition}" for partition in self.root.names_in(folder)]
+            # An idle run shouldn't leave readers one more folder to open.
+            folders = [] if layout.folders and self.scan(name, [folder]).isEmpty() else [folder]
+        else:
+            if layout.partition_by == KEY_RANGE:
+                rows = rows.withColumn(KEY_RANGE, key_range(rows, key))
+            # Keeping the leading column in order lets reads of a few ids skip the rest.
+            in_order = rows.sortWithinPartitions(layout.partition_by, key)
+            in_order.write.partitionBy(layout.partition_by).parquet(self.root / folder)
+            folders = [f"{folder}/{partition}" for partition in self.root.names_in(folder)]
+        layout.folders += folders
+        return self.scan(name, folders)
 
 
 class Store(Snapshot):
@@ -225,6 +224,21 @@ def _scan(spark: SparkSession, table_path: str, folders: tuple[str, ...], schema
     return spark.read.schema(schema).option("basePath", table_path).parquet(*folders).to(schema)
 
 
+def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition's rows together: a small one gets one file, and a hot one many tasks."""
+    if partition_by is None:
+        return rows
+    key = rows.columns[0]
+    if partition_by == KEY_RANGE:
+        return rows.withColumn("_block", key_range(rows, key)).hint("rebalance", "_block").drop("_block")
+    blocks = rows.withColumn("_block", F.shiftright(key, ID_BLOCK_BITS))
+    return blocks.hint("rebalance", partition_by, "_block").drop("_block")
+
+
+def _ranges_in(batch: DataFrame, key: str) -> set[str]:
+    return {str(number) for (number,) in batch.select(key_range(batch, key)).distinct().collect()}
+
+
 def _manifest_name(version: int) -> str:
     return f"{VERSIONS}/{version:010d}.json"
 

@@ -3,7 +3,6 @@
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebook.sources.store import Draft, Snapshot, Store, partition_of
 
@@ -11,7 +10,7 @@ from duebook.sources.store import Draft, Snapshot, Store, partition_of
 def compact_tables(spark: SparkSession, source: str, max_folders: int = 24) -> DataFrame:
     """Rewrite the published tables that many small loads have scattered, so that reads stay fast.
 
-    A table, or one month of the facts, is rewritten if it lies in more than `max_folders` folders.
+    A table, or one of its partitions, is rewritten if it lies in more than `max_folders` folders.
     No row changes and no file is deleted. Returns each table's number of folders before and after.
     """
     store = Store(spark, source)
@@ -21,17 +20,16 @@ def compact_tables(spark: SparkSession, source: str, max_folders: int = 24) -> D
             if draft.layouts[name].partition_by:
                 _compact_partitions(draft, name, max_folders)
             elif folders > max_folders:
-                draft.compact(name)
+                draft.replace(name, draft[name])
     counts = [(name, before[name], after) for name, after in _folder_counts(store).items()]
     return spark.createDataFrame(counts, "table_name string, folders_before int, folders_after int")
 
 
 def _compact_partitions(draft: Draft, name: str, max_folders: int) -> None:
-    layout = draft.layouts[name]
-    folders = Counter(map(partition_of, layout.folders))
+    folders = Counter(map(partition_of, draft.layouts[name].folders))
     if scattered := [value for value, count in folders.items() if count > max_folders]:
-        draft.replace_partitions(name, scattered, draft[name].where(F.col(layout.partition_by).isin(scattered)))
+        draft.replace_partitions(name, scattered, draft.partitions(name, scattered))
 
 
 def _folder_counts(tables: Snapshot) -> dict[str, int]:
-    return {name: len(layout.folders) + len(layout.merge_folders) for name, layout in tables.layouts.items()}
+    return {name: len(layout.folders) for name, layout in tables.layouts.items()}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import total
 from duebook.plans.receipts import payment_method
-from duebook.sources.store import Store
+from duebook.sources.store import Draft, Store
 from duebook.sources.tables import read_stream
 from duebook.streaming.runner import DRAIN, Pace, run_stream
+from duebook.streaming.state import fold_into, only_once
 
 
 def stream_daily_collections(
@@ -18,19 +19,22 @@ def stream_daily_collections(
     """Keep `daily_collections`, the money received and reversed per day and method, current; return it.
 
     These are the figures to match against each payment provider's statement, so repayments count as they
-    were logged, with or without an installment. Spark's state store holds one total per day and method,
-    which is little enough that no day is ever closed and a posting may come any time later.
+    were logged, with or without an installment, and once however often their file is delivered. No day is
+    ever closed, so a posting may come any time later.
     """
-    name, key, amount = "daily_collections", ["day", "method"], F.col("amount_paid")
-    totals = (
-        read_stream(spark, source, "repayments_log", pace.files_per_batch)
-        .groupBy(F.col("payment_date").cast("date").alias("day"), payment_method())
-        .agg(
-            F.count("*").alias("payments"),
-            total(F.when(amount > 0, amount)).alias("received"),
-            total(F.when(amount < 0, -amount)).alias("reversed"),
+    name, amount = "daily_collections", F.col("amount_paid")
+    totals = {"payments": F.sum("payments"), "received": total("received"), "reversed": total("reversed")}
+
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+        entries = only_once(draft, "collected_repayments", batch, "repayment_id").select(
+            F.col("payment_date").cast("date").alias("day"),
+            payment_method(),
+            F.lit(1).alias("payments"),
+            F.when(amount > 0, amount).alias("received"),
+            F.when(amount < 0, -amount).alias("reversed"),
         )
-    )
+        fold_into(draft, name, entries, ["day", "method"], totals)
+
     store = Store(spark, target)
-    run_stream(name, totals, store, lambda draft, batch: draft.merge(name, batch, key), pace)
+    run_stream(name, read_stream(spark, source, "repayments_log", pace.files_per_batch), store, apply_batch, pace)
     return store[name]

@@ -11,10 +11,10 @@ from duebook.cleaning.rules import repair_payment_dates
 from duebook.cleaning.tables import clean_installments
 from duebook.functions.money import as_total, cents, from_cents, or_zero
 from duebook.operators.frames import gathered, union_all
-from duebook.operators.joins import in_key_range, join_groups, sifted_by
+from duebook.operators.joins import in_key_range, join_groups, narrowed_to, sifted_by
 from duebook.operators.keys import first_per_key
 from duebook.operators.running import running_totals_by
-from duebook.sources.scratch import checkpointed
+from duebook.sources.scratch import checkpointed, materialized
 from duebook.sources.store import Draft, Store
 from duebook.sources.tables import open_tables, read_stream
 from duebook.streaming.runner import DRAIN, Pace, read_feeds, run_stream
@@ -41,7 +41,7 @@ def stream_plan_balances(spark: SparkSession, source: str, target: str | None =
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         new = not_seen_before(draft, received, batch, ["repayment_id"])
         # The first batch brings the whole backlog; later ones concern few installments.
-        nearby = sifted_by(installments, batch, "installment_id") if name in draft else installments
+        nearby = narrowed_to(installments, batch, "installment_id") if name in draft else installments
         posted = draft.append(received, repair_payment_dates(new, nearby, keep=["plan_id"], mark_orphans=True))
         draft.append("unmatched_repayments", gathered(posted.where("is_orphan").select(*batch.columns)))
         entries = posted.select(
@@ -72,11 +72,12 @@ def stream_limit_alerts(spark: SparkSession, source: str, target: str | None = N
     limits = tables["customers"].select("customer_id", F.abs("credit_limit").alias("credit_limit"))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        old_orders = sifted_by(tables["loan_orders"].where(in_key_range(batch, "order_id")), batch, "order_id")
+        old_orders = narrowed_to(tables["loan_orders"], batch, "order_id")
         arrivals = first_per_key(batch, ["order_id"], "extracted_at").join(old_orders, "order_id", "left_anti")
         changes = keep_one_version(draft, new_orders, arrivals, "order_id", "earliest")
-        touched = changes.select("customer_id").dropna().distinct()
-        orders = join_groups(draft[new_orders], limits.join(touched, "customer_id", "left_semi"), ["customer_id"])
+        touched = materialized(changes.select("customer_id").dropna().distinct())
+        their_limits = narrowed_to(limits, touched, "customer_id").join(touched, "customer_id", "left_semi")
+        orders = join_groups(draft.near(new_orders, touched, "customer_id"), their_limits, ["customer_id"])
         alerts = touched.join(_first_over_limit(orders), "customer_id", "left")
         draft.merge(name, alerts, ["customer_id"], remove_if=F.col("order_id").isNull())
 
@@ -120,7 +121,7 @@ def stream_order_plan_match(
         in_range = in_key_range(batch, "order_id")
         known = sifted_by(old_orders.where(in_range), batch, "order_id")
         new = draft.append(sightings, lowest.join(known, "order_id", "left_anti"))
-        touched = draft[sightings].where(in_range).join(new, "order_id", "left_semi")
+        touched = draft.near(sightings, new, "order_id").where(in_range).join(new, "order_id", "left_semi")
         draft.merge(name, _matches(touched, patience), ["order_id"])
 
     store = Store(spark, target)

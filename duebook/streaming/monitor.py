@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import narrowed_to
 from duebook.quality.defects import customer_defects, order_defects
 from duebook.sources.store import Draft, Store
 from duebook.sources.tables import open_tables
@@ -24,7 +25,8 @@ def stream_defect_monitor(spark: SparkSession, source: str, target: str | None =
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         rows = batch.drop("signup_date").withColumn("row_id", F.coalesce("order_id", "customer_id"))
-        unseen = not_seen_before(draft, checked, rows, version).join(signups, "customer_id", "left")
+        nearby = narrowed_to(signups, batch, "customer_id")
+        unseen = not_seen_before(draft, checked, rows, version).join(nearby, "customer_id", "left")
         new = draft.append(checked, unseen.select(*version, *flags))
         fold_into(draft, name, new, ["extracted_at"], {column: F.sum(column) for column in checks})
 

@@ -17,7 +17,7 @@ from duebook.operators.running import rank_descending
 from duebook.sources.store import Draft, Store
 from duebook.sources.tables import open_tables, read_stream
 from duebook.streaming.runner import DRAIN, Pace, run_stream
-from duebook.streaming.state import fold_into, keep_one_version
+from duebook.streaming.state import fold_into, keep_one_version, only_once
 
 
 def stream_hourly_sales(spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
@@ -79,12 +79,13 @@ def stream_order_sessions(
     """Keep `order_sessions`, each customer's runs of orders at most `gap` apart, current; return it.
 
     A late order extends the stored sessions near it and can unite two of them. Sessions further
-    away are neither regrouped nor rewritten.
+    away aren't regrouped. An order counts once, even if its file is delivered again.
     """
     name, key = "order_sessions", ["customer_id", "session_start"]
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        singles = batch.dropna(subset=["customer_id", "order_date"]).select(
+        orders = only_once(draft, "session_orders", batch, "order_id")
+        singles = orders.dropna(subset=["customer_id", "order_date"]).select(
             "customer_id",
             F.col("order_date").alias("session_start"),
             F.col("order_date").alias("session_end"),

@@ -1,7 +1,7 @@
 """Stream state kept in published tables.
 
 Rows may be months late or dated years ahead and none may be lost, so no watermark could ever expire
-this state. It lives in Parquet instead, where a batch reads the keys it touches and writes its changes.
+this state. It lives in Parquet instead, where a batch reads and rewrites only the key ranges it touches.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,7 +27,7 @@ def keep_one_version(
     if name not in draft:
         return draft.replace(name, best).withColumn("sign", F.lit(1))
 
-    stored = draft.near(name, batch, key).where(in_key_range(batch, key))
+    stored = draft.near(name, batch, key)
     extracted_at, stored_at = F.col("extracted_at"), F.col("stored_at")
     is_better = extracted_at < stored_at if keep == "earliest" else extracted_at > stored_at
     compared = best.join(stored.select(key, extracted_at.alias("stored_at")), key, "left")
@@ -46,6 +46,13 @@ def not_seen_before(draft: Draft, name: str, batch: DataFrame, keys: Sequence[st
     return distinct.join(seen, list(keys), "left_anti")
 
 
+def only_once(draft: Draft, name: str, batch: DataFrame, key: str) -> DataFrame:
+    """The batch's rows whose id is new. Their ids are added to the named table, which holds all ids so far."""
+    new = not_seen_before(draft, name, batch, [key])
+    draft.append(name, new.select(key))
+    return new
+
+
 def fold_into(
     draft: Draft,
     name: str,

@@ -2,116 +2,178 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cleaning.tables import repair_customers
 from duebook.functions.times import moment
-from duebook.operators.joins import sifted_by, with_keys_of
-from duebook.operators.keys import last_per_key
-from duebook.schemas import FEED_OF, FEEDS, WAREHOUSE
+from duebook.operators.frames import gathered, no_rows, union_all
+from duebook.operators.joins import join_groups, narrowed_to
+from duebook.operators.keys import last_per_key, upsert
+from duebook.schemas import FEED_OF, FEEDS, OPERATIONAL, WAREHOUSE
 from duebook.session import in_parallel
 from duebook.sources.scratch import materialized
-from duebook.sources.store import Draft, Store
+from duebook.sources.store import KEY_RANGE, Draft, Store
 from duebook.sources.tables import Tables, open_tables, read_stream
 from duebook.streaming.runner import DRAIN, Pace, read_feeds, run_stream
-from duebook.warehouse.dimensions import merge_dimensions
+from duebook.warehouse.dimensions import merge_dimension, new_members
 from duebook.warehouse.model import DIMENSION_SOURCES, FACT_COLUMNS, FACTS
-from duebook.warehouse.storage import append_facts, open_warehouse
-from duebook.warehouse.timeline import feed_versions, first_loads, with_plans
+from duebook.warehouse.storage import append_facts, is_clean, open_warehouse
+from duebook.warehouse.timeline import amount_changes, cleaned, feed_versions, first_loads, with_plans
+
+# Feed rows that have been received but haven't taken effect.
+PENDING = "pending_changes"
+# For each table, the newest applied version of every changed row. Orders and plans start with the snapshot's
+# rows that make no fact yet.
+NEWEST = {name: f"newest_{name}" for name in FEED_OF}
+# For a clean warehouse, how each extract changed the sum and the number of all order amounts.
+AMOUNT_CHANGES = "order_amount_changes"
+
+
+def stream_warehouse_load(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = DRAIN,
+    final: bool = False,
+    clean: bool = False,
+) -> DataFrame:
+    """Keep dimensions and facts current from the four feeds, losing no late order or plan; return the facts.
 
-# Every feed row received, with the number of the delivery that brought it.
-RECEIVED = "received_changes"
-# Versions of the orders that are no facts yet, and snapshot plans whose order hasn't been seen.
-WAITING_ORDERS, WAITING_PLANS = "waiting_orders", "waiting_plans"
+    An order becomes a fact at the first extract by which both it and a plan for it have come, however
+    old it is, and never changes afterwards. An extract takes effect only once the order and plan feeds
+    have both reached it, so each feed must deliver an extract's rows together. `final` says that nothing
+    more will come for the extracts so far, and applies them all; so does a run without a target, which
+    can't be resumed. Rows are repaired first if the warehouse is clean, which `clean` makes it.
+    """
+    return _load(spark, source, target, pace, final, clean)[FACTS].select(*FACT_COLUMNS)
 
 
-def stream_warehouse_load(spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
-    """Keep dimensions and facts current from the four feeds, losing no late order or plan; return the facts.
+def stream_clean_load(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN, final: bool = False
+) -> DataFrame:
+    """Keep a clean warehouse clean as extracts come in; return the facts with their load time and customer.
 
-    An order becomes a fact at the first extract by which both it and a plan for it have come, however
-    old it is, and never changes afterwards. Batches only record what they bring. It takes effect,
-    extract by extract, whenever the stream has caught up with all feeds, so the result doesn't depend
-    on how files fall into batches.
+    This is the streaming load with every row repaired as cleaning the whole source after its extract
+    would repair it. An order also waits for its customer, and an extract for the customer feed.
     """
+    warehouse = _load(spark, source, target, pace, final, clean=True)
+    facts = warehouse[FACTS].select(*FACT_COLUMNS, "loaded_at")
+    return join_groups(facts, warehouse["dim_customers"], ["customer_id"], "left")
+
+
+def _load(spark: SparkSession, source: str, target: str | None, pace: Pace, final: bool, clean: bool) -> Store:
     if pace.every and pace.files_per_batch:
         raise ValueError("A load that keeps running must take all waiting files in each batch")
     tables = open_tables(spark, source)
-    warehouse = open_warehouse(spark, tables, target)
-    if WAITING_ORDERS not in warehouse:
-        with warehouse.update() as draft:
-            _start_waiting(draft, tables)
+    warehouse = open_warehouse(spark, tables, target, clean=clean)
+    with warehouse.update() as draft:
+        _start_state(draft, tables)
 
+    # While draining, batches only record what they bring, so it doesn't matter how files fall into them.
     def receive(draft: Draft, batch: DataFrame) -> None:
-        draft.marks["deliveries"] += 1
-        draft.append(RECEIVED, batch.distinct().withColumn("delivery", F.lit(draft.marks["deliveries"])))
+        for feed, newest in draft.append(PENDING, batch).groupBy("feed").agg(F.max("extracted_at")).collect():
+            draft.marks[f"{feed}.reached"] = max(newest, _reached(draft, feed)).isoformat()
         if pace.every:
-            _apply_deliveries(draft)
+            _apply_extracts(draft, tables, final=False)
 
     run_stream("warehouse_load", read_feeds(spark, source, list(FEEDS), pace), warehouse, receive, pace)
     with warehouse.update() as draft:
-        _apply_deliveries(draft)
-    return warehouse[FACTS].select(*FACT_COLUMNS)
+        _apply_extracts(draft, tables, final or target is None)
+    return warehouse
+
 
+def _start_state(draft: Draft, tables: Tables) -> None:
+    def start(name: str) -> None:
+        rows = no_rows(draft.spark, OPERATIONAL[name].schema)
+        if "order_id" in rows.columns:
+            rows = tables[name].dropna(subset="order_id").join(draft[FACTS], "order_id", "left_anti").to(rows.schema)
+        draft.replace(NEWEST[name], _from_the_start(rows), KEY_RANGE)
 
-def _start_waiting(draft: Draft, tables: Tables) -> None:
-    def without_fact(name: str) -> DataFrame:
-        rows = tables[name].dropna(subset="order_id").join(draft[FACTS], "order_id", "left_anti")
-        return rows.withColumn("extracted_at", moment(datetime.min))
+    in_parallel(draft.spark, *[partial(start, name) for name in FEED_OF if NEWEST[name] not in draft])
+    if is_clean(draft) and AMOUNT_CHANGES not in draft:
+        changed = draft[NEWEST["loan_orders"]].where(F.col("extracted_at") > moment(datetime.min))
+        orders = upsert(tables["loan_orders"], changed.drop("extracted_at"), "order_id")
+        versions = orders.withColumns({"seen_from": moment(datetime.min), "seen_until": moment(None)})
+        draft.replace(AMOUNT_CHANGES, amount_changes(versions))
 
-    draft.replace_all({WAITING_ORDERS: without_fact("loan_orders"), WAITING_PLANS: without_fact("payment_plans")})
-    draft.marks.update(deliveries=0, applied_deliveries=0)
 
+def _reached(draft: Draft, feed: str) -> datetime:
+    return datetime.fromisoformat(draft.marks.get(f"{feed}.reached", datetime.min.isoformat()))
 
-def _apply_deliveries(draft: Draft) -> None:
-    """Bring dimensions, then facts, up to date with the deliveries that haven't been applied."""
-    if draft.marks["applied_deliveries"] == draft.marks["deliveries"]:
+
+def _apply_extracts(draft: Draft, tables: Tables, final: bool) -> None:
+    """Bring dimensions, then facts, up to date with the pending extracts that are complete."""
+    deciding = ["order_feed", "plan_feed", *(["customer_feed"] if is_clean(draft) else [])]
+    is_due = F.col("extracted_at") <= moment(datetime.max if final else min(_reached(draft, feed) for feed in deciding))
+    due = draft[PENDING].where(is_due)
+    if due.isEmpty():
         return
-    received = draft[RECEIVED]
-    fresh = received.where(F.col("delivery") > draft.marks["applied_deliveries"])
-    changes = {name: _newest_versions(received, fresh, FEED_OF[table]) for name, table in DIMENSION_SOURCES.items()}
-    arrived = draft[WAITING_ORDERS].unionByName(_rows_of(fresh, "order_feed"))
-    known = sifted_by(draft[FACTS], arrived, "order_id")
-    _, orders = in_parallel(
+    fresh = dict(zip(FEED_OF, in_parallel(draft.spark, *[partial(_fresh_rows, draft, due, name) for name in FEED_OF])))
+    facts = _new_facts(draft, tables, fresh)
+    arrivals = {dimension: new_members(draft, dimension, fresh[name]) for dimension, name in DIMENSION_SOURCES.items()}
+    newest = {name: last_per_key(rows, [OPERATIONAL[name].key], "extracted_at") for name, rows in fresh.items()}
+    in_parallel(
         draft.spark,
-        lambda: merge_dimensions(draft, changes),
-        lambda: materialized(arrived.distinct().join(known, "order_id", "left_anti")),
-    )
-    plans = draft[WAITING_PLANS].unionByName(_rows_of(received, "plan_feed"))
-    added = append_facts(draft, _earliest_facts(orders, plans))
-    draft.replace(WAITING_ORDERS, orders.join(added, "order_id", "left_anti"))
-    draft.marks["applied_deliveries"] = draft.marks["deliveries"]
-
-
-def _newest_versions(received: DataFrame, fresh: DataFrame, feed: str) -> DataFrame:
-    """For each id among the fresh rows, the newest version ever received: a retry may bring an old one again."""
-    key = FEEDS[feed].key
-    touched = with_keys_of(_rows_of(received, feed), _rows_of(fresh, feed), [key])
-    return last_per_key(touched, [key], "extracted_at")
-
-
-def _earliest_facts(orders: DataFrame, plans: DataFrame) -> DataFrame:
-    """From versions of orders and plans, each order's fact as of the first extract that shows both."""
-    # A plan's other versions matter too, since one of them may detach it from the order.
-    of_orders = with_keys_of(plans, plans.join(orders, "order_id", "left_semi"), ["plan_id"])
-    pairs = with_plans(
-        feed_versions(orders, "order_id", F.col("extracted_at")),
-        feed_versions(of_orders, "plan_id", F.col("extracted_at")),
+        *[partial(merge_dimension, draft, dimension, newest[name]) for dimension, name in DIMENSION_SOURCES.items()],
+        *[partial(draft.merge, NEWEST[name], rows, [OPERATIONAL[name].key]) for name, rows in newest.items()],
+        partial(draft.replace, PENDING, gathered(draft[PENDING].where(~is_due))),
     )
-    return first_loads(pairs)
+    append_facts(draft, facts, arrivals)
+
+
+def _fresh_rows(draft: Draft, due: DataFrame, name: str) -> DataFrame:
+    """A table's due versions, without those that a retry brings again."""
+    feed, key = FEED_OF[name], OPERATIONAL[name].key
+    rows = due.where(F.col("feed") == feed).select(*FEEDS[feed].columns)
+    applied = draft.near(NEWEST[name], rows, key).select(key, F.col("extracted_at").alias("applied_at"))
+    compared = rows.join(applied, key, "left")
+    return materialized(compared.where("applied_at IS NULL OR extracted_at > applied_at").drop("applied_at"))
+
+
+def _new_facts(draft: Draft, tables: Tables, fresh: Mapping[str, DataFrame]) -> DataFrame:
+    """The facts that the fresh versions complete, each as of the first extract that shows all that it needs."""
+    concerned = [fresh["loan_orders"], fresh["payment_plans"]]
+    if is_clean(draft):
+        newcomers = new_members(draft, "dim_customers", fresh["customers"])
+        concerned.append(draft.near(NEWEST["loan_orders"], newcomers, "customer_id"))
+    ids = union_all(rows.select("order_id") for rows in concerned).dropna()
+    unloaded = materialized(ids.distinct().join(narrowed_to(draft[FACTS], ids, "order_id"), "order_id", "left_anti"))
+
+    def versions(name: str, earlier: DataFrame) -> DataFrame:
+        return feed_versions(earlier.unionByName(fresh[name]), OPERATIONAL[name].key, F.col("extracted_at"))
+
+    def until_now(name: str, batch: DataFrame) -> DataFrame:
+        key = OPERATIONAL[name].key
+        known = _from_the_start(narrowed_to(tables[name], batch, key)).unionByName(draft.near(NEWEST[name], batch, key))
+        return _from_the_start(last_per_key(known, [key], "extracted_at"))
+
+    orders = versions("loan_orders", draft.near(NEWEST["loan_orders"], unloaded, "order_id"))
+    orders = orders.join(unloaded, "order_id", "left_semi")
+    plans = versions("payment_plans", narrowed_to(draft[NEWEST["payment_plans"]], unloaded, "order_id"))
+    if not is_clean(draft):
+        return first_loads(with_plans(orders, plans))
+    changes = amount_changes(versions("loan_orders", until_now("loan_orders", fresh["loan_orders"])))
+    draft.append(AMOUNT_CHANGES, changes.where(F.col("time") > moment(datetime.min)))
+    orders = materialized(orders)
+    customers = versions("customers", until_now("customers", orders))
+    return first_loads(cleaned(with_plans(orders, plans), customers, draft[AMOUNT_CHANGES]))
 
 
-def _rows_of(received: DataFrame, feed: str) -> DataFrame:
-    return received.where(F.col("feed") == feed).select(*FEEDS[feed].columns)
+def _from_the_start(rows: DataFrame) -> DataFrame:
+    """Rows as versions that precede every extract."""
+    return rows.withColumn("extracted_at", moment(datetime.min))
 
 
 def stream_dim_customers(spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
     """Clean incoming customer changes and merge them into a stored dimension, `live_customers`; return it.
 
     A streaming aggregation remembers each changed customer's newest version, so an old one can never
-    win and a batch is merged without reading the dimension. `updated_at` is null for snapshot rows.
+    win and a batch needs no comparing with the dimension. `updated_at` is null for snapshot rows.
     """
     name = "live_customers"
 
@@ -121,7 +183,7 @@ def stream_dim_customers(spark: SparkSession, source: str, target: str | None =
     store = Store(spark, target)
     with store.update() as draft:
         snapshot = open_tables(spark, source)["customers"].withColumn("updated_at", moment(None))
-        draft.start_from(name, dimension_rows(snapshot))
+        draft.start_from(name, dimension_rows(snapshot), KEY_RANGE)
 
     feed = read_stream(spark, source, "customer_feed", pace.files_per_batch)
     versions = dimension_rows(feed.withColumnRenamed("extracted_at", "updated_at"))

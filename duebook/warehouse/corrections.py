@@ -19,6 +19,7 @@ from duebook.warehouse.model import DIMENSION_SOURCES, FACT_COLUMNS, FACTS, as_f
 from duebook.warehouse.storage import (
     UNMATCHED,
     append_facts,
+    is_clean,
     is_complete,
     open_warehouse,
     order_month,
@@ -41,14 +42,15 @@ def catch_up_load(spark: SparkSession, source: Source, target: str | None = None
     """After an outage, clean and add every order that the facts lack, however old; return the added facts.
 
     Missing amounts take the mean of all source orders. Orders without a customer can't be cleaned;
-    they wait in `orders_without_customer` and are tried again by the next catch-up.
+    they wait in `orders_without_customer` and are tried again by the next catch-up. The dimensions are
+    brought up to date too, and stay as clean or as raw as they are.
     """
     tables = open_tables(spark, source)
     customers, orders, plans = (current_table(tables, name) for name in ("customers", "loan_orders", "payment_plans"))
     warehouse = open_warehouse(spark, tables, target, [FACTS])
     with warehouse.update() as draft:
         stored_dimensions = [name for name in DIMENSION_SOURCES if name in draft]
-        merge_dimensions(draft, {name: dimension_batch(tables, name, clean=True) for name in stored_dimensions})
+        merge_dimensions(draft, {name: dimension_batch(tables, name) for name in stored_dimensions})
         lacking = materialized(gathered(orders.join(draft[FACTS], "order_id", "left_anti")))
         clean = clean_order_batch(lacking, orders, customers)
         added, _ = in_parallel(
@@ -66,10 +68,12 @@ def warehouse_drift(
 
     `drift` is 'missing', 'obsolete' or 'changed', the last with the names of the differing values.
     Without a `warehouse` location, the stored facts are those of the source's snapshot tables.
-    With `clean`, the source is cleaned before the comparison.
+    With `clean`, or for a clean warehouse, the source is cleaned before the comparison.
     """
     tables = open_tables(spark, source)
-    stored_facts = Store(spark, warehouse)[FACTS] if warehouse else _facts_of(spark, tables, clean)
+    published = Store(spark, warehouse) if warehouse else {}
+    clean = clean or is_clean(published)
+    stored_facts = published[FACTS] if warehouse else _facts_of(spark, tables, clean)
     stored, fresh = F.col("stored"), F.col("fresh")
     drift = F.when(stored.isNull(), "missing").when(fresh.isNull(), "obsolete").otherwise("changed")
     differing = [F.when(~stored[name].eqNullSafe(fresh[name]), name) for name in FACT_VALUES]
@@ -88,13 +92,13 @@ def restate_fact_months(
     """Make the stored facts equal to a rebuild's, rewriting only the months in which they differ.
 
     All affected months are published together, so an order that moves between two is never in both
-    or neither. With `clean`, the source is cleaned first. Returns each month's orders and value before
-    and after, and whether it was rewritten.
+    or neither. The source is cleaned first if the warehouse is clean, which `clean` makes it. Returns each
+    month's orders and value before and after, and whether it was rewritten.
     """
     tables = open_tables(spark, source)
-    warehouse = open_warehouse(spark, tables, target, [FACTS])
+    warehouse = open_warehouse(spark, tables, target, [FACTS], clean)
     before = warehouse[FACTS]
-    drifted = materialized(_disagreements(before, _fresh_facts(spark, tables, clean)))
+    drifted = materialized(_disagreements(before, _fresh_facts(spark, tables, is_clean(warehouse))))
     months = _months_touched(drifted)
     if months:
         corrected = as_facts(drifted.dropna(subset="fresh").select("order_id", "fresh.*"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.times import moment
 from duebook.schemas import WAREHOUSE
 from duebook.sources.feeds import feed_of
-from duebook.sources.store import Store
+from duebook.sources.store import KEY_RANGE, Store
 from duebook.sources.tables import Source, open_tables
 
 HISTORY = "customer_history"
@@ -26,16 +26,16 @@ def customer_history(spark: SparkSession, source: Source, target: str | None = N
     tables = open_tables(spark, source)
     store = Store(spark, target)
     with store.update() as draft:
-        if HISTORY not in draft:
-            draft.replace(HISTORY, _first_versions(tables["customers"]))
+        draft.start_from(HISTORY, _first_versions(tables["customers"]), KEY_RANGE)
         feed = feed_of(tables, "customers")
         sightings = feed.select("customer_id", *TRACKED, F.col("extracted_at").alias("valid_from")).distinct()
         if SIGHTINGS in draft:
             sightings = sightings.join(draft[SIGHTINGS], ["customer_id", "valid_from"], "left_anti")
         new = draft.append(SIGHTINGS, sightings)
 
-        from_snapshot = draft[HISTORY].where(F.col("valid_from").isNull()).select(*new.columns)
-        touched = from_snapshot.unionByName(draft[SIGHTINGS]).join(new, "customer_id", "left_semi")
+        versions, seen = (draft.near(name, new, "customer_id") for name in (HISTORY, SIGHTINGS))
+        from_snapshot = versions.where(F.col("valid_from").isNull()).select(*new.columns)
+        touched = from_snapshot.unionByName(seen).join(new, "customer_id", "left_semi")
         # One more sighting never leaves a customer with fewer versions, so no row needs deleting.
         draft.merge(HISTORY, _versions(touched), ["customer_id", "version"])
     return store[HISTORY]

@@ -2,43 +2,60 @@
 
 Facts are kept by `order_month` and record in `loaded_at` which incremental run added them, if any.
 Facts whose customer, merchant or day has no dimension row are kept, so that no revenue goes missing,
-and are listed in the table `unmatched_facts`.
+and are listed in the table `unmatched_facts`. A warehouse records whether it holds cleaned rows,
+and every job that writes to it keeps it that way.
 """
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cleaning.tables import IS_CLEAN, clean_customers, clean_orders
 from duebook.functions.times import moment, month_label
 from duebook.operators.frames import gathered
-from duebook.quality.constraints import missing_parents
+from duebook.operators.joins import join_groups
+from duebook.quality.constraints import as_missing_parents, missing_parents
 from duebook.schemas import WAREHOUSE
 from duebook.session import in_parallel
-from duebook.sources.store import Draft, Store
+from duebook.sources.store import KEY_RANGE, Draft, Snapshot, Store
 from duebook.sources.tables import Tables
-from duebook.warehouse.model import FACT_COLUMNS, FACTS, star_tables
+from duebook.warehouse.model import DIMENSION_SOURCES, FACT_COLUMNS, FACTS, star_tables
 
 UNMATCHED = "unmatched_facts"
 NO_MONTH = "none"
 
 
 def open_warehouse(
-    spark: SparkSession, tables: Tables, target: str | None, needed: Iterable[str] = WAREHOUSE
+    spark: SparkSession, tables: Tables, target: str | None, needed: Iterable[str] = WAREHOUSE, clean: bool = False
 ) -> Store:
-    """The warehouse at the target. Needed tables that it lacks are first built from the snapshot `tables`."""
+    """The warehouse at the target. Needed tables that it lacks are first built from the snapshot `tables`.
+
+    With `clean`, it is a clean warehouse from now on.
+    """
     store = Store(spark, target)
-    if missing := [name for name in needed if name not in store]:
-        with store.update() as draft:
+    with store.update() as draft:
+        if clean:
+            draft.marks[IS_CLEAN] = True
+        if missing := [name for name in needed if name not in store]:
+            if is_clean(draft):
+                cleaned = {"customers": clean_customers(spark, tables), "loan_orders": clean_orders(spark, tables)}
+                tables = ChainMap(cleaned, tables)
             write_star(draft, star_tables(spark, tables, *missing))
             if is_complete(draft):
                 draft.replace(UNMATCHED, unmatched(draft, draft[FACTS]))
     return store
 
 
+def is_clean(tables: Tables) -> bool:
+    """Whether these are published tables that are known to hold cleaned rows."""
+    return isinstance(tables, Snapshot) and tables.marks.get(IS_CLEAN, False)
+
+
 def write_star(draft: Draft, star: Mapping[str, DataFrame]) -> None:
     """Replace the given warehouse tables."""
 
@@ -46,16 +63,28 @@ def write_star(draft: Draft, star: Mapping[str, DataFrame]) -> None:
         if name == FACTS:
             draft.replace(FACTS, stored_form(star[FACTS]), partition_by="order_month")
         else:
-            draft.replace(name, star[name])
+            draft.replace(name, star[name], KEY_RANGE if name in DIMENSION_SOURCES else None)
 
     in_parallel(draft.spark, *[partial(write, name) for name in star])
 
 
-def append_facts(draft: Draft, facts: DataFrame) -> DataFrame:
-    """Append facts of orders not yet stored, list the unmatched ones, and return the facts as written."""
+def append_facts(draft: Draft, facts: DataFrame, arrivals: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Append facts of orders not yet stored, list the unmatched ones, and return the facts as written.
+
+    When several loads are applied at once, `arrivals` holds for each dimension the feed rows of the ids that
+    those loads inserted. A fact loaded before its parent's first row is unmatched, as it was at that time.
+    """
     added = draft.append(FACTS, stored_form(facts))
-    if is_complete(draft):
-        draft.append(UNMATCHED, unmatched(draft, added))
+    if not is_complete(draft) or not added.inputFiles():
+        return added
+    parents = ChainMap({"dim_customers": draft.near("dim_customers", added, "customer_id")}, draft)
+    findings = missing_parents(FACTS, added, parents)
+    for dimension, rows in (arrivals or {}).items():
+        key = WAREHOUSE[dimension].key
+        first_seen = rows.groupBy(key).agg(F.min("extracted_at").alias("first_seen"))
+        early = join_groups(added, first_seen, [key]).where(F.col("loaded_at") < F.col("first_seen"))
+        findings = findings.unionByName(as_missing_parents(FACTS, key, early))
+    draft.append(UNMATCHED, gathered(findings))
     return added
 
 

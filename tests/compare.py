@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -64,6 +65,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(next(f"{one} != {other}" for one, other in pairs if one[name] != other[name]))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been computed, the one that adaptive execution ended with."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)])

@@ -2,11 +2,8 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame
 
 from duebook.analytics.customers import top_customers, top_customers_per_merchant
 from duebook.analytics.sales import executive_kpis, monthly_trend
@@ -17,6 +14,7 @@ from duebook.plans.schedule import installment_schedule
 from duebook.sources.store import Store
 from duebook.warehouse.hourly import recent_orders
 from duebook.warehouse.model import fact_orders
+from tests.compare import plan_of
 from tests.settings import settings
 
 
@@ -26,12 +24,6 @@ def no_table_is_small(spark) -> Iterator[None]:
         yield
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -64,7 +56,7 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, awkward):
     assert re.search("WindowGroupLimit .* Partial", plan_of(top_customers_per_merchant(spark, awkward)))
 
 
-def test_a_merged_table_is_sifted_before_anything_shuffles_it(spark, target):
+def test_a_merged_table_is_read_and_sifted_without_a_shuffle(spark, target):
     with Store(spark, target).update() as draft:
         for _ in range(3):
             draft.merge("totals", spark.range(5).selectExpr("id", "id AS total"), ["id"])
@@ -72,4 +64,4 @@ def test_a_merged_table_is_sifted_before_anything_shuffles_it(spark, target):
     plan = plan_of(Store(spark, target).near("totals", spark.range(2), "id"))
 
     above_first_scan = re.findall("Exchange|LeftSemi", plan.partition("FileScan")[0])
-    assert above_first_scan == ["Exchange", "LeftSemi"]
+    assert above_first_scan == ["LeftSemi"]

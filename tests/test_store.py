@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.errors import ConcurrentUpdateError
-from duebook.sources import store as store_module
 from duebook.sources.scratch import new_folder, shared_folder
 from duebook.sources.store import Store, publish_table
 from duebook.sources.tables import scan_table
@@ -47,8 +46,7 @@ def test_append_matches_columns_by_name(spark, target):
     assert values(Store(spark, target)["rows"]) == [(1, "a"), (2, "b")]
 
 
-def test_merges_apply_in_order_before_and_after_compaction(spark, target, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_MERGES", 2)
+def test_merges_leave_folders_that_read_as_plain_parquet(spark, target):
     steps = {
         "(NULL, 'a'), (1, 'a'), (2, 'a'), (9, 'gone')": [(None, "a"), (1, "a"), (2, "a")],
         "(NULL, 'b'), (1, 'gone'), (3, 'b')": [(None, "b"), (2, "a"), (3, "b")],
@@ -59,7 +57,18 @@ def test_merges_apply_in_order_before_and_after_compaction(spark, target, monkey
         with Store(spark, target).update() as draft:
             draft.merge("rows", pairs(spark, changes), ["id"], remove_if=F.col("value") == "gone")
         assert values(Store(spark, target)["rows"]) == expected
-    assert Store(spark, target).layouts["rows"].merge_folders == []
+        folders = [f"{target}/{folder}" for folder in Store(spark, target).layouts["rows"].folders]
+        assert values(spark.read.parquet(*folders)) == expected
+
+
+def test_a_merge_reads_and_rewrites_only_the_key_ranges_it_touches(spark, target):
+    with Store(spark, target).update() as draft:
+        before = set(draft.merge("rows", pairs(spark, "(-1, 'a'), (1, 'a'), (9000000, 'a')"), ["id"]).inputFiles())
+        change = pairs(spark, "(9000000, 'b')")
+        assert len(draft.near("rows", change, "id").inputFiles()) == 1
+        draft.merge("rows", change, ["id"])
+    assert values(draft["rows"]) == [(-1, "a"), (1, "a"), (9000000, "b")]
+    assert len(before & set(draft["rows"].inputFiles())) == 2
 
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, target):

@@ -14,11 +14,11 @@ from duebook.streaming.credit import stream_limit_alerts, stream_order_plan_matc
 from duebook.streaming.monitor import stream_defect_monitor
 from duebook.streaming.runner import Pace
 from duebook.streaming.sales import stream_hourly_sales, stream_merchant_leaderboard, stream_order_sessions
-from duebook.streaming.warehouse import stream_dim_customers, stream_warehouse_load
+from duebook.streaming.warehouse import stream_clean_load, stream_dim_customers, stream_warehouse_load
 from duebook.warehouse.dimensions import upsert_dim_customers, upsert_dim_merchants
 from duebook.warehouse.model import FACTS
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.settings import outage
+from tests.settings import Outage, outage
 from tests.tables import at, awkward_rows, deliver, values, write_tables
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -63,7 +63,7 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, source, target, publi
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_streaming_aggregation_keeps_its_state_over_a_crash(spark, source, target, published):
+def test_daily_totals_survive_a_crash(spark, source, target, published):
     tables = write_tables(source, repayments_log=[(1, 1, 10, at(1))])
     deliver(source, "repayments_log", [(2, 1, 20, at(2))])
     deliver(source, "repayments_log", [(3, 1, -5, at(3))])
@@ -85,19 +85,59 @@ def test_the_warehouse_load_copes_with_feeds_out_of_step_and_stale_retries(spark
         for part in range(files):
             deliver(source, name, afternoon_and_retries[part::files])
 
-    facts = stream_warehouse_load(spark, tables, target, FILE_BY_FILE)
+    facts = stream_warehouse_load(spark, tables, target, FILE_BY_FILE, final=True)
 
     assert_matches_sql(facts, tables, "stream_warehouse_load")
     for name, upsert in {"dim_customers": upsert_dim_customers, "dim_merchants": upsert_dim_merchants}.items():
         assert_same_rows(Store(spark, target)[name], upsert(spark, tables).drop("outcome"))
 
 
+@pytest.mark.parametrize("first", ["order_feed", "plan_feed"])
+def test_half_an_extract_waits_for_its_other_half_even_over_a_crash(spark, source, target, first):
+    tables = write_tables(source, plan_feed=[(5, 1, 3, 5, at(1))], order_feed=[(2, 1, 1, 10, at(0), at(1))])
+    extract = {
+        "order_feed": [(1, 1, 1, 100, at(1.5), at(2)), (2, 1, 1, 20, at(0), at(2))],
+        "plan_feed": [(5, 1, 12, 10, at(2)), (6, 2, 6, 0, at(2))],
+    }
+    deliver(source, first, extract.pop(first))
+    assert stream_warehouse_load(spark, tables, target).isEmpty()
+
+    deliver(source, *extract.popitem())
+    with outage(at_publication=2), pytest.raises(Outage):
+        stream_warehouse_load(spark, tables, target)
+
+    facts = stream_warehouse_load(spark, tables, target)
+    assert values(facts, "order_id", "total_amount", "duration_months") == [(1, "100.00", 12), (2, "20.00", 6)]
+
+
+def test_the_clean_load_ends_the_same_when_stopped_with_its_feeds_out_of_step(spark, source, target):
+    rows, reach = awkward_rows(seed=3), dict(zip(FEEDS, (at(12), at(2), at(15), at(20))))
+    so_far = {name: [row for row in rows[name] if row[-1] <= reach[name]] for name in FEEDS}
+    tables = write_tables(source, **rows | so_far)
+    stream_clean_load(spark, tables, target)
+    for name in FEEDS:
+        deliver(source, name, [row for row in rows[name] if not at(5) < row[-1] <= reach[name]])
+
+    assert_matches_sql(stream_clean_load(spark, tables, target, final=True), tables, "stream_clean_load")
+
+
+@pytest.mark.parametrize("stream", [stream_daily_collections, stream_order_sessions])
+def test_a_redelivered_file_changes_no_total(spark, source, target, stream):
+    rows = {"repayments_log": [(1, 1, 30, at(1))], "loan_orders": [(1, 1, 1, 30, at(1))]}
+    tables = write_tables(source, **rows)
+    once = values(stream(spark, tables, target))
+    for name in rows:
+        deliver(source, name, rows[name])
+
+    assert values(stream(spark, tables, target)) == values(stream(spark, tables)) == once
+
+
 def test_a_running_load_lets_a_plan_wait_for_its_order(spark, source, target):
-    tables = write_tables(source, plan_feed=[(1, 1, 3, 5, at(1))])
+    tables = write_tables(source, plan_feed=[(1, 1, 3, 5, at(1)), (2, None, 3, 5, at(9))])
 
     def await_deliveries(count: int) -> None:
         deadline = time.monotonic() + 120
-        while Store(spark, target).marks.get("applied_deliveries", 0) < count:
+        while Store(spark, target).marks.get("warehouse_load.batches", 0) < count:
             assert not running.done() and time.monotonic() < deadline
             time.sleep(0.2)
 

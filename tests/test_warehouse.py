@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from duebook.errors import ConstraintError
 from duebook.schemas import FEEDS, OPERATIONAL, WAREHOUSE
+from duebook.sources.feeds import changes_since
 from duebook.sources.store import Store
-from duebook.sources.tables import scan_table
+from duebook.sources.tables import open_tables, scan_table
 from duebook.sources.upkeep import compact_tables
 from duebook.warehouse.corrections import catch_up_load, restate_fact_months, warehouse_drift
 from duebook.warehouse.dimensions import upsert_dim_customers
@@ -66,6 +67,65 @@ def test_a_full_refresh_skips_finished_stages_until_the_source_changes(spark, so
     assert versions() == [2, 2]
 
 
+def test_a_full_refresh_is_redone_after_another_job_or_with_other_options(spark, source, target):
+    tables = write_tables(source, customers=[(1,)], loan_orders=[(1, 1, 7, 100, at(-5))], payment_plans=[(1, 1, 3, 5)])
+    figures = values(full_refresh(spark, tables, target))
+    restate_fact_months(spark, write_tables(source / "other"), f"{target}/warehouse")
+
+    assert values(full_refresh(spark, tables, target)) == figures
+    with pytest.raises(ConstraintError):
+        full_refresh(spark, tables, target, strict=True)
+    full_refresh(spark, tables, target, force=True)
+    assert Store(spark, f"{target}/clean").version == 2
+
+
+@pytest.mark.parametrize(("clean", "name"), [(False, " Ada "), (True, "Ada")])
+def test_catching_up_leaves_a_dimension_as_raw_or_as_clean_as_it_is(spark, source, target, clean, name):
+    tables = write_tables(source, customer_feed=[(1, " Ada ", None, None, None, None, at(5))])
+    hourly_load(spark, tables, target, run_at=at(1), clean=clean)
+    catch_up_load(spark, tables, target)
+    assert values(Store(spark, target)["dim_customers"], "full_name") == [(name,)]
+
+
+def test_a_run_without_a_lookback_takes_orders_of_any_age(spark, source):
+    orders = [(1, 1, 1, 5, at(-900), at(1)), (2, 1, 1, 5, None, at(1))]
+    tables = write_tables(source, payment_plans=[(1, 1), (2, 2)], order_feed=orders)
+    assert values(hourly_load(spark, tables, lookback=None), "order_id", "is_new") == [(1, True), (2, True)]
+
+
+def test_a_later_run_reads_only_new_extracts_and_files_but_loses_no_late_row(spark, source, target):
+    def seen(customer: int, city: str, hour: int) -> tuple:
+        return customer, None, city, None, None, None, at(hour)
+
+    tables = write_tables(source, customer_feed=[seen(1, "Vela", 3), seen(3, "Tarn", 6)])
+    hourly_load(spark, tables, target, run_at=at(4))
+    bookmark = Store(spark, target).marks["dim_customers.bookmark"]
+    assert changes_since(open_tables(spark, tables), "customers", at(5), bookmark)[0] is None
+
+    deliver(source, "customer_feed", [seen(1, "Orin", 2), seen(2, "Orin", 1)])
+    hourly_load(spark, tables, target, run_at=at(6))
+    cities = values(Store(spark, target)["dim_customers"], "customer_id", "city")
+    assert cities == [(1, "Vela"), (2, "Orin"), (3, "Tarn")]
+
+
+def test_a_source_without_feeds_may_not_repeat_a_customer(spark, source, target):
+    tables = write_tables(source, customers=[(1, "Ada"), (1, "Bo")])
+    with pytest.raises(ConstraintError, match="customer_id"):
+        hourly_schedule(spark, {name: scan_table(spark, tables, name) for name in OPERATIONAL}, target)
+
+
+@pytest.mark.parametrize("runs_per_step", [1, 2])
+def test_an_order_loaded_before_its_customer_is_reported_whatever_the_steps(spark, source, target, runs_per_step):
+    tables = write_tables(
+        source,
+        customer_feed=[(7, None, None, None, None, None, at(2))],
+        order_feed=[(1, 7, None, 5, at(0.5), at(1)), (2, 7, None, 5, at(1.5), at(2))],
+        payment_plans=[(1, 1), (2, 2)],
+    )
+    hourly_schedule(spark, tables, target, at(1), at(2), runs_per_step=runs_per_step)
+    assert values(Store(spark, target)["unmatched_facts"], "row_id", "missing_value") == [(1, "7")]
+
+
 def test_an_hourly_run_takes_the_last_hour_and_can_be_repeated(spark, source, target):
     dates = {2: at(11) - MICROSECOND, 3: at(11), 4: at(30), 5: None}
     tables = write_tables(
@@ -126,15 +186,16 @@ def test_a_stopped_schedule_resumes_and_retries_without_repeating_facts(spark, a
     assert_same_rows(warehouse["dim_customers"], upsert_dim_customers(spark, awkward).drop("outcome"))
 
 
-def test_runs_sharing_a_step_load_what_single_runs_would(spark, awkward, target):
+@pytest.mark.parametrize("clean", [False, True], ids=["raw", "clean"])
+def test_runs_sharing_a_step_load_what_single_runs_would(spark, awkward, target, clean):
     # These runs fall between extracts, and the first has many to catch up on.
     times, lookback = [at(10.5), at(11.5), at(12.5)], timedelta(hours=4)
     for time in times:
-        hourly_load(spark, awkward, target, time, lookback)
+        hourly_load(spark, awkward, target, time, lookback, clean)
     singly = Store(spark, target)[FACTS].where(F.col("loaded_at").isNotNull()).drop("order_month")
 
     assert not singly.isEmpty()
-    assert_same_rows(hourly_schedule(spark, awkward, None, times[0], times[-1], lookback), singly)
+    assert_same_rows(hourly_schedule(spark, awkward, None, times[0], times[-1], lookback, clean=clean), singly)
 
 
 def test_repeating_an_upsert_changes_nothing(spark, awkward, target):
