@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.analytics.measures import total_orders
 from duebook.analytics.star import Star
 from duebook.functions.times import month_label, month_start
-from duebook.operators.running import assign_ids
-from duebook.sources.scratch import checkpointed
+from duebook.sources.scratch import materialized
 from duebook.sources.store import publish_table
 from duebook.sources.tables import Source, open_tables
 
 # 2^13 entries give both kinds of sketch a standard error of about 1.1 percent; small sets are exact.
 SKETCH_BITS = 13
 
-MAX_BROADCAST_BYTES = 64 << 20
+# Merchants are compared in blocks of about this many, whose sketches take at most some 16 MB.
+BLOCK_MERCHANTS = 128
 
 
 def approx_active_customers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -58,23 +60,24 @@ def approx_merchant_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("audience"))
         .join(tables["merchants"], "merchant_id", "left_semi")
     )
-    numbered = checkpointed(assign_ids(audiences, "place", ["merchant_id"]))
-    merchants, sketch_bytes = numbered.agg(F.count("*"), F.zeroifnull(F.sum(F.length("audience")))).first()
+    audiences = materialized(audiences)
+    blocks = max(math.ceil(audiences.count() / BLOCK_MERCHANTS), 1)
 
-    # The report's rows are laid out by number first; sketches are looked up only to fill them in.
-    pairs = (
-        spark.range(1, max(merchants, 1))
-        .select(F.col("id").alias("place_a"), F.explode(F.sequence(F.col("id") + 1, F.lit(merchants))).alias("place_b"))
+    # A sketch is sent once to each meeting of its block with another, not once per pair.
+    side_a, side_b = (
+        audiences.withColumn("block", F.pmod(F.xxhash64("merchant_id"), blocks))
+        .toDF(f"id_{side}", f"audience_{side}", f"block_{side}")
+        for side in "ab"
     )
-    for side in "ab":
-        lookup = numbered.toDF(f"merchant_{side}", f"audience_{side}", f"place_{side}")
-        pairs = pairs.join(F.broadcast(lookup) if sketch_bytes <= MAX_BROADCAST_BYTES else lookup, f"place_{side}")
+    side_a = side_a.withColumn("block_b", F.explode(F.sequence("block_a", F.lit(blocks - 1))))
+    side_b = side_b.withColumn("block_a", F.explode(F.sequence(F.lit(0), "block_b")))
+    pairs = side_a.join(side_b.hint("merge"), ["block_a", "block_b"]).where("block_a < block_b OR id_a < id_b")
 
     size_a, size_b = F.theta_sketch_estimate("audience_a"), F.theta_sketch_estimate("audience_b")
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b")), size_a, size_b)
     return pairs.withColumn("shared_customers", shared).select(
-        "merchant_a",
-        "merchant_b",
+        F.least("id_a", "id_b").alias("merchant_a"),
+        F.greatest("id_a", "id_b").alias("merchant_b"),
         (size_a + size_b - F.col("shared_customers")).alias("combined_customers"),
         "shared_customers",
     )

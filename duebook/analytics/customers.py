@@ -51,10 +51,10 @@ def customer_concentration(spark: SparkSession, source: Source, core_share: Deci
     )
 
 
-def avg_credit_limit(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of customers in each city and their mean credit limit, with or without orders."""
-    cities = Star(spark, source).customers().groupBy("city")
-    return cities.agg(F.count("*").alias("customers"), exact_mean("credit_limit").alias("avg_credit_limit"))
+def avg_credit_limit(spark: SparkSession, source: Source, by: tuple[str, ...] = ("city",)) -> DataFrame:
+    """The number of customers, with or without orders, and their mean credit limit by some columns or overall."""
+    groups = Star(spark, source).customers().groupBy(*by)
+    return groups.agg(F.count("*").alias("customers"), exact_mean("credit_limit").alias("avg_credit_limit"))
 
 
 def signup_cohorts(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,23 +9,27 @@ from duebook.cleaning.rules import impute_mean
 from duebook.functions.money import as_total, equal_share, or_zero, total
 from duebook.functions.times import month_start
 from duebook.plans.schedule import DAYS_BETWEEN_INSTALLMENTS
-from duebook.schemas import MONEY
+from duebook.schemas import MONEY, WAREHOUSE
 from duebook.sources.tables import Source, open_tables
+from duebook.warehouse.model import FACT_COLUMNS
 
 # Halving this often pins a rate down to the last bit of a double.
 BISECTION_STEPS = 64
 
 
-def interest_decomposition(spark: SparkSession, source: Source) -> DataFrame:
-    """Interest revenue drilled down by category, merchant and loan duration, with subtotals.
+def interest_decomposition(
+    spark: SparkSession, source: Source, levels: tuple[str, ...] = ("category", "merchant_id", "duration_months")
+) -> DataFrame:
+    """Interest revenue drilled down by columns of the facts and their dimensions, with subtotals.
 
-    `level` is the number of those columns in use, from 0 for the grand total to 3.
+    `level` is the number of those columns in use, which is 0 for the grand total.
     """
     star = Star(spark, source)
-    levels = ["category", "merchant_id", "duration_months"]
+    # Merchants are joined after aggregating, when there are few rows left.
+    others = [name for name in levels if name not in WAREHOUSE["dim_merchants"].columns]
     return (
-        star.facts()
-        .groupBy("merchant_id", "duration_months")
+        star.facts(*[name for name in others if name not in FACT_COLUMNS])
+        .groupBy("merchant_id", *others)
         .agg(*partial_measures())
         .join(star.merchants(), "merchant_id", "left")
         .rollup(*levels)

@@ -27,10 +27,11 @@ def plan_statement(spark: SparkSession, source: Source) -> DataFrame:
         return rows.withColumns(columns).select("plan_id", *columns)
 
     charges = entries(installments, "installment_id", "due_date", F.col("monthly_payment_amount"))
-    payments = materialized(entries(repayments, "repayment_id", "payment_date", -F.col("amount_paid")))
+    payments = entries(repayments, "repayment_id", "payment_date", -F.col("amount_paid"))
     ledger = charges.withColumn("is_payment", F.lit(False)).unionByName(payments.withColumn("is_payment", F.lit(True)))
     in_order = [F.asc_nulls_last("entry_time"), "is_payment", "entry_id"]
-    return running_totals_by(ledger, "plan_id", in_order, {"line": F.lit(1), "balance": F.col("amount")}).select(
+    totals = {"line": F.lit(1), "balance": F.col("amount")}
+    return running_totals_by(materialized(ledger), "plan_id", in_order, totals).select(
         "plan_id",
         "line",
         F.when(F.col("is_payment"), "payment").otherwise("charge").alias("kind"),

@@ -27,9 +27,17 @@ DAYS_BETWEEN_INSTALLMENTS = 30
 FALLBACK_PRINCIPAL = Decimal(12000)
 
 
-def installment_schedule(spark: SparkSession, source: Source) -> DataFrame:
-    """Expand every plan that has an order into one row per month, with its due date and amount."""
-    due = _expanded(_plan_terms(open_tables(spark, source)))
+def installment_schedule(
+    spark: SparkSession,
+    source: Source,
+    step_days: int = DAYS_BETWEEN_INSTALLMENTS,
+    fallback: Decimal = FALLBACK_PRINCIPAL,
+) -> DataFrame:
+    """Expand every plan that has an order into one row per month, with its due date and amount.
+
+    Installments fall due `step_days` apart. An order without an amount is taken to be for `fallback`.
+    """
+    due = _expanded(_plan_terms(open_tables(spark, source), fallback), step_days)
     return due.select("plan_id", "installment_number", "order_id", "due_date", "amount")
 
 
@@ -101,9 +109,9 @@ def schedule_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return checked.where(F.greatest("missing_dates", "extra_rows", "wrong_amounts") > 0)
 
 
-def _plan_terms(tables: Tables) -> DataFrame:
+def _plan_terms(tables: Tables, fallback: Decimal = FALLBACK_PRINCIPAL) -> DataFrame:
     """The plans that have an order and a positive duration, with the `amount` of each installment."""
-    principal = F.when(F.col("total_amount") != 0, F.col("total_amount")).otherwise(FALLBACK_PRINCIPAL)
+    principal = F.when(F.col("total_amount") != 0, F.col("total_amount")).otherwise(fallback)
     amount = equal_share(principal, F.col("duration_months"))
     return (
         tables["payment_plans"]
@@ -113,7 +121,7 @@ def _plan_terms(tables: Tables) -> DataFrame:
     )
 
 
-def _expanded(plans: DataFrame) -> DataFrame:
+def _expanded(plans: DataFrame, step_days: int = DAYS_BETWEEN_INSTALLMENTS) -> DataFrame:
     numbered = plans.withColumn("installment_number", F.explode(F.sequence(F.lit(1), "duration_months")))
-    waiting = F.make_dt_interval(F.col("installment_number") * DAYS_BETWEEN_INSTALLMENTS)
+    waiting = F.make_dt_interval(F.col("installment_number") * step_days)
     return numbered.withColumn("due_date", F.col("order_date") + waiting)
