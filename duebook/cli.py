@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from types import NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from duebook.cleaning import jobs as cleaning_jobs
 from duebook.cleaning import previews
 from duebook.cleaning import tables as cleaning
 from duebook.errors import ConcurrentUpdateError, ConstraintError
-from duebook.ingest import catalog, operational, transfer
+from duebook.ingest import catalog, changes, operational, transfer
 from duebook.models import forecast, late_plans, order_amounts, recommendations, segments, unusual_orders
 from duebook.plans import balances, borrowing, delinquency, ledger, outlook, receipts, schedule, vintages
 from duebook.quality import constraints, defects, duplicates, extracts, identity, outliers, profile
@@ -37,7 +38,7 @@ from duebook.streaming import credit as live_credit
 from duebook.streaming import sales as live_sales
 from duebook.streaming import warehouse as live_warehouse
 from duebook.streaming.runner import Pace
-from duebook.warehouse import corrections, dimensions, history, hourly, model, rebuild
+from duebook.warehouse import corrections, dimensions, exports, history, hourly, installments, model, rebuild
 
 COMMANDS: list[Callable[..., DataFrame]] = [
     operational.load_operational_tables,
@@ -45,9 +46,10 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     catalog.load_product_catalog,
     transfer.extract_tables,
     transfer.database_round_trip,
-    transfer.export_warehouse,
     transfer.control_totals,
+    changes.extract_source_changes,
     cleaning_jobs.clean_operational_tables,
+    cleaning_jobs.clean_database_in_place,
     cleaning_jobs.repair_log,
     *cleaning.CLEANERS.values(),
     *previews.PREVIEWS,
@@ -75,6 +77,10 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     corrections.warehouse_drift,
     corrections.restate_fact_months,
     history.customer_history,
+    installments.build_installment_facts,
+    exports.publish_warehouse_files,
+    exports.export_warehouse,
+    exports.sync_warehouse_database,
     upkeep.compact_tables,
     star.star_join,
     dashboards.refresh_dashboards,
@@ -126,6 +132,7 @@ COMMANDS: list[Callable[..., DataFrame]] = [
     borrowing.order_velocity,
     borrowing.over_limit_orders,
     live_warehouse.stream_warehouse_load,
+    live_warehouse.stream_clean_load,
     live_warehouse.stream_dim_customers,
     live_sales.stream_hourly_sales,
     live_sales.stream_merchant_leaderboard,
@@ -204,7 +211,7 @@ def database(text: str) -> Database:
 
 def source(text: str) -> str | Database:
     """Parse a source location; one that ends in '.json' is a connection file."""
-    return database(text) if text.endswith(".json") else text
+    return database(text) if text.startswith("jdbc:") or text.endswith(".json") else text
 
 
 PARSERS: dict[type, Callable[[str], Any]] = {
@@ -239,5 +246,7 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
         # A scheduled load must name its own run time; a default would silently repeat an old run.
         options.add_argument(flag, type=PARSERS[kind], required=True, help=EXAMPLES.get(kind))
     else:
-        hint = f"{EXAMPLES.get(kind, '')} (default: %(default)s)"
-        options.add_argument(flag, type=PARSERS[kind], default=parameter.default, help=hint)
+        may_be_none = NoneType in get_args(parameter.annotation) and parameter.default is not None
+        parse = (lambda text: None if text == "none" else PARSERS[kind](text)) if may_be_none else PARSERS[kind]
+        hint = f"{EXAMPLES.get(kind, '')}{', or none' * may_be_none} (default: %(default)s)"
+        options.add_argument(flag, type=parse, default=parameter.default, help=hint)

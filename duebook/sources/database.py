@@ -1,21 +1,30 @@
-"""Declared tables in a relational database, read and written in parallel over JDBC."""
+"""Declared tables in a relational database, read and written in parallel over JDBC.
+
+Tasks never write to a table that is being replaced or upserted. They fill staging tables, whose row counts are
+checked, and the database then changes all live tables from those in one transaction. So a failure at any point
+leaves the earlier state, and a table may be replaced by a query on itself.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from duebook.errors import ConstraintError
 from duebook.operators.frames import conform_schema
 from duebook.schemas import TABLES, parents_first
 from duebook.session import in_parallel, is_single_machine
+from duebook.sources.scratch import materialized
 
 ROWS_PER_ROUND_TRIP = "10000"
+JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"
 
 # The SQL state with which Derby reports that it has dropped a database.
 DERBY_DROPPED = "08006"
@@ -48,15 +57,28 @@ class Database:
         """Add rows with their ids, creating the table if needed."""
         rows.write.format("jdbc").options(**self._options(name)).mode("append").save()
 
-    def replace_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-        """Empty the tables children first and fill them parents first, keeping all ids."""
-        generations = parents_first(tables)
-        for generation in reversed(generations):
-            for name in generation:
-                emptied = tables[name].limit(0).write.format("jdbc").options(**self._options(name))
-                emptied.option("truncate", True).mode("overwrite").save()
-        for generation in generations:
-            in_parallel(spark, *[partial(self.append, name, tables[name]) for name in generation])
+    def replace_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame], recreate: bool = False) -> None:
+        """Make the rows the tables' whole content, keeping all ids.
+
+        Existing tables keep their constraints and indexes, unless `recreate` defines them anew with a primary key.
+        """
+        names = [name for generation in parents_first(tables) for name in generation]
+        with self._staged(spark, tables) as staging:
+            existing = [name for name in reversed(names) if self._has(spark, name)]
+            statements = [f"{'DROP TABLE' if recreate else 'DELETE FROM'} {self._table(name)}" for name in existing]
+            for name in names:
+                is_new = recreate or name not in existing
+                if is_new:
+                    statements.append(self._definition(spark, name, with_key=recreate))
+                columns = ", ".join((staging if is_new else self)._columns(spark, name))
+                statements.append(f"INSERT INTO {self._table(name)} ({columns}) SELECT * FROM {staging._table(name)}")
+            self._transact(spark, statements)
+
+    def upsert_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Insert the rows' new keys into existing tables and overwrite their known ones, parents first."""
+        with self._staged(spark, tables) as staging:
+            names = [name for generation in parents_first(tables) for name in generation]
+            self._transact(spark, [self._merge(spark, name, staging) for name in names])
 
     def count(self, spark: SparkSession, name: str) -> int:
         """The number of rows in a table, counted by the database."""
@@ -64,11 +86,85 @@ class Database:
 
     def _key_range(self, spark: SparkSession, name: str) -> Row:
         """The smallest and the largest key, which the database finds without sending any others."""
-        spellings = {column.lower(): column for column in self._select(spark, name, "*").columns}
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        key = dialect.quoteIdentifier(spellings[TABLES[name].key])
+        key = self._columns(spark, name)[0]
         return self._select(spark, name, f"MIN({key}) AS lowest, MAX({key}) AS highest").first()
 
+    @contextmanager
+    def _staged(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[Database]:
+        """These settings, but naming new tables that hold the rows and are dropped afterwards."""
+        suffix = uuid.uuid4().hex[:8]
+        staging = replace(self, table_names={name: f"{self._table(name)}_staged_{suffix}" for name in tables})
+
+        def load(name: str) -> None:
+            rows = materialized(conform_schema(tables[name], TABLES[name].schema))
+            staging.append(name, rows)
+            # A task that is retried after its commit inserts its rows twice.
+            if (stored := staging.count(spark, name)) != (sent := rows.count()):
+                raise ConstraintError(f"{name}: sent {sent} rows but the database staged {stored}; run the job again")
+
+        self._transact(spark, [staging._definition(spark, name) for name in tables])
+        try:
+            in_parallel(spark, *[partial(load, name) for name in tables])
+            yield staging
+        finally:
+            self._transact(spark, [f"DROP TABLE {staging._table(name)}" for name in tables])
+
+    def _definition(self, spark: SparkSession, name: str, with_key: bool = False) -> str:
+        dialect, schema = self._dialect(spark), spark._jsparkSession.parseDataType(TABLES[name].schema.json())
+        type_of = getattr(spark._jvm, f"{JDBC_PACKAGE}.JdbcUtils").getJdbcType
+        key, *others = (
+            f"{dialect.quoteIdentifier(column.name())} {type_of(column.dataType(), dialect).databaseTypeDefinition()}"
+            for column in schema.fields()
+        )
+        return f"CREATE TABLE {self._table(name)} ({key}{' NOT NULL PRIMARY KEY' * with_key}, {', '.join(others)})"
+
+    def _merge(self, spark: SparkSession, name: str, staging: Database) -> str:
+        columns, values = self._columns(spark, name), [f"staged.{column}" for column in staging._columns(spark, name)]
+        same_key, *assignments = (f"{column} = {value}" for column, value in zip(columns, values))
+        return (
+            f"MERGE INTO {self._table(name)} live USING {staging._table(name)} staged ON live.{same_key}"
+            f" WHEN MATCHED THEN UPDATE SET {', '.join(assignments)}"
+            f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join(values)})"
+        )
+
+    def _transact(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        """Run the statements inside the database, all of them or none."""
+        with closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _has(self, spark: SparkSession, name: str) -> bool:
+        with closing(self._connect(spark)) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {self._table(name)} WHERE 1 = 0").close()
+            except Py4JJavaError as error:
+                if not self._dialect(spark).isObjectNotFoundException(error.java_exception):
+                    raise
+                return False
+        return True
+
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        """A connection made as Spark makes its own, with the same settings and credentials."""
+        options = spark._jvm.PythonUtils.toScalaMap(self._options("any_table"))
+        settings = getattr(spark._jvm, f"{JDBC_PACKAGE}.JDBCOptions")(options)
+        return self._dialect(spark).createConnectionFactory(settings).apply(-1)
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _columns(self, spark: SparkSession, name: str) -> list[str]:
+        """A table's declared columns, quoted as the database spells them."""
+        spellings = {column.lower(): column for column in self._select(spark, name, "*").columns}
+        return [self._dialect(spark).quoteIdentifier(spellings[column]) for column in TABLES[name].columns]
+
+    def _table(self, name: str) -> str:
+        return self.table_names.get(name, name)
+
     def _select(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
         options = self._options(name)
         return spark.read.load(format="jdbc", query=f"SELECT {columns} FROM {options.pop('dbtable')}", **options)
@@ -76,7 +172,7 @@ class Database:
     def _options(self, name: str) -> dict[str, str]:
         return {
             "url": self.url,
-            "dbtable": self.table_names.get(name, name),
+            "dbtable": self._table(name),
             "numPartitions": str(self.connections),
             "fetchsize": ROWS_PER_ROUND_TRIP,
             "batchsize": ROWS_PER_ROUND_TRIP,

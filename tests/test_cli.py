@@ -47,6 +47,31 @@ def test_a_report_takes_a_list_of_columns(spark, source, target):
     assert values(Store(spark, target)["sales_by"]) == [("Unknown", 2, 19, 1, "100.00", "5.00")]
 
 
+@pytest.mark.parametrize(
+    ("arguments", "expected"),
+    [
+        (["installment-schedule", "--step-days", "7", "--fallback", "90"], [(1, 1, 1, str(at(163)), "90.00")]),
+        (["interest-decomposition", "--levels", "city"], [(0, None, 1, "5.00"), (1, "Unknown", 1, "5.00")]),
+        (["avg-credit-limit", "--by"], [(2, "150.00")]),
+        (
+            ["recent-orders", "--run-at", str(at(1)), "--lookback", "none"],
+            [(1, 1, 1, None, str(at(-5))), (2, 1, 1, "100.00", None)],
+        ),
+    ],
+    ids=["schedule", "levels", "overall", "no lookback"],
+)
+def test_options_change_a_report(spark, source, target, arguments, expected):
+    tables = write_tables(
+        source,
+        customers=[(1, None, None, None, 100), (2, None, "Vela", None, 200)],
+        loan_orders=[(1, 1, 1, None, at(-5)), (2, 1, 1, 100)],
+        payment_plans=[(1, 1, 1, 5)],
+    )
+    cli.main([*arguments, "--source", tables, "--target", target, "--show", "0"])
+    (report,) = Store(spark, target).values()
+    assert values(report) == expected
+
+
 def test_a_refused_rebuild_ends_with_its_reason(source, target):
     tables = write_tables(source, loan_orders=[(1, 7)], payment_plans=[(1, 1)])
     with pytest.raises(SystemExit, match="unmatched_facts"):

@@ -1,20 +1,19 @@
 import pytest
 
-from duebook.analytics.star import star_join
-from duebook.cleaning.tables import clean_tables
 from duebook.errors import ConstraintError
 from duebook.ingest.catalog import load_product_catalog
+from duebook.ingest.changes import extract_source_changes
 from duebook.ingest.operational import load_operational_tables
-from duebook.ingest.transfer import database_round_trip, export_warehouse
-from duebook.schemas import OPERATIONAL, WAREHOUSE
+from duebook.ingest.transfer import database_round_trip
+from duebook.schemas import FEED_OF, OPERATIONAL
 from duebook.sources.database import Database, embedded_database
+from duebook.sources.feeds import current_table
 from duebook.sources.store import Store
-from duebook.sources.tables import scan_table
+from duebook.sources.tables import open_tables, scan_table
 from duebook.warehouse.model import fact_orders
-from duebook.warehouse.rebuild import rebuild_warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.settings import Outage, outage
-from tests.tables import deliver, values, write_tables
+from tests.tables import at, deliver, values, write_tables
 
 
 def entries(*products):
@@ -90,16 +89,31 @@ def test_a_database_returns_every_value_once_and_serves_as_a_source(spark, awkwa
         assert_same_rows(scan_table(spark, target, name), scan_table(spark, awkward, name))
 
 
-def test_an_exported_warehouse_replaces_the_earlier_one_and_answers_reports(spark, awkward, target):
-    rebuild_warehouse(spark, clean_tables(spark, awkward), target)
-    with embedded_database(spark) as embedded:
-        database = Database(embedded.url, table_names={name: f"dw.{name}" for name in WAREHOUSE})
-        export_warehouse(spark, target, database)
-        counts = export_warehouse(spark, target, database)
+def test_extracted_changes_are_feeds_that_rebuild_the_source_and_drive_the_loads(spark, awkward, target):
+    tables = open_tables(spark, awkward)
+    noon, midnight = ({name: current_table(tables, name, time) for name in FEED_OF} for time in (at(12), None))
+    assert extract_source_changes(spark, tables, target, at(0)).isEmpty()
+    with outage(published=True), pytest.raises(Outage):
+        extract_source_changes(spark, noon, target, at(12))
+
+    runs = [extract_source_changes(spark, state, target, at(hour)) for state, hour in ((noon, 12), (midnight, 24))]
 
-        assert_matches_sql(star_join(spark, database), awkward, "star_join")
+    assert extract_source_changes(spark, midnight, target, at(25)).isEmpty()
+    extracted = open_tables(spark, target)
+    assert sum(run.count() for run in runs) == sum(extracted[feed].count() for feed in FEED_OF.values())
+    for name, feed in FEED_OF.items():
+        assert_same_rows(current_table(extracted, name), midnight[name])
+        assert_same_rows(spark.read.parquet(f"{target}/{feed}.parquet"), extracted[feed])
 
-    assert [sent == stored > 0 for _, sent, stored in counts.collect()] == [True] * len(WAREHOUSE)
+
+def test_an_extract_names_the_changed_columns(spark, tmp_path, target):
+    earlier = write_tables(tmp_path / "earlier", merchants=[(1, "Shop", None, 2), (2,)])
+    later = write_tables(tmp_path / "later", merchants=[(1, "Shop ", None, None), (2,), (3,)])
+    extract_source_changes(spark, earlier, target, at(0))
+    assert values(extract_source_changes(spark, later, target, at(1))) == [
+        ("merchants", 1, "updated", "merchant_name,commission_rate"),
+        ("merchants", 3, "inserted", None),
+    ]
 
 
 def test_connection_secrets_stay_out_of_logs():

@@ -4,20 +4,35 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cleaning.tables import clean_orders
 from duebook.functions.times import month_start
 from duebook.operators import skew
 from duebook.operators.running import running_totals, running_totals_by
 from duebook.plans.borrowing import order_velocity, over_limit_orders
 from duebook.plans.delinquency import roll_rates
 from duebook.plans.ledger import dated_payments, plan_statement
+from duebook.plans.receipts import payment_delay_quantiles
+from duebook.plans.schedule import schedule_reconciliation
 from duebook.plans.vintages import first_payment_defaults, vintage_curves
+from duebook.quality.outliers import outlier_limits
+from duebook.sources.scratch import materialized
 from duebook.streaming.credit import stream_limit_alerts
-from tests.compare import assert_matches_sql
+from duebook.warehouse.installments import build_installment_facts
+from tests.compare import assert_matches_sql, plan_of
 from tests.settings import settings
-from tests.tables import MINUTE, at, values, write_tables
+from tests.tables import DAY, MINUTE, at, deliver, values, write_tables
 
 ROWS = 90_000
 
+# With these, tables of some thousand rows are joined as huge ones would be.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+}
+
 
 @pytest.fixture
 def one_third_hot(spark):
@@ -59,6 +74,37 @@ def test_the_repayments_of_a_hot_installment_are_condensed_before_the_join(spark
     assert values(payments.agg(F.sum("cents_paid"))) == [(100 * ROWS,)]
 
 
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (clean_orders, "customer_id"),
+        (schedule_reconciliation, "plan_id"),
+        (payment_delay_quantiles, "plan_id"),
+        (over_limit_orders, "plan_id"),
+        (outlier_limits, "plan_id"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_a_join_on_the_walk_in_customer_or_the_catch_all_plan_is_split(spark, source, monkeypatch, query, key):
+    ids, plans = range(12_000), []
+    tables = write_tables(source, customers=[(n,) for n in ids], payment_plans=[(n, n, 3, 0) for n in ids])
+    for part in (ids[start::4] for start in range(4)):
+        deliver(source, "loan_orders", [(n, n % 3 and n, n % 7, n, at(0) - n * MINUTE) for n in part])
+        deliver(source, "installments", [(n, n % 3 and n, at(0) - n * DAY, 50_000 - n) for n in part])
+        deliver(source, "repayments_log", [(n, n, n, at(0) - n * MINUTE) for n in part])
+
+    def run_and_note(rows: DataFrame) -> DataFrame:
+        rows.toArrow()
+        plans.append(plan_of(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr("duebook.plans.borrowing.materialized", run_and_note)
+    monkeypatch.setattr("duebook.quality.outliers.checkpointed", run_and_note)
+    with settings(spark, AS_IF_HUGE):
+        run_and_note(query(spark, tables))
+    assert any(f"Join(skew=true) [{key}#" in plan for plan in plans)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -69,6 +115,7 @@ def test_the_repayments_of_a_hot_installment_are_condensed_before_the_join(spark
         first_payment_defaults,
         roll_rates,
         stream_limit_alerts,
+        build_installment_facts,
     ],
     ids=lambda query: query.__name__,
 )
