@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 from duebook.operators.frames import record
 from duebook.sources.files import Folder
-from duebook.sources.scratch import new_folder
+from duebook.sources.scratch import materialized, new_folder
 
 # Working arrays are some tens of times larger than their input, so this sets a task's memory.
 # A single row is never split: memory also grows with the longest text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 1 << 14
+
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 Compute = Callable[..., Mapping[str, Any]]
@@ -74,15 +76,29 @@ def flat_map(rows: DataFrame, compute: Compute, schema: str, **inputs: Column) -
 
 
 def slices(batches: Iterable[Batch]) -> Iterator[Batch]:
-    """The same rows in the same order, in batches that hold at most `SLICE_BYTES` or a single row."""
+    """The same rows in the same order, in batches that hold a single row or stay within both limits."""
     for batch in batches:
-        if batch.nbytes > SLICE_BYTES and len(batch) > 1:
+        if len(batch) > (1 if batch.nbytes > SLICE_BYTES else SLICE_ROWS):
             step = min(len(batch) * SLICE_BYTES * 7 // (batch.nbytes * 8), len(batch) // 2) or 1
             yield from slices(batch.slice(start, step) for start in range(0, len(batch), step))
         elif len(batch):
             yield batch
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, and have Spark release the shuffle files that this took.
+
+    Those would otherwise stay until a garbage collection, so a job of many steps would need disk for all at once.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(RELEASE_SHUFFLES)
+    settings.set(RELEASE_SHUFFLES, "true")
+    try:
+        return materialized(rows)
+    finally:
+        settings.set(RELEASE_SHUFFLES, before)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the session's tasks, even where executors don't have it installed."""
     context = spark.sparkContext

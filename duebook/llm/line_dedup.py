@@ -4,10 +4,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import annotate, text_of, unused_name
+from duebook.llm.batches import annotate, stored, text_of, unused_name
 from duebook.llm.set_join import earlier_matches
 from duebook.llm.words import WORD_CHARACTER, as_strings
-from duebook.sources.scratch import materialized
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, block_size: int = 2048) -> DataFrame:
@@ -24,12 +23,12 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, block_si
     places = lines.where(F.col("line").rlike(WORD_CHARACTER)).groupBy(F.unhex(F.md5("line")))
     # Only the first of equal lines goes further, and its id gives its place in the corpus.
     firsts = places.agg(F.min(F.struct("document", "number")).alias("first")).select("first.*")
-    firsts = materialized(firsts.orderBy("document", "number").withColumn("id", F.monotonically_increasing_id()))
+    firsts = stored(firsts.orderBy("document", "number").withColumn("id", F.monotonically_increasing_id()))
 
-    matches = earlier_matches(materialized(_texts_of(firsts, documents)), threshold, block_size)
+    matches = earlier_matches(stored(_texts_of(firsts, documents)), threshold, block_size)
     key, kept = unused_name(documents, "document"), unused_name(documents, "kept_lines")
     staying = firsts.join(matches, "id", "left_anti").groupBy(F.col("document").alias(key))
-    staying = materialized(staying.agg(F.collect_list("number").alias(kept)))
+    staying = stored(staying.agg(F.collect_list("number").alias(kept)))
     joined = documents.withColumn(key, _document_key()).join(staying, key, "left")
     text = F.make_valid_utf8(F.col("text").cast("string")).cast("binary")
     schema = "text string, n_lines long, n_removed_lines long"
