@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import as_lists, owners
-from duebook.llm.batches import annotate, slices, text_of
+from duebook.llm.batches import annotate, slices, stored, text_of
 from duebook.llm.log_bilinear import END, LogBilinear, Trainer
 from duebook.llm.words import FrequentWords, Words, count_words, most_frequent
-from duebook.sources.scratch import materialized
 
 RARE, FIRST_WORD = END + 1, END + 2
 
@@ -64,7 +63,7 @@ def train_language_model(
     document every token is unknown.
     """
     texts = documents.select(F.xxhash64("doc_id", text_of()).alias("key"), text_of().alias("text"))
-    counts, n_texts = materialized(count_words(texts, pc.ascii_lower)), texts.count()
+    counts, n_texts = stored(count_words(texts)), texts.count()
     n_words, distinct_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     tokens, distinct_tokens = n_words + n_texts, distinct_words + (n_texts > 0)
 
@@ -109,7 +108,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "n_tokens long, log_mass double, score double, unlisted array<string>"
     partial = annotate(documents.select("doc_id", "text"), scored, schema, text=text_of()).drop("text")
-    partial = materialized(partial.withColumn("row", F.monotonically_increasing_id()))
+    partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
     found = partial.select("row", F.explode("unlisted").alias("word")).join(model.counts, "word")
     rest = found.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
     n_tokens, score = F.col("n_tokens"), F.col("score") + F.col("more")

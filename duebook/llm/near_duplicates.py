@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import as_lists, mix, offsets_of, owners, ranges, window_hashes
-from duebook.llm.batches import annotate, text_of, unused_name
+from duebook.llm.batches import annotate, stored, text_of, unused_name
 from duebook.llm.darts import dart_signatures
-from duebook.llm.words import Words, word_hashes
+from duebook.llm.words import hashed_words
 from duebook.operators.components import connected_components
 from duebook.operators.joins import join_groups, sifted_by
-from duebook.sources.scratch import materialized
 
 # A tile compares two blocks, each of about this many texts or shingles, whichever is reached first.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1 << 10, 1 << 19
@@ -62,10 +61,10 @@ def drop_near_duplicates(
 
 def weighted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes, how often each occurs, and how many of them each text has."""
-    words = Words.of(pc.utf8_lower(texts))
-    room = np.maximum(words.lengths, width)
+    words, lengths = hashed_words(texts)
+    room = np.maximum(lengths, width)
     starts, padded = offsets_of(room)[:-1], np.zeros(room.sum(), np.uint64)
-    padded[ranges(starts, words.lengths)] = word_hashes(words.distinct)[words.ids]
+    padded[ranges(starts, lengths)] = words
     hashes = mix(window_hashes(padded, width))
     sets = [np.unique(hashes[start:end], return_counts=True) for start, end in zip(starts, starts + room - width + 1)]
     shingles, weights = zip(*sets)
@@ -92,17 +91,17 @@ def _classified(
         return {"buckets": as_lists(buckets, np.full(len(text), bands))}
 
     documents = documents.select("doc_id", "text", _digest().alias("digest"))
-    rows = materialized(annotate(documents, bucketed, "buckets array<long>", text=text_of()).drop("text"))
+    rows = stored(annotate(documents, bucketed, "buckets array<long>", text=text_of()).drop("text"))
     texts = rows.groupBy("digest", "buckets").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    texts = materialized(texts.withColumn("node", F.monotonically_increasing_id()))
+    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()))
 
-    candidates = materialized(_with_shingles(_in_shared_buckets(texts), documents, shingle_words))
-    stars = materialized(_stars(candidates, threshold))
+    candidates = stored(_with_shingles(_in_shared_buckets(texts), documents, shingle_words))
+    stars = stored(_stars(candidates, threshold))
     spokes = stars.where(F.col("node") != F.col("star")).select(F.col("node").alias("a"), F.col("star").alias("b"))
     components = connected_components(spokes.union(_links_between_stars(stars, candidates, threshold)))
 
     linked = texts.drop("buckets").join(components, "node", "left")
-    linked = materialized(linked.withColumn("component", F.coalesce("component", "node")))
+    linked = stored(linked.withColumn("component", F.coalesce("component", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
     classes = linked.groupBy("component").agg(first, F.sum("copies").alias("class_size"))
     return rows.drop("buckets"), join_groups(linked, classes, ["component"]).select("digest", "first", "class_size")
@@ -117,7 +116,7 @@ def _in_shared_buckets(texts: DataFrame) -> DataFrame:
     shared = shared.agg(F.min("bucket").alias("bucket"), F.sum(F.col("size") - 1).alias("meetings"))
     seated = seats.join(shared, "bucket").groupBy("node")
     seated = seated.agg(F.collect_list("bucket").alias("buckets"), F.sum("meetings").alias("centrality"))
-    return materialized(seated.join(texts.select("node", "doc_id", "digest"), "node"))
+    return stored(seated.join(texts.select("node", "doc_id", "digest"), "node"))
 
 
 def _with_shingles(candidates: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
@@ -163,7 +162,7 @@ def _links_between_stars(stars: DataFrame, candidates: DataFrame, threshold: flo
     outer, inner, is_inner = F.col("outer"), F.col("inner"), F.col("star") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
     placing = F.struct("bucket", block.alias("block"), F.when(is_inner, outer).otherwise(outer + inner).alias("meets"))
-    placed = seats.join(materialized(buckets.where(outer > 0)), "bucket")
+    placed = seats.join(stored(buckets.where(outer > 0)), "bucket")
     placed = placed.groupBy("node", "star").agg(F.collect_list(placing).alias("placings"))
     seated = placed.join(candidates, "node").select("star", "shingles", F.inline("placings"))
     tiled = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))

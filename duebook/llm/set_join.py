@@ -9,7 +9,8 @@ One earlier match settles a text, so similar pairs are never all listed:
 
 1. Lists are split into blocks of bounded size, which all hold the list's earliest text. Each text is verified
    against its likeliest earlier match in any of its blocks. That settles nearly all of a large group.
-2. A text that is left, and whose guess was wrong or whose list was split, is joined with all of that list.
+2. A text that is left is verified against its other guesses, and joined with the blocks where its guess had
+   rivals and with all blocks of the lists that were split.
 """
 
 from collections.abc import Iterator
@@ -23,13 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import as_lists, offsets_of, owners, ranges
-from duebook.llm.batches import annotate
-from duebook.llm.words import FrequentWords, Words, as_strings, count_words, most_frequent, word_hashes
+from duebook.llm.batches import SLICE_ROWS, annotate, ship_library, slices, stored
+from duebook.llm.words import as_strings, hashed_words
 from duebook.operators.joins import sifted_by
-from duebook.sources.scratch import materialized
 
-# Words beyond the commonest this many count as equally rare. Any order is exact; rarity keeps lists short.
-RANKED_WORDS = 1 << 18
+# Words are counted in this many hashed counters. Any order of words is exact; rarity only keeps lists short.
+COUNTERS = 1 << 20
+
+# A word's code is its level of commonness followed by its hash. With a text's number, that fills 64 bits.
+LEVEL_BITS = 6
+HASH_BITS = 64 - LEVEL_BITS - (SLICE_ROWS - 1).bit_length()
+
+ENTRY_COLUMNS = ("block", "id", "size", "position", "low", "high")
 
 # A task filters about this many list entries at a time.
 ENTRIES_IN_MEMORY = 1 << 17
@@ -44,49 +50,63 @@ def earlier_matches(texts: DataFrame, threshold: float = 0.8, block_size: int =
     `texts` is a stored table, read several times, with a unique `id` and a `text` of at least one word.
     The result has one row per id. Which ids it holds doesn't depend on `block_size`.
     """
-    frequent = most_frequent(materialized(count_words(texts, pc.utf8_lower)), RANKED_WORDS)
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    levels = texts.sparkSession.sparkContext.broadcast(_level_of(_word_counts(texts)))
 
     def prefixed(text: pa.Array) -> dict:
-        return _prefixes(text, shared.value, threshold)
+        return _prefixes(text, levels.value, threshold)
 
     schema = "size int, low long, high long, prefix array<long>"
-    prefixes = materialized(annotate(texts.select("id", "text"), prefixed, schema, text=F.col("text")).drop("text"))
-    lists = _entries(prefixes).groupBy("word")
-    lists = lists.agg(F.ceil(F.count("*") / block_size).alias("blocks"), F.min("id").alias("earliest"))
-    split_lists = materialized(lists.where(F.col("blocks") > 1))
-
-    blocks = _in_blocks(_entries(prefixes).join(split_lists, "word", "left"), F.col("id") == F.col("earliest"))
-    in_order = blocks.repartition("block").sortWithinPartitions("block", "size")
-    guesses = in_order.mapInArrow(partial(_likeliest_matches, threshold), "id long, match long, distance int")
-    guesses = guesses.groupBy("id").agg(F.min(F.struct("distance", "match"))["match"].alias("match"))
-    guessed = materialized(_verified(materialized(guesses), texts, threshold))
-
-    unsettled = prefixes.join(guessed.select("id", "similar"), "id", "left").where("similar is not true")
-    probes = _entries(unsettled).join(split_lists, "word", "left").where("not similar or blocks is not null")
-    probes = materialized(_in_blocks(probes, F.lit(True)))
-    pairs = _filtered_pairs(probes, sifted_by(blocks, probes, "block"), threshold)
-    found = guessed.unionByName(_verified(materialized(pairs), texts, threshold)).where("similar")
-    return found.groupBy("id").agg(F.min("match").alias("match"))
-
-
-def _prefixes(texts: pa.Array, frequent: FrequentWords, threshold: float) -> dict:
+    entries = _entries(stored(annotate(texts.select("id", "text"), prefixed, schema, text=F.col("text")).drop("text")))
+    # Only a word that is common enough can have a list of more than one block.
+    common = entries.where(F.col("word") >= int(_level_of(block_size)) << HASH_BITS)
+    lists = common.groupBy("word").agg(F.ceil(F.count("*") / block_size).alias("blocks"), F.min("id").alias("earliest"))
+    split_lists = stored(lists.where(F.col("blocks") > 1))
+
+    blocks = _in_blocks(entries.join(split_lists, "word", "left"), F.col("id") == F.col("earliest"))
+    schema = ", ".join(f"{name} long" for name in (*ENTRY_COLUMNS, "match", "distance", "rivals"))
+    in_order = blocks.repartition("block").sortWithinPartitions("block")
+    guesses = stored(in_order.mapInArrow(partial(_likeliest_matches, threshold), schema))
+    best = guesses.groupBy("id").agg(F.min(F.struct("distance", "match"))["match"].alias("match"))
+    settled = _verified(best, texts, threshold)
+
+    left, in_split = (rows.join(settled, "id", "left_anti") for rows in (guesses, common.join(split_lists, "word")))
+    probes = stored(left.where("rivals > 0").select(*ENTRY_COLUMNS).union(_in_blocks(in_split, F.lit(True))))
+    pairs = _filtered_pairs(probes, sifted_by(blocks, probes, "block"), threshold).union(left.select("id", "match"))
+    found = _verified(pairs.subtract(best), texts, threshold)
+    return settled.union(found.groupBy("id").agg(F.min("match")))
+
+
+def _word_counts(texts: DataFrame) -> np.ndarray:
+    """The hashed counters of all words, summed within each task and then up a tree of tasks."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.float32)
+        for part in slices(batches):
+            np.add.at(counts, (hashed_words(part["text"])[0] % COUNTERS).view(np.int64), np.float32(1))
+        yield pa.record_batch({"counts": [counts.tobytes()]})
+
+    ship_library(texts.sparkSession)
+    of_tasks = texts.select("text").mapInArrow(counted, "counts binary").rdd
+    arrays = of_tasks.map(lambda row: np.frombuffer(row.counts, np.float32))
+    return np.zeros(COUNTERS) + arrays.treeAggregate(0, np.add, np.add, depth=4)
+
+
+def _level_of(counts: np.ndarray | int) -> np.ndarray:
+    return np.minimum(1.5 * np.log2(counts + 1), (1 << LEVEL_BITS) - 1).astype(np.uint8)
+
+
+def _prefixes(texts: pa.Array, levels: np.ndarray, threshold: float) -> dict:
     """Each text's number of distinct words, a 128-bit parity bitmap of them, and the codes of its rarest."""
-    words = Words.of(pc.utf8_lower(texts))
-    hashes, ranks = word_hashes(words.distinct), frequent.ranks(words.distinct)
-    # A word's code is its rank, or else a hash above all ranks: the higher, the rarer.
-    codes = np.where(ranks >= 0, ranks, (hashes >> 2).view(np.int64) + RANKED_WORDS)
-    by_rarity = np.argsort(-codes)
-    place_of = np.empty_like(by_rarity)
-    place_of[by_rarity] = np.arange(len(codes))
-    members = np.sort(owners(words.lengths) << 32 | place_of[words.ids])
-    members = members[np.diff(members, prepend=-1) != 0]
-    sizes, ordered = np.bincount(members >> 32), by_rarity[members & 0xFFFFFFFF]
-
-    starts, bits, half = offsets_of(sizes)[:-1], np.uint64(1) << (hashes & 63), hashes >> 6 & 1
-    low, high = (np.bitwise_xor.reduceat((bits * (half == side))[ordered], starts).view(np.int64) for side in (0, 1))
+    (hashes, word_counts), code_bits = hashed_words(texts), LEVEL_BITS + HASH_BITS
+    codes = levels[(hashes % COUNTERS).view(np.int64)].astype(np.uint64) << HASH_BITS | hashes >> 64 - HASH_BITS
+    members = np.sort(owners(word_counts).view(np.uint64) << code_bits | codes)
+    members = members[np.append(True, members[1:] != members[:-1])]
+    sizes, codes = np.bincount((members >> code_bits).view(np.int64)), members.view(np.int64) & (1 << code_bits) - 1
+
+    starts, in_high = offsets_of(sizes)[:-1], codes >> 6 & 1
+    low, high = (np.bitwise_xor.reduceat(in_half << (codes & 63), starts) for in_half in (1 - in_high, in_high))
     lengths = np.minimum(sizes - np.ceil(threshold * sizes - LEEWAY).astype(np.int64) + 1, sizes)
-    return {"size": sizes, "low": low, "high": high, "prefix": as_lists(codes[ordered[ranges(starts, lengths)]], lengths)}
+    return {"size": sizes, "low": low, "high": high, "prefix": as_lists(codes[ranges(starts, lengths)], lengths)}
 
 
 def _entries(prefixes: DataFrame) -> DataFrame:
@@ -98,8 +118,8 @@ def _in_blocks(entries: DataFrame, in_all: Column) -> DataFrame:
     """Place entries in one block of their word's list, or in all. Blocks that share a key merely meet needlessly."""
     blocks = F.coalesce("blocks", F.lit(1))
     numbers = F.when(in_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("id", "word"), blocks)))
-    block = F.col("word").bitwiseXOR(F.shiftleft("number", 32)).alias("block")
-    return entries.withColumn("number", F.explode(numbers)).select(block, "id", "size", "position", "low", "high")
+    block = F.col("word").bitwiseXOR(F.col("number")).alias("block")
+    return entries.withColumn("number", F.explode(numbers)).select(block, *ENTRY_COLUMNS[1:])
 
 
 def _least_overlap(sizes: np.ndarray | Column, threshold: float) -> np.ndarray | Column:
@@ -108,10 +128,12 @@ def _least_overlap(sizes: np.ndarray | Column, threshold: float) -> np.ndarray |
 
 
 def _likeliest_matches(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For entries sorted by block and size: the earlier entry that passes all filters with the closest bitmap."""
-    for block, ids, size, position, low, high in _whole_blocks(batches):
-        best, distances = np.full(len(ids), -1), np.full(len(ids), np.iinfo(np.int32).max, np.int32)
-        rest, low, high = size - position, low.view(np.uint64), high.view(np.uint64)
+    """For each entry, the earlier one of its block that passes all filters most easily, and how many others pass."""
+    for columns in _whole_blocks(batches):
+        block_numbers = np.cumsum(np.diff(columns[0], prepend=-1) != 0)
+        block, ids, size, position, low, high = columns = columns[:, np.argsort(block_numbers << 32 | columns[2])]
+        matches, distances, rivals = np.full((3, len(ids)), [[0], [np.iinfo(np.int64).max], [-1]])
+        rest, low, high = size - position, low.astype(np.uint64), high.astype(np.uint64)
         block, size = np.append(block, -1), np.append(size, 0)
         # Every entry walks up its block, until the entries there are too long for its remaining words.
         shorter = np.arange(len(ids))
@@ -126,9 +148,12 @@ def _likeliest_matches(threshold: float, batches: Iterator[pa.RecordBatch]) -> I
             passes = (rest[longer] >= needed) & (distance <= size[shorter] + size[longer] - 2 * needed)
             ends, distance = (shorter[passes], longer[passes]), distance[passes]
             for one, other in (ends, ends[::-1]):
-                better = (ids[other] < ids[one]) & (distance < distances[one])
-                best[one[better]], distances[one[better]] = other[better], distance[better]
-        yield pa.record_batch({"id": ids[best >= 0], "match": ids[best[best >= 0]], "distance": distances[best >= 0]})
+                is_later = ids[other] < ids[one]
+                rivals[one] += is_later
+                better = is_later & (distance < distances[one])
+                matches[one[better]], distances[one[better]] = ids[other[better]], distance[better]
+        found = [column[rivals >= 0] for column in (*columns, matches, distances, rivals)]
+        yield pa.record_batch(found, [*ENTRY_COLUMNS, "match", "distance", "rivals"])
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -158,16 +183,16 @@ def _filtered_pairs(probes: DataFrame, blocks: DataFrame, threshold: float) -> D
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Add whether each pair is `similar`."""
+    """Those pairs of `id` and `match` whose texts are similar."""
 
     def compared(id_text: pa.Array, match_text: pa.Array) -> dict:
         sides = (as_strings(pc.utf8_lower(side).cast(pa.binary())) for side in (id_text, match_text))
         sets = ((set(one.split()), set(other.split())) for one, other in zip(*sides))
         return {"similar": [len(one & other) / len(one | other) >= threshold for one, other in sets]}
 
-    joined = pairs
+    joined = pairs = stored(pairs)
+    nearby = stored(sifted_by(texts, pairs.select(F.explode(F.array("id", "match")).alias("id")), "id"))
     for end in ("id", "match"):
-        side = texts.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text"))
-        joined = joined.join(sifted_by(side, pairs, end), end)
-    compared_pairs = annotate(joined, compared, "similar boolean", id_text=F.col("id_text"), match_text=F.col("match_text"))
-    return compared_pairs.select("id", "match", "similar")
+        joined = joined.join(nearby.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
+    judged = annotate(joined, compared, "similar boolean", id_text=F.col("id_text"), match_text=F.col("match_text"))
+    return stored(judged.where("similar").select("id", "match"))

@@ -74,7 +74,7 @@ class Tagger:
         symbols, starts = laid_out(texts, STRIDE)
         scores = self._blended_scores(symbols)
         transitions = self.parameters[-1]
-        places = _possibly_inside(scores, transitions)
+        places = possibly_inside(scores, transitions)
         text = np.searchsorted(starts, places, side="right") - 1
         in_text = (text >= 0) & (places - starts[text] < np.array([len(one) for one in texts])[text])
         places, text = places[in_text], text[in_text]
@@ -172,7 +172,7 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray)
     return tags
 
 
-def _possibly_inside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def possibly_inside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The places that the best path may put in a span. All others are outside, so Viterbi can skip them.
 
     The best path leaves the outside tag only for stretches that gain by it. A place's best tag bounds its part

@@ -11,11 +11,10 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import offsets_of
+from duebook.llm.arrays import mix, offsets_of, ranges
 from duebook.llm.batches import flat_map, text_of
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -63,9 +62,28 @@ def as_strings(texts: pa.Array) -> np.ndarray:
     return texts.to_numpy(zero_copy_only=False)
 
 
-def word_hashes(words: pa.StringArray) -> np.ndarray:
-    """A 64-bit hash of each word that is the same on every machine."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_strings(words.cast(pa.binary()))), np.uint64, len(words))
+def hashed_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every lower-cased word, text after text, and the number of words in each text.
+
+    The texts' bytes are read in place, eight at a time, which is several times faster than making strings.
+    """
+    spaced = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " ")
+    offsets = offsets_of(pc.binary_length(spaced).to_numpy())
+    content = np.pad(np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), (0, 8), constant_values=ord(" "))
+    is_gap = (content == ord(" ")) | ((content >= ord("\t")) & (content <= ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(is_gap, prepend=True)).reshape(-1, 2).T.copy()
+    eights = np.ndarray(offsets[-1], "<u8", content, strides=1)
+
+    def hashed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        spare_bits = 8 * np.maximum(8 - remaining, 0)
+        return mix((eights[places] << spare_bits.view(np.uint64)) ^ mix(remaining.view(np.uint64)))
+
+    hashes, long = hashed(starts, ends - starts), np.flatnonzero(ends - starts > 8)
+    further = (ends[long] - starts[long] - 1) // 8
+    word = np.repeat(long, further)
+    places = starts[word] + 8 * ranges(1, further)
+    np.add.at(hashes, word, hashed(places, ends[word] - places))
+    return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
 def translated(codes: np.ndarray, translate: Callable[[str], int], dtype: type) -> np.ndarray:
@@ -76,11 +94,11 @@ def translated(codes: np.ndarray, translate: Callable[[str], int], dtype: type)
     return table.astype(dtype)[codes]
 
 
-def count_words(texts: DataFrame, normalize: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """Every `word` of the normalized texts with its `count`. Tasks sum their own words before the shuffle."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """Every `word`, with A-Z in lower case, and its `count`. Tasks sum their own words before the shuffle."""
 
     def counted(text: pa.Array) -> dict:
-        words = Words.of(normalize(text))
+        words = Words.of(pc.ascii_lower(text))
         return {"word": words.distinct, "count": np.bincount(words.ids)}
 
     partial = flat_map(texts, counted, "word string, count long", text=text_of())
