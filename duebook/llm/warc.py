@@ -2,7 +2,7 @@
 
 Each task writes one range of page ids in order. A file is written under a temporary name and then given a
 name that includes its checksum, so a retried task produces the same files again. The archive exists once its
-manifest is committed, and readers open only the files listed there.
+manifest has been renamed into place too, and readers open only the files listed there.
 
 Tasks reach the folder through PyArrow, so it may be on HDFS, S3, GCS or a file system that all executors mount.
 """
@@ -85,7 +85,7 @@ def write_warc(
     """
     spark = pages.sparkSession
     folder = Folder(spark, target)
-    if _is_committed(folder):
+    if folder.has(MANIFEST):
         raise FileExistsError(f"{target} already holds an archive")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(
@@ -108,16 +108,18 @@ def write_warc(
         "place", "page_id", "content", F.col("original").isNull(), "url"
     )
     write = partial(_write_shard, folder.uri, file_bytes, min_revisit_bytes, date)
-    shards.mapInArrow(write, from_arrow_schema(MANIFEST_SCHEMA)).write.mode("append").json(folder / MANIFEST)
+    unfinished = f"_{MANIFEST}-{uuid.uuid4().hex}"
+    shards.mapInArrow(write, from_arrow_schema(MANIFEST_SCHEMA)).write.json(folder / unfinished)
+    folder.move(unfinished, MANIFEST)
     return read_manifest(spark, target)
 
 
 def read_manifest(spark: SparkSession, source: str) -> DataFrame:
     """The files of a committed archive. Raises `FileNotFoundError` if there is none."""
     folder = Folder(spark, source)
-    if not _is_committed(folder):
+    if not folder.has(MANIFEST):
         raise FileNotFoundError(f"{source} holds no committed archive")
-    return spark.read.schema(from_arrow_schema(MANIFEST_SCHEMA)).json(folder / MANIFEST).distinct()
+    return spark.read.schema(from_arrow_schema(MANIFEST_SCHEMA)).json(folder / MANIFEST)
 
 
 def read_warc(spark: SparkSession, source: str) -> DataFrame:
@@ -130,10 +132,6 @@ def read_warc(spark: SparkSession, source: str) -> DataFrame:
     return files.mapInArrow(partial(_read_files, Folder(spark, source).uri), from_arrow_schema(RECORD_SCHEMA))
 
 
-def _is_committed(folder: Folder) -> bool:
-    return folder.has(f"{MANIFEST}/_SUCCESS")
-
-
 def _shard_bounds(index: DataFrame, shard_bytes: int, max_shards: int) -> np.ndarray:
     """The last page id of each shard but the last.
 
@@ -160,7 +158,8 @@ def _write_shard(
 ) -> Iterator[pa.RecordBatch]:
     files, folder = FileSystem.from_uri(uri)
     files.create_dir(folder)
-    members = _compressed_records((row for part in slices(batches) for row in part.to_pylist()), min_revisit_bytes, date)
+    rows = (row for part in slices(batches) for row in part.to_pylist())
+    members = _compressed_records(rows, min_revisit_bytes, date)
     page_id, member = next(members, (None, None))
     for number in count():
         if member is None:
