@@ -65,7 +65,7 @@ def find_contamination(
 def folded(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters by which texts are compared, with the offset of each text among them."""
     texts = [text.casefold() for text in texts]
-    codes = translated(code_points("".join(texts)), lambda letter: ord(letter) if letter.isalnum() else SPACE, np.uint32)
+    codes = translated(code_points("".join(texts)), lambda one: ord(one) if one.isalnum() else SPACE, np.uint32)
     offsets = offsets_of([len(text) for text in texts])
     is_dropped = np.zeros(len(codes) + 1, bool)
     is_dropped[1:-1] = (codes[1:] == SPACE) & (codes[:-1] == SPACE)
@@ -96,7 +96,7 @@ class PassageIndex:
         self._sections = np.array(sections)
 
     def quotations(self, texts: Iterable[str]) -> dict[int, dict]:
-        """By the number of each text that quotes items: for each such item, whether only a line is, and the distance."""
+        """By a text's number and the id of an item that it quotes: whether it is only a line, and the distance."""
         codes, offsets = folded(texts)
         joined, found = spelled(codes), defaultdict(dict)
         for (text, passage), starts in self._likely_starts(joined, codes, offsets).items():

@@ -75,9 +75,10 @@ def train_language_model(
     model = LanguageModel(network, network_words, shared, counts, n_texts, tokens, distinct_tokens, rare_mass)
 
     shards = math.ceil(tokens / shard_tokens)
+    sharded = texts.withColumn("shard", F.pmod("key", shards).cast("int"))
     ends = np.linspace(shards, min(shards, 1), rounds).round().astype(int).tolist()
     for first, end in pairwise(sorted({0, *ends})):
-        in_round = texts.withColumn("shard", F.pmod("key", shards).cast("int")).where(F.col("shard").between(first, end - 1))
+        in_round = sharded.where(F.col("shard").between(first, end - 1))
         network.weights = _averaged(_trained_copies(in_round, end - first, model), end - first, network.weights)
     return model
 
@@ -99,11 +100,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         # An unlisted word's count is added later, so here it is taken as 0.
         log_masses = np.log10(np.append(frequent.value.counts, 0)[ranks] + 1)
         within_rare = np.where(unlisted | (ranks >= network_words), log_masses - log_rare_mass, 0)
+        n_unlisted = np.bincount(owner[unlisted], minlength=len(text))
         return {
             "n_tokens": words.lengths + 1,
             "log_mass": np.bincount(owner, log_masses, len(text)) + math.log10(n_texts + 1),
             "score": np.bincount(owners(words.lengths + 1), by_network) + np.bincount(owner, within_rare, len(text)),
-            "unlisted": as_lists(words.distinct.take(words.ids[unlisted]), np.bincount(owner[unlisted], None, len(text))),
+            "unlisted": as_lists(words.distinct.take(words.ids[unlisted]), n_unlisted),
         }
 
     schema = "n_tokens long, log_mass double, score double, unlisted array<string>"

@@ -7,6 +7,7 @@ That makes exact normalisation two small matrix products rather than one over th
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -40,18 +41,19 @@ class LogBilinear:
 
         self.weights = np.zeros((2 * self.symbols + self.classes + context * dimensions, dimensions), np.float32)
         self.weights[: self.symbols] = np.random.default_rng(0).normal(0, 0.1, (self.symbols, dimensions))
-        self._positions[:] = np.eye(dimensions) / np.arange(context, 0, -1)[:, None, None]
+        self.positions[:] = np.eye(dimensions) / np.arange(context, 0, -1)[:, None, None]
 
     @property
-    def _positions(self) -> np.ndarray:
+    def positions(self) -> np.ndarray:
+        """The matrix of each context position, oldest first, as a view of the weights."""
         return self.weights[2 * self.symbols + self.classes :].reshape(self.context, self.weights.shape[1], -1)
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log-probability of each symbol of some texts, given those before it in its text."""
-        parts = [self._score(*batch) for batch in self._batches(symbols, lengths, SCORING_BATCH)]
+        parts = [self._score(*batch) for batch in self.batches(symbols, lengths, SCORING_BATCH)]
         return np.concatenate(parts, dtype=np.float64)
 
-    def _batches(self, symbols: np.ndarray, lengths: np.ndarray, size: int):
+    def batches(self, symbols: np.ndarray, lengths: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Stretches of the padded texts, each with the places to predict, counted from after its first context."""
         places = ranges(offsets_of(lengths + self.context)[:-1], lengths)
         padded = np.full(len(symbols) + self.context * len(lengths), END)
@@ -60,18 +62,19 @@ class LogBilinear:
             chosen = places[start : start + size]
             yield padded[chosen[0] : chosen[-1] + self.context + 1], chosen - chosen[0]
 
-    def _predict(self, vectors: np.ndarray) -> np.ndarray:
+    def predict(self, vectors: np.ndarray) -> np.ndarray:
+        """From the context vectors of a stretch, the predicted vector for each place after its first context."""
         count = len(vectors) - self.context
-        predicted = vectors[:count] @ self._positions[0]
+        predicted = vectors[:count] @ self.positions[0]
         for shift in range(1, self.context):
-            predicted += vectors[shift : shift + count] @ self._positions[shift]
+            predicted += vectors[shift : shift + count] @ self.positions[shift]
         predicted[:, 0] = 1
         return predicted
 
     def _score(self, stretch: np.ndarray, places: np.ndarray) -> np.ndarray:
         members, classes = np.divmod(stretch[places + self.context], self.classes)
         order = np.argsort(classes.astype(np.uint16), kind="stable")
-        predicted = self._predict(self.weights.take(stretch, axis=0)).take(places[order], axis=0)
+        predicted = self.predict(self.weights.take(stretch, axis=0)).take(places[order], axis=0)
         class_vectors = self.weights[2 * self.symbols :][: self.classes].copy()
         class_vectors[:, 0] += np.log(self.class_shares)
         bounds, result = offsets_of(np.bincount(classes)), np.empty(len(places), np.float32)
@@ -97,13 +100,13 @@ class Trainer:
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         """Update the model's weights in place with one pass over some texts."""
-        for stretch, places in self.model._batches(symbols, lengths, TRAINING_BATCH):
+        for stretch, places in self.model.batches(symbols, lengths, TRAINING_BATCH):
             self._step(stretch, places)
 
     def _step(self, stretch: np.ndarray, places: np.ndarray) -> None:
         model, width = self.model, self.model.weights.shape[1]
         vectors = model.weights.take(stretch, axis=0)
-        predicted = model._predict(vectors)
+        predicted = model.predict(vectors)
 
         # Tokens are laid out in groups of one class each. Spare slots predict the zero vector and so teach nothing.
         targets = stretch[places + model.context]
@@ -126,8 +129,8 @@ class Trainer:
         slopes = np.zeros_like(predicted)
         slopes[places[order]] = (errors @ shared).reshape(-1, width).take(slots, axis=0) + own_errors * own
         slopes[:, 0] = 0
-        vector_slopes, position_slopes = np.zeros_like(vectors), np.empty_like(model._positions)
-        for shift, position in enumerate(model._positions):
+        vector_slopes, position_slopes = np.zeros_like(vectors), np.empty_like(model.positions)
+        for shift, position in enumerate(model.positions):
             vector_slopes[shift : shift + len(slopes)] += slopes @ position.T
             position_slopes[shift] = vectors[shift : shift + len(slopes)].T @ slopes
 

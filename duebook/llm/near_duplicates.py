@@ -13,6 +13,8 @@ A huge group of near copies thus costs one comparison per text. What is left for
 of a bucket times the number of its texts outside the largest star.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -56,7 +58,7 @@ def drop_near_duplicates(
     key = unused_name(documents, "row_key")
     firsts = texts.where(F.col("digest") == F.col("first.digest")).select(_row_key("first.doc_id", "digest").alias(key))
     keyed = documents.withColumn(key, _row_key("doc_id", _digest()))
-    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key).select(*documents.columns)
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def weighted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +137,8 @@ def _with_shingles(candidates: DataFrame, documents: DataFrame, shingle_words: i
 
 def _stars(candidates: DataFrame, threshold: float) -> DataFrame:
     """Each candidate's `star`: the most central text that it meets if they are similar, or else itself."""
-    seats = candidates.select("node", F.explode("buckets").alias("bucket"), F.struct("centrality", "node").alias("rank"))
+    rank = F.struct("centrality", "node").alias("rank")
+    seats = candidates.select("node", F.explode("buckets").alias("bucket"), rank)
     leaders = seats.groupBy("bucket").agg(F.max("rank").alias("leader"))
     centres = join_groups(seats, leaders, ["bucket"]).groupBy("node").agg(F.max("leader")["node"].alias("centre"))
     others = candidates.select(F.col("node").alias("centre"), F.col("shingles").alias("others"))
@@ -170,7 +173,9 @@ def _links_between_stars(stars: DataFrame, candidates: DataFrame, threshold: flo
     return tiled.groupBy("bucket", "low", "high").applyInArrow(_tile_linker(threshold), "a long, b long")
 
 
-def _tile_linker(threshold: float):
+def _tile_linker(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """A function from a tile's texts to at most one edge per star."""
+
     def link(tile: pa.Table) -> pa.Table:
         block, low, high, star = (tile[name].to_numpy() for name in ("block", "low", "high", "star"))
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)

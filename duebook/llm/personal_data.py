@@ -36,12 +36,14 @@ TRAINING_STRIDE = 48
 
 # An at sign in any disguise, then a dot in any disguise, each between names.
 MAIL_SHAPE = re.compile(r"(?>.*?\w.*?(?:@|\Wat\W))(?>.*?\w.*?(?:\.|\Wdot\W)).*\w", re.IGNORECASE)
+MAX_MAIL_CHARS = 320
 
 
 def is_plausible(kind: str, value: str) -> bool:
     """Whether a value has the parts, the length and the checksum that its kind needs."""
     if kind == "email":
-        return bool(PATTERNS["email"].match(value) and "@" in value or MAIL_SHAPE.match(value))
+        is_plain = "@" in value and PATTERNS["email"].fullmatch(value)
+        return bool(is_plain or len(value) <= MAX_MAIL_CHARS and MAIL_SHAPE.match(value))
     numbers = re.findall("[0-9]+", value)
     if kind == "ip":
         return len(numbers) == 4 and all(int(number.lstrip("0")[:4] or 0) <= 255 for number in numbers)

@@ -63,6 +63,9 @@ class PieceModel:
             for piece in range(len(library))
         ]
         self.unknown = library.unk_id()
+        # A unigram model's scores are log-probabilities. A BPE model's are whole numbers that only rank its pieces.
+        self.scores = np.array([library.get_score(piece) for piece in range(len(library))])
+        self.is_bpe = bool((self.scores == np.round(self.scores)).all())
         self.byte_pieces = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self.lengths = np.array([len(spelling) or 1 for spelling in self.spellings])
 

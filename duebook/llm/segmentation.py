@@ -63,15 +63,10 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def log_probabilities(model: PieceModel) -> np.ndarray:
-    """The natural log-probability of each piece.
-
-    A unigram model's scores are just that. A BPE model only ranks its pieces, with whole numbers,
-    so their probabilities are taken from Zipf's law.
-    """
-    scores = np.array([model.library.get_score(piece) for piece in range(len(model.spellings))])
-    if (scores != np.round(scores)).any():
-        return scores
-    shares = 1 / np.arange(1, len(scores) + 1)
+    """The natural log-probability of each piece. A BPE model has none, so its ranks are read by Zipf's law."""
+    if not model.is_bpe:
+        return model.scores
+    shares = 1 / np.arange(1, len(model.scores) + 1)
     return np.log(shares / shares.sum())
 
 

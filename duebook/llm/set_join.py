@@ -117,7 +117,8 @@ def _entries(prefixes: DataFrame) -> DataFrame:
 def _in_blocks(entries: DataFrame, in_all: Column) -> DataFrame:
     """Place entries in one block of their word's list, or in all. Blocks that share a key merely meet needlessly."""
     blocks = F.coalesce("blocks", F.lit(1))
-    numbers = F.when(in_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("id", "word"), blocks)))
+    own = F.pmod(F.xxhash64("id", "word"), blocks)
+    numbers = F.when(in_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
     block = F.col("word").bitwiseXOR(F.col("number")).alias("block")
     return entries.withColumn("number", F.explode(numbers)).select(block, *ENTRY_COLUMNS[1:])
 

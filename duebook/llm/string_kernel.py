@@ -43,7 +43,8 @@ def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters, text_starts = _without(np.flatnonzero(letters == NOTHING), letters, text_starts)
     gaps = np.flatnonzero(letters == BOUNDARY)
     is_single = np.diff(gaps) == 2
-    letters, text_starts = _without(np.setdiff1d(gaps[1:-1][is_single[:-1] & is_single[1:]], text_starts), letters, text_starts)
+    between_singles = np.setdiff1d(gaps[1:-1][is_single[:-1] & is_single[1:]], text_starts)
+    letters, text_starts = _without(between_singles, letters, text_starts)
 
     gaps = np.flatnonzero(letters == BOUNDARY)
     spans = np.diff(gaps) + 1
@@ -53,7 +54,8 @@ def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = sliding_window_view(np.pad(letters, (0, WIDTH)), WIDTH)[starts]
     rows *= np.tri(WIDTH + 1, WIDTH, -1, np.uint8).take(lengths, axis=0, mode="clip")
     encoded = rows_to_arrow(rows).dictionary_encode()
-    return rows_from_arrow(encoded.dictionary), encoded.indices.to_numpy(), np.diff(np.searchsorted(starts, text_starts))
+    per_text = np.diff(np.searchsorted(starts, text_starts))
+    return rows_from_arrow(encoded.dictionary), encoded.indices.to_numpy(), per_text
 
 
 def rows_to_arrow(rows: np.ndarray) -> pa.Array:

@@ -63,6 +63,8 @@ class PrefixCounter:
     """The dynamic program over a batch's lattice, with a bounded memory of which pieces may be neighbours."""
 
     def __init__(self, model: PieceModel):
+        if not model.is_bpe:
+            raise ValueError("Prefix counts need a BPE model")
         self.model = model
 
     def counts(self, texts: pa.StringArray) -> pa.ListArray:

@@ -71,12 +71,14 @@ def train_toxicity(
     all texts the same score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    sample = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
+    sample = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = materialized(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
     n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
     prior = math.log((n_toxic + 1) / (n_examples - n_toxic + 1))
-    constant = ToxicityModel(KernelMachine(np.empty((0, WIDTH), np.uint8), np.empty(0), 0.0), [0] * WORST_WORDS + [prior])
+    without_landmarks = KernelMachine(np.empty((0, WIDTH), np.uint8), np.empty(0), 0.0)
+    constant = ToxicityModel(without_landmarks, [0] * WORST_WORDS + [prior])
     if n_toxic in (0, n_examples):
         return constant
 
