@@ -11,12 +11,13 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.batches import text_of
 from duebook.llm.decontamination import find_contamination
 from duebook.llm.line_dedup import remove_repeated_lines
 from duebook.llm.near_duplicates import drop_near_duplicates
 from duebook.llm.quality import judge_quality, measure_texts
 from duebook.llm.queries import read_table
-from duebook.llm.segmentation import sample_pieces
+from duebook.llm.segmentation import decode_pieces, sample_pieces
 from duebook.llm.words import WORD_CHARACTER
 from duebook.session import build_session
 from duebook.sources.scratch import materialized
@@ -29,7 +30,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that match earlier ones, update `n_chars`, and drop the documents that lose every word."""
-    shortened, is_changed = remove_repeated_lines(_packed(docs, "doc_id", "text")), F.col("n_removed_lines") > 0
+    packed = _packed(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    shortened, is_changed = remove_repeated_lines(packed), F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -49,8 +51,16 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's sampled `piece_ids`, and their number `n_pieces`."""
-    return sample_pieces(docs).withColumn("n_pieces", F.size("piece_ids").cast("long"))
+    """Add each document's sampled `piece_ids`, their number `n_pieces`, and whether decoding them is `lossless`."""
+    results = {
+        "piece_ids": F.col("piece_ids"),
+        "n_pieces": F.size("piece_ids").cast("long"),
+        "lossless": F.col("decoded") == text_of(),
+    }
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return decode_pieces(sample_pieces(_packed(docs, "doc_id", "text"))).withColumn("row", row).select("row.*")
 
 
 STAGES = [
