@@ -72,7 +72,7 @@ def sifted_by(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     broadcast. A batch too large for the filter lets more rows through, and the join is just as exact.
     """
     # Equal values hash alike only if they have the same type.
-    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    digest = F.xxhash64(*[F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys])
     first, second, third = (bit_of(F.shiftright(digest, places)) for places in (32, 40, 48))
     word, bits = F.pmod(digest, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
     bloom_filter = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

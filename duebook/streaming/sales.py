@@ -93,7 +93,7 @@ def stream_order_sessions(
             F.col("total_amount").alias("amount"),
         )
         if name not in draft:
-            draft.replace(name, _united(singles, gap))
+            draft.merge(name, _united(singles, gap), key)
             return
         reach = singles.groupBy("customer_id").agg(
             (F.min("session_start") - F.lit(gap)).alias("earliest"), (F.max("session_end") + F.lit(gap)).alias("latest")

@@ -25,7 +25,7 @@ def keep_one_version(
     """
     best = (first_per_key if keep == "earliest" else last_per_key)(batch, [key], "extracted_at")
     if name not in draft:
-        return draft.replace(name, best).withColumn("sign", F.lit(1))
+        return draft.merge(name, best, [key]).withColumn("sign", F.lit(1))
 
     stored = draft.near(name, batch, key)
     extracted_at, stored_at = F.col("extracted_at"), F.col("stored_at")
