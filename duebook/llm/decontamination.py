@@ -39,16 +39,17 @@ def find_contamination(
     benchmark: DataFrame,
     error_rate: float = 0.1,
     min_item_chars: int = 20,
-    min_line_chars: int = 80,
+    min_line_chars: int = 50,
     block_chars: int = 1 << 20,
 ) -> DataFrame:
     """Add `contaminated`, and `matches`: each quoted item's `item_id` with its least edit `distance`.
 
     Texts are compared in lower case, with each run of characters other than letters and digits as one space.
     An item of n such characters is quoted if a part of the text is within floor(`error_rate` * n) edits of it.
-    A single line of at least `min_line_chars` counts as a quotation too, with `whole` false, since earlier
-    cleaning may have removed an item's other lines. Items shorter than `min_item_chars`, null or empty, would
-    match by chance and are ignored. Repeated items are reported once, and null and empty texts are clean.
+    Earlier cleaning may have removed some of a quotation's lines. So one line of an item, or its first and last
+    together, also counts if it has at least `min_line_chars`; `whole` is then false. Items shorter than
+    `min_item_chars`, null or empty, would match by chance and are ignored. Repeated items are reported once,
+    and null and empty texts are clean.
 
     The documents aren't shuffled. The benchmark is broadcast in blocks of about `block_chars`, one per scan.
     """
@@ -96,7 +97,7 @@ class PassageIndex:
         self._sections = np.array(sections)
 
     def quotations(self, texts: Iterable[str]) -> dict[int, dict]:
-        """By a text's number and the id of an item that it quotes: whether it is only a line, and the distance."""
+        """By a text's number and the id of an item that it quotes: whether it is only a part, and the distance."""
         codes, offsets = folded(texts)
         joined, found = spelled(codes), defaultdict(dict)
         for (text, passage), starts in self._likely_starts(joined, codes, offsets).items():
@@ -151,15 +152,16 @@ def _passages(items: Iterable[tuple], min_item_chars: int, min_line_chars: int)
         whole, *lines = (spelled(codes[start:end]).strip() for start, end in pairwise(offsets))
         if len(whole) >= max(min_item_chars, 1):
             yield item_id, whole, True
-            yield from ((item_id, line, False) for line in lines if max(min_line_chars, 1) <= len(line) < len(whole))
+            parts = [*lines, f"{lines[0]} {lines[-1]}".strip()]
+            yield from ((item_id, part, False) for part in parts if max(min_line_chars, 1) <= len(part) < len(whole))
 
 
 def _scan(documents: DataFrame, index: Broadcast[PassageIndex]) -> DataFrame:
     def scanned(text: pa.Array, earlier: pa.Array) -> dict:
         matches = earlier.to_pylist()
         for number, items in index.value.quotations(as_strings(text)).items():
-            for item_id, (is_line, distance) in items.items():
-                matches[number].append({"item_id": item_id, "distance": distance, "whole": not is_line})
+            for item_id, (is_part, distance) in items.items():
+                matches[number].append({"item_id": item_id, "distance": distance, "whole": not is_part})
         return {"matches": matches}
 
     return annotate(documents, scanned, f"matches {MATCHES}", text=text_of(), earlier=F.col("matches"))

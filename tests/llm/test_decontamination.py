@@ -72,6 +72,12 @@ def test_quotations_are_found_despite_case_punctuation_typos_and_lost_lines(spar
     assert column(found, "matches") == expected + [[]] * (len(texts) - len(expected))
 
 
+def test_an_item_that_has_lost_its_inner_lines_is_still_found(spark):
+    lines = ["A farmer has seventeen sheep and", prose(random.Random(3), 40), "how many of them are left then?"]
+    documents, items = table(spark, [(1, f"{lines[0]}\n{lines[2]}")]), table(spark, [(7, "\n".join(lines))], ITEMS)
+    assert column(find_contamination(documents, items), "matches") == [[(7, 0, False)]]
+
+
 def test_empty_tables_contaminate_nothing(spark):
     assert column(find_contamination(table(spark, [(1, "text")]), table(spark, [], ITEMS)), "contaminated") == [False]
     assert find_contamination(table(spark, []), table(spark, [(1, "short")], ITEMS)).isEmpty()
