@@ -53,12 +53,12 @@ def train_language_model(
     dimensions: int = 32,
     context: int = 3,
     shard_tokens: int = 1 << 22,
-    rounds: int = 3,
+    waves: int = 3,
 ) -> LanguageModel:
     """Count every token of the documents' texts and train the network on each of them once.
 
-    Documents are dealt by hash into shards of about `shard_tokens`. The first round trains on one shard. In
-    each later round, many shards continue from the same weights side by side, and their results are averaged.
+    Documents are dealt by hash into shards of about `shard_tokens`. The first wave trains on one shard. In
+    each later wave, many shards continue from the same weights side by side, and their results are averaged.
     The model doesn't depend on how the input is partitioned. Repeated rows count repeatedly, and without any
     document every token is unknown.
     """
@@ -76,10 +76,10 @@ def train_language_model(
 
     shards = math.ceil(tokens / shard_tokens)
     sharded = texts.withColumn("shard", F.pmod("key", shards).cast("int"))
-    ends = np.linspace(shards, min(shards, 1), rounds).round().astype(int).tolist()
+    ends = np.linspace(shards, min(shards, 1), waves).round().astype(int).tolist()
     for first, end in pairwise(sorted({0, *ends})):
-        in_round = sharded.where(F.col("shard").between(first, end - 1))
-        network.weights = _averaged(_trained_copies(in_round, end - first, model), end - first, network.weights)
+        in_wave = sharded.where(F.col("shard").between(first, end - 1))
+        network.weights = _averaged(_trained_copies(in_wave, end - first, model), end - first, network.weights)
     return model
 
 

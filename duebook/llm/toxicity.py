@@ -4,7 +4,7 @@ A sentence is as toxic as its worst word, and a text is scored by its few worst
 any length. Training follows from that (multiple-instance learning: Andrews, Tsochantaridis and Hofmann, 2002).
 All sentences of a clean text are labelled clean. In a toxic text, the sentences with letter sequences that are
 typical of toxic texts are labelled toxic. The machine is fitted to the worst words of those sentences, and
-each further round adds the clean sentences that it likes least.
+each further pass adds the clean sentences that it likes least.
 """
 
 import math
@@ -35,9 +35,9 @@ from duebook.sources.scratch import materialized
 
 SENTENCE_END = r"[.!?]\s+|\n"
 
-# A text contributes this many of its worst sentences to a round, and a round this many words of each label.
+# A text contributes this many of its worst sentences to a pass, and a pass this many words of each label.
 SENTENCES_PER_TEXT = 8
-WORDS_PER_ROUND = 3000
+WORDS_PER_PASS = 3000
 MISSPELLINGS = 8
 
 # Cues are runs of this many letters, a word's boundaries included.
@@ -62,7 +62,7 @@ def train_toxicity(
     max_rows: int = 20_000,
     landmarks: int = 512,
     cost: float = 10.0,
-    rounds: int = 3,
+    passes: int = 3,
 ) -> ToxicityModel:
     """Fit a model to texts, sentences or whole documents, that `labels` (`doc_id`, `toxic`) marks 1 or 0.
 
@@ -91,12 +91,12 @@ def train_toxicity(
     best_reasons = suspects.margin[suspects.place == 0]
     is_needed = suspects.margin.isin(best_reasons) & (suspects.margin >= cues.significant)
     believed = suspects.word[is_needed | (suspects.margin >= best_reasons.median() / 2)]
-    insults, harmless = believed.value_counts().head(WORDS_PER_ROUND), pd.Series()
-    for rounds_left in reversed(range(rounds)):
-        hardest = sentences.word[~sentences.toxic].value_counts(sort=False).head(WORDS_PER_ROUND)
+    insults, harmless = believed.value_counts().head(WORDS_PER_PASS), pd.Series()
+    for passes_left in reversed(range(passes)):
+        hardest = sentences.word[~sentences.toxic].value_counts(sort=False).head(WORDS_PER_PASS)
         harmless = harmless.combine_first(hardest) if len(harmless) else hardest
         machine = _fitted(insults, harmless, landmarks, cost)
-        if rounds_left:
+        if passes_left:
             sentences = _worst_sentences(examples, machine.margins)
     judged = _with_margins(examples, machine).select("margins", "toxic").orderBy("margins", "toxic").toPandas()
     return ToxicityModel(machine, _logistic_fit(*_with_lone_insults(np.stack(judged.margins), judged.toxic.to_numpy())))

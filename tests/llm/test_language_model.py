@@ -37,7 +37,7 @@ def test_counts_and_base_scores_are_exact_for_broadcast_and_joined_words(spark,
     counts = Counter(token for text in training for token in tokens_of(text))
     total = counts.total() + len(counts) + 1
 
-    model = train_language_model(table(spark, enumerate(training)), network_words=10, rounds=0)
+    model = train_language_model(table(spark, enumerate(training)), network_words=10, waves=0)
     scores = score_documents(with_columns_named(table(spark, enumerate(texts)), "row", "score"), model)
 
     for tokens, row in zip(map(tokens_of, texts), sorted(scores.collect()), strict=True):
@@ -51,8 +51,8 @@ def test_averaged_shards_learn_word_order_however_the_input_is_partitioned(spark
     monkeypatch.setattr(language_model, "FAN_IN", 2)
     draw = random.Random(3)
     documents = table(spark, [(number, counting(draw)) for number in range(2400)])
-    one = train_language_model(documents, shard_tokens=61_000, rounds=2)
-    other = train_language_model(documents.repartition(5), shard_tokens=61_000, rounds=2)
+    one = train_language_model(documents, shard_tokens=61_000, waves=2)
+    other = train_language_model(documents.repartition(5), shard_tokens=61_000, waves=2)
     in_order = counting(draw)
     shuffled = " ".join(draw.sample(in_order.split(), 100))
 
