@@ -1,5 +1,7 @@
 """Working space that survives the loss of executors: the folder named in `spark.checkpoint.dir`."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -9,13 +11,17 @@ from duebook.session import is_single_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder.
+
+    Only a single-machine session may go without naming one. It gets a new folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="duebook-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

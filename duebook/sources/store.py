@@ -77,7 +77,8 @@ class Snapshot(Mapping[str, DataFrame]):
         Of a table that is partitioned by ranges of the first key, only the batch's ranges are read.
         """
         layout = self.layouts[name]
-        if layout.partition_by == KEY_RANGE and layout.schema["fields"][0]["name"] == keys[0]:
+        has_ranges = layout.partition_by == KEY_RANGE and len(layout.folders) > 1
+        if has_ranges and layout.schema["fields"][0]["name"] == keys[0]:
             return sifted_by(self.partitions(name, _ranges_in(batch, keys[0])), batch, *keys)
         return sifted_by(self[name], batch, *keys)
 
