@@ -5,8 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.batches import annotate, stored, text_of, unused_name
-from duebook.llm.set_join import earlier_matches
-from duebook.llm.words import WORD_CHARACTER, as_strings
+from duebook.llm.set_join import unmatched_places
+from duebook.llm.words import as_strings
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, block_size: int = 2048) -> DataFrame:
@@ -20,15 +20,10 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, block_si
     """
     numbered = F.posexplode(F.split(text_of(), "\n")).alias("number", "line")
     lines = documents.select(_document_key().alias("document"), "text").select("document", numbered)
-    places = lines.where(F.col("line").rlike(WORD_CHARACTER)).groupBy(F.unhex(F.md5("line")))
-    # Only the first of equal lines goes further, and its id gives its place in the corpus.
-    firsts = places.agg(F.min(F.struct("document", "number")).alias("first")).select("first.*")
-    firsts = stored(firsts.orderBy("document", "number").withColumn("id", F.monotonically_increasing_id()))
-
-    matches = earlier_matches(stored(_texts_of(firsts, documents)), threshold, block_size)
+    placed = lines.select(F.struct("document.*", "number").alias("place"), F.col("line").alias("text"))
     key, kept = unused_name(documents, "document"), unused_name(documents, "kept_lines")
-    staying = firsts.join(matches, "id", "left_anti").groupBy(F.col("document").alias(key))
-    staying = stored(staying.agg(F.collect_list("number").alias(kept)))
+    staying = unmatched_places(placed, threshold, block_size).groupBy(F.col("place").dropFields("number").alias(key))
+    staying = stored(staying.agg(F.collect_list("place.number").alias(kept)))
     joined = documents.withColumn(key, _document_key()).join(staying, key, "left")
     text = F.make_valid_utf8(F.col("text").cast("string")).cast("binary")
     schema = "text string, n_lines long, n_removed_lines long"
@@ -39,14 +34,6 @@ def _document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _texts_of(firsts: DataFrame, documents: DataFrame) -> DataFrame:
-    """The `id` and `text` of the first lines."""
-    wanted = firsts.groupBy("document").agg(F.collect_list(F.struct("id", "number")).alias("wanted"))
-    texts = documents.select(_document_key().alias("document"), "text").join(wanted, "document")
-    split = texts.dropDuplicates(["document"]).select("wanted", F.split(text_of(), "\n").alias("lines"))
-    return split.select("lines", F.inline("wanted")).select("id", F.get("lines", F.col("number")).alias("text"))
-
-
 def _shortened(text: pa.Array, kept: pa.Array) -> dict:
     texts, counts, removed = [], [], []
     for whole, numbers in zip(as_strings(text), kept.to_pylist()):

@@ -1,11 +1,12 @@
-"""An exact set-similarity join (PPJoin: Xiao, Wang, Lin and Yu, 2008) that finds each text's earlier match.
+"""An exact set-similarity join (PPJoin: Xiao, Wang, Lin and Yu, 2008) that finds the texts without an earlier match.
 
 A text is the set of its lower-cased words, ordered from rare to common over the whole corpus. Similar sets must
 share a word in their short prefixes, so texts only meet in the lists of those words. There, pairs are ruled out
 by their lengths, by how many words follow the shared one, and by a bitmap of their words (Sandes, Teodoro and
 Melo, 2020). No filter loses a similar pair, and the rest are verified on the words themselves.
 
-One earlier match settles a text, so similar pairs are never all listed:
+Of texts with the very same words, only the first takes part. One earlier match settles a text, so similar pairs
+are never all listed:
 
 1. Lists are split into blocks of bounded size, which all hold the list's earliest text. Each text is verified
    against its likeliest earlier match in any of its blocks. That settles nearly all of a large group.
@@ -23,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_lists, offsets_of, owners, ranges
-from duebook.llm.batches import SLICE_ROWS, annotate, ship_library, slices, stored
+from duebook.llm.arrays import as_lists, mix, offsets_of, owners, ranges
+from duebook.llm.batches import SLICE_ROWS, annotate, flat_map, ship_library, slices, stored
 from duebook.llm.words import as_strings, hashed_words
 from duebook.operators.joins import sifted_by
 
@@ -44,19 +45,28 @@ ENTRIES_IN_MEMORY = 1 << 17
 LEEWAY = 1e-6
 
 
-def earlier_matches(texts: DataFrame, threshold: float = 0.8, block_size: int = 2048) -> DataFrame:
-    """The `id` of each text whose Jaccard similarity with one of a lower id, its `match`, is at least the threshold.
+def unmatched_places(texts: DataFrame, threshold: float = 0.8, block_size: int = 2048) -> DataFrame:
+    """The `place` of each text whose Jaccard similarity with every earlier one is below the threshold.
 
-    `texts` is a stored table, read several times, with a unique `id` and a `text` of at least one word.
-    The result has one row per id. Which ids it holds doesn't depend on `block_size`.
+    `texts` has a `text` and its `place`, of any type that sorts; rows with the same place must have the same text.
+    Texts without a word are left out. The texts are read four times, but only those to verify are shuffled.
+    The result doesn't depend on `block_size`.
     """
     levels = texts.sparkSession.sparkContext.broadcast(_level_of(_word_counts(texts)))
 
-    def prefixed(text: pa.Array) -> dict:
-        return _prefixes(text, levels.value, threshold)
+    def prefixed(place: pa.Array, text: pa.Array) -> dict:
+        hashes, word_counts = hashed_words(text)
+        has_word = word_counts > 0
+        return {"place": place.filter(has_word), **_prefixes(hashes, word_counts[has_word], levels.value, threshold)}
+
+    place_type = texts.schema["place"].dataType.simpleString()
+    schema = f"place {place_type}, fingerprint long, size int, low long, high long, prefix array<long>"
+    alike = flat_map(texts, prefixed, schema, place=F.col("place"), text=F.col("text"))
+    alike = alike.groupBy("fingerprint", "size", "low", "high")
+    firsts = alike.agg(F.min("place").alias("place"), F.first("prefix").alias("prefix")).drop("fingerprint")
+    sets = stored(firsts.orderBy("place").withColumn("id", F.monotonically_increasing_id()))
+    places, entries = sets.select("id", "place"), _entries(sets.drop("place"))
 
-    schema = "size int, low long, high long, prefix array<long>"
-    entries = _entries(stored(annotate(texts.select("id", "text"), prefixed, schema, text=F.col("text")).drop("text")))
     # Only a word that is common enough can have a list of more than one block.
     common = entries.where(F.col("word") >= int(_level_of(block_size)) << HASH_BITS)
     lists = common.groupBy("word").agg(F.ceil(F.count("*") / block_size).alias("blocks"), F.min("id").alias("earliest"))
@@ -67,13 +77,13 @@ def earlier_matches(texts: DataFrame, threshold: float = 0.8, block_size: int =
     in_order = blocks.repartition("block").sortWithinPartitions("block")
     guesses = stored(in_order.mapInArrow(partial(_likeliest_matches, threshold), schema))
     best = guesses.groupBy("id").agg(F.min(F.struct("distance", "match"))["match"].alias("match"))
-    settled = _verified(best, texts, threshold)
+    settled = _verified(best, places, texts, threshold)
 
     left, in_split = (rows.join(settled, "id", "left_anti") for rows in (guesses, common.join(split_lists, "word")))
     probes = stored(left.where("rivals > 0").select(*ENTRY_COLUMNS).union(_in_blocks(in_split, F.lit(True))))
     pairs = _filtered_pairs(probes, sifted_by(blocks, probes, "block"), threshold).union(left.select("id", "match"))
-    found = _verified(pairs.subtract(best), texts, threshold)
-    return settled.union(found.groupBy("id").agg(F.min("match")))
+    found = _verified(pairs.subtract(best), places, texts, threshold)
+    return places.join(settled.union(found), "id", "left_anti").drop("id")
 
 
 def _word_counts(texts: DataFrame) -> np.ndarray:
@@ -95,18 +105,19 @@ def _level_of(counts: np.ndarray | int) -> np.ndarray:
     return np.minimum(1.5 * np.log2(counts + 1), (1 << LEVEL_BITS) - 1).astype(np.uint8)
 
 
-def _prefixes(texts: pa.Array, levels: np.ndarray, threshold: float) -> dict:
-    """Each text's number of distinct words, a 128-bit parity bitmap of them, and the codes of its rarest."""
-    (hashes, word_counts), code_bits = hashed_words(texts), LEVEL_BITS + HASH_BITS
+def _prefixes(hashes: np.ndarray, word_counts: np.ndarray, levels: np.ndarray, threshold: float) -> dict:
+    """Of each text's words: a hash of all, their distinct number, a 128-bit parity bitmap and the rarest codes."""
+    code_bits, fingerprints = LEVEL_BITS + HASH_BITS, np.add.reduceat(mix(hashes), offsets_of(word_counts)[:-1])
     codes = levels[(hashes % COUNTERS).view(np.int64)].astype(np.uint64) << HASH_BITS | hashes >> 64 - HASH_BITS
     members = np.sort(owners(word_counts).view(np.uint64) << code_bits | codes)
-    members = members[np.append(True, members[1:] != members[:-1])]
+    members = np.append(members[:1], members[1:][members[1:] != members[:-1]])
     sizes, codes = np.bincount((members >> code_bits).view(np.int64)), members.view(np.int64) & (1 << code_bits) - 1
 
     starts, in_high = offsets_of(sizes)[:-1], codes >> 6 & 1
     low, high = (np.bitwise_xor.reduceat(in_half << (codes & 63), starts) for in_half in (1 - in_high, in_high))
     lengths = np.minimum(sizes - np.ceil(threshold * sizes - LEEWAY).astype(np.int64) + 1, sizes)
-    return {"size": sizes, "low": low, "high": high, "prefix": as_lists(codes[ranges(starts, lengths)], lengths)}
+    prefixes = as_lists(codes[ranges(starts, lengths)], lengths)
+    return {"fingerprint": fingerprints.view(np.int64), "size": sizes, "low": low, "high": high, "prefix": prefixes}
 
 
 def _entries(prefixes: DataFrame) -> DataFrame:
@@ -183,7 +194,7 @@ def _filtered_pairs(probes: DataFrame, blocks: DataFrame, threshold: float) -> D
     return pairs.select(one("id"), other("id").alias("match")).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, places: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those pairs of `id` and `match` whose texts are similar."""
 
     def compared(id_text: pa.Array, match_text: pa.Array) -> dict:
@@ -192,7 +203,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
         return {"similar": [len(one & other) / len(one | other) >= threshold for one, other in sets]}
 
     joined = pairs = stored(pairs)
-    nearby = stored(sifted_by(texts, pairs.select(F.explode(F.array("id", "match")).alias("id")), "id"))
+    ends = pairs.select(F.explode(F.array("id", "match")).alias("id"))
+    wanted = stored(sifted_by(places, ends, "id"))
+    nearby = stored(sifted_by(texts, wanted, "place").join(wanted, "place").dropDuplicates(["place"]))
     for end in ("id", "match"):
         joined = joined.join(nearby.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
     judged = annotate(joined, compared, "similar boolean", id_text=F.col("id_text"), match_text=F.col("match_text"))
