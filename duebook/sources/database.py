@@ -34,7 +34,7 @@ DERBY_DROPPED = "08006"
 class Database:
     """Connection settings.
 
-    `options` are Spark JDBC options, such as `user`, `password` or `cascadeTruncate`.
+    `options` are Spark JDBC options, such as `user` and `password`.
     `table_names` maps declared names to the database's own, such as `loan_orders` to `public.orders`.
     `connections` limits how many connections one table is read or written through.
     """

@@ -3,6 +3,7 @@
 from datetime import datetime
 from hashlib import blake2b
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from duebook.operators.joins import sifted_by
 from duebook.operators.keys import last_per_key, upsert
 from duebook.schemas import FEED_OF, OPERATIONAL
 from duebook.sources.store import Snapshot
-from duebook.sources.tables import ParquetTables, Tables
+from duebook.sources.tables import ParquetTables, Tables, fingerprint
 
 
 def has_feed(tables: Tables, name: str) -> bool:
@@ -40,14 +41,17 @@ def changes_since(
     """Like `latest_changes`, less the rows that haven't changed since the call that gave the bookmark.
 
     Returns the rows, or None if there are none, and the next bookmark. Only later extracts are read,
-    and files that have arrived since, however old their rows. Feed files must not be rewritten.
+    and files that have arrived since, however old their rows. A feed that has changed without gaining
+    a file is read whole.
     """
     if not isinstance(tables, ParquetTables | Snapshot):
         return latest_changes(tables, name, as_of), None
     key, feed = OPERATIONAL[name].key, feed_of(tables, name, as_of)
-    files = {blake2b(file.encode(), digest_size=8).hexdigest(): file for file in feed.inputFiles()}
-    next_bookmark = {"as_of": as_of.isoformat(), "files": sorted(files)}
-    if bookmark:
+    files = {blake2b(file.encode(), digest_size=8).hexdigest(): unquote(file) for file in feed.inputFiles()}
+    state = fingerprint(tables, [FEED_OF[name]]) if isinstance(tables, ParquetTables) else None
+    next_bookmark = {"as_of": as_of.isoformat(), "files": sorted(files), "state": state}
+    was_rewritten = bookmark and bookmark["files"] == sorted(files) and bookmark["state"] != state
+    if bookmark and not was_rewritten:
         fresh = feed.where(F.col("extracted_at") > moment(datetime.fromisoformat(bookmark["as_of"])))
         if arrived := [files[digest] for digest in files.keys() - bookmark["files"]]:
             fresh = fresh.unionByName(feed.sparkSession.read.schema(feed.schema).parquet(*arrived))

@@ -128,3 +128,9 @@ def test_components_span_long_chains_and_large_stars(spark, many_partitions):
     found = {frozenset(row[1]) for row in labels.groupBy("component").agg(F.collect_list("node")).collect()}
     assert found == {frozenset(chain), frozenset(star), *map(frozenset, zip(pairs[::2], pairs[1::2]))}
     assert labels.count() == len(nodes)
+
+
+def test_a_batch_of_new_and_a_few_old_ids_skips_the_ids_between(spark):
+    batch = spark.range(300).selectExpr("id * id * 5000011 - 7 AS id")
+    ids = batch.union(spark.range(1).selectExpr("299L * 299 * 5000011 - 1000 AS id"))
+    assert values(ids.where(in_key_range(batch, "id"))) == values(batch)

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from duebook.warehouse.model import FACT_COLUMNS, FACTS, dim_date
 from duebook.warehouse.rebuild import full_refresh, rebuild_warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.settings import Outage, outage
-from tests.tables import MICROSECOND, at, awkward_rows, deliver, values, write_tables
+from tests.tables import MICROSECOND, as_table, at, awkward_rows, deliver, values, write_tables
 
 
 def test_the_calendar_has_friday_and_saturday_weekends(spark):
@@ -108,6 +109,14 @@ def test_a_later_run_reads_only_new_extracts_and_files_but_loses_no_late_row(spa
     assert cities == [(1, "Vela"), (2, "Orin"), (3, "Tarn")]
 
 
+def test_a_feed_file_that_is_rewritten_is_read_again(spark, source):
+    tables = write_tables(source)
+    _, bookmark = changes_since(open_tables(spark, tables), "customers", at(5), None)
+    (file,) = (source / "customer_feed.parquet").iterdir()
+    pq.write_table(as_table("customer_feed", [(1, None, None, None, None, None, at(1))]), file)
+    assert values(changes_since(open_tables(spark, tables), "customers", at(6), bookmark)[0], "customer_id") == [(1,)]
+
+
 def test_a_source_without_feeds_may_not_repeat_a_customer(spark, source, target):
     tables = write_tables(source, customers=[(1, "Ada"), (1, "Bo")])
     with pytest.raises(ConstraintError, match="customer_id"):
