@@ -6,11 +6,13 @@ reaches the threshold. A class is a connected group of links. Buckets are never
 
 1. Exact copies become one text before anything is compared.
 2. Each text is compared with just the most central text of its buckets, and joins its star if they are similar.
-3. Only buckets that still hold several stars need more. They are cut into tiles of bounded size, which compare
+3. Large stars leave their buckets, and the texts that they turned away repeat step 2. By the triangle inequality,
+   only texts close to a large star's centre can be similar to a member, so just those form a new bucket with it.
+4. Only buckets that still hold several stars need more. They are cut into tiles of bounded size, which compare
    texts of different stars by a matrix product and report just enough links to connect them.
 
-A huge group of near copies thus costs one comparison per text. What is left for the tiles grows with the size
-of a bucket times the number of its texts outside the largest star.
+Huge groups of near copies thus cost a few comparisons per text, even where they share buckets. What is left for
+the tiles grows with the size of a bucket times the number of its texts outside the largest star.
 """
 
 from collections.abc import Callable
@@ -27,11 +29,14 @@ from duebook.llm.batches import annotate, stored, text_of, unused_name
 from duebook.llm.darts import dart_signatures
 from duebook.llm.words import hashed_words
 from duebook.operators.components import connected_components
+from duebook.operators.frames import union_all
 from duebook.operators.joins import join_groups, sifted_by
 
 # A tile compares two blocks, each of about this many texts or shingles, whichever is reached first.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1 << 10, 1 << 19
 
+LARGE_STAR_TEXTS = 128
+
 # A tile multiplies the columns of this many shingles at a time.
 SLAB_SHINGLES = 2048
 
@@ -98,9 +103,10 @@ def _classified(
     texts = stored(texts.withColumn("node", F.monotonically_increasing_id()))
 
     candidates = stored(_with_shingles(_in_shared_buckets(texts), documents, shingle_words))
-    stars = stored(_stars(candidates, threshold))
+    stars = _stars(candidates, threshold)
     spokes = stars.where(F.col("node") != F.col("star")).select(F.col("node").alias("a"), F.col("star").alias("b"))
-    components = connected_components(spokes.union(_links_between_stars(stars, candidates, threshold)))
+    links = _links_between_stars(_seats(stars, candidates, threshold), candidates, threshold)
+    components = connected_components(spokes.union(links))
 
     linked = texts.drop("buckets").join(components, "node", "left")
     linked = stored(linked.withColumn("component", F.coalesce("component", "node")))
@@ -136,25 +142,62 @@ def _with_shingles(candidates: DataFrame, documents: DataFrame, shingle_words: i
 
 
 def _stars(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Each candidate's `star` and its `similarity` with that star's centre, and whether the star `is_large`."""
+    settled = []
+    while True:
+        stars = stored(_joined_to_centres(candidates, threshold))
+        sizes = stars.groupBy(F.col("star").alias("centre")).count()
+        large = stored(sizes.where(F.col("count") > LARGE_STAR_TEXTS))
+        settled.append(stars.join(large, "centre", "left_anti").withColumn("is_large", F.lit(False)))
+        if large.isEmpty():
+            return union_all(settled)
+        drawn, has_joined = stars.join(large, "centre", "left_semi"), F.col("star") == F.col("centre")
+        settled.append(drawn.where(has_joined).withColumn("is_large", F.lit(True)))
+        candidates = stored(candidates.join(drawn.where(~has_joined), "node", "left_semi"))
+
+
+def _joined_to_centres(candidates: DataFrame, threshold: float) -> DataFrame:
     """Each candidate's `star`: the most central text that it meets if they are similar, or else itself."""
     rank = F.struct("centrality", "node").alias("rank")
     seats = candidates.select("node", F.explode("buckets").alias("bucket"), rank)
     leaders = seats.groupBy("bucket").agg(F.max("rank").alias("leader"))
     centres = join_groups(seats, leaders, ["bucket"]).groupBy("node").agg(F.max("leader")["node"].alias("centre"))
-    others = candidates.select(F.col("node").alias("centre"), F.col("shingles").alias("others"))
-    overlap = F.size(F.array_intersect("shingles", "others"))
-    is_similar = overlap / (F.size("shingles") + F.size("others") - overlap) >= threshold
-    return (candidates.join(centres, "node").join(others, "centre")).select(
+    is_similar = F.col("similarity") >= threshold
+    return _compared(centres, candidates).select(
         "node",
         "buckets",
+        "centre",
         F.when(is_similar, F.col("centre")).otherwise(F.col("node")).alias("star"),
+        F.when(is_similar, F.col("similarity")).otherwise(1.0).alias("similarity"),
         F.greatest(F.size("shingles"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load"),
     )
 
 
-def _links_between_stars(stars: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+def _compared(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add to pairs of a `node` and a `centre` the node's columns and the `similarity` of the two."""
+    centres = candidates.select(F.col("node").alias("centre"), F.col("shingles").alias("others"))
+    both = candidates.join(pairs, "node").join(centres, "centre")
+    overlapping = both.withColumn("overlap", F.size(F.array_intersect("shingles", "others")))
+    return overlapping.withColumn("similarity", F.expr("overlap / (size(shingles) + size(others) - overlap)"))
+
+
+def _seats(stars: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """The texts of each `bucket`, after every large star has moved to its own, along with the texts close to it."""
+    columns, is_large = ["node", "star", "load"], F.col("is_large")
+    seats = stars.select(*columns, is_large, F.explode("buckets").alias("bucket"))
+    hosts = seats.where(is_large).select("bucket", F.col("star").alias("centre")).distinct()
+    # Two large stars need to meet only once.
+    is_guest = F.when(is_large, F.col("star") < F.col("centre")).otherwise(F.col("star") != F.col("centre"))
+    guests = join_groups(seats, hosts, ["bucket"]).where(is_guest).select(*columns, "centre").distinct()
+    radii = stars.where(is_large).groupBy(F.col("star").alias("centre")).agg((1 - F.min("similarity")).alias("radius"))
+    compared = stored(_compared(guests, candidates).select(*columns, "centre", "similarity"))
+    close = join_groups(compared, radii, ["centre"]).where(F.col("similarity") + F.col("radius") >= threshold - 1e-9)
+    moved = close.select(*columns, "centre").union(stars.where(is_large).select(*columns, "star"))
+    return seats.where(~is_large).select(*columns, "bucket").union(moved)
+
+
+def _links_between_stars(seats: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Edges `a`, `b` that connect all stars of which two similar texts share a bucket."""
-    seats = stars.select("node", "star", "load", F.explode("buckets").alias("bucket"))
     loads = seats.groupBy("bucket", "star").agg(F.sum("load").alias("load"))
     buckets = loads.groupBy("bucket").agg(
         F.max_by("star", "load").alias("largest"),

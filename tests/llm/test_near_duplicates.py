@@ -32,7 +32,9 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements,
     assert (one == other).mean() == pytest.approx(weights.min(axis=0).sum() / weights.max(axis=0).sum(), abs=0.03)
 
 
-def test_classes_equal_brute_force_when_buckets_are_cut_into_many_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("large_star", [8, 1000], ids=["large stars", "no large star"])
+def test_classes_equal_brute_force_when_buckets_are_cut_into_many_tiles(spark, monkeypatch, large_star):
+    monkeypatch.setattr(near_duplicates, "LARGE_STAR_TEXTS", large_star)
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
     draw = random.Random(1)
     original, chain = prose(draw, 120), [prose(draw, 100)]
@@ -49,6 +51,22 @@ def test_classes_equal_brute_force_when_buckets_are_cut_into_many_tiles(spark, m
     assert values(classes) == [(number, label, expected.count(label)) for number, label in enumerate(expected)]
 
 
+def test_two_huge_groups_that_share_buckets_are_never_compared_in_tiles(spark, monkeypatch):
+    draw, contested, link = random.Random(3), [], near_duplicates._links_between_stars
+    shared = prose(draw, 160)
+    originals = [f"{shared} {prose(draw, 40)}" for _ in range(2)]
+
+    def count_and_link(seats, *arguments):
+        contested.append(seats.select("bucket", "star").distinct().groupBy("bucket").count().where("count > 1").count())
+        return link(seats, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links_between_stars", count_and_link)
+    documents = table(spark, [(number, f"{originals[number % 2]} {number}") for number in range(3000)])
+
+    assert values(near_duplicate_classes(documents)) == [(number, number % 2, 1500) for number in range(3000)]
+    assert contested == [0]
+
+
 def test_one_row_of_each_class_stays_despite_repeated_rows_and_odd_ids(spark):
     draw = random.Random(2)
     long = prose(draw, 200_000)
