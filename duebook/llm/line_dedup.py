@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.batches import annotate, stored, text_of, unused_name
-from duebook.llm.set_join import unmatched_places
+from duebook.llm.set_join import unmatched_lines
 from duebook.llm.words import as_strings
 
 
@@ -18,12 +18,10 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, block_si
     Rows that repeat both `doc_id` and text are one document and get the same result. Rows that share only
     the `doc_id` are different documents, in the order of a hash of their texts.
     """
-    numbered = F.posexplode(F.split(text_of(), "\n")).alias("number", "line")
-    lines = documents.select(_document_key().alias("document"), "text").select("document", numbered)
-    placed = lines.select(F.struct("document.*", "number").alias("place"), F.col("line").alias("text"))
+    texts = documents.select(_document_key().alias("key"), text_of().alias("text"))
     key, kept = unused_name(documents, "document"), unused_name(documents, "kept_lines")
-    staying = unmatched_places(placed, threshold, block_size).groupBy(F.col("place").dropFields("number").alias(key))
-    staying = stored(staying.agg(F.collect_list("place.number").alias(kept)))
+    staying = unmatched_lines(texts, threshold, block_size).groupBy(F.col("key").alias(key))
+    staying = stored(staying.agg(F.collect_list("number").alias(kept)))
     joined = documents.withColumn(key, _document_key()).join(staying, key, "left")
     text = F.make_valid_utf8(F.col("text").cast("string")).cast("binary")
     schema = "text string, n_lines long, n_removed_lines long"
@@ -31,7 +29,10 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, block_si
 
 
 def _document_key() -> Column:
-    return F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    """Bytes that sort as the documents do. Flipping the sign bit puts negative ids first."""
+    unsigned = F.zeroifnull(F.col("doc_id").cast("long")).bitwiseXOR(-(2**63))
+    parts = [(F.col("doc_id").isNull().cast("int"), 2), (unsigned, 16), (F.xxhash64("text"), 16)]
+    return F.unhex(F.concat(*[F.lpad(F.hex(part), digits, "0") for part, digits in parts]))
 
 
 def _shortened(text: pa.Array, kept: pa.Array) -> dict:

@@ -1,24 +1,26 @@
-"""An exact set-similarity join (PPJoin: Xiao, Wang, Lin and Yu, 2008) that finds the texts without an earlier match.
+"""An exact set-similarity join (PPJoin: Xiao, Wang, Lin and Yu, 2008) that finds the lines without an earlier match.
 
-A text is the set of its lower-cased words, ordered from rare to common over the whole corpus. Similar sets must
-share a word in their short prefixes, so texts only meet in the lists of those words. There, pairs are ruled out
+A line is the set of its lower-cased words, ordered from rare to common over the whole corpus. Similar sets must
+share a word in their short prefixes, so lines only meet in the lists of those words. There, pairs are ruled out
 by their lengths, by how many words follow the shared one, and by a bitmap of their words (Sandes, Teodoro and
 Melo, 2020). No filter loses a similar pair, and the rest are verified on the words themselves.
 
-Of texts with the very same words, only the first takes part. One earlier match settles a text, so similar pairs
+Of lines with the very same words, only the first takes part. One earlier match settles a line, so similar pairs
 are never all listed:
 
-1. Lists are split into blocks of bounded size, which all hold the list's earliest text. Each text is verified
-   against its likeliest earlier match in any of its blocks. That settles nearly all of a large group.
-2. A text that is left is verified against its other guesses, and joined with the blocks where its guess had
-   rivals and with all blocks of the lists that were split.
+1. Long lists are split into blocks, which all hold the list's earliest line. Each line is verified against its
+   likeliest earlier match in any of its blocks. That settles nearly all of a large group.
+2. A line that is left is verified against its other guesses, and joined with the lists where its guess had
+   rivals and with those that were split.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -32,58 +34,76 @@ from duebook.operators.joins import sifted_by
 # Words are counted in this many hashed counters. Any order of words is exact; rarity only keeps lists short.
 COUNTERS = 1 << 20
 
-# A word's code is its level of commonness followed by its hash. With a text's number, that fills 64 bits.
+# A word's code is its level of commonness followed by its hash. With a line's number, that fills 64 bits.
 LEVEL_BITS = 6
 HASH_BITS = 64 - LEVEL_BITS - (SLICE_ROWS - 1).bit_length()
 
-ENTRY_COLUMNS = ("block", "id", "size", "position", "low", "high")
+# A line's entry in a block of a word's list.
+ENTRY = np.dtype([("block", "i8"), ("id", "i8"), ("size", "i4"), ("position", "i4"), ("low", "i8"), ("high", "i8")])
+ENTRIES_PER_TASK = 1 << 19
 
-# A task filters about this many list entries at a time.
-ENTRIES_IN_MEMORY = 1 << 17
+# The most lists that are split, longest first. Any other holds at most a 262,144th of all entries.
+MAX_SPLIT_LISTS = 1 << 18
 
 # Filters give this much leeway, so that rounding never drops a pair that lies exactly on the threshold.
 LEEWAY = 1e-6
 
 
-def unmatched_places(texts: DataFrame, threshold: float = 0.8, block_size: int = 2048) -> DataFrame:
-    """The `place` of each text whose Jaccard similarity with every earlier one is below the threshold.
+def unmatched_lines(texts: DataFrame, threshold: float = 0.8, block_size: int = 2048) -> DataFrame:
+    """The `key` and `number` of each line whose Jaccard similarity with every earlier one is below the threshold.
 
-    `texts` has a `text` and its `place`, of any type that sorts; rows with the same place must have the same text.
-    Texts without a word are left out. The texts are read four times, but only those to verify are shuffled.
+    `texts` has a `text` and a binary `key` of fixed length, which orders them; equal keys must have equal texts.
+    Lines without a word are left out. The texts are read four times, but only the lines to verify are shuffled.
     The result doesn't depend on `block_size`.
     """
-    levels = texts.sparkSession.sparkContext.broadcast(_level_of(_word_counts(texts)))
-
-    def prefixed(place: pa.Array, text: pa.Array) -> dict:
-        hashes, word_counts = hashed_words(text)
-        has_word = word_counts > 0
-        return {"place": place.filter(has_word), **_prefixes(hashes, word_counts[has_word], levels.value, threshold)}
-
-    place_type = texts.schema["place"].dataType.simpleString()
-    schema = f"place {place_type}, fingerprint long, size int, low long, high long, prefix array<long>"
-    alike = flat_map(texts, prefixed, schema, place=F.col("place"), text=F.col("text"))
-    alike = alike.groupBy("fingerprint", "size", "low", "high")
+    alike = _line_sets(texts, threshold).groupBy("fingerprint", "size", "low", "high")
     firsts = alike.agg(F.min("place").alias("place"), F.first("prefix").alias("prefix")).drop("fingerprint")
     sets = stored(firsts.orderBy("place").withColumn("id", F.monotonically_increasing_id()))
-    places, entries = sets.select("id", "place"), _entries(sets.drop("place"))
+    places, entries = sets.select("id", "place"), sets.select("*", F.posexplode("prefix").alias("position", "word"))
 
     # Only a word that is common enough can have a list of more than one block.
-    common = entries.where(F.col("word") >= int(_level_of(block_size)) << HASH_BITS)
+    least_common = int(_level_of(block_size)) << HASH_BITS
+    common = entries.where((F.element_at("prefix", -1) >= least_common) & (F.col("word") >= least_common))
     lists = common.groupBy("word").agg(F.ceil(F.count("*") / block_size).alias("blocks"), F.min("id").alias("earliest"))
-    split_lists = stored(lists.where(F.col("blocks") > 1))
+    split_lists = F.broadcast(stored(lists.where("blocks > 1").orderBy(F.desc("blocks")).limit(MAX_SPLIT_LISTS)))
 
-    blocks = _in_blocks(entries.join(split_lists, "word", "left"), F.col("id") == F.col("earliest"))
-    schema = ", ".join(f"{name} long" for name in (*ENTRY_COLUMNS, "match", "distance", "rivals"))
-    in_order = blocks.repartition("block").sortWithinPartitions("block")
-    guesses = stored(in_order.mapInArrow(partial(_likeliest_matches, threshold), schema))
-    best = guesses.groupBy("id").agg(F.min(F.struct("distance", "match"))["match"].alias("match"))
+    guesses = stored(_guesses(sets, split_lists.toPandas().set_index("word"), threshold))
+    best = stored(guesses.groupBy("id").agg(F.min_by("match", "distance").alias("match")))
     settled = _verified(best, places, texts, threshold)
 
     left, in_split = (rows.join(settled, "id", "left_anti") for rows in (guesses, common.join(split_lists, "word")))
-    probes = stored(left.where("rivals > 0").select(*ENTRY_COLUMNS).union(_in_blocks(in_split, F.lit(True))))
-    pairs = _filtered_pairs(probes, sifted_by(blocks, probes, "block"), threshold).union(left.select("id", "match"))
-    found = _verified(pairs.subtract(best), places, texts, threshold)
-    return places.join(settled.union(found), "id", "left_anti").drop("id")
+    probes = stored(left.where("rivals > 0").select(*ENTRY.names).union(_in_blocks(in_split, in_all=True)))
+    blocks = sifted_by(_in_blocks(entries.join(split_lists, "word", "left"), in_all=False), probes, "block")
+    pairs = _filtered_pairs(probes, blocks, threshold).union(left.select("id", "match"))
+    found = _verified(stored(pairs.subtract(best)), places, texts, threshold)
+    return _located(places.join(settled.union(found), "id", "left_anti")).select("key", "number")
+
+
+def _line_sets(texts: DataFrame, threshold: float) -> DataFrame:
+    """What the filters need to know of each line with words, and its `place`: its text's key and its number."""
+    levels = texts.sparkSession.sparkContext.broadcast(_level_of(_word_counts(texts)))
+
+    def lines_of(part: pa.RecordBatch) -> pa.RecordBatch:
+        lines = pc.split_pattern(part["text"], "\n")
+        counts = lines.value_lengths().to_numpy()
+        numbers = pa.array(ranges(0, counts).astype(">i4").view("i4")).view(pa.binary(4)).cast(pa.binary())
+        places = pc.binary_join_element_wise(part["key"].take(owners(counts)), numbers, b"")
+        return pa.record_batch({"place": places, "line": lines.values})
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(map(lines_of, slices(batches))):
+            hashes, word_counts = hashed_words(part["line"])
+            sets = _prefixes(hashes, word_counts[word_counts > 0], levels.value, threshold)
+            yield pa.record_batch({"place": part["place"].filter(word_counts > 0), **sets})
+
+    schema = "place binary, fingerprint long, size long, low long, high long, prefix array<long>"
+    return texts.mapInArrow(described, schema)
+
+
+def _located(lines: DataFrame) -> DataFrame:
+    """Take each `place` apart again."""
+    key, number = "substring(place, 1, length(place) - 4)", "int(conv(hex(substring(place, -4)), 16, 10))"
+    return lines.withColumns({"key": F.expr(key), "number": F.expr(number)})
 
 
 def _word_counts(texts: DataFrame) -> np.ndarray:
@@ -106,7 +126,7 @@ def _level_of(counts: np.ndarray | int) -> np.ndarray:
 
 
 def _prefixes(hashes: np.ndarray, word_counts: np.ndarray, levels: np.ndarray, threshold: float) -> dict:
-    """Of each text's words: a hash of all, their distinct number, a 128-bit parity bitmap and the rarest codes."""
+    """Of each line's words: a hash of all, their distinct number, a 128-bit parity bitmap and the rarest codes."""
     code_bits, fingerprints = LEVEL_BITS + HASH_BITS, np.add.reduceat(mix(hashes), offsets_of(word_counts)[:-1])
     codes = levels[(hashes % COUNTERS).view(np.int64)].astype(np.uint64) << HASH_BITS | hashes >> 64 - HASH_BITS
     members = np.sort(owners(word_counts).view(np.uint64) << code_bits | codes)
@@ -120,18 +140,49 @@ def _prefixes(hashes: np.ndarray, word_counts: np.ndarray, levels: np.ndarray, t
     return {"fingerprint": fingerprints.view(np.int64), "size": sizes, "low": low, "high": high, "prefix": prefixes}
 
 
-def _entries(prefixes: DataFrame) -> DataFrame:
-    """One row per prefix `word`, with its `position`."""
-    return prefixes.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
-
-
-def _in_blocks(entries: DataFrame, in_all: Column) -> DataFrame:
+def _guesses(sets: DataFrame, split_lists: pd.DataFrame, threshold: float) -> DataFrame:
+    """The entries with a likely earlier `match` in their block. They travel packed, many to a row."""
+    shared = sets.sparkSession.sparkContext.broadcast(split_lists)
+    n_entries = sets.agg(F.sum(F.floor((1 - threshold) * F.col("size")) + 1)).first()[0] or 1
+    tasks = math.ceil(n_entries / ENTRIES_PER_TASK)
+
+    def packed(prefix: pa.Array, **columns: pa.Array) -> dict:
+        lengths = prefix.value_lengths().to_numpy()
+        entries = np.empty(lengths.sum(), ENTRY)
+        entries["block"], entries["position"] = prefix.flatten(), ranges(0, lengths)
+        for name, values in columns.items():
+            entries[name] = np.repeat(values.to_numpy(), lengths)
+        entries = _dealt_to_blocks(entries, shared.value)
+        task = (mix(entries["block"]) % tasks).astype(np.min_scalar_type(tasks))
+        receivers, counts = np.unique(task, return_counts=True)
+        contents = entries.take(np.argsort(task, kind="stable")).view(np.uint8)
+        buffers = [None, pa.py_buffer(offsets_of(counts * ENTRY.itemsize)), pa.py_buffer(contents)]
+        return {"task": receivers, "entries": pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)}
+
+    inputs = {name: F.col(name) for name in ("id", "size", "low", "high", "prefix")}
+    parcels = flat_map(sets, packed, "task int, entries binary", **inputs).repartitionById(tasks, "task")
+    schema = "block long, id long, size int, position int, low long, high long, match long, distance long, rivals long"
+    return parcels.mapInArrow(partial(_likeliest_matches, threshold), schema)
+
+
+def _dealt_to_blocks(entries: np.ndarray, split_lists: pd.DataFrame) -> np.ndarray:
+    """Give each entry of a split list one of its blocks, and copy the list's earliest entry into all of them."""
+    rows = split_lists.index.get_indexer(entries["block"])
+    chosen = np.flatnonzero(rows >= 0)
+    blocks, earliest = split_lists[["blocks", "earliest"]].to_numpy(np.int64)[rows[chosen]].T
+    further = np.where(entries["id"][chosen] == earliest, blocks - 1, 0)
+    copies = np.repeat(entries[chosen], further)
+    copies["block"] ^= ranges(1, further)
+    drawn = mix(entries["id"][chosen] ^ entries["block"][chosen]).view(np.int64) % blocks
+    entries["block"][chosen] ^= np.where(further, 0, drawn)
+    return np.concatenate([entries, copies]) if len(copies) else entries
+
+
+def _in_blocks(entries: DataFrame, in_all: bool) -> DataFrame:
     """Place entries in one block of their word's list, or in all. Blocks that share a key merely meet needlessly."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("id", "word"), blocks)
-    numbers = F.when(in_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
-    block = F.col("word").bitwiseXOR(F.col("number")).alias("block")
-    return entries.withColumn("number", F.explode(numbers)).select(block, *ENTRY_COLUMNS[1:])
+    own = F.zeroifnull(F.pmod(F.xxhash64("id"), "blocks"))
+    numbered = entries.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if in_all else own)
+    return numbered.withColumn("block", F.col("word").bitwiseXOR(F.col("number"))).select(*ENTRY.names)
 
 
 def _least_overlap(sizes: np.ndarray | Column, threshold: float) -> np.ndarray | Column:
@@ -141,45 +192,32 @@ def _least_overlap(sizes: np.ndarray | Column, threshold: float) -> np.ndarray |
 
 def _likeliest_matches(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each entry, the earlier one of its block that passes all filters most easily, and how many others pass."""
-    for columns in _whole_blocks(batches):
-        block_numbers = np.cumsum(np.diff(columns[0], prepend=-1) != 0)
-        block, ids, size, position, low, high = columns = columns[:, np.argsort(block_numbers << 32 | columns[2])]
-        matches, distances, rivals = np.full((3, len(ids)), [[0], [np.iinfo(np.int64).max], [-1]])
-        rest, low, high = size - position, low.astype(np.uint64), high.astype(np.uint64)
-        block, size = np.append(block, -1), np.append(size, 0)
-        # Every entry walks up its block, until the entries there are too long for its remaining words.
-        shorter = np.arange(len(ids))
-        for step in count(1):
-            needed = _least_overlap(size[shorter] + size[shorter + step], threshold)
-            going = (block[shorter] == block[shorter + step]) & (rest[shorter] >= needed)
-            shorter, needed = shorter[going], needed[going]
-            if not len(shorter):
-                break
-            longer = shorter + step
-            distance = np.bitwise_count(low[shorter] ^ low[longer]) + np.bitwise_count(high[shorter] ^ high[longer])
-            passes = (rest[longer] >= needed) & (distance <= size[shorter] + size[longer] - 2 * needed)
-            ends, distance = (shorter[passes], longer[passes]), distance[passes]
-            for one, other in (ends, ends[::-1]):
-                is_later = ids[other] < ids[one]
-                rivals[one] += is_later
-                better = is_later & (distance < distances[one])
-                matches[one[better]], distances[one[better]] = ids[other[better]], distance[better]
-        found = [column[rivals >= 0] for column in (*columns, matches, distances, rivals)]
-        yield pa.record_batch(found, [*ENTRY_COLUMNS, "match", "distance", "rivals"])
-
-
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The columns of sorted entries, in portions that never end inside a block."""
-    held = []
-    for batch in batches:
-        held.append(np.stack(batch.columns))
-        if sum(part.shape[1] for part in held) >= ENTRIES_IN_MEMORY:
-            columns = np.hstack(held)
-            last_block = np.searchsorted(columns[0], columns[0, -1])
-            held = [columns[:, last_block:]]
-            yield columns[:, :last_block]
-    if held:
-        yield np.hstack(held)
+    entries = np.frombuffer(b"".join(parcel for batch in batches for parcel in as_strings(batch["entries"])), ENTRY)
+    entries = entries.take(np.argsort(pd.factorize(entries["block"])[0] << 32 | entries["size"]))
+    ids, rest = entries["id"], entries["size"] - entries["position"]
+    low, high = entries["low"].astype(np.uint64), entries["high"].astype(np.uint64)
+    block, size = np.append(entries["block"], -1), np.append(entries["size"], 0)
+    matches, distances, rivals = np.full((3, len(ids)), [[0], [np.iinfo(np.int64).max], [-1]])
+    # Every entry walks up its block, until the entries there are too long for its remaining words.
+    shorter = np.arange(len(ids))
+    for step in count(1):
+        needed = _least_overlap(size[shorter] + size[shorter + step], threshold)
+        going = (block[shorter] == block[shorter + step]) & (rest[shorter] >= needed)
+        shorter, needed = shorter[going], needed[going]
+        if not len(shorter):
+            break
+        longer = shorter + step
+        distance = np.bitwise_count(low[shorter] ^ low[longer]) + np.bitwise_count(high[shorter] ^ high[longer])
+        passes = (rest[longer] >= needed) & (distance <= size[shorter] + size[longer] - 2 * needed)
+        ends, distance = (shorter[passes], longer[passes]), distance[passes]
+        for one, other in (ends, ends[::-1]):
+            is_later = ids[other] < ids[one]
+            rivals[one] += is_later
+            better = is_later & (distance < distances[one])
+            matches[one[better]], distances[one[better]] = ids[other[better]], distance[better]
+    columns = {name: entries[name] for name in ENTRY.names}
+    columns |= {"match": matches, "distance": distances, "rivals": rivals}
+    yield pa.record_batch({name: column[rivals >= 0] for name, column in columns.items()})
 
 
 def _filtered_pairs(probes: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
@@ -195,17 +233,17 @@ def _filtered_pairs(probes: DataFrame, blocks: DataFrame, threshold: float) -> D
 
 
 def _verified(pairs: DataFrame, places: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs of `id` and `match` whose texts are similar."""
+    """Those pairs of `id` and `match` whose lines are similar."""
 
     def compared(id_text: pa.Array, match_text: pa.Array) -> dict:
         sides = (as_strings(pc.utf8_lower(side).cast(pa.binary())) for side in (id_text, match_text))
         sets = ((set(one.split()), set(other.split())) for one, other in zip(*sides))
         return {"similar": [len(one & other) / len(one | other) >= threshold for one, other in sets]}
 
-    joined = pairs = stored(pairs)
-    ends = pairs.select(F.explode(F.array("id", "match")).alias("id"))
-    wanted = stored(sifted_by(places, ends, "id"))
-    nearby = stored(sifted_by(texts, wanted, "place").join(wanted, "place").dropDuplicates(["place"]))
+    wanted = stored(_located(sifted_by(places, pairs.select(F.explode(F.array("id", "match")).alias("id")), "id")))
+    lines = sifted_by(texts, wanted, "key").select("key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    place = ["key", "number"]
+    joined, nearby = pairs, stored(sifted_by(lines, wanted, *place).join(wanted, place).dropDuplicates(place))
     for end in ("id", "match"):
         joined = joined.join(nearby.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
     judged = annotate(joined, compared, "similar boolean", id_text=F.col("id_text"), match_text=F.col("match_text"))

@@ -20,7 +20,8 @@ def plainly_shortened(texts: list[str | None], threshold: float) -> list[str | N
 
 
 @pytest.mark.parametrize(("threshold", "block_size"), [(0.8, 2048), (0.8, 4), (0.5, 16)])
-def test_the_same_lines_go_as_by_comparing_all_pairs(spark, threshold, block_size):
+def test_the_same_lines_go_as_by_comparing_all_pairs(spark, monkeypatch, threshold, block_size):
+    monkeypatch.setattr("duebook.llm.set_join.ENTRIES_PER_TASK", 5000)
     draw = random.Random(1)
     templates = [prose(draw, words, syllables) for words in (4, 5, 9, 20, 60, 500) for syllables in (1, 2, 4)]
 
@@ -29,7 +30,7 @@ def test_the_same_lines_go_as_by_comparing_all_pairs(spark, threshold, block_siz
         return edited(draw, template, draw.randint(0, 1 + len(template) // 40)) + draw.choice(["", "", " extra", "\r"])
 
     texts = ["\n".join(line() for _ in range(draw.randint(1, 8))) for _ in range(150)] + ODD_TEXTS + ODD_TEXTS
-    shortened = remove_repeated_lines(table(spark, reversed(list(enumerate(texts)))), threshold, block_size)
+    shortened = remove_repeated_lines(table(spark, reversed(list(enumerate(texts, start=-50)))), threshold, block_size)
     assert column(shortened, "text") == plainly_shortened(texts, threshold)
 
 
