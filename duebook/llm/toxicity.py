@@ -98,8 +98,9 @@ def train_toxicity(
         machine = _fitted(insults, harmless, landmarks, cost)
         if passes_left:
             sentences = _worst_sentences(examples, machine.margins)
-    judged = _with_margins(examples, machine).select("margins", "toxic").orderBy("margins", "toxic").toPandas()
-    return ToxicityModel(machine, _logistic_fit(*_with_lone_insults(np.stack(judged.margins), judged.toxic.to_numpy())))
+    judged = _with_margins(examples, machine).select("margins", "toxic").collect()
+    margins, is_toxic = map(np.array, zip(*sorted(judged)))
+    return ToxicityModel(machine, _logistic_fit(*_with_lone_insults(margins, is_toxic)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
