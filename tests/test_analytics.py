@@ -130,9 +130,9 @@ def test_active_customers_come_from_the_stored_sketches_and_are_close(spark, awk
     assert_same_rows(audiences.audiences_by_period(Store(spark, target)["monthly_audiences"]), estimates)
 
 
-@pytest.mark.parametrize("broadcast_limit", [audiences.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
-def test_overlaps_are_close_even_for_audiences_larger_than_a_sketch(spark, source, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(audiences, "MAX_BROADCAST_BYTES", broadcast_limit)
+@pytest.mark.parametrize("block", [audiences.BLOCK_MERCHANTS, 3], ids=["large blocks", "small blocks"])
+def test_overlaps_are_close_even_for_audiences_larger_than_a_sketch(spark, source, monkeypatch, block):
+    monkeypatch.setattr(audiences, "BLOCK_MERCHANTS", block)
     known = {1: range(60_000), 2: range(40_000, 90_000), 5: range(3), 9: range(-5, 0)}
     visits = [(customer, shop) for shop, audience in (known | {7: [None], 8: [1]}).items() for customer in audience]
     orders = [(number, *visit) for number, visit in enumerate(visits + visits[:10])]
