@@ -1,38 +1,50 @@
 """Scoring documents with a neural language model that is trained on the whole corpus.
 
 Tokens are words with A-Z in lower case, and then one end token. The network knows the commonest words and
-one symbol for all others. That symbol's probability is shared out by add-one counts, which are exact for
-every word of the corpus and stay in a table. Scores are therefore probabilities over all training tokens
-plus one unknown token, just like those of the add-one unigram model that is reported beside them.
+one symbol for all others. That symbol's probability is shared out by add-one counts, which cover every
+word of the corpus, by its 64-bit hash, and stay in a table. Scores are therefore probabilities over all training
+tokens plus one unknown token, just like those of the add-one unigram model that is reported beside them.
 """
 
 import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_lists, owners
-from duebook.llm.batches import annotate, slices, stored, text_of
+from duebook.llm.arrays import as_lists, offsets_of
+from duebook.llm.batches import annotate, ship_library, slices, stored, text_of
 from duebook.llm.log_bilinear import END, LogBilinear, Trainer
-from duebook.llm.words import FrequentWords, Words, count_words, most_frequent
+from duebook.llm.words import hashed_words
 
 RARE, FIRST_WORD = END + 1, END + 2
 
 # The counts of this many words are broadcast. Those of all other words are joined.
 BROADCAST_WORDS = 1 << 18
 
+# A task sums the words of this many slices before it passes their counts on.
+SLICES_PER_COUNT = 16
+
 # The most copies of the network that one task averages.
 FAN_IN = 8
 
 
+@dataclass(frozen=True)
+class FrequentWords:
+    """The hashes of a bounded number of a corpus's commonest words, with their counts, commonest first."""
+
+    words: pd.Index
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model: the network, and the corpus counts that complete it."""
@@ -63,11 +75,11 @@ def train_language_model(
     document every token is unknown.
     """
     texts = documents.select(F.xxhash64("doc_id", text_of()).alias("key"), text_of().alias("text"))
-    counts, n_texts = stored(count_words(texts)), texts.count()
+    counts, n_texts = stored(_word_counts(texts)), texts.count()
     n_words, distinct_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     tokens, distinct_tokens = n_words + n_texts, distinct_words + (n_texts > 0)
 
-    frequent = most_frequent(counts, max(BROADCAST_WORDS, network_words))
+    frequent = _most_frequent(counts, max(BROADCAST_WORDS, network_words))
     word_masses = frequent.counts[:network_words] + 1
     rare_mass = n_words + distinct_words + 1 - int(word_masses.sum())
     network = LogBilinear(np.concatenate([[n_texts + 1, rare_mass], word_masses]), dimensions, context)
@@ -94,21 +106,20 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     log_rare_mass = math.log10(model.rare_mass)
 
     def scored(text: pa.Array) -> dict:
-        words, ranks, symbols = _tokenized(text, frequent.value, network_words)
-        by_network = network.value.log_probabilities(symbols, words.lengths + 1) / math.log(10)
-        unlisted, owner = ranks < 0, owners(words.lengths)
+        words, ranks, lengths = _tokenized(text, frequent.value)
+        by_network = network.value.log_probabilities(_symbols(ranks, network_words), lengths) / math.log(10)
         # An unlisted word's count is added later, so here it is taken as 0.
-        log_masses = np.log10(np.append(frequent.value.counts, 0)[ranks] + 1)
-        within_rare = np.where(unlisted | (ranks >= network_words), log_masses - log_rare_mass, 0)
-        n_unlisted = np.bincount(owner[unlisted], minlength=len(text))
+        log_masses = np.log10(np.concatenate([[n_texts, 0], frequent.value.counts]) + 1)[ranks]
+        within_rare = (log_masses - log_rare_mass) * (_symbols(ranks, network_words) == RARE)
+        starts, is_unlisted = offsets_of(lengths)[:-1], ranks == RARE
         return {
-            "n_tokens": words.lengths + 1,
-            "log_mass": np.bincount(owner, log_masses, len(text)) + math.log10(n_texts + 1),
-            "score": np.bincount(owners(words.lengths + 1), by_network) + np.bincount(owner, within_rare, len(text)),
-            "unlisted": as_lists(words.distinct.take(words.ids[unlisted]), n_unlisted),
+            "n_tokens": lengths,
+            "log_mass": np.add.reduceat(log_masses, starts),
+            "score": np.add.reduceat(by_network + within_rare, starts),
+            "unlisted": as_lists(words[is_unlisted], np.add.reduceat(is_unlisted, starts)),
         }
 
-    schema = "n_tokens long, log_mass double, score double, unlisted array<string>"
+    schema = "n_tokens long, log_mass double, score double, unlisted array<long>"
     partial = annotate(documents.select("doc_id", "text"), scored, schema, text=text_of()).drop("text")
     partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
     found = partial.select("row", F.explode("unlisted").alias("word")).join(model.counts, "word")
@@ -126,12 +137,40 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _tokenized(texts: pa.Array, frequent: FrequentWords, network_words: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The texts' words, their ranks, and the network's symbols for them with an end after each text."""
-    words = Words.of(pc.ascii_lower(texts))
-    ranks = frequent.ranks(words.distinct)[words.ids]
-    symbols = np.where((ranks >= 0) & (ranks < network_words), ranks + FIRST_WORD, RARE)
-    return words, ranks, np.insert(symbols, np.cumsum(words.lengths), END)
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Every `word` with its `count`."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_slices = (hashed_words(part["text"], pc.ascii_lower)[0].view(np.int64) for part in slices(batches))
+        while words := list(islice(of_slices, SLICES_PER_COUNT)):
+            yield pa.record_batch(list(np.unique(np.concatenate(words), return_counts=True)), ["word", "count"])
+
+    ship_library(texts.sparkSession)
+    partial = texts.select("text").mapInArrow(counted, "word long, count long")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> FrequentWords:
+    """The words above the lowest count that leaves at most `limit` of them.
+
+    That count is read from a histogram, so the vocabulary is neither sorted nor gathered.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit + 1)
+    levels, sizes = (column.to_numpy() for column in histogram.toArrow().columns)
+    floor = int(levels[np.cumsum(sizes) > limit].max(initial=0))
+    listed = counts.where(F.col("count") > floor).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return FrequentWords(pd.Index(listed["word"].to_numpy()), listed["count"].to_numpy())
+
+
+def _tokenized(texts: pa.Array, frequent: FrequentWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's hash and rank, which is `END` for an end and `RARE` for an unlisted word, and the texts' lengths."""
+    hashes, lengths = hashed_words(texts, pc.ascii_lower)
+    words, ends = hashes.view(np.int64), np.cumsum(lengths)
+    return np.insert(words, ends, 0), np.insert(frequent.words.get_indexer(words) + FIRST_WORD, ends, END), lengths + 1
+
+
+def _symbols(ranks: np.ndarray, network_words: int) -> np.ndarray:
+    return np.where(ranks < FIRST_WORD + network_words, ranks, RARE)
 
 
 def _trained_copies(texts: DataFrame, shards: int, model: LanguageModel) -> DataFrame:
@@ -144,9 +183,9 @@ def _trained_copies(texts: DataFrame, shards: int, model: LanguageModel) -> Data
         for part in slices(batches):
             shard = part["shard"][0].as_py()
             trainer = trainer or Trainer(copy.deepcopy(start.value), seed=shard)
-            words, _, symbols = _tokenized(part["text"], frequent.value, network_words)
-            trainer.learn(symbols, words.lengths + 1)
-            tokens += len(symbols)
+            _, ranks, lengths = _tokenized(part["text"], frequent.value)
+            trainer.learn(_symbols(ranks, network_words), lengths)
+            tokens += len(ranks)
         if trainer:
             weights = trainer.model.weights.tobytes()
             yield pa.record_batch({"copy": [shard % shards], "tokens": [tokens], "weights": [weights]})

@@ -7,9 +7,9 @@ That makes exact normalisation two small matrix products rather than one over th
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
 from duebook.llm.arrays import offsets_of, ranges
 
@@ -17,7 +17,7 @@ from duebook.llm.arrays import offsets_of, ranges
 END = 0
 
 TRAINING_BATCH = 4096
-SCORING_BATCH = 1 << 15
+SCORING_BATCH = 1024
 
 # This many tokens are contrasted with the same noise symbols, which turns the work into matrix products.
 TOKENS_PER_NOISE = 32
@@ -27,7 +27,8 @@ class LogBilinear:
     """The model over symbols 0, 1, ..., which occur in proportion to `frequencies`.
 
     All parameters are rows of `weights`: a context vector and a target vector for each symbol, a vector for
-    each class, and the position matrices. Coordinate 0 of a target or class vector is its bias.
+    each class, and the position matrices. Vectors have an even number of `dimensions`, and coordinate 0
+    of a target or class vector is its bias.
     """
 
     def __init__(self, frequencies: np.ndarray, dimensions: int = 32, context: int = 3):
@@ -50,41 +51,29 @@ class LogBilinear:
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log-probability of each symbol of some texts, given those before it in its text."""
-        parts = [self._score(*batch) for batch in self.batches(symbols, lengths, SCORING_BATCH)]
-        return np.concatenate(parts, dtype=np.float64)
-
-    def batches(self, symbols: np.ndarray, lengths: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Stretches of the padded texts, each with the places to predict, counted from after its first context."""
+        padded, places = self.padded(symbols, lengths)
+        members, classes = np.divmod(symbols, self.classes)
+        by_class = np.split(np.argsort(classes.astype(np.uint16), kind="stable"), np.cumsum(np.bincount(classes))[:-1])
+        class_vectors = _in_bits(self.weights[2 * self.symbols :][: self.classes], self.class_shares)
+        positions, result = self.positions.reshape(-1, self.weights.shape[1]), np.empty(len(symbols))
+        for number, tokens in enumerate(by_class):
+            targets = self.weights[self.symbols + number : 2 * self.symbols : self.classes]
+            member_vectors = _in_bits(targets, self.member_shares[number])
+            for start in range(0, len(tokens), SCORING_BATCH):
+                batch = tokens[start : start + SCORING_BATCH]
+                contexts = padded[places[batch, None] + np.arange(self.context)]
+                predicted = self.weights.take(contexts, axis=0).reshape(len(batch), -1) @ positions
+                predicted[:, 0] = 1
+                of_class = _log_softmax(class_vectors, predicted, number)
+                result[batch] = of_class + _log_softmax(member_vectors, predicted, members[batch])
+        return result * math.log(2)
+
+    def padded(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Texts with a full context of ends before each, and where each symbol's context starts in them."""
         places = ranges(offsets_of(lengths + self.context)[:-1], lengths)
         padded = np.full(len(symbols) + self.context * len(lengths), END)
         padded[places + self.context] = symbols
-        for start in range(0, len(places), size):
-            chosen = places[start : start + size]
-            yield padded[chosen[0] : chosen[-1] + self.context + 1], chosen - chosen[0]
-
-    def predict(self, vectors: np.ndarray) -> np.ndarray:
-        """From the context vectors of a stretch, the predicted vector for each place after its first context."""
-        count = len(vectors) - self.context
-        predicted = vectors[:count] @ self.positions[0]
-        for shift in range(1, self.context):
-            predicted += vectors[shift : shift + count] @ self.positions[shift]
-        predicted[:, 0] = 1
-        return predicted
-
-    def _score(self, stretch: np.ndarray, places: np.ndarray) -> np.ndarray:
-        members, classes = np.divmod(stretch[places + self.context], self.classes)
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        predicted = self.predict(self.weights.take(stretch, axis=0)).take(places[order], axis=0)
-        class_vectors = self.weights[2 * self.symbols :][: self.classes].copy()
-        class_vectors[:, 0] += np.log(self.class_shares)
-        bounds, result = offsets_of(np.bincount(classes)), np.empty(len(places), np.float32)
-        for number in np.flatnonzero(np.diff(bounds)):
-            rows = slice(bounds[number], bounds[number + 1])
-            member_vectors = self.weights[self.symbols + number : 2 * self.symbols : self.classes].copy()
-            member_vectors[:, 0] += np.log(self.member_shares[number])
-            of_class = _log_softmax(class_vectors @ predicted[rows].T, number)
-            result[order[rows]] = of_class + _log_softmax(member_vectors @ predicted[rows].T, members[order[rows]])
-        return result
+        return padded, places
 
 
 class Trainer:
@@ -100,13 +89,18 @@ class Trainer:
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         """Update the model's weights in place with one pass over some texts."""
-        for stretch, places in self.model.batches(symbols, lengths, TRAINING_BATCH):
-            self._step(stretch, places)
+        padded, places = self.model.padded(symbols, lengths)
+        for start in range(0, len(places), TRAINING_BATCH):
+            batch = places[start : start + TRAINING_BATCH]
+            self._step(padded[batch[0] : batch[-1] + self.model.context + 1], batch - batch[0])
 
     def _step(self, stretch: np.ndarray, places: np.ndarray) -> None:
         model, width = self.model, self.model.weights.shape[1]
-        vectors = model.weights.take(stretch, axis=0)
-        predicted = model.predict(vectors)
+        vectors, count = model.weights.take(stretch, axis=0), len(stretch) - model.context
+        predicted = vectors[:count] @ model.positions[0]
+        for shift in range(1, model.context):
+            predicted += vectors[shift : shift + count] @ model.positions[shift]
+        predicted[:, 0] = 1
 
         # Tokens are laid out in groups of one class each. Spare slots predict the zero vector and so teach nothing.
         targets = stretch[places + model.context]
@@ -127,12 +121,14 @@ class Trainer:
         own_errors = self._chance_of_real(np.einsum("nd,nd->n", in_order, own))[:, None] - 1
 
         slopes = np.zeros_like(predicted)
-        slopes[places[order]] = (errors @ shared).reshape(-1, width).take(slots, axis=0) + own_errors * own
+        own *= own_errors
+        own += (errors @ shared).reshape(-1, width).take(slots, axis=0)
+        slopes[places[order]] = own
         slopes[:, 0] = 0
         vector_slopes, position_slopes = np.zeros_like(vectors), np.empty_like(model.positions)
         for shift, position in enumerate(model.positions):
-            vector_slopes[shift : shift + len(slopes)] += slopes @ position.T
-            position_slopes[shift] = vectors[shift : shift + len(slopes)].T @ slopes
+            vector_slopes[shift : shift + count] += slopes @ position.T
+            position_slopes[shift] = vectors[shift : shift + count].T @ slopes
 
         self._descend(shared_rows.ravel(), (errors.transpose(0, 2, 1) @ grouped).reshape(-1, width))
         self._descend(own_rows, own_errors * in_order)
@@ -153,17 +149,30 @@ class Trainer:
 
     def _descend(self, rows: np.ndarray, slopes: np.ndarray, damping: float = 1.0) -> None:
         weights = self.model.weights
-        distinct, numbers = np.flatnonzero(np.bincount(rows)), np.empty(len(weights), np.int64)
-        numbers[distinct] = np.arange(len(distinct)) * weights.shape[1]
+        numbers, distinct = pd.factorize(rows)
         summed = np.zeros((len(distinct), weights.shape[1]), np.float32)
-        np.add.at(summed.ravel(), (numbers[rows][:, None] + np.arange(weights.shape[1])).ravel(), slopes.ravel())
+        # Read as complex numbers, two coordinates are added at once.
+        cells = np.arange(summed.size // 2).reshape(len(distinct), -1).take(numbers, axis=0)
+        np.add.at(summed.view(np.complex64).ravel(), cells.ravel(), slopes.view(np.complex64).ravel())
         self._squares[distinct] += np.einsum("nd,nd->n", summed, summed) / weights.shape[1]
         summed *= (damping * self.learning_rate / np.sqrt(self._squares[distinct]))[:, None]
         weights[distinct] = weights.take(distinct, axis=0) - summed
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    """The normalised log-probability of one row in each column. Overwrites the logits."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(logits.shape[1])]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+def _in_bits(vectors: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Vectors whose products with a predicted one are whole logits, to the base 2."""
+    scaled = vectors * math.log2(math.e)
+    scaled[:, 0] += np.log2(shares)
+    return scaled
+
+
+def _log_softmax(vectors: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """For each predicted vector, the normalised log2 probability of the chosen one among the vectors."""
+    logits = vectors @ predicted.T
+    picked = logits[chosen, np.arange(len(predicted))]
+    # Training keeps the sums near 1, so the slow way that can't overflow is hardly ever needed.
+    with np.errstate(over="ignore", divide="ignore"):
+        log_sums = np.log2(np.ones(len(vectors), np.float32) @ np.exp2(logits, out=logits))
+    if not (np.abs(log_sums) < 64).all():
+        log_sums = np.logaddexp2.reduce(vectors @ predicted.T, axis=0)
+    return picked - log_sums

@@ -1,27 +1,19 @@
-"""Splitting texts into words, and counting the words of a corpus.
+"""Splitting texts into words.
 
 A word is a run of characters other than the space, tab, line feed, vertical tab, form feed and carriage return.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.llm.arrays import mix, offsets_of, ranges
-from duebook.llm.batches import flat_map, text_of
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
-# Longer words are never listed as frequent, which bounds the size of such a list.
-MAX_LISTED_BYTES = 64
-
 
 @dataclass(frozen=True)
 class Words:
@@ -41,33 +33,17 @@ class Words:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), lengths)
 
 
-@dataclass
-class FrequentWords:
-    """A bounded list of a corpus's commonest words with their counts, commonest first."""
-
-    words: pa.StringArray
-    counts: np.ndarray
-
-    def ranks(self, words: pa.StringArray) -> np.ndarray:
-        """Each word's place in the list, or -1."""
-        return np.fromiter(map(self._rank_of.get, as_strings(words), repeat(-1)), np.int64, len(words))
-
-    @cached_property
-    def _rank_of(self) -> dict[str, int]:
-        return {word: rank for rank, word in enumerate(as_strings(self.words))}
-
-
 def as_strings(texts: pa.Array) -> np.ndarray:
     """Arrow texts as Python objects."""
     return texts.to_numpy(zero_copy_only=False)
 
 
-def hashed_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.StringArray, lower: Callable = pc.utf8_lower) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every lower-cased word, text after text, and the number of words in each text.
 
     The texts' bytes are read in place, eight at a time, which is several times faster than making strings.
     """
-    spaced = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " ")
+    spaced = pc.binary_join_element_wise(lower(texts).cast(pa.string()), "", " ")
     offsets = offsets_of(pc.binary_length(spaced).to_numpy())
     content = np.pad(np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), (0, 8), constant_values=ord(" "))
     is_gap = (content == ord(" ")) | ((content >= ord("\t")) & (content <= ord("\r")))
@@ -92,27 +68,3 @@ def translated(codes: np.ndarray, translate: Callable[[str], int], dtype: type)
     present = np.flatnonzero(table)
     table[present] = [translate(chr(code)) for code in present]
     return table.astype(dtype)[codes]
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """Every `word`, with A-Z in lower case, and its `count`. Tasks sum their own words before the shuffle."""
-
-    def counted(text: pa.Array) -> dict:
-        words = Words.of(pc.ascii_lower(text))
-        return {"word": words.distinct, "count": np.bincount(words.ids)}
-
-    partial = flat_map(texts, counted, "word string, count long", text=text_of())
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def most_frequent(counts: DataFrame, limit: int) -> FrequentWords:
-    """The words above the lowest count that leaves at most `limit` of them.
-
-    That count is read from a histogram, so the vocabulary is neither sorted nor gathered.
-    """
-    short = counts.where(F.octet_length("word") <= MAX_LISTED_BYTES)
-    histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit + 1)
-    levels, sizes = (column.to_numpy() for column in histogram.toArrow().columns)
-    floor = int(levels[np.cumsum(sizes) > limit].max(initial=0))
-    listed = short.where(F.col("count") > floor).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return FrequentWords(listed["word"].combine_chunks(), listed["count"].to_numpy())
