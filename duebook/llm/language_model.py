@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import as_lists, offsets_of
 from duebook.llm.batches import annotate, ship_library, slices, stored, text_of
 from duebook.llm.log_bilinear import END, LogBilinear, Trainer
-from duebook.llm.words import hashed_words
+from duebook.llm.words import as_strings, hashed_words
 
 RARE, FIRST_WORD = END + 1, END + 2
 
@@ -87,11 +87,11 @@ def train_language_model(
     model = LanguageModel(network, network_words, shared, counts, n_texts, tokens, distinct_tokens, rare_mass)
 
     shards = math.ceil(tokens / shard_tokens)
-    sharded = texts.withColumn("shard", F.pmod("key", shards).cast("int"))
+    sharded = stored(_as_symbols(texts, shared, network_words)).withColumn("shard", F.pmod("key", shards).cast("int"))
     ends = np.linspace(shards, min(shards, 1), waves).round().astype(int).tolist()
     for first, end in pairwise(sorted({0, *ends})):
         in_wave = sharded.where(F.col("shard").between(first, end - 1))
-        network.weights = _averaged(_trained_copies(in_wave, end - first, model), end - first, network.weights)
+        network.weights = _averaged(_trained_copies(in_wave, end - first, network), end - first, network.weights)
     return model
 
 
@@ -173,19 +173,30 @@ def _symbols(ranks: np.ndarray, network_words: int) -> np.ndarray:
     return np.where(ranks < FIRST_WORD + network_words, ranks, RARE)
 
 
-def _trained_copies(texts: DataFrame, shards: int, model: LanguageModel) -> DataFrame:
+def _as_symbols(texts: DataFrame, frequent: Broadcast[FrequentWords], network_words: int) -> DataFrame:
+    """Replace each text by its `symbols`, as 32-bit numbers."""
+
+    def encoded(text: pa.Array) -> dict:
+        _, ranks, lengths = _tokenized(text, frequent.value)
+        symbols = np.split(_symbols(ranks, network_words).astype(np.int32), np.cumsum(lengths)[:-1])
+        return {"symbols": [of_text.tobytes() for of_text in symbols]}
+
+    return annotate(texts, encoded, "symbols binary", text=F.col("text")).drop("text")
+
+
+def _trained_copies(texts: DataFrame, shards: int, network: LogBilinear) -> DataFrame:
     """For each of some consecutive shards, the weights after a pass over its texts."""
-    start = texts.sparkSession.sparkContext.broadcast(model.network)
-    frequent, network_words = model.frequent, model.network_words
+    start = texts.sparkSession.sparkContext.broadcast(network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, tokens = None, 0
         for part in slices(batches):
             shard = part["shard"][0].as_py()
             trainer = trainer or Trainer(copy.deepcopy(start.value), seed=shard)
-            _, ranks, lengths = _tokenized(part["text"], frequent.value)
-            trainer.learn(_symbols(ranks, network_words), lengths)
-            tokens += len(ranks)
+            symbols = [np.frombuffer(of_text, np.int32) for of_text in as_strings(part["symbols"])]
+            lengths = np.array([len(of_text) for of_text in symbols])
+            trainer.learn(np.concatenate(symbols), lengths)
+            tokens += lengths.sum()
         if trainer:
             weights = trainer.model.weights.tobytes()
             yield pa.record_batch({"copy": [shard % shards], "tokens": [tokens], "weights": [weights]})

@@ -9,7 +9,6 @@ That makes exact normalisation two small matrix products rather than one over th
 import math
 
 import numpy as np
-import pandas as pd
 
 from duebook.llm.arrays import offsets_of, ranges
 
@@ -84,6 +83,7 @@ class Trainer:
         self._random = np.random.default_rng(seed)
         # Starting above 0 keeps the first sight of a rare symbol from moving it a whole step.
         self._squares = np.ones(len(model.weights), np.float32)
+        self._taker = np.empty(len(model.weights), np.int64)
         self._class_ladder = np.cumsum(model.class_shares)[:-1]
         self._member_ladder = np.cumsum(model.member_shares)[:-1]
 
@@ -109,7 +109,8 @@ class Trainer:
         groups = -(-sizes // TOKENS_PER_NOISE)
         slots, classes = ranges(offsets_of(groups)[:-1] * TOKENS_PER_NOISE, sizes), np.repeat(range(len(sizes)), groups)
         grouped = np.zeros((len(classes), TOKENS_PER_NOISE, width), np.float32)
-        grouped.reshape(-1, width)[slots] = in_order = predicted.take(places[order], axis=0)
+        in_order = predicted.take(places[order], axis=0)
+        _put_rows(grouped, slots, in_order)
 
         # A group shares its class, as the first of these rows, and its noise.
         shared_rows = np.hstack([2 * model.symbols + classes[:, None], self._noise_rows(classes)])
@@ -123,7 +124,7 @@ class Trainer:
         slopes = np.zeros_like(predicted)
         own *= own_errors
         own += (errors @ shared).reshape(-1, width).take(slots, axis=0)
-        slopes[places[order]] = own
+        _put_rows(slopes, places[order], own)
         slopes[:, 0] = 0
         vector_slopes, position_slopes = np.zeros_like(vectors), np.empty_like(model.positions)
         for shift, position in enumerate(model.positions):
@@ -149,14 +150,23 @@ class Trainer:
 
     def _descend(self, rows: np.ndarray, slopes: np.ndarray, damping: float = 1.0) -> None:
         weights = self.model.weights
-        numbers, distinct = pd.factorize(rows)
-        summed = np.zeros((len(distinct), weights.shape[1]), np.float32)
-        # Read as complex numbers, two coordinates are added at once.
-        cells = np.arange(summed.size // 2).reshape(len(distinct), -1).take(numbers, axis=0)
-        np.add.at(summed.view(np.complex64).ravel(), cells.ravel(), slopes.view(np.complex64).ravel())
+        # One slope of each row takes up the others. Read as complex numbers, two coordinates are added at once.
+        numbers, pairs = np.arange(len(rows)), slopes.view(np.complex64)
+        self._taker[rows] = numbers
+        takers = self._taker[rows]
+        taking, taken = np.flatnonzero(takers == numbers), np.flatnonzero(takers != numbers)
+        cells = np.arange(pairs.size).reshape(pairs.shape).take(takers[taken], axis=0)
+        np.add.at(pairs.ravel(), cells.ravel(), pairs.take(taken, axis=0).ravel())
+        distinct, summed = rows[taking], slopes.take(taking, axis=0)
         self._squares[distinct] += np.einsum("nd,nd->n", summed, summed) / weights.shape[1]
         summed *= (damping * self.learning_rate / np.sqrt(self._squares[distinct]))[:, None]
-        weights[distinct] = weights.take(distinct, axis=0) - summed
+        _put_rows(weights, distinct, np.subtract(weights.take(distinct, axis=0), summed, out=summed))
+
+
+def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Assign rows as single items, which is faster than by their coordinates."""
+    row = np.dtype((np.void, rows.strides[0]))
+    matrix.view(row).put(places, rows.view(row))
 
 
 def _in_bits(vectors: np.ndarray, shares: np.ndarray) -> np.ndarray:
