@@ -1,6 +1,8 @@
 """Running array code over a table's rows in Spark tasks, a bounded slice at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -55,6 +57,7 @@ def annotate(rows: DataFrame, compute: Compute, schema: str, **inputs: Column) -
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(batches):
             yield _batch_of(compute(**dict(zip(names, part.flatten()))), arrow_schema).to_struct_array()
+        _release_memory()
 
     names, result = list(inputs), unused_name(rows, "computed")
     # Spark would otherwise copy the call into any later filter on its result, and so run it twice.
@@ -71,6 +74,7 @@ def flat_map(rows: DataFrame, compute: Compute, schema: str, **inputs: Column) -
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             yield _batch_of(compute(**dict(zip(part.schema.names, part.columns))), arrow_schema)
+        _release_memory()
 
     return rows.select(*[value.alias(name) for name, value in inputs.items()]).mapInArrow(computed, schema)
 
@@ -115,5 +119,12 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def _release_memory() -> None:
+    """Hand a finished task's free memory back to the system, since its Python worker lives on, often idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _batch_of(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)
