@@ -53,13 +53,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding it gives the text back."""
-    decoded = segmentation.decode_pieces(segmentation.sample_pieces(read_table(spark, folder, "documents")))
-    return decoded.select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.col("decoded") == text_of()).alias("lossless"),
-    )
+    sampled = segmentation.sample_pieces(read_table(spark, folder, "documents"), verify=True)
+    return sampled.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "lossless")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,25 +21,33 @@ from duebook.llm.words import as_strings
 
 
 def sample_pieces(
-    documents: DataFrame, model_path: str | None = None, alpha: float = 0.5, seed: int = 0, key: str = "doc_id"
+    documents: DataFrame,
+    model_path: str | None = None,
+    alpha: float = 0.5,
+    seed: int = 0,
+    key: str = "doc_id",
+    verify: bool = False,
 ) -> DataFrame:
     """Add `piece_ids`, a sampled segmentation of each whole text. Use another `seed` for each epoch.
 
     `alpha` 0 makes all segmentations equally likely; a large one nearly always gives the likeliest.
     A null or empty text has no pieces. Rows with the same key, null included, and the same text get the
     same pieces. Characters without a piece, and the space mark U+2581 itself, are spelled as bytes.
+    With `verify`, the pieces are decoded on the spot, and `lossless` says whether that gave the text back.
     """
     model = PieceModel(model_path)
-    shared = documents.sparkSession.sparkContext.broadcast((model, alpha * log_probabilities(model)))
+    shared = documents.sparkSession.sparkContext.broadcast((model, alpha * log_probabilities(model), _bytes_of(model)))
 
     def sampled(text: pa.Array, row_seed: pa.Array) -> dict:
-        model, weights = shared.value
+        model, weights, spellings = shared.value
         lattice = model.lattice(text)
         ending_at = _sample_backward(lattice, _edge_chances(lattice, weights), model.lengths, row_seed.to_numpy())
-        return {"piece_ids": _piece_lists(model, lattice, ending_at)}
+        piece_ids = _piece_lists(model, lattice, ending_at)
+        return {"piece_ids": piece_ids, "lossless": pc.equal(_decoded(piece_ids, spellings), text) if verify else None}
 
     row_seed = F.xxhash64(F.lit(seed).cast("long"), F.col(key).cast("string"))
-    return annotate(documents, sampled, "piece_ids array<int>", text=text_of(), row_seed=row_seed)
+    schema = "piece_ids array<int>, lossless boolean" if verify else "piece_ids array<int>"
+    return annotate(documents, sampled, schema, text=text_of(), row_seed=row_seed)
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -48,16 +56,10 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     Null lists, null ids and control pieces spell nothing, and bytes that aren't UTF-8 become U+FFFD.
     An id outside the vocabulary fails the job, since it means that the model is the wrong one.
     """
-    model = PieceModel(model_path)
-    spellings = [spelling.encode() for spelling in model.spellings]
-    for byte, piece in enumerate(model.byte_pieces):
-        spellings[piece] = bytes([byte])
-    table = pa.array(spellings, pa.binary())
+    spellings = _bytes_of(PieceModel(model_path))
 
     def decoded(piece_ids: pa.Array) -> dict:
-        lengths = pc.list_value_length(piece_ids).fill_null(0).to_numpy()
-        joined = pc.binary_join(as_lists(table.take(piece_ids.flatten()).fill_null(b""), lengths), b"")
-        return {"decoded": [text.removeprefix(b" ").decode(errors="replace") for text in as_strings(joined)]}
+        return {"decoded": _decoded(piece_ids, spellings)}
 
     return annotate(rows, decoded, "decoded string", piece_ids=F.col("piece_ids"))
 
@@ -70,6 +72,20 @@ def log_probabilities(model: PieceModel) -> np.ndarray:
     return np.log(shares / shares.sum())
 
 
+def _bytes_of(model: PieceModel) -> pa.BinaryArray:
+    """What each piece spells, in UTF-8."""
+    spellings = [spelling.encode() for spelling in model.spellings]
+    for byte, piece in enumerate(model.byte_pieces):
+        spellings[piece] = bytes([byte])
+    return pa.array(spellings, pa.binary())
+
+
+def _decoded(piece_ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.StringArray:
+    lengths = pc.list_value_length(piece_ids).fill_null(0).to_numpy()
+    joined = pc.binary_join(as_lists(spellings.take(piece_ids.flatten()).fill_null(b""), lengths), b"")
+    return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in as_strings(joined)], pa.string())
+
+
 def _edge_chances(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
     """Forward filtering: the chance that a path through an edge's end comes along that edge."""
     first_edge, totals, paths = lattice.first_edge, np.zeros(lattice.levels[-1]), weights[lattice.pieces]

@@ -56,11 +56,16 @@ def test_whole_counts_and_budgets_need_no_second_encoding(spark, model):
 @pytest.mark.parametrize("alpha", [0.0, 0.5])
 def test_sampled_pieces_decode_to_the_text(spark, model, alpha):
     texts = [*ODD_TEXTS, prose(random.Random(3), 250_000)]
-    rows = decode_pieces(sample_pieces(table(spark, enumerate(texts)), alpha=alpha)).collect()
-    assert len(rows) == len(texts)
+    rows = decode_pieces(sample_pieces(table(spark, enumerate(texts)), alpha=alpha, verify=True)).collect()
+    assert [row.lossless for row in rows] == [True] * len(texts)
     assert all(row.decoded == model.library.decode(row.piece_ids) == (row.text or "") for row in rows)
 
 
+def test_verification_notices_pieces_that_spell_another_text(spark, model, monkeypatch):
+    monkeypatch.setattr("duebook.llm.segmentation._bytes_of", lambda _: pa.array([b"?"] * len(model.spellings)))
+    assert column(sample_pieces(table(spark, [(1, "text"), (2, None)]), verify=True), "lossless") == [False, True]
+
+
 def test_segmentations_are_drawn_with_their_exact_probabilities(spark, model):
     piece_of = {spelling: piece for piece, spelling in enumerate(model.spellings)}
     weights = 0.1 * log_probabilities(model)
