@@ -11,13 +11,12 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import text_of
 from duebook.llm.decontamination import find_contamination
 from duebook.llm.line_dedup import remove_repeated_lines
 from duebook.llm.near_duplicates import drop_near_duplicates
 from duebook.llm.quality import judge_quality, measure_texts
 from duebook.llm.queries import read_table
-from duebook.llm.segmentation import decode_pieces, sample_pieces
+from duebook.llm.segmentation import sample_pieces
 from duebook.llm.words import WORD_CHARACTER
 from duebook.session import build_session
 from duebook.sources.scratch import materialized
@@ -55,12 +54,12 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     results = {
         "piece_ids": F.col("piece_ids"),
         "n_pieces": F.size("piece_ids").cast("long"),
-        "lossless": F.col("decoded") == text_of(),
+        "lossless": F.col("lossless"),
     }
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return decode_pieces(sample_pieces(_packed(docs, "doc_id", "text"))).withColumn("row", row).select("row.*")
+    return sample_pieces(_packed(docs, "doc_id", "text"), verify=True).withColumn("row", row).select("row.*")
 
 
 STAGES = [
