@@ -63,7 +63,8 @@ def drop_near_duplicates(
     key = unused_name(documents, "row_key")
     firsts = texts.where(F.col("digest") == F.col("first.digest")).select(_row_key("first.doc_id", "digest").alias(key))
     keyed = documents.withColumn(key, _row_key("doc_id", _digest()))
-    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    # Repeats of a row go before the join, within each task, or the join would bring them all to one.
+    return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
 def weighted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,8 +137,8 @@ def _with_shingles(candidates: DataFrame, documents: DataFrame, shingle_words: i
         return {"shingles": as_lists(occurrences, np.add.reduceat(weights, offsets_of(lengths)[:-1]))}
 
     key = _row_key("doc_id", "digest").alias("key")
-    sources = sifted_by(documents, candidates, "doc_id").select(key, "text")
-    found = candidates.select(key, "node", "buckets", "centrality").join(sources, "key").dropDuplicates(["key"])
+    sources = sifted_by(documents, candidates, "doc_id").select(key, "text").dropDuplicates(["key"])
+    found = candidates.select(key, "node", "buckets", "centrality").join(sources, "key")
     return annotate(found, shingled, "shingles array<long>", text=text_of()).drop("key", "text")
 
 

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -9,7 +9,9 @@ from duebook.llm import near_duplicates
 from duebook.llm.arrays import mix
 from duebook.llm.darts import dart_signatures
 from duebook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, column, edited, prose, table, with_columns_named, words_of
+from tests.settings import settings
 from tests.tables import values
 
 
@@ -81,5 +83,17 @@ def test_one_row_of_each_class_stays_despite_repeated_rows_and_odd_ids(spark):
     ]
 
 
+def test_repeats_of_one_row_are_dropped_before_the_texts_are_shuffled(spark):
+    text = prose(random.Random(4), 60)
+    documents = table(spark, [(1, text)] * 5000 + [(2, f"{text} more"), (3, "other")])
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents)
+        steps = plan_of(kept).splitlines()
+        assert column(kept, "doc_id") == [1, 3]
+
+    assert any("Exchange" in step and "partial_first(text" in source for step, source in pairwise(steps))
+
+
 def test_no_documents_give_no_classes(spark):
     assert column(near_duplicate_classes(table(spark, [])), "class_id") == []
