@@ -7,7 +7,7 @@ logarithmically many passes, and no step gathers a component in one place.
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,18 @@ from duebook.sources.scratch import checkpointed
 # A task contracts this many Arrow batches of edges at a time, however large its partition is.
 BATCHES_IN_MEMORY = 64
 
+# Thin partitions are combined up to about this many edges, since a pass contracts more the more a task sees.
+EDGES_PER_TASK = 1 << 19
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected `edges` (`a`, `b`) with its `component`, the id of one of its members."""
     edges = checkpointed(gathered(edges))
     renamings = []
-    for seed in count():
-        renamings.append(checkpointed(_lowest_hash_in_reach(edges, seed)))
+    while (n_edges := edges.count()) or not renamings:
+        blocks = edges.coalesce(n_edges // EDGES_PER_TASK + 1)
+        renamings.append(checkpointed(_lowest_hash_in_reach(blocks, seed=len(renamings))))
         edges = checkpointed(_contracted(edges, renamings[-1]))
-        if edges.isEmpty():
-            break
 
     # Resolving from the last and smallest renaming backwards joins each of them only once.
     labels = renamings.pop()

@@ -118,7 +118,9 @@ def test_conforming_reorders_rounds_and_refuses_overflow(spark):
         conform_schema(loose.withColumn("price", F.lit(10**9)), schema).collect()
 
 
-def test_components_span_long_chains_and_large_stars(spark, many_partitions):
+@pytest.mark.parametrize("edges_per_task", [50, 1 << 19], ids=["many passes", "one pass"])
+def test_components_span_long_chains_and_large_stars(spark, many_partitions, monkeypatch, edges_per_task):
+    monkeypatch.setattr("duebook.operators.components.EDGES_PER_TASK", edges_per_task)
     nodes = random.Random(1).sample(range(-(10**12), 10**12), 3000)
     chain, star, pairs = nodes[:1500], nodes[1500:2900], nodes[2900:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(pairs[::2], pairs[1::2])]
