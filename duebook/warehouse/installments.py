@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.cleaning.rules import repaired_payment_date
@@ -28,17 +30,20 @@ def build_installment_facts(spark: SparkSession, source: Source, target: str | N
     installments = clean_installments(spark, tables)
     repayments = tables["repayments_log"].dropna(subset="installment_id")
     totals = {"turn": F.lit(1), "so_far": F.col("cents_paid")}
-    running = (["installment_id"], [F.asc_nulls_last("payment_date")], totals)
+    # A date's reversals come after its payments, so the total can't dip and recover within one date.
+    running = (INSTALLMENT, [F.asc_nulls_last("payment_date"), F.desc("cents_paid")], totals)
     if (is_hot := find_hot_rows(repayments, "installment_id")) is None:
-        settled = _settled(totals_in_window(_paid_by_date(installments, repayments), *running))
+        settled = _settled_in_window(totals_in_window(_payments(installments, repayments), *running))
     else:
-        ordinary = _paid_by_date(installments.where(~is_hot), repayments.where(~is_hot))
+        ordinary = _payments(installments.where(~is_hot), repayments.where(~is_hot))
         # The broadcast holds one row per hot id, and each of those has repayments.
-        hot = _paid_by_date(F.broadcast(installments.where(is_hot)), repayments.where(is_hot), "inner")
-        settled = _settled(totals_in_window(ordinary, *running)).unionByName(_settled(totals_in_blocks(hot, *running)))
+        hot = _paid_by_date(_payments(F.broadcast(installments.where(is_hot)), repayments.where(is_hot), "inner"))
+        settled = _settled_in_window(totals_in_window(ordinary, *running))
+        settled = settled.unionByName(_settled_in_groups(totals_in_blocks(hot, *running)))
 
     owners = tables["payment_plans"].join(tables["loan_orders"], "order_id", "left")
-    facts = settled.join(owners, "plan_id", "left").select(
+    # A task holds only its plans. Installments stream past them, however many a catch-all plan has.
+    facts = settled.join(owners.hint("shuffle_hash"), "plan_id", "left").select(
         "installment_id",
         "plan_id",
         "order_id",
@@ -56,19 +61,40 @@ def build_installment_facts(spark: SparkSession, source: Source, target: str | N
     return publish_table(facts, target, "fact_installments", partition_by="due_month").drop("due_month")
 
 
-def _paid_by_date(installments: DataFrame, repayments: DataFrame, how: str = "left") -> DataFrame:
-    payments = installments.join(repayments, "installment_id", how)
-    by_date = payments.groupBy(*INSTALLMENT, repaired_payment_date().alias("payment_date"))
-    return by_date.agg(F.count("repayment_id").alias("payments"), F.sum(cents("amount_paid")).alias("cents_paid"))
+def _payments(installments: DataFrame, repayments: DataFrame, how: str = "left") -> DataFrame:
+    return installments.join(repayments, "installment_id", how).select(
+        *INSTALLMENT,
+        repaired_payment_date().alias("payment_date"),
+        F.col("repayment_id").isNotNull().cast("long").alias("payments"),
+        cents("amount_paid").alias("cents_paid"),
+    )
+
+
+def _paid_by_date(payments: DataFrame) -> DataFrame:
+    by_date = payments.groupBy(*INSTALLMENT, "payment_date")
+    return by_date.agg(F.sum("payments").alias("payments"), F.sum("cents_paid").alias("cents_paid"))
+
 
+def _settled_in_window(running: DataFrame) -> DataFrame:
+    """Settle rows that are already in order, one installment at a time. Grouping would hold all of a task's at once."""
+    installment = Window.partitionBy(*INSTALLMENT)
+    settled = running.select(*INSTALLMENT, "turn", *_settlement(lambda total: total.over(installment)))
+    return settled.where(F.col("turn") == 1).drop("turn")
 
-def _settled(by_date: DataFrame) -> DataFrame:
+
+def _settled_in_groups(running: DataFrame) -> DataFrame:
+    """Settle the few installments whose rows are spread over many tasks."""
+    return running.groupBy(*INSTALLMENT).agg(*_settlement(lambda total: total))
+
+
+def _settlement(per_installment: Callable[[Column], Column]) -> list[Column]:
+    """`payments`, `paid` and `settled_at`, given the way to apply an aggregate to each installment's rows."""
     due = F.col("monthly_payment_amount") * 100
     so_far, paid, date = F.col("so_far"), F.col("cents_paid"), F.col("payment_date")
     reaches = (so_far >= due) & ((F.col("turn") == 1) | (so_far - paid < due))
-    stays = F.sum(F.when(date.isNotNull(), paid)) >= due
-    return by_date.groupBy(*INSTALLMENT).agg(
-        F.sum("payments").alias("payments"),
-        from_cents(F.sum(paid)).alias("paid"),
-        F.when(stays, F.max(F.when(reaches, date))).alias("settled_at"),
-    )
+    stays = per_installment(F.sum(F.when(date.isNotNull(), paid))) >= due
+    return [
+        per_installment(F.sum("payments")).alias("payments"),
+        from_cents(per_installment(F.sum(paid))).alias("paid"),
+        F.when(stays, per_installment(F.max(F.when(reaches, date)))).alias("settled_at"),
+    ]
