@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from duebook.cleaning.rules import DEFAULT_STATUS
 from duebook.functions.bits import bit_of, word_of
 from duebook.functions.money import equal_share
-from duebook.operators.frames import union_all
 from duebook.operators.running import next_id, running_totals
 from duebook.session import in_parallel
 from duebook.sources.store import Store
@@ -78,35 +77,41 @@ def schedule_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     plans = _plan_terms(tables).dropna(subset="order_date").withColumnRenamed("amount", "expected_amount")
-    terms = ["plan_id", "duration_months", "expected_amount"]
+    # Grouping by the plain id would share the join's partitions, and a catch-all plan's could then not be split.
+    terms = F.struct("plan_id", "duration_months", "expected_amount").alias("terms")
 
     step, elapsed = F.lit(timedelta(days=DAYS_BETWEEN_INSTALLMENTS)), F.col("due_date") - F.col("order_date")
     steps = F.call_function("div", elapsed, step)
     number = F.when((step * steps == elapsed) & steps.between(1, F.col("duration_months")), steps)
+    # A task holds only its plans. Installments stream past them, however many a catch-all plan has.
+    with_terms = tables["installments"].join(plans.hint("shuffle_hash"), "plan_id")
     # Each scheduled date is one bit of a 64-bit word, so distinct dates are counted without a row for each.
-    booked = tables["installments"].join(plans, "plan_id").select(
-        *terms,
+    booked = with_terms.select(
+        terms,
         word_of(number).alias("word"),
         bit_of(number).alias("date_bit"),
         (~F.col("monthly_payment_amount").eqNullSafe(F.col("expected_amount"))).alias("is_wrong"),
     )
-    checked = (
-        union_all([booked, plans.select(*terms, F.lit(0).alias("word"))])
-        .groupBy(*terms, "word")
+    counted = (
+        booked.groupBy("terms", "word")
         .agg(
-            F.count("is_wrong").alias("rows"),
+            F.count("*").alias("rows"),
             F.zeroifnull(F.bit_count(F.bit_or("date_bit"))).alias("dates"),
             F.count_if("is_wrong").alias("wrong"),
         )
-        .groupBy(*terms)
-        .agg(
-            F.sum("rows").alias("booked"),
-            (F.col("duration_months") - F.sum("dates")).alias("missing_dates"),
-            (F.sum("rows") - F.sum("dates")).alias("extra_rows"),
-            F.sum("wrong").alias("wrong_amounts"),
-        )
+        .groupBy("terms")
+        .agg(*[F.sum(name).alias(name) for name in ("rows", "dates", "wrong")])
+    )
+    rows, dates = F.zeroifnull("rows"), F.zeroifnull("dates")
+    checked = plans.select(terms).join(counted, "terms", "left").select(
+        "terms.*",
+        rows.alias("booked"),
+        (F.col("terms.duration_months") - dates).alias("missing_dates"),
+        (rows - dates).alias("extra_rows"),
+        F.zeroifnull("wrong").alias("wrong_amounts"),
     )
-    return checked.where(F.greatest("missing_dates", "extra_rows", "wrong_amounts") > 0)
+    # A plan that the source repeats is listed once.
+    return checked.where(F.greatest("missing_dates", "extra_rows", "wrong_amounts") > 0).distinct()
 
 
 def _plan_terms(tables: Tables, fallback: Decimal = FALLBACK_PRINCIPAL) -> DataFrame:

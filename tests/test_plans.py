@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import numpy as np
@@ -14,8 +15,8 @@ from duebook.plans.schedule import book_installments, installment_schedule, sche
 from duebook.plans.vintages import vintage_curves
 from duebook.sources.store import Store
 from duebook.sources.tables import open_tables
-from tests.compare import assert_matches_sql, duck_rows
-from tests.settings import Outage, outage
+from tests.compare import assert_matches_sql, duck_rows, plan_of
+from tests.settings import Outage, outage, settings
 from tests.tables import values, write_tables
 
 
@@ -52,6 +53,17 @@ def test_a_plan_is_booked_once_and_then_reconciles(spark, source, target):
     assert schedule_reconciliation(spark, {**open_tables(spark, tables), "installments": stored}).isEmpty()
 
 
+def test_reconciling_neither_sorts_installments_nor_groups_plans_with_them(spark, awkward):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(schedule_reconciliation(spark, awkward))
+    assert not re.findall(r"SortMergeJoin \[plan_id#\w+\]|Union", plan)
+
+
+def test_a_plan_without_installments_is_listed_once(spark, source):
+    tables = write_tables(source, loan_orders=[(1, 1, 1, 600, "2026-01-01")], payment_plans=[(1, 1, 3), (1, 1, 3)])
+    assert values(schedule_reconciliation(spark, tables)) == [(1, 3, "200.00", 0, 3, 0, 0)]
+
+
 def test_a_reversal_reopens_a_closed_plan(spark, source):
     tables = write_tables(
         source,
