@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out rows, never learn from those rows, and cope with odd input."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.crosscheck import crosscheck_sql
+from duebook.models import recommendations
 from duebook.models.forecast import gmv_forecast
 from duebook.models.late_plans import late_plan_model, plan_features, score_plans
 from duebook.models.order_amounts import order_amount_model, order_factors, predict_amounts
@@ -17,6 +19,7 @@ from duebook.models.unusual_orders import unusual_order_scores
 from duebook.sources.store import Store
 from duebook.sources.tables import open_tables
 from tests.compare import assert_same_rows, duck, duck_rows
+from tests.settings import settings
 from tests.tables import DAY, at, values, write_tables
 
 
@@ -231,6 +234,43 @@ def test_the_recommender_gathers_nothing_that_grows_with_the_merchants(spark, aw
     assert max(sizes) == 1
 
 
+@pytest.fixture
+def regulars(source, monkeypatch) -> str:
+    """Customers of three merchants each and a walk-in account that has used most, fitted in two passes."""
+    monkeypatch.setattr(recommendations, "PASSES", 2)
+    shops = np.random.default_rng(1).integers(40, size=6000).tolist()
+    pairs = [(1 + number // 3, shop) for number, shop in enumerate(shops)] + [(0, shop) for shop in range(33)]
+    return write_tables(
+        source,
+        customers=[(number,) for number in range(2001)],
+        merchants=[(number,) for number in range(40)],
+        loan_orders=[(number, *pair, 1, "2025-06-01") for number, pair in enumerate(pairs)],
+    )
+
+
+def test_tastes_are_not_shuffled_in_each_pass_nor_chances_with_each_candidate(spark, regulars, monkeypatch, capsys):
+    frame = type(spark.range(0))
+
+    def explained(rows, write=frame.write.fget):
+        rows.explain("formatted")
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(explained))
+    # The merchants fit in a broadcast and the customers' tastes don't.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        merchant_recommendations(spark, regulars)
+
+    shuffles = re.findall(r"\) Exchange\nInput (.*customer_id.*)", capsys.readouterr().out)
+    wide = Counter(name for columns in shuffles for name in set(re.findall(r"\b(sum|tastes|chances)#", columns)))
+    assert wide == {"sum": 1, "tastes": 1}
+
+
+def test_a_hot_customer_changes_no_suggestion(spark, regulars, request):
+    ordinary = merchant_recommendations(spark, regulars)
+    request.getfixturevalue("small_keys_are_hot")
+    assert_same_rows(merchant_recommendations(spark, regulars), ordinary)
+
+
 def test_planted_defects_score_highest_and_are_named(spark, source):
     orders = [(n, n % 100, n % 2, (1000 + n % 301) * 10 ** (n % 2), at(-12) - n % 28 * DAY) for n in range(1000)]
     # 11000 is a normal amount at merchant 1, but ten times the normal one at merchant 0.
